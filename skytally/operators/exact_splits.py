@@ -1,0 +1,166 @@
+"""Gini splits found from exact counts, so that they are the same on any cluster."""
+
+from dataclasses import dataclass
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from skytally.functions.numbers import GAIN_TOLERANCE, gini_gain
+from skytally.operators.catalogue import Catalogue
+from skytally.operators.layout import cached, small_table
+from skytally.operators.order_statistics import BucketedFeatures, exact_quantiles, with_buckets
+from skytally.operators.roc import class_counts
+
+ROOT = 1
+
+_TREE_SCHEMA = (
+    "node_no INT, depth INT, feature STRING, threshold DOUBLE, n_negative BIGINT, n_positive BIGINT"
+)
+
+
+def best_split_per_feature(catalogue: Catalogue) -> DataFrame:
+    """Each feature's best ``threshold`` among all its values, with its ``gain`` and side counts.
+
+    Rows up to the threshold go left, and of equal gains the smallest threshold wins. A feature
+    with a single value has no split and no row.
+    """
+    counts = BucketedFeatures.of(catalogue.usable()).running_counts(_buckets_that_can_win)
+    # Equal gains are merged bucket by bucket, which leaves each feature only a few contenders.
+    contenders = (
+        _near_best(_candidate_splits(counts), "feature_no", "bucket")
+        .groupBy("feature_no", "bucket", "gain", "all_positive", "all_negative")
+        .agg(*[F.min(name).alias(name) for name in ("value", "positive_so_far", "negative_so_far")])
+    )
+    return _first_of_best(contenders, "feature_no", ["value"]).select(
+        catalogue.feature_name().alias("feature"),
+        F.col("value").cast("double").alias("threshold"),
+        "gain",
+        F.col("negative_so_far").alias("left_negative"),
+        F.col("positive_so_far").alias("left_positive"),
+        (F.col("all_negative") - F.col("negative_so_far")).alias("right_negative"),
+        (F.col("all_positive") - F.col("positive_so_far")).alias("right_positive"),
+    )
+
+
+@dataclass
+class _Node:
+    n_negative: int
+    n_positive: int
+    feature_no: int | None = None
+    last_left_bucket: int | None = None
+
+
+def grow_tree(catalogue: Catalogue, max_depth: int = 5, n_bins: int = 32) -> DataFrame:
+    """Grow a tree on the usable rows without any random choice, one row per node.
+
+    Thresholds are each feature's exact quantiles. Node 1 is the root, and node k has the children
+    2k (up to the threshold) and 2k + 1. Equal gains go to the earlier feature, then the smaller
+    threshold. Rows are binned once; each level then takes one pass that shuffles only counts.
+    """
+    usable = catalogue.usable()
+    quantiles = exact_quantiles(usable, [Fraction(k, n_bins) for k in range(1, n_bins)])
+    cuts = [sorted(set(values)) for values in quantiles.values()]
+    nodes = _grow_levels(usable, cuts, max_depth) if cuts else {}
+
+    def describe(node_no: int, node: _Node) -> tuple:
+        feature = threshold = None
+        if node.feature_no is not None:
+            feature = usable.features[node.feature_no]
+            threshold = cuts[node.feature_no][node.last_left_bucket]
+        depth = node_no.bit_length() - 1
+        return node_no, depth, feature, threshold, node.n_negative, node.n_positive
+
+    described = [describe(node_no, node) for node_no, node in sorted(nodes.items())]
+    return small_table(usable.rows.sparkSession, described, _TREE_SCHEMA)
+
+
+def _grow_levels(usable: Catalogue, cuts: list[list[float]], max_depth: int) -> dict[int, _Node]:
+    binned = with_buckets(usable, cuts).select("buckets", usable.is_positive.alias("positive"))
+    with cached(binned):
+        root = binned.agg(*class_counts()).first()
+        nodes = {ROOT: _Node(root.n_negative, root.n_positive)}
+        level = [ROOT]
+        for _ in range(max_depth):
+            placed = binned.withColumn("node_no", F.expr(_routing_sql(nodes, ROOT)))
+            splits = _best_split_per_node(placed.where(F.col("node_no").isin(level)))
+            level = [child for split in splits for child in _apply_split(nodes, split)]
+            if not level:
+                break
+    return nodes
+
+
+def _routing_sql(nodes: dict[int, _Node], node_no: int) -> str:
+    node = nodes[node_no]
+    if node.feature_no is None:
+        return str(node_no)
+    left, right = _routing_sql(nodes, 2 * node_no), _routing_sql(nodes, 2 * node_no + 1)
+    return f"if(buckets[{node.feature_no}] <= {node.last_left_bucket}, {left}, {right})"
+
+
+def _best_split_per_node(placed: DataFrame) -> list[Row]:
+    histogram = (
+        placed.select("node_no", "positive", F.posexplode("buckets").alias("feature_no", "bucket"))
+        .groupBy("node_no", "feature_no", "bucket")
+        .agg(*class_counts())
+    )
+    feature = Window.partitionBy("node_no", "feature_no")
+    counts = histogram.repartition("node_no").withColumns(
+        {
+            "positive_so_far": F.sum("n_positive").over(feature.orderBy("bucket")),
+            "negative_so_far": F.sum("n_negative").over(feature.orderBy("bucket")),
+            "all_positive": F.sum("n_positive").over(feature),
+            "all_negative": F.sum("n_negative").over(feature),
+        }
+    )
+    winners = _first_of_best(_candidate_splits(counts), "node_no", ["feature_no", "bucket"])
+    return winners.where(F.col("best_gain") > GAIN_TOLERANCE).collect()
+
+
+def _apply_split(nodes: dict[int, _Node], split: Row) -> tuple[int, int]:
+    parent = nodes[split.node_no]
+    parent.feature_no, parent.last_left_bucket = split.feature_no, split.bucket
+    left, right = 2 * split.node_no, 2 * split.node_no + 1
+    nodes[left] = _Node(split.negative_so_far, split.positive_so_far)
+    nodes[right] = _Node(
+        parent.n_negative - split.negative_so_far, parent.n_positive - split.positive_so_far
+    )
+    return left, right
+
+
+def _gain(left_positive: Column, left_negative: Column) -> Column:
+    return gini_gain(left_positive, left_negative, F.col("all_positive"), F.col("all_negative"))
+
+
+def _candidate_splits(counts: DataFrame) -> DataFrame:
+    """Add ``gain`` to the running counts that leave some rows for the right side."""
+    positive, negative = F.col("positive_so_far"), F.col("negative_so_far")
+    proper = counts.where(positive + negative < F.col("all_positive") + F.col("all_negative"))
+    return proper.withColumn("gain", _gain(positive, negative))
+
+
+def _buckets_that_can_win(buckets: DataFrame) -> DataFrame:
+    """Drop the buckets in which no threshold can match the best cut between two buckets.
+
+    Gain is convex in the two counts of the left side. Inside a bucket it therefore cannot exceed
+    its value at a corner, where each class of the bucket lies wholly on one side.
+    """
+    positive, negative = F.col("positive_so_far"), F.col("negative_so_far")
+    corners = [
+        _gain(left_positive, left_negative)
+        for left_positive in (positive, positive - F.col("n_positive"))
+        for left_negative in (negative, negative - F.col("n_negative"))
+    ]
+    reached = F.max(corners[0]).over(Window.partitionBy("feature_no"))
+    judged = buckets.withColumn("shortfall", reached - F.greatest(*corners))
+    return judged.where(F.col("shortfall") <= 2 * GAIN_TOLERANCE)
+
+
+def _near_best(splits: DataFrame, *by: str) -> DataFrame:
+    judged = splits.withColumn("best_gain", F.max("gain").over(Window.partitionBy(*by)))
+    return judged.where(F.col("gain") >= F.col("best_gain") - GAIN_TOLERANCE)
+
+
+def _first_of_best(splits: DataFrame, by: str, order: list[str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
+    return _near_best(splits, by).withColumn("place", place).where(F.col("place") == 1)
