@@ -1,0 +1,139 @@
+"""Commands that load and split catalogues, train models, and score with them."""
+
+from argparse import ArgumentParser, Namespace
+
+from pyspark.sql import SparkSession
+
+from skytally.cli.command import Commands, add_command
+from skytally.jobs import catalogue as catalogue_jobs
+from skytally.jobs import scoring, training
+from skytally.jobs.registry import ModelRegistry
+from skytally.learning import export
+from skytally.learning.classifier import FOREST
+from skytally.learning.model_folder import ModelFolder
+from skytally.learning.tuning import FAMILIES, Search
+from skytally.operators.catalogue import GALAXY, STAR, Catalogue
+from skytally.sources.catalogue_files import read_catalogue_files
+from skytally.sources.request_files import REQUEST_FORMATS, read_requests
+from skytally.sources.text_files import read_numbered_lines
+
+_CATALOGUE = "semicolon-separated files with a header"
+_MODELS = "output folder of select-models or of deploy"
+
+
+def register(commands: Commands) -> None:
+    """Add this module's commands."""
+    add_command(commands, load_catalogue, input="raw catalogue files", output="new folder")
+
+    parser = add_command(commands, split, input="Parquet table", output="new folder")
+    parser.add_argument("--key", default="object_id", help="column that identifies a row")
+    parser.add_argument("--weights", nargs=2, type=float, default=(70, 30), metavar=("TRAIN", "TEST"))
+    parser.add_argument("--seed", type=int, default=123)
+
+    _add_catalogue_options(add_command(commands, train_tree, input=_CATALOGUE, output="new folder"))
+
+    parser = add_command(commands, select_models, input=_CATALOGUE, output="folder for the models")
+    _add_catalogue_options(parser)
+    _add_search_options(parser)
+    parser.add_argument("--families", nargs="+", choices=FAMILIES, default=FAMILIES)
+    parser.add_argument(
+        "--if-exists",
+        choices=("refuse", "resume", "replace"),
+        default="refuse",
+        help="what to do about saved models in the output folder",
+    )
+
+    parser = add_command(commands, retrain, input=_CATALOGUE, registry="folder of model versions")
+    _add_catalogue_options(parser)
+    _add_search_options(parser)
+
+    add_command(commands, deploy, models="output folder of select-models", output="new folder")
+
+    parser = add_command(commands, score, models=_MODELS, input="requests", output="new folder")
+    parser.add_argument("--model-id", default=FOREST)
+    parser.add_argument(
+        "--format",
+        choices=REQUEST_FORMATS,
+        default="log",
+        help="a Parquet request log, one JSON body per line, or one JSON body per file",
+    )
+
+    parser = add_command(commands, classify, models=_MODELS, input="Parquet table", output="new table")
+    parser.add_argument("--model-id", default=FOREST)
+
+
+def load_catalogue(spark: SparkSession, options: Namespace) -> None:
+    """Load raw catalogue files into a typed table, setting bad lines aside."""
+    lines = read_numbered_lines(spark, options.input).withColumnRenamed("source", "file_id")
+    catalogue_jobs.load_raw_catalogue(lines, options.output)
+
+
+def split(spark: SparkSession, options: Namespace) -> None:
+    """Split a table at random, and repeatably, into a training and a test table."""
+    rows = spark.read.parquet(options.input)
+    weights = dict(zip(("train", "test"), options.weights))
+    catalogue_jobs.write_random_split(rows, options.key, options.output, weights, options.seed)
+
+
+def train_tree(spark: SparkSession, options: Namespace) -> None:
+    """Fit one decision tree, and print a few of its predictions and its test AUC."""
+    report = training.train_tree(_read_catalogue(spark, options), options.output)
+    print(f"test AUC: {report.auc}")
+
+
+def select_models(spark: SparkSession, options: Namespace) -> None:
+    """Tune, test and save a tree and a forest."""
+    selection = training.select_models(
+        _read_catalogue(spark, options),
+        options.output,
+        _search(options),
+        options.families,
+        options.if_exists,
+    )
+    selection.models.reports().show()
+
+
+def retrain(spark: SparkSession, options: Namespace) -> None:
+    """Tune a new version of the forest, which a running scoring stream then takes up."""
+    registry = ModelRegistry(spark, options.registry)
+    print(f"new version: {registry.retrain(_read_catalogue(spark, options), _search(options))}")
+
+
+def deploy(spark: SparkSession, options: Namespace) -> None:
+    """Turn saved models into the tables of scales and nodes that the model reports read."""
+    export.deploy(ModelFolder(spark, options.models), options.output)
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Answer each JSON request with a class name or an error."""
+    model = scoring.open_model(spark, options.models, options.model_id)
+    scoring.write_answers(read_requests(spark, options.input, options.format), model, options.output)
+
+
+def classify(spark: SparkSession, options: Namespace) -> None:
+    """Classify every row of a table of features."""
+    model = scoring.open_model(spark, options.models, options.model_id)
+    scoring.classify_objects(spark.read.parquet(options.input), model, options.output)
+
+
+def _add_catalogue_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--key", default="object_id", help="id column; made if the files lack it")
+    parser.add_argument("--label", default="type", help="class column")
+    parser.add_argument("--classes", nargs=2, default=(GALAXY, STAR), help="the two class names")
+    parser.add_argument("--schema", help="column types in DDL, which spares a pass to infer them")
+
+
+def _add_search_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--depths", nargs="+", type=int, default=Search.depths)
+    parser.add_argument("--bins", nargs="+", type=int, default=Search.bins)
+    parser.add_argument("--seed", type=int, default=Search.seed)
+
+
+def _read_catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
+    return read_catalogue_files(
+        spark, options.input, options.key, options.label, tuple(options.classes), options.schema
+    )
+
+
+def _search(options: Namespace) -> Search:
+    return Search(tuple(options.depths), tuple(options.bins), options.seed)

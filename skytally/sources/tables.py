@@ -52,8 +52,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema, which spares Spark a job to find it out."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the tables of a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files by the named table's schema, which spares Spark a job to find it out."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, divide_by: str | None = None) -> DataFrame:

@@ -29,17 +29,17 @@ def as_text_files(lines: DataFrame) -> Iterator[str]:
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, per: Literal["file", "folder"] = "file"
+    spark: SparkSession, path: str, per: Literal["file", "folder", "input"] = "file"
 ) -> DataFrame:
     """Read lines with their place: ``source``, ``line_no`` from 1 and ``line_text``.
 
-    The source is the file, or else the folder, whose files are then numbered through in name
-    order. A first pass counts the lines of each file split, so that a large file is still read by
-    many tasks.
+    Lines are numbered per file, per folder or through the whole input, taking files in name order.
+    A first pass counts the lines of each file split, so that many tasks can share a large file.
     """
     file = F.col("_metadata.file_path")
+    sources = {"file": file, "folder": F.regexp_replace(file, "/[^/]*$", ""), "input": F.lit(path)}
     lines = spark.read.text(path).select(
-        (file if per == "file" else F.regexp_replace(file, "/[^/]*$", "")).alias("source"),
+        sources[per].alias("source"),
         F.struct(file, "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),

@@ -3,10 +3,13 @@
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
+from skytally.operators.layout import small_table
 from skytally.sources.tables import SCHEMAS, table_path
 
 
@@ -14,6 +17,35 @@ def utc(*parts):
     return datetime(*parts, tzinfo=UTC)
 
 
+def table(spark, rows, schema, partitions=3):
+    """Rows dealt over several partitions. ``schema`` is DDL or the name of a known table."""
+    return small_table(spark, rows, SCHEMAS.get(schema, schema)).repartition(partitions)
+
+
+def lines_table(spark, lines):
+    """``line_no`` from 1 and ``line_text``."""
+    return table(spark, enumerate(lines, start=1), "line_no BIGINT, line_text STRING")
+
+
+def written_lines(folder):
+    """The lines of a folder's part files, taken in name order."""
+    text = "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
+    return text.split("\n")[:-1]
+
+
+def file_times(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def pairwise_auc(scores, positives):
+    """The area under the ROC curve by its definition, over all pairs."""
+    scores, positives = np.asarray(scores), np.asarray(positives, dtype=bool)
+    if positives.all() or not positives.any():
+        return None
+    above, below = scores[positives][:, None], scores[~positives]
+    return float(((above > below) + 0.5 * (above == below)).mean())
+
+
 def rows_of(frame):
     """The rows as tuples in a fixed order, with timestamps as UTC instants."""
     return _sorted_rows(frame.toArrow())
@@ -57,19 +89,19 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
-def _columns(table):
+def _columns(result):
     def kind(data_type):
         if pa.types.is_list(data_type):
             return f"list<{data_type.value_type}>"
         return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
-    return [(field.name, kind(field.type)) for field in table.schema]
+    return [(field.name, kind(field.type)) for field in result.schema]
 
 
-def _sorted_rows(table):
+def _sorted_rows(result):
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in result.columns
     ]
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
