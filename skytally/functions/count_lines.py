@@ -1,7 +1,5 @@
 """The two text forms of a word count: ``word<TAB>3`` and ``('word', 3)``."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,28 +15,22 @@ CONTROL_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _BACKSLASH = "\\"
 
 
-class ParsedCount(NamedTuple):
-    """The parts of a count line. ``word`` and ``n`` are null unless it is well formed."""
-
-    well_formed: Column
-    word: Column
-    n: Column
-
-
 def tab_line(word: Column, n: Column) -> Column:
     """``word<TAB>n`` without any quoting."""
     return F.concat(word, F.lit("\t"), n.cast("string"))
 
 
-def parse_tab_line(line: Column, max_digits: int = TAB_COUNT_DIGITS) -> ParsedCount:
-    """Read a non-empty word, one tab and an unsigned count. Nothing is trimmed."""
-    well_formed = line.rlike(rf"\A[^\t]++\t\d{{1,{max_digits}}}\z")
-    accepted = F.when(well_formed, line)
-    return ParsedCount(
-        well_formed,
-        F.substring_index(accepted, "\t", 1),
-        F.substring_index(accepted, "\t", -1).try_cast("bigint"),
-    )
+def is_tab_line(line: Column, max_digits: int = TAB_COUNT_DIGITS) -> Column:
+    """Whether ``line`` is a non-empty word, one tab and an unsigned count. Nothing is trimmed."""
+    return line.rlike(rf"\A[^\t]++\t\d{{1,{max_digits}}}\z")
+
+
+def tab_line_parts(line: Column) -> dict[str, Column]:
+    """``word`` and ``n`` of a line that :func:`is_tab_line` accepts."""
+    return {
+        "word": F.substring_index(line, "\t", 1),
+        "n": F.substring_index(line, "\t", -1).try_cast("bigint"),
+    }
 
 
 def tuple_line(word: Column, n: Column) -> Column:
@@ -55,18 +47,21 @@ def unpadded(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t"))
 
 
-def parse_tuple_line(line: Column, max_digits: int = TUPLE_COUNT_DIGITS) -> ParsedCount:
-    """Read a possibly padded tuple line; the inverse of :func:`tuple_line`."""
+def is_tuple_line(line: Column, max_digits: int = TUPLE_COUNT_DIGITS) -> Column:
+    """Whether an unpadded ``line`` is a word in either kind of quotes and an unsigned count."""
     # Possessive quantifiers keep the matcher from recursing once per character of a long word.
     quoted = "|".join(rf"{q}[^{q}\\]*+(?:\\[^\n][^{q}\\]*+)*+{q}" for q in "'\"")
-    line = unpadded(line)
-    well_formed = line.rlike(rf"\A\((?:{quoted}), \d{{1,{max_digits}}}\)\z")
-    accepted = F.when(well_formed, line)
-    digits = F.btrim(F.substring_index(accepted, " ", -1), F.lit(")"))
-    word_length = F.length(accepted) - F.length(digits) - len("('', )")
-    return ParsedCount(
-        well_formed, _unescape(accepted.substr(F.lit(3), word_length)), digits.try_cast("bigint")
-    )
+    return line.rlike(rf"\A\((?:{quoted}), \d{{1,{max_digits}}}\)\z")
+
+
+def tuple_line_parts(line: Column) -> dict[str, Column]:
+    """The decoded ``word`` and ``n`` of a line that :func:`is_tuple_line` accepts."""
+    tail = F.substring_index(line, " ", -1)
+    escaped = line.substr(F.lit(3), F.length(line) - F.length(tail) - len("('', "))
+    return {
+        "word": F.when(line.contains(_BACKSLASH), _unescape(escaped)).otherwise(escaped),
+        "n": F.substring_index(tail, ")", 1).try_cast("bigint"),
+    }
 
 
 def _unescape(text: Column) -> Column:

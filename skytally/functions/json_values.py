@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What schema_of_variant calls the JSON null, strings and 64-bit integers.
-NULL_TYPE = "VOID"
+# What schema_of_variant calls JSON strings and 64-bit integers.
 STRING_TYPE = "STRING"
 INTEGER_TYPE = "BIGINT"
 
@@ -43,11 +42,6 @@ def enclosed_object(envelope: Column) -> Column:
     return F.when(intact, F.get(items, 0))
 
 
-def is_number_type(json_type: Column) -> Column:
-    """Whether a result of ``schema_of_variant`` names a JSON number."""
-    return json_type.startswith("DECIMAL") | json_type.isin(INTEGER_TYPE, "DOUBLE")
-
-
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
     return F.when(F.schema_of_variant(value) == STRING_TYPE, value.try_cast("string"))

@@ -1,7 +1,8 @@
 """Small numeric expressions shared by the catalogue and model code."""
 
-import math
+from typing import TypeVar
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,11 +11,14 @@ SCORE_UNITS = 1_000_000_000
 # Gains of two splits that lie this close count as equal.
 GAIN_TOLERANCE = 1e-12
 
+Counts = TypeVar("Counts", Column, np.ndarray)
 
-def is_finite(value: Column | str) -> Column:
-    """True for an ordinary number; false for null, NaN and the infinities."""
+
+def is_finite(*names: str) -> Column:
+    """Whether the named columns all hold ordinary numbers: no null, NaN or infinity. Never null."""
     # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    checks = " AND ".join(f"abs(`{name}`) < double('inf')" for name in names)
+    return F.expr(f"coalesce({checks}, false)")
 
 
 def score_units(score: Column) -> Column:
@@ -23,8 +27,8 @@ def score_units(score: Column) -> Column:
 
 
 def gini_gain(
-    left_positive: Column, left_negative: Column, all_positive: Column, all_negative: Column
-) -> Column:
+    left_positive: Counts, left_negative: Counts, all_positive: Counts, all_negative: Counts
+) -> Counts:
     """How far a split lowers Gini impurity, with each side weighted by its size."""
     before = _weighted_impurity(all_positive, all_negative)
     left = _weighted_impurity(left_positive, left_negative)
@@ -32,5 +36,6 @@ def gini_gain(
     return (before - left - right) / (all_positive + all_negative)
 
 
-def _weighted_impurity(positive: Column, negative: Column) -> Column:
-    return F.lit(2.0) * positive * negative / F.greatest(positive + negative, F.lit(1))
+def _weighted_impurity(positive: Counts, negative: Counts) -> Counts:
+    # The tiny term makes an empty side 0 and is lost in rounding beside any other size.
+    return positive * 2.0 * negative / (positive + negative + 1e-300)

@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.numbers import is_finite
 from skytally.learning.preparation import CLASS_INDEX, SCALED_FEATURES, Preparation, class_name
-from skytally.operators.catalogue import Catalogue, all_finite
+from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import cached, spread
 from skytally.operators.requests import request_keys_for
 
@@ -90,10 +91,10 @@ class Classifier:
         features = self.preparation.features
         complete = F.col("complete")
         # The assembler fails on a gap, so such rows are scored as zeros and their result dropped.
-        filled = rows.withColumn("complete", all_finite(features)).select(
+        filled = rows.withColumn("complete", is_finite(*features)).select(
             F.struct(*rows.columns).alias("original"),
             complete,
-            *[F.when(complete, F.col(name)).otherwise(0.0).alias(name) for name in features],
+            *[F.expr(f"if(complete, `{name}`, 0) AS `{name}`") for name in features],
         )
         prediction = F.when(complete, F.col("prediction")).alias("prediction")
         return self.predict(filled).select("original.*", prediction)

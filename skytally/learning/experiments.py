@@ -17,10 +17,10 @@ from skytally.learning.classifier import (
     in_parallel,
     training_rows,
     vote_share,
-    with_votes,
     with_votes_of_each,
 )
 from skytally.learning.preparation import SCALED_FEATURES
+from skytally.learning.tuning import raw_score_aucs
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import checkpointed, small_table
 from skytally.operators.roc import roc_auc
@@ -157,25 +157,26 @@ def eliminate_features(
     """
     if not 1 <= fewest <= len(catalogue.features):
         raise ValueError(f"cannot keep {fewest} of {len(catalogue.features)} features")
-    report = []
+    importances, validations = [], []
     with training_rows(catalogue) as usable:
         is_training = _draw(usable, spec) < 1 - validation_share
         index = fit_binary_preparation(usable.where(is_training), scale=False).index
         indexed = index.transform(usable.rows)
         remaining = list(usable.features)
-        for round_no in range(1, len(remaining) - fewest + 2):
+        while len(remaining) >= fewest:
             # Trees do not depend on scale, so each fit takes the remaining columns as they are.
-            packed = VectorAssembler(inputCols=remaining, outputCol=SCALED_FEATURES).transform(indexed)
+            assembler = VectorAssembler(inputCols=remaining, outputCol=SCALED_FEATURES)
+            packed = assembler.transform(indexed)
             model = spec.fit(packed.where(is_training))
-            scored = with_votes(packed.where(~is_training), model).select(
-                F.col("votes")[1].alias("score"),
-                (F.col(usable.label) == index.labels[1]).alias("positive"),
-            )
-            auc = roc_auc(scored).first().auc
-            importance = dict(zip(remaining, model.featureImportances.toArray().tolist()))
-            weakest = min(reversed(remaining), key=importance.get)
-            report += [(round_no, name, importance[name], name == weakest, auc) for name in remaining]
-            remaining.remove(weakest)
+            importances.append(dict(zip(remaining, model.featureImportances.toArray().tolist())))
+            validations.append((packed.where(~is_training), [model]))
+            remaining = [name for name in remaining if name != _weakest(importances[-1])]
+        areas = in_parallel(indexed.sparkSession, lambda fit: raw_score_aucs(*fit), validations)
+    report = [
+        (round_no, name, share, name == _weakest(importance), auc)
+        for round_no, (importance, (auc,)) in enumerate(zip(importances, areas), start=1)
+        for name, share in importance.items()
+    ]
     return small_table(
         catalogue.rows.sparkSession,
         report,
@@ -183,5 +184,9 @@ def eliminate_features(
     )
 
 
+def _weakest(importance: dict[str, float]) -> str:
+    return min(reversed(importance), key=importance.get)
+
+
 def _draw(catalogue: Catalogue, spec: ModelSpec) -> Column:
     return random_draw(F.col(catalogue.key), spec.seed)

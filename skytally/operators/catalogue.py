@@ -1,8 +1,6 @@
 """A labelled table of numeric features, and which of its rows a model can use."""
 
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +46,7 @@ class Catalogue:
     @property
     def is_complete(self) -> Column:
         """No feature is null, NaN or infinite."""
-        return all_finite(self.features)
+        return is_finite(*self.features)
 
     @property
     def is_usable(self) -> Column:
@@ -89,16 +87,13 @@ class Catalogue:
         )
 
 
-def all_finite(columns: tuple[str, ...]) -> Column:
-    """None of the columns is null, NaN or infinite."""
-    return reduce(and_, map(is_finite, columns))
-
-
 def assemble_features(catalogue: Catalogue) -> DataFrame:
     """Pack each row's features into an array, or say how many are bad and which comes first."""
     bad = F.array(*[F.when(~is_finite(name), name) for name in catalogue.features])
     values = F.array(*catalogue.features).cast("array<double>")
-    judged = catalogue.rows.select(catalogue.key, values.alias("values"), F.array_compact(bad).alias("bad"))
+    judged = catalogue.rows.select(
+        catalogue.key, values.alias("values"), F.array_compact(bad).alias("bad")
+    )
     return judged.select(
         catalogue.key,
         F.when(F.size("bad") == 0, F.col("values")).alias("features"),

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.count_lines import parse_tab_line, parse_tuple_line, unpadded
-from skytally.operators.layout import with_computed_once
+from skytally.functions.count_lines import (
+    is_tab_line,
+    is_tuple_line,
+    tab_line_parts,
+    tuple_line_parts,
+    unpadded,
+)
 from skytally.operators.ranking import top
 from skytally.operators.word_counts import TOP_WORDS
 
@@ -13,23 +18,29 @@ AUDIT_CHUNK_LINES = 1 << 18
 
 def decode_tuple_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines, and add ``word``, ``n`` and a ``status`` of ``ok`` or ``malformed``."""
-    line = F.col("line_text")
-    parsed = parse_tuple_line(line)
-    decoded = with_computed_once(lines.where(unpadded(line) != ""), word=parsed.word, n=parsed.n)
-    return decoded.withColumn("status", F.when(F.isnull("n"), "malformed").otherwise("ok"))
+    line = unpadded(F.col("line_text"))
+    status = F.when(F.isnull("sound_line"), "malformed").otherwise("ok")
+    return (
+        lines.where(line != "")
+        .withColumn("sound_line", F.when(is_tuple_line(line), line))
+        .withColumns({**tuple_line_parts(F.col("sound_line")), "status": status})
+        .drop("sound_line")
+    )
 
 
 def malformed_tuple_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a tuple."""
-    line = F.col("line_text")
-    return lines.where(~parse_tuple_line(line).well_formed & (unpadded(line) != ""))
+    line = unpadded(F.col("line_text"))
+    return lines.where(~is_tuple_line(line) & (line != ""))
 
 
 def last_counts(lines: DataFrame) -> DataFrame:
     """The dictionary of a tuple file, in which a word's later line replaces its earlier ones."""
+    line = F.col("line_text")
     return (
-        decode_tuple_lines(lines)
-        .where(F.col("status") == "ok")
+        lines.withColumn("line_text", unpadded(line))
+        .where(is_tuple_line(line))
+        .withColumns(tuple_line_parts(line))
         .groupBy("word")
         .agg(
             F.max_by("n", "line_no").alias("n"),
@@ -48,7 +59,7 @@ def top_of_tuple_file(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
 
 def malformed_tab_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not ``word<TAB>count``, each once."""
-    return lines.where(~parse_tab_line(F.col("line_text")).well_formed).distinct()
+    return lines.where(~is_tab_line(F.col("line_text"))).distinct()
 
 
 def merge_tab_runs(lines: DataFrame) -> DataFrame:
@@ -56,10 +67,11 @@ def merge_tab_runs(lines: DataFrame) -> DataFrame:
 
     Copies of a line, which agree in ``run_id`` and ``line_no``, count once.
     """
+    line = F.col("line_text")
     return (
-        _decode_tab_lines(lines)
-        .where(F.isnotnull("n"))
+        lines.where(is_tab_line(line))
         .distinct()
+        .withColumns(tab_line_parts(line))
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.count_distinct("run_id").alias("n_runs"))
     )
@@ -105,6 +117,6 @@ def audit_tab_runs(lines: DataFrame, chunk_lines: int = AUDIT_CHUNK_LINES) -> Da
 
 
 def _decode_tab_lines(lines: DataFrame) -> DataFrame:
-    parsed = parse_tab_line(F.col("line_text"))
-    decoded = with_computed_once(lines, word=parsed.word, n=parsed.n)
-    return decoded.select("run_id", "line_no", "word", "n")
+    line = F.col("line_text")
+    checked = lines.withColumn("line_text", F.when(is_tab_line(line), line))
+    return checked.withColumns(tab_line_parts(line)).select("run_id", "line_no", "word", "n")

@@ -1,8 +1,6 @@
 """What to know about the features before training: gaps, redundancy and separating power."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import is_finite
@@ -22,7 +20,7 @@ def profile_by_class(catalogue: Catalogue) -> DataFrame:
     """
     label, value = F.col(catalogue.label), F.col("value")
     class_name = F.when(label.isin(*catalogue.classes), label).otherwise("other")
-    finite = F.when(is_finite(value), value)
+    finite = F.when(is_finite("value"), value)
     profile = (
         catalogue.feature_values(class_name.alias("class_name"))
         .groupBy("class_name", "feature_no")
@@ -46,21 +44,30 @@ def correlations(catalogue: Catalogue) -> DataFrame:
     Only complete rows without a failed measurement count, since those would swamp the result.
     """
     features = catalogue.features
-    measured = catalogue.rows.where(
-        catalogue.is_complete & ~F.lit(FAILED_MEASUREMENT).isin(*map(F.col, features))
-    )
-    pairs = ", ".join(
-        f"struct({a} AS a, {b} AS b, try_divide(covar_pop(f{a}, f{b}), "
-        f"stddev_pop(f{a}) * stddev_pop(f{b})) AS correlation)"
-        for a, b in combinations(range(len(features)), 2)
+    has_failure = F.array_contains(F.array(*features), FAILED_MEASUREMENT)
+    measured = catalogue.where(catalogue.is_complete & ~has_failure)
+    # One group per row of the covariance matrix keeps the aggregate narrow enough to be compiled.
+    covariances = ", ".join(f"covar_pop(value, `{name}`)" for name in features)
+    every_feature = catalogue.rows.sparkSession.range(len(features), numPartitions=1)
+    matrix = (
+        measured.feature_values(*features)
+        .unionByName(every_feature.selectExpr("int(id) AS feature_no"), allowMissingColumns=True)
+        .groupBy(F.col("feature_no").alias("a"))
+        .agg(F.count("value").alias("n"), F.expr(f"array({covariances}) AS covariances"))
+        .select("a", "n", F.posexplode("covariances").alias("b", "covariance"))
     )
-    numbered = measured.select(*features).toDF(*[f"f{number}" for number in range(len(features))])
-    summary = numbered.selectExpr("count(*) AS n", f"array({pairs}) AS pairs")
-    return summary.select("n", F.inline("pairs")).select(
-        catalogue.feature_name("a").alias("feature_a"),
-        catalogue.feature_name("b").alias("feature_b"),
-        "n",
-        "correlation",
+    deviation = F.max(F.when(F.col("a") == F.col("b"), F.sqrt("covariance")))
+    scale = deviation.over(Window.partitionBy("a")) * deviation.over(Window.partitionBy("b"))
+    return (
+        matrix.coalesce(1)
+        .withColumn("correlation", F.try_divide("covariance", scale))
+        .where(F.col("a") < F.col("b"))
+        .select(
+            catalogue.feature_name("a").alias("feature_a"),
+            catalogue.feature_name("b").alias("feature_b"),
+            "n",
+            "correlation",
+        )
     )
 
 

@@ -16,12 +16,12 @@ SKETCH_LANES = 256
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a scan whose splits would leave half of the cores idle.
 
     Worth it only before costly work per row. A large scan is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from fractions import Fraction
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.catalogue import Catalogue
@@ -38,7 +38,7 @@ def approximate_edges(catalogue: Catalogue, n_bins: int) -> DataFrame:
 
 
 def with_buckets(catalogue: Catalogue, cuts: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the array ``buckets``: for each feature, how many of its cuts lie below the value."""
+    """Add ``bucket_0``, ``bucket_1`` and so on: how many of a feature's cuts lie below its value."""
     # A Bucketizer closes its intervals at the lower end; the next double closes them at the upper.
     splits = [
         sorted({-math.inf, *(math.nextafter(cut, math.inf) for cut in feature_cuts), math.inf})
@@ -46,8 +46,8 @@ def with_buckets(catalogue: Catalogue, cuts: Sequence[Sequence[float]]) -> DataF
     ]
     names = [f"bucket_{number}" for number in range(len(splits))]
     bucketizer = Bucketizer(inputCols=catalogue.features, outputCols=names, splitsArray=splits)
-    buckets = F.array(*[F.col(name).cast("int") for name in names])
-    return bucketizer.transform(catalogue.rows).withColumn("buckets", buckets).drop(*names)
+    bucketed = bucketizer.transform(catalogue.rows)
+    return bucketed.withColumns({name: F.expr(f"int({name})") for name in names})
 
 
 @dataclass(frozen=True)
@@ -62,15 +62,19 @@ class BucketedFeatures:
         """Sketch the features now. Both the number and the size of buckets grow as the root of n."""
         sketches = sorted(_sketches(catalogue).collect())
         n = sketches[0].n if sketches else 0
-        n_buckets = min(math.isqrt(n) // 2 + 2, MAX_BUCKETS)
+        n_buckets = min(math.isqrt(n) // 4 + 2, MAX_BUCKETS)
         edges = small_table(catalogue.rows.sparkSession, sketches, _SKETCH_SCHEMA).select(
             _edges(n_buckets)
         )
         cuts = [row[0] for row in edges.collect()] or [[0.0]] * len(catalogue.features)
-        bucketed = catalogue.with_rows(with_buckets(catalogue, cuts))
-        values = bucketed.feature_values(catalogue.is_positive.alias("positive"), "buckets")
-        bucket = F.col("buckets")[F.col("feature_no")].alias("bucket")
-        return cls(values.select("feature_no", bucket, "value", "positive"), n)
+        entries = ", ".join(
+            f"struct({number} AS feature_no, bucket_{number} AS bucket, double(`{name}`) AS value)"
+            for number, name in enumerate(catalogue.features)
+        )
+        values = with_buckets(catalogue, cuts).select(
+            F.expr(f"inline(array({entries}))"), catalogue.is_positive.alias("positive")
+        )
+        return cls(values, n)
 
     def running_counts(self, choose_buckets: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Count rows up to each distinct value of the buckets that ``choose_buckets`` keeps.
@@ -78,37 +82,27 @@ class BucketedFeatures:
         Buckets and values alike come with ``n_positive``, ``positive_so_far`` (their own rows
         included) and ``all_positive``, and the same three for negatives.
         """
-        feature = Window.partitionBy("feature_no")
         totals = self.values.groupBy("feature_no", "bucket").agg(*class_counts())
-        buckets = totals.withColumns(
-            {
-                "positive_so_far": F.sum("n_positive").over(feature.orderBy("bucket")),
-                "negative_so_far": F.sum("n_negative").over(feature.orderBy("bucket")),
-                "all_positive": F.sum("n_positive").over(feature),
-                "all_negative": F.sum("n_negative").over(feature),
-            }
+        buckets = totals.selectExpr(
+            "*",
+            *_for_both_classes(
+                "sum(n_{0}) OVER (PARTITION BY feature_no ORDER BY bucket) AS {0}_so_far",
+                "sum(n_{0}) OVER (PARTITION BY feature_no) AS all_{0}",
+            ),
+        )
+        starts = choose_buckets(buckets).selectExpr(
+            "feature_no", "bucket", *_for_both_classes("{0}_so_far - n_{0} AS {0}_before", "all_{0}")
         )
-        starts = choose_buckets(buckets).select(
-            "feature_no",
-            "bucket",
-            (F.col("positive_so_far") - F.col("n_positive")).alias("positive_before"),
-            (F.col("negative_so_far") - F.col("n_negative")).alias("negative_before"),
-            "all_positive",
-            "all_negative",
+        so_far = _for_both_classes(
+            "{0}_before + sum(n_{0}) OVER (PARTITION BY feature_no, bucket ORDER BY value)"
+            " AS {0}_so_far"
         )
-        in_bucket = Window.partitionBy("feature_no", "bucket").orderBy("value")
         # The broadcast holds at most MAX_BUCKETS rows per feature.
         return (
             self.values.join(F.broadcast(starts), ["feature_no", "bucket"])
             .groupBy(*starts.columns, "value")
             .agg(*class_counts())
-            .withColumns(
-                {
-                    f"{side}_so_far": F.col(f"{side}_before") + F.sum(f"n_{side}").over(in_bucket)
-                    for side in ("positive", "negative")
-                }
-            )
-            .drop("positive_before", "negative_before")
+            .selectExpr("*", *so_far)
         )
 
 
@@ -118,27 +112,37 @@ def exact_quantiles(catalogue: Catalogue, shares: Sequence[Fraction]) -> dict[st
     if not bucketed.n:
         return {}
     positions = [math.ceil(share * bucketed.n) for share in shares]
-    last = F.col("positive_so_far") + F.col("negative_so_far")
-    first = last - F.col("n_positive") - F.col("n_negative") + 1
-    covered = F.filter(F.lit(positions), lambda position: position.between(first, last))
-    found = (
-        bucketed.running_counts(lambda buckets: buckets.where(F.size(covered) > 0))
-        .select(catalogue.feature_name(), F.explode(covered), "value")
+    last = "positive_so_far + negative_so_far"
+    first = f"{last} - n_positive - n_negative + 1"
+    holds_a_position = " OR ".join(f"{first} <= {at} AND {at} <= {last}" for at in positions)
+    holders = (
+        bucketed.running_counts(lambda buckets: buckets.where(holds_a_position))
+        .where(holds_a_position)
+        .selectExpr("feature_no", "value", f"{last} AS last_position")
         .collect()
     )
-    value_at = {(feature, position): value for feature, position, value in found}
     return {
-        feature: [value_at[feature, position] for position in positions]
-        for feature in catalogue.features
+        name: [
+            min(row.value for row in holders if row.feature_no == number and row.last_position >= at)
+            for at in positions
+        ]
+        for number, name in enumerate(catalogue.features)
     }
 
 
+def _for_both_classes(*templates: str) -> list[str]:
+    return [template.format(side) for template in templates for side in ("positive", "negative")]
+
+
 def _sketches(catalogue: Catalogue) -> DataFrame:
-    lanes = catalogue.with_rows(catalogue.rows.select(sketch_lane(), *catalogue.features))
+    per_feature = ", ".join(
+        f"kll_sketch_agg_double(double(`{name}`), {_SKETCH_SIZE})" for name in catalogue.features
+    )
     return (
-        lanes.feature_values("lane")
-        .groupBy("feature_no", "lane")
-        .agg(F.kll_sketch_agg_double(F.col("value").cast("double"), _SKETCH_SIZE).alias("sketch"))
+        catalogue.rows.select(sketch_lane(), *catalogue.features)
+        .groupBy("lane")
+        .agg(F.expr(f"array({per_feature}) AS sketches"))
+        .select(F.posexplode("sketches").alias("feature_no", "sketch"))
         .groupBy("feature_no")
         .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
         .withColumn("n", F.kll_sketch_get_n_double("sketch"))

@@ -11,8 +11,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.json_values import NULL_TYPE, is_number_type
-from skytally.functions.numbers import is_finite
 from skytally.functions.times import utc_hour
 from skytally.operators.catalogue import GALAXY, STAR, Catalogue
 from skytally.operators.histograms import rank_hours
@@ -25,6 +23,15 @@ from skytally.sources.tables import FEATURE_KEYS
 REQUEST_KEYS = {key.lower(): key for key in FEATURE_KEYS}
 ANSWER_SCHEMA = "request_id BIGINT, prediction STRING, error STRING"
 
+# What is wrong with a feature, from its JSON type and its reading as a float; null if nothing is.
+_FAULT = """CASE
+    WHEN startswith({type}, 'DECIMAL') OR {type} IN ('BIGINT', 'DOUBLE')
+        THEN if(abs({value}) < float('inf'), NULL, 'not_finite')
+    WHEN {type} IS NULL THEN 'absent'
+    WHEN {type} = 'VOID' THEN 'null'
+    ELSE 'wrong_type'
+END"""
+
 
 class Model(Protocol):
     """What answering requests needs from a model."""
@@ -44,21 +51,18 @@ def decode_requests(requests: DataFrame, keys: Mapping[str, str] = REQUEST_KEYS)
     keys hold only numbers or null. It has an ``invalid_feature`` if one is absent, null or not
     finite as a float; that column is then null. Otherwise it is ``valid``.
     """
-    faults = [F.col(f"{name}_fault") for name in keys]
-    status = (
-        F.when(F.isnull("json") | F.lit("wrong_type").isin(*faults), "malformed")
-        .when(F.coalesce(*faults).isNotNull(), "invalid_feature")
-        .otherwise("valid")
-    )
-    readable = F.col("status") != "malformed"
-    return with_computed_once(_judge_features(requests, keys), status=status).select(
-        *requests.drop("body").columns,
-        "status",
-        *[
-            F.when(readable & fault.isNull(), F.col(name)).alias(name)
-            for name, fault in zip(keys, faults)
-        ],
-    )
+    faults = ", ".join(f"`{name}_fault`" for name in keys)
+    status = F.expr(f"""CASE
+        WHEN json IS NULL OR 'wrong_type' IN ({faults}) THEN 'malformed'
+        WHEN coalesce({faults}) IS NOT NULL THEN 'invalid_feature'
+        ELSE 'valid'
+    END""")
+    sound_values = [
+        f"if(status <> 'malformed' AND `{name}_fault` IS NULL, `{name}`, NULL) AS `{name}`"
+        for name in keys
+    ]
+    judged = with_computed_once(_judge_features(requests, keys), status=status)
+    return judged.select(*requests.drop("body").columns, "status", *map(F.expr, sound_values))
 
 
 def answer_requests(requests: DataFrame, model: Model) -> DataFrame:
@@ -91,12 +95,9 @@ def faults_by_caller(requests: DataFrame, keys: Mapping[str, str] = REQUEST_KEYS
     A feature is ``absent``, ``null``, of a ``wrong_type`` or ``not_finite``. A body that is
     ``not_an_object`` has that one fault, with a null feature. Only faults are shuffled.
     """
-    per_feature = [
-        F.struct(F.lit(name).alias("feature"), F.col(f"{name}_fault").alias("fault"))
-        for name in keys
-    ]
-    whole = F.struct(F.lit(None).alias("feature"), F.lit("not_an_object").alias("fault"))
-    faults = F.when(F.isnull("json"), F.array(whole)).otherwise(F.array(*per_feature))
+    per_feature = ", ".join(f"struct('{name}' AS feature, `{name}_fault` AS fault)" for name in keys)
+    whole = "struct(string(NULL) AS feature, 'not_an_object' AS fault)"
+    faults = F.expr(f"if(json IS NULL, array({whole}), array({per_feature}))")
     return (
         _judge_features(requests, keys)
         .select("request_id", "caller", "sent_at", F.inline(faults))
@@ -145,16 +146,11 @@ def request_keys_for(features: tuple[str, ...]) -> dict[str, str]:
 
 def _judge_features(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add ``json`` and, per feature, its float and ``<feature>_fault``, which is null if sound."""
-    readings, faults = {}, {}
+    readings, faults = [], []
     for name, key in keys.items():
-        value, json_type = F.col("json")[key], F.col(f"{name}_type")
-        readings[name] = value.try_cast("float")
-        readings[f"{name}_type"] = F.schema_of_variant(value)
-        faults[f"{name}_fault"] = (
-            F.when(is_number_type(json_type), F.when(~is_finite(name), "not_finite"))
-            .when(json_type.isNull(), "absent")
-            .when(json_type == NULL_TYPE, "null")
-            .otherwise("wrong_type")
-        )
+        value, json_type = f"`{name}`", f"`{name}_type`"
+        readings.append(f"try_cast(json.`{key}` AS FLOAT) AS {value}")
+        readings.append(f"schema_of_variant(json.`{key}`) AS {json_type}")
+        faults.append(f"{_FAULT.format(value=value, type=json_type)} AS `{name}_fault`")
     parsed = with_json_object(requests, "body", list(keys.values()), allow_nan=True)
-    return parsed.withColumns(readings).withColumns(faults)
+    return parsed.selectExpr("*", *readings).selectExpr("*", *faults)

@@ -16,8 +16,8 @@ _UNITS_PER_CELL = 10_000
 def class_counts() -> list[Column]:
     """The aggregates ``n_positive`` and ``n_negative``."""
     return [
-        F.count_if("positive").alias("n_positive"),
-        F.count_if(~F.col("positive")).alias("n_negative"),
+        F.expr("count_if(positive) AS n_positive"),
+        F.expr("count_if(NOT positive) AS n_negative"),
     ]
 
 

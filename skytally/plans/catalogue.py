@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.splits import portable_draw, split_name
 from skytally.jobs import catalogue as jobs
+from skytally.learning.exact_tree import grow_tree
 from skytally.learning.preparation import Preparation, class_index_table
-from skytally.operators import exact_splits, feature_stats
+from skytally.operators import best_splits, feature_stats
 from skytally.operators.catalogue import Catalogue, assemble_features
 from skytally.operators.catalogue_lines import discover_features
 from skytally.operators.layout import spread
@@ -207,7 +208,7 @@ def split_candidates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact best single cut of each feature, the yardstick for binned tree splits."""
     objects = Catalogue.of(read_table(spark, data_dir, "sky_objects"))
-    return objects.name_classes(exact_splits.best_split_per_feature(objects))
+    return objects.name_classes(best_splits.best_split_per_feature(objects))
 
 
 BEST_SPLIT_PER_FEATURE_SQL = f"""
@@ -234,4 +235,4 @@ BEST_SPLIT_PER_FEATURE_SQL = f"""
 def tree_grow_by_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree of depth 5 that comes out the same on any cluster."""
     objects = Catalogue.of(read_table(spark, data_dir, "sky_objects"))
-    return objects.name_classes(exact_splits.grow_tree(objects))
+    return objects.name_classes(grow_tree(objects))

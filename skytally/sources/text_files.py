@@ -3,11 +3,11 @@
 Files are UTF-8, and lines end at LF, CR or CRLF. Writers refuse a path that exists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import count_lines
@@ -61,8 +61,7 @@ def write_tab_counts(counts: DataFrame, path: str) -> None:
 
 def read_tab_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read the files of :func:`write_tab_counts`. A damaged line fails the job."""
-    parsed = count_lines.parse_tab_line(F.col("line_text"), count_lines.BIGINT_DIGITS)
-    return _counts_or_failure(read_lines(spark, path), parsed)
+    return _read_counts(spark, path, count_lines.is_tab_line, count_lines.tab_line_parts)
 
 
 def write_tuple_counts(counts: DataFrame, path: str) -> None:
@@ -72,10 +71,17 @@ def write_tuple_counts(counts: DataFrame, path: str) -> None:
 
 def read_tuple_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read the files of :func:`write_tuple_counts`. A damaged line fails the job."""
-    parsed = count_lines.parse_tuple_line(F.col("line_text"), count_lines.BIGINT_DIGITS)
-    return _counts_or_failure(read_lines(spark, path), parsed)
+    return _read_counts(spark, path, count_lines.is_tuple_line, count_lines.tuple_line_parts)
 
 
-def _counts_or_failure(lines: DataFrame, parsed: count_lines.ParsedCount) -> DataFrame:
-    failure = F.raise_error(F.concat(F.lit("damaged count line: "), F.col("line_text")))
-    return lines.select(parsed.word.alias("word"), F.coalesce(parsed.n, failure).alias("n"))
+def _read_counts(
+    spark: SparkSession,
+    path: str,
+    is_sound: Callable[[Column, int], Column],
+    parts: Callable[[Column], dict[str, Column]],
+) -> DataFrame:
+    line = F.col("line_text")
+    failure = F.raise_error(F.concat(F.lit("damaged count line: "), line))
+    checked = F.when(is_sound(line, count_lines.BIGINT_DIGITS), line).otherwise(failure)
+    lines = read_lines(spark, path).withColumn("line_text", checked)
+    return lines.withColumns(parts(line)).drop("line_text")

@@ -6,7 +6,9 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from skytally.operators import exact_splits, feature_stats, roc
+from skytally.learning.exact_tree import grow_tree
+from skytally.operators import feature_stats, roc
+from skytally.operators.best_splits import best_split_per_feature
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.order_statistics import approximate_edges, exact_quantiles
 from skytally.plans import catalogue as queries
@@ -114,19 +116,19 @@ def test_the_best_split_is_the_best_of_all_values(spark):
         if best := best_of([(name, value) for value in np.unique(values)], columns, is_star):
             left = values <= best[1]
             expected.append((*best, *class_sizes(is_star[left]), *class_sizes(is_star[~left])))
-    found = exact_splits.best_split_per_feature(catalogue_of(spark, columns, is_star))
+    found = best_split_per_feature(catalogue_of(spark, columns, is_star))
     assert_rows_close(rows_of(found), expected)
 
 
 def test_of_equally_useless_splits_the_smallest_wins(spark):
     columns, is_star = {"x": np.repeat(np.arange(100.0), 2)}, np.tile([True, False], 100)
-    found = exact_splits.best_split_per_feature(catalogue_of(spark, columns, is_star))
+    found = best_split_per_feature(catalogue_of(spark, columns, is_star))
     assert_rows_close(rows_of(found), [("x", 0.0, 0.0, 1, 1, 99, 99)])
 
 
 def test_a_tree_on_awkward_values_equals_the_brute_force_tree(spark):
     columns, is_star = awkward_columns()
-    grown = exact_splits.grow_tree(catalogue_of(spark, columns, is_star))
+    grown = grow_tree(catalogue_of(spark, columns, is_star))
     assert_rows_close(rows_of(grown), brute_force_tree(columns, is_star))
 
 
@@ -155,8 +157,8 @@ def test_edges_stay_within_a_thousandth_when_the_sketch_overflows(spark):
 @pytest.mark.parametrize(
     "report",
     [
-        exact_splits.best_split_per_feature,
-        exact_splits.grow_tree,
+        best_split_per_feature,
+        grow_tree,
         lambda catalogue: approximate_edges(catalogue.usable(), 32),
     ],
 )
