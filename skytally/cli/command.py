@@ -17,3 +17,8 @@ def add_command(commands: Commands, run: Handler, **required: str) -> argparse.A
         parser.add_argument(f"--{option}", required=True, help=meaning)
     parser.set_defaults(run=run)
     return parser
+
+
+def add_snapshot_option(parser: argparse.ArgumentParser) -> None:
+    """Let a command that updates a stored table also hand out its whole content."""
+    parser.add_argument("--snapshot", help="new plain Parquet table for the result as it then is")

@@ -4,10 +4,10 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from skytally.cli.command import Commands, add_command
+from skytally.cli.command import Commands, add_command, add_snapshot_option
 from skytally.jobs import incidents as jobs
 from skytally.operators.histograms import HOURS_PER_DAY
-from skytally.sources.tables import read_as
+from skytally.sources.tables import read_as, write_table
 from skytally.sources.text_files import read_lines, read_numbered_lines
 
 _EXPORT = "JSON-lines files of incident documents"
@@ -16,25 +16,33 @@ _COLLECTION = "folder of the merged collection"
 
 def register(commands: Commands) -> None:
     """Add this module's commands."""
-    parser = add_command(commands, hour_histogram, input="Parquet table", output="new folder")
+    parser = add_command(commands, hour_histogram, input="table of documents", output="new folder")
+    parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--field", default="cdatetime", help="a date, text or epoch-millis column")
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable time")
+    parser.add_argument("--layout", help="datetime pattern of the text, such as 'dd.MM.yyyy HH:mm'")
     add_command(commands, export_histogram, input=_EXPORT, output="new folder")
     add_command(commands, load_export, input=_EXPORT, output="new folder")
     add_command(commands, start_incidents, input="Parquet table of incidents", table=_COLLECTION)
-    add_command(
+    parser = add_command(
         commands,
         add_reports,
         input="Parquet table of incident reports",
         table=_COLLECTION,
         batch="name of these reports; under the same name they are merged only once",
     )
+    add_snapshot_option(parser)
 
 
 def hour_histogram(spark: SparkSession, options: Namespace) -> None:
     """Count the rows of a table per UTC hour of day, busiest hour first."""
-    documents = spark.read.parquet(options.input)
-    report = jobs.publish_hour_histogram(documents, options.field, options.output, options.strict)
+    report = jobs.publish_hour_histogram(
+        spark.read.load(options.input, options.format),
+        options.field,
+        options.output,
+        options.strict,
+        options.layout,
+    )
     report.histogram.show(HOURS_PER_DAY + 1)
     print(f"unreadable times: {report.n_unreadable}")
 
@@ -60,3 +68,5 @@ def add_reports(spark: SparkSession, options: Namespace) -> None:
     """Merge reports into the collection, keeping the newest version of each incident."""
     collection = jobs.IncidentCollection(spark, options.table)
     collection.add_reports(read_as(spark, options.input, "incident_reports"), options.batch)
+    if options.snapshot:
+        write_table(collection.table.read(), options.snapshot)

@@ -27,7 +27,7 @@ def register(commands: Commands) -> None:
 
     parser = add_command(commands, split, input="Parquet table", output="new folder")
     parser.add_argument("--key", default="object_id", help="column that identifies a row")
-    parser.add_argument("--weights", nargs=2, type=float, default=(70, 30), metavar=("TRAIN", "TEST"))
+    parser.add_argument("--weights", nargs=2, type=float, default=(70, 30), help="train and test")
     parser.add_argument("--seed", type=int, default=123)
 
     _add_catalogue_options(add_command(commands, train_tree, input=_CATALOGUE, output="new folder"))
@@ -58,7 +58,9 @@ def register(commands: Commands) -> None:
         help="a Parquet request log, one JSON body per line, or one JSON body per file",
     )
 
-    parser = add_command(commands, classify, models=_MODELS, input="Parquet table", output="new table")
+    parser = add_command(
+        commands, classify, models=_MODELS, input="Parquet table", output="new Parquet table"
+    )
     parser.add_argument("--model-id", default=FOREST)
 
 
@@ -107,7 +109,8 @@ def deploy(spark: SparkSession, options: Namespace) -> None:
 def score(spark: SparkSession, options: Namespace) -> None:
     """Answer each JSON request with a class name or an error."""
     model = scoring.open_model(spark, options.models, options.model_id)
-    scoring.write_answers(read_requests(spark, options.input, options.format), model, options.output)
+    requests = read_requests(spark, options.input, options.format)
+    scoring.write_answers(requests, model, options.output)
 
 
 def classify(spark: SparkSession, options: Namespace) -> None:

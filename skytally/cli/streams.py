@@ -4,10 +4,10 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from skytally.cli.command import Commands, add_command
+from skytally.cli.command import Commands, add_command, add_snapshot_option
 from skytally.jobs.registry import ModelRegistry
 from skytally.jobs.scoring import open_model
-from skytally.sources.tables import SCHEMAS
+from skytally.sources.tables import SCHEMAS, write_table
 from skytally.streaming import incidents, scoring, words
 from skytally.streaming.job import StreamJob, read_inbox
 
@@ -35,13 +35,15 @@ def register(commands: Commands) -> None:
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--models", help="for scoring jobs: saved models, or the model registry")
     parser.add_argument("--every", help="keep running at an interval such as '1 minute'")
+    add_snapshot_option(parser)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a streaming job up to date with the files that have arrived, or keep it running."""
     job = _make_job(spark, options)
     job.run(read_inbox(spark, options.input, SCHEMAS[job.input_table]), options.every)
-    job.result().show()
+    if options.snapshot:
+        write_table(job.result(), options.snapshot)
 
 
 def _make_job(spark: SparkSession, options: Namespace) -> StreamJob:

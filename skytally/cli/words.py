@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.cli.command import Commands, add_command
+from skytally.cli.command import Commands, add_command, add_snapshot_option
 from skytally.jobs import words as jobs
 from skytally.operators.count_files import audit_tab_runs
 from skytally.operators.word_counts import TOP_WORDS
@@ -26,7 +26,7 @@ def register(commands: Commands) -> None:
         help="tab cuts at whitespace and sorts; tuple cuts at every single space",
     )
     for parser in (
-        add_command(commands, top_words, input=_TEXT, output="folder for the counts; may be resumed"),
+        add_command(commands, top_words, input=_TEXT, output="folder; a rerun resumes there"),
         add_command(commands, rank_counts, input=_TUPLES, output="new folder for damaged lines"),
     ):
         parser.add_argument("--top", type=int, default=TOP_WORDS, help="length of the list")
@@ -34,13 +34,14 @@ def register(commands: Commands) -> None:
     add_command(commands, merge_counts, input=_RUNS, output="new folder")
     add_command(commands, audit_counts, input=_RUNS, output="new Parquet table")
     add_command(commands, start_totals, input=_RUNS, table="folder of the word totals")
-    add_command(
+    parser = add_command(
         commands,
         add_text,
         input="Parquet table with line_text and loaded_at",
         table="folder of the word totals",
         delivery="name of this text; under the same name it is added only once",
     )
+    add_snapshot_option(parser)
 
 
 def count_words(spark: SparkSession, options: Namespace) -> None:
@@ -84,8 +85,10 @@ def start_totals(spark: SparkSession, options: Namespace) -> None:
 
 def add_text(spark: SparkSession, options: Namespace) -> None:
     """Add new text to stored word totals, week by week."""
-    lines = read_as(spark, options.input, "text_lines")
-    jobs.WordTotals(spark, options.table).add_text(lines, options.delivery)
+    totals = jobs.WordTotals(spark, options.table)
+    totals.add_text(read_as(spark, options.input, "text_lines"), options.delivery)
+    if options.snapshot:
+        write_table(totals.table.read(), options.snapshot)
 
 
 def _read_runs(spark: SparkSession, path: str) -> DataFrame:

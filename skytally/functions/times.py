@@ -38,8 +38,11 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.timestamp_millis(F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis))
 
 
-def to_instant(value: Column, data_type: T.DataType) -> Column:
-    """Read a time field by its type. Dates and timestamps without a zone are taken as UTC."""
+def to_instant(value: Column, data_type: T.DataType, layout: str | None = None) -> Column:
+    """Read a time field by its type. Dates and timestamps without a zone are taken as UTC.
+
+    Text is read by :func:`parse_time`, or else by ``layout``, a Spark datetime pattern in UTC.
+    """
     match data_type:
         case T.TimestampType():
             return value
@@ -47,6 +50,8 @@ def to_instant(value: Column, data_type: T.DataType) -> Column:
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
             elapsed = value.cast("timestamp_ntz") - epoch
             return F.timestamp_seconds(elapsed.cast("decimal(18, 6)"))
+        case T.StringType() if layout:
+            return F.try_to_timestamp(F.concat(value, F.lit(" Z")), F.lit(f"{layout} X"))
         case T.StringType():
             return parse_time(value)
         case T.IntegralType():

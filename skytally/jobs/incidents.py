@@ -25,15 +25,16 @@ class HourReport:
 
 
 def publish_hour_histogram(
-    documents: DataFrame, field: str, output: str, strict: bool = False
+    documents: DataFrame, field: str, output: str, strict: bool = False, layout: str | None = None
 ) -> HourReport:
     """Count documents per UTC hour of ``field`` and write ``{_id: {hour}, N}``, busiest first.
 
     The field may hold dates, text or epoch milliseconds. With ``strict``, an unreadable value
-    fails the job before anything is written.
+    fails the job before anything is written. ``layout`` is a datetime pattern for unusual text.
     """
     refuse_existing(documents.sparkSession, output)
-    counts = checkpointed(histograms.count_hours(documents, field, strict=strict))
+    timed = histograms.with_time(documents, field, strict, layout)
+    counts = checkpointed(histograms.count_hours(timed))
     n_unreadable = sum(row.n_unreadable for row in counts.collect())
     if n_unreadable:
         log.warning("%d values of %s were unreadable", n_unreadable, field)
@@ -85,7 +86,7 @@ class IncidentCollection:
         self.table.merge(incidents.stored_versions(stored), "start")
 
     def add_reports(self, reports: DataFrame, batch: str) -> None:
-        """Merge a named batch of reports. Replays, copies and the order of batches do not matter."""
+        """Merge a named batch of reports. Replays, copies and batch order do not matter."""
         source = f"reports {batch}"
         self.rejected.merge(incidents.rejected_reports(reports).distinct(), source)
         self.table.merge(incidents.newest_versions(incidents.reported_versions(reports)), source)

@@ -74,7 +74,8 @@ class AnswerTable:
             .otherwise("changed")
         )
         return (
-            answers.withColumns({"previous": previous, "successor": F.lead("revision").over(history)})
+            answers.withColumn("previous", previous)
+            .withColumn("successor", F.lead("revision").over(history))
             .where(F.isnull("successor"))
             .withColumn("change_kind", change_kind)
             .drop("successor")

@@ -122,7 +122,7 @@ class Selection:
     reused: tuple[str, ...]
 
     def predictions(self, catalogue: Catalogue) -> DataFrame:
-        """Per family and usable row: its ``split``, the winner's verdict, and the winner's report."""
+        """Per family and usable row: its ``split``, and the winner's verdict and report."""
         winners = self.fitted | {family: self.models.load_model(family) for family in self.reused}
         reports = [self.models.read_report(family) for family in winners]
         prepared = self.preparation.scale(catalogue.usable().rows)
@@ -165,7 +165,7 @@ def select_models(
     spark = catalogue.rows.sparkSession
     unknown = set(families) - set(MODEL_TYPES)
     if unknown:
-        raise ValueError(f"unknown model families {sorted(unknown)}; choose from {list(MODEL_TYPES)}")
+        raise ValueError(f"unknown families {sorted(unknown)}; choose from {list(MODEL_TYPES)}")
     models = ModelFolder(spark, output)
     _make_way(models, if_exists)
     reused = tuple(family for family in families if models.is_finished(family))

@@ -79,12 +79,14 @@ class Classifier:
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the drop in impurity, averaged over trees, in feature order."""
-        return dict(zip(self.preparation.features, self.model.featureImportances.toArray().tolist()))
+        shares = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.preparation.features, shares))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``votes`` (see :func:`with_votes`) and ``prediction`` to complete rows."""
         voted = with_votes(self.preparation.scale(rows), self.model)
-        return voted.select(*rows.columns, "votes", voted_class(self.preparation).alias("prediction"))
+        prediction = voted_class(self.preparation).alias("prediction")
+        return voted.select(*rows.columns, "votes", prediction)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to any rows; it is null where a feature is missing or not finite."""

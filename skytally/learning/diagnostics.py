@@ -1,4 +1,4 @@
-"""How deployed models fare on the usable rows of a labelled catalogue. Each report scans it once."""
+"""How deployed models fare on the usable rows of a catalogue. Each report scans it once."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import product
@@ -30,7 +30,8 @@ def compare_auc(catalogue: Catalogue, models: Sequence[DeployedModel]) -> DataFr
     the leaf, which favours large leaves over pure ones and so understates the tree.
     """
     scores = {f"{model.model_id} share": model.star_share() for model in models}
-    scores |= {f"{model.model_id} raw": model.star_weight() for model in models if model.n_trees == 1}
+    single_trees = [model for model in models if model.n_trees == 1]
+    scores |= {f"{model.model_id} raw": model.star_weight() for model in single_trees}
     scored = catalogue.usable().rows.select(
         catalogue.is_positive.alias("positive"),
         F.posexplode(F.array(*scores.values())).alias("score_no", "score"),

@@ -3,8 +3,8 @@
 MLlib draws its thresholds from a sample that depends on how the rows are partitioned.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -42,7 +42,7 @@ def grow_tree(catalogue: Catalogue, max_depth: int = 5, n_bins: int = 32) -> Dat
     if not 1 <= max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}, not {max_depth}")
     usable = catalogue.usable()
-    quantiles = exact_quantiles(usable, [Fraction(k, n_bins) for k in range(1, n_bins)])
+    quantiles = exact_quantiles(usable, n_bins, range(1, n_bins))
     cuts = [sorted(set(values)) for values in quantiles.values()]
     nodes = _grow_levels(usable, cuts, max_depth) if cuts else {}
 
@@ -95,7 +95,7 @@ def _histograms(placed: DataFrame, buckets: list[str]) -> dict[int, np.ndarray]:
         .collect()
     )
     shape = 2, len(buckets), max(cell.bucket for cell in cells) + 1
-    histograms = {node_no: np.zeros(shape, np.int64) for node_no in {cell.node_no for cell in cells}}
+    histograms = defaultdict(lambda: np.zeros(shape, np.int64))
     for node_no, feature_no, bucket, n_positive, n_negative in cells:
         histograms[node_no][:, feature_no, bucket] = n_negative, n_positive
     return histograms

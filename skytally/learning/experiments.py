@@ -52,7 +52,7 @@ def auc_on_test_rows(predictions: DataFrame, score: Column, positive: Column) ->
 
 
 def hold_out_shares(catalogue: Catalogue, spec: ModelSpec = DEFAULT_FOREST) -> DataFrame:
-    """Per usable row: ``split``, the positive class's ``share``, ``prediction`` and ``test_auc``."""
+    """Per usable row: ``split``, the positive ``share``, ``prediction`` and ``test_auc``."""
     with training_rows(catalogue) as usable:
         fitted = fit_with_hold_out(usable, spec)
         predictions = fitted.classifier.predict(fitted.rows)
@@ -91,7 +91,8 @@ def cross_validate(
     areas = roc_auc(scored.withColumn("positive", usable.is_positive), ["fold"]).collect()
     area_of = {row.fold: row.auc for row in areas}
     fold_auc = F.lit([area_of.get(number) for number in range(n_folds)]).cast("array<double>")
-    return scored.withColumnRenamed("score", "share").withColumn("fold_auc", fold_auc[F.col("fold")])
+    shares = scored.withColumnRenamed("score", "share")
+    return shares.withColumn("fold_auc", F.get(fold_auc, "fold"))
 
 
 def learning_curve(

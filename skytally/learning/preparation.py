@@ -65,7 +65,8 @@ class Preparation:
         rows = usable.rows
         if not index.labels:
             # The scaler cannot be fitted on nothing; one row leaves every deviation undefined too.
-            rows = rows.sparkSession.range(1).withColumns(dict.fromkeys(usable.features, F.lit(0.0)))
+            zeros = dict.fromkeys(usable.features, F.lit(0.0))
+            rows = rows.sparkSession.range(1).withColumns(zeros)
         assembler = VectorAssembler(inputCols=usable.features, outputCol=FEATURES)
         scaler = StandardScaler(inputCol=FEATURES, outputCol=SCALED_FEATURES, withStd=scale)
         return cls(PipelineModel([index, *Pipeline(stages=[assembler, scaler]).fit(rows).stages]))

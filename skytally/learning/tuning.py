@@ -67,7 +67,7 @@ def raw_score_aucs(prepared: DataFrame, models: Sequence[TreeModel]) -> list[flo
 
 
 def validate(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[ModelSpec, float]:
-    """Fit each candidate where ``part`` is ``fit``, and score them all where it is ``validation``."""
+    """Fit each candidate on the ``fit`` part, and score them all on the ``validation`` part."""
     fitting = prepared.where(F.col("part") == "fit")
     slowest_first = sorted(specs, key=lambda spec: (spec.family != FOREST, -spec.max_depth))
     models = in_parallel(prepared.sparkSession, lambda spec: spec.fit(fitting), slowest_first)

@@ -99,7 +99,8 @@ def _typed(cell: Column, sql_type: str) -> Column:
     """The cell's value, or null. A cast alone would also admit padding, ``1.`` and ``inf``."""
     if sql_type == "string":
         return F.when(cell != "", cell)
-    return F.when(cell.rlike(_NUMBER if sql_type == "double" else _INTEGER), cell.try_cast(sql_type))
+    pattern = _NUMBER if sql_type == "double" else _INTEGER
+    return F.when(cell.rlike(pattern), cell.try_cast(sql_type))
 
 
 def _narrowest_rung(cell: Column) -> Column:

@@ -48,10 +48,8 @@ def correlations(catalogue: Catalogue) -> DataFrame:
     measured = catalogue.where(catalogue.is_complete & ~has_failure)
     # One group per row of the covariance matrix keeps the aggregate narrow enough to be compiled.
     covariances = ", ".join(f"covar_pop(value, `{name}`)" for name in features)
-    every_feature = catalogue.rows.sparkSession.range(len(features), numPartitions=1)
     matrix = (
-        measured.feature_values(*features)
-        .unionByName(every_feature.selectExpr("int(id) AS feature_no"), allowMissingColumns=True)
+        _with_every_feature(measured.feature_values(*features), catalogue)
         .groupBy(F.col("feature_no").alias("a"))
         .agg(F.count("value").alias("n"), F.expr(f"array({covariances}) AS covariances"))
         .select("a", "n", F.posexplode("covariances").alias("b", "covariance"))
@@ -73,11 +71,17 @@ def correlations(catalogue: Catalogue) -> DataFrame:
 
 def single_feature_auc(catalogue: Catalogue) -> DataFrame:
     """The exact area under the ROC curve of each feature by itself, over the usable rows."""
-    values = BucketedFeatures.of(catalogue.usable()).values
+    values = _with_every_feature(BucketedFeatures.of(catalogue.usable()).values, catalogue)
     per_value = values.groupBy("feature_no", "bucket", "value").agg(*class_counts())
     return _name_features(auc_from_counts(per_value, ["feature_no"]), catalogue)
 
 
+def _with_every_feature(values: DataFrame, catalogue: Catalogue) -> DataFrame:
+    """Add a row of nulls per feature, which counts for nothing but keeps it in the report."""
+    numbers = values.sparkSession.range(len(catalogue.features), numPartitions=1)
+    return values.unionByName(numbers.selectExpr("int(id) AS feature_no"), allowMissingColumns=True)
+
+
 def _name_features(rows: DataFrame, catalogue: Catalogue) -> DataFrame:
     named = rows.withColumn("feature_no", catalogue.feature_name())
     return named.withColumnRenamed("feature_no", "feature")

@@ -18,14 +18,16 @@ DAYS_PER_WEEK = 7
 _Z_95 = 1.96
 
 
-def with_time(documents: DataFrame, field: str, strict: bool = False) -> DataFrame:
+def with_time(
+    documents: DataFrame, field: str, strict: bool = False, layout: str | None = None
+) -> DataFrame:
     """Add ``happened_at``, its UTC ``hour`` and ``time_status`` from a time field of any type.
 
     The status is ``missing``, ``unreadable`` or ``ok``. With ``strict``, an unreadable value fails
-    the job instead.
+    the job instead. ``layout`` is a datetime pattern for text in a form of its own.
     """
     value = F.col(field)
-    instant = to_instant(value, documents.select(value).schema[0].dataType)
+    instant = to_instant(value, documents.select(value).schema[0].dataType, layout)
     if strict:
         failure = F.raise_error(F.concat(F.lit("unreadable time: "), value.cast("string")))
         instant = F.when(value.isNotNull(), F.coalesce(instant, failure))
@@ -35,17 +37,11 @@ def with_time(documents: DataFrame, field: str, strict: bool = False) -> DataFra
     )
 
 
-def count_hours(
-    documents: DataFrame, field: str, by: Sequence[str] = (), strict: bool = False
-) -> DataFrame:
-    """``n`` per ``hour``. The null hour holds the missing times and the ``n_unreadable`` ones."""
-    return (
-        with_time(documents, field, strict)
-        .groupBy(*by, "hour")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("time_status") == "unreadable").alias("n_unreadable"),
-        )
+def count_hours(timed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n`` per ``hour`` of :func:`with_time`. The null hour includes the ``n_unreadable``."""
+    return timed.groupBy(*by, "hour").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("time_status") == "unreadable").alias("n_unreadable"),
     )
 
 
@@ -57,13 +53,13 @@ def rank_hours(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def hour_histogram(documents: DataFrame, field: str, strict: bool = False) -> DataFrame:
     """``rank``, ``hour`` and ``n`` for each hour that has documents, all days pooled."""
-    return rank_hours(count_hours(documents, field, strict=strict).select("hour", "n"))
+    return rank_hours(count_hours(with_time(documents, field, strict)).select("hour", "n"))
 
 
 def grouped_hour_histogram(documents: DataFrame, field: str, by: str) -> DataFrame:
     """One histogram per value of ``by``, with each hour's ``share`` and ``rank`` in its group."""
     share = F.col("n") / F.sum("n").over(Window.partitionBy(by))
-    ranked = rank_hours(count_hours(documents, field, [by]), [by])
+    ranked = rank_hours(count_hours(with_time(documents, field), [by]), [by])
     return ranked.select(by, "hour", "n", share.alias("share"), "rank")
 
 
@@ -74,7 +70,7 @@ def as_documents(histogram: DataFrame) -> DataFrame:
 
 
 def weekly_clock_histogram(documents: DataFrame, field: str, zone: str) -> DataFrame:
-    """``n`` for all 168 hours of the week on the wall clock of ``zone``; Monday is ``weekday`` 1."""
+    """``n`` for all 168 hours of the week on the clock of ``zone``; Monday is ``weekday`` 1."""
     wall_clock = F.from_utc_timestamp("happened_at", zone)
     slot = F.weekday(utc_date(wall_clock)) * HOURS_PER_DAY + utc_hour(wall_clock)
     timed = with_time(documents, field).where(F.isnotnull("happened_at"))

@@ -7,7 +7,6 @@ counts per bucket are exact, and the buckets that matter are then examined value
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
@@ -33,12 +32,12 @@ def approximate_edges(catalogue: Catalogue, n_bins: int) -> DataFrame:
         "feature_no", "n", F.posexplode(_edges(n_bins)).alias("index", "edge")
     )
     return edges.select(
-        catalogue.feature_name().alias("feature"), (F.col("index") + 1).alias("edge_no"), "edge", "n"
+        catalogue.feature_name().alias("feature"), F.expr("index + 1 AS edge_no"), "edge", "n"
     )
 
 
 def with_buckets(catalogue: Catalogue, cuts: Sequence[Sequence[float]]) -> DataFrame:
-    """Add ``bucket_0``, ``bucket_1`` and so on: how many of a feature's cuts lie below its value."""
+    """Add ``bucket_0``, ``bucket_1`` and so on: how many cuts lie below each feature's value."""
     # A Bucketizer closes its intervals at the lower end; the next double closes them at the upper.
     splits = [
         sorted({-math.inf, *(math.nextafter(cut, math.inf) for cut in feature_cuts), math.inf})
@@ -59,7 +58,7 @@ class BucketedFeatures:
 
     @classmethod
     def of(cls, catalogue: Catalogue) -> Self:
-        """Sketch the features now. Both the number and the size of buckets grow as the root of n."""
+        """Sketch the features now. The number and size of buckets both grow as the root of n."""
         sketches = sorted(_sketches(catalogue).collect())
         n = sketches[0].n if sketches else 0
         n_buckets = min(math.isqrt(n) // 4 + 2, MAX_BUCKETS)
@@ -91,7 +90,9 @@ class BucketedFeatures:
             ),
         )
         starts = choose_buckets(buckets).selectExpr(
-            "feature_no", "bucket", *_for_both_classes("{0}_so_far - n_{0} AS {0}_before", "all_{0}")
+            "feature_no",
+            "bucket",
+            *_for_both_classes("{0}_so_far - n_{0} AS {0}_before", "all_{0}"),
         )
         so_far = _for_both_classes(
             "{0}_before + sum(n_{0}) OVER (PARTITION BY feature_no, bucket ORDER BY value)"
@@ -106,27 +107,32 @@ class BucketedFeatures:
         )
 
 
-def exact_quantiles(catalogue: Catalogue, shares: Sequence[Fraction]) -> dict[str, list[float]]:
-    """Each feature's values at the ascending positions ``ceil(share * n)``; empty if n is 0."""
+def exact_quantiles(
+    catalogue: Catalogue, parts: int, wanted: Sequence[int]
+) -> dict[str, list[float]]:
+    """Each feature's values at the ascending positions ``ceil(k * n / parts)``, k in ``wanted``.
+
+    Positions count from 1. Without rows, the result is empty.
+    """
     bucketed = BucketedFeatures.of(catalogue)
     if not bucketed.n:
         return {}
-    positions = [math.ceil(share * bucketed.n) for share in shares]
-    last = "positive_so_far + negative_so_far"
-    first = f"{last} - n_positive - n_negative + 1"
-    holds_a_position = " OR ".join(f"{first} <= {at} AND {at} <= {last}" for at in positions)
-    holders = (
-        bucketed.running_counts(lambda buckets: buckets.where(holds_a_position))
-        .where(holds_a_position)
-        .selectExpr("feature_no", "value", f"{last} AS last_position")
+    # A bucket or value holds the positions of exactly the k in this range, which may be empty.
+    so_far = "positive_so_far + negative_so_far"
+    first_k = f"({so_far} - n_positive - n_negative) * {parts} div {bucketed.n} + 1"
+    last_k = f"({so_far}) * {parts} div {bucketed.n}"
+    wanted_k = ", ".join(map(str, wanted))
+    is_wanted = f"exists(array({wanted_k}), k -> k BETWEEN {first_k} AND {last_k})"
+    found = (
+        bucketed.running_counts(lambda buckets: buckets.where(is_wanted))
+        .where(f"{first_k} <= {last_k}")
+        .selectExpr("feature_no", f"explode(sequence({first_k}, {last_k}))", "value")
         .collect()
     )
+    value_at = {(feature_no, k): value for feature_no, k, value in found}
     return {
-        name: [
-            min(row.value for row in holders if row.feature_no == number and row.last_position >= at)
-            for at in positions
-        ]
-        for number, name in enumerate(catalogue.features)
+        name: [value_at[feature_no, k] for k in wanted]
+        for feature_no, name in enumerate(catalogue.features)
     }
 
 

@@ -5,7 +5,6 @@ decoding, when a row is a few numbers and no longer a whole body.
 """
 
 from collections.abc import Mapping
-from fractions import Fraction
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -95,7 +94,9 @@ def faults_by_caller(requests: DataFrame, keys: Mapping[str, str] = REQUEST_KEYS
     A feature is ``absent``, ``null``, of a ``wrong_type`` or ``not_finite``. A body that is
     ``not_an_object`` has that one fault, with a null feature. Only faults are shuffled.
     """
-    per_feature = ", ".join(f"struct('{name}' AS feature, `{name}_fault` AS fault)" for name in keys)
+    per_feature = ", ".join(
+        f"struct('{name}' AS feature, `{name}_fault` AS fault)" for name in keys
+    )
     whole = "struct(string(NULL) AS feature, 'not_an_object' AS fault)"
     faults = F.expr(f"if(json IS NULL, array({whole}), array({per_feature}))")
     return (
@@ -107,15 +108,13 @@ def faults_by_caller(requests: DataFrame, keys: Mapping[str, str] = REQUEST_KEYS
     )
 
 
-def feature_drift(
-    requests: DataFrame, catalogue: Catalogue, tail: Fraction = Fraction(1, 20)
-) -> DataFrame:
+def feature_drift(requests: DataFrame, catalogue: Catalogue, tail_percent: int = 5) -> DataFrame:
     """Per ``caller`` and ``feature``, how many valid requests lie outside the catalogue's range.
 
-    The range runs from ``low`` to ``high``, the exact quantiles that cut ``tail`` of the usable
-    rows off each end. Without drift, ``outside_share`` is therefore about twice ``tail``.
+    The range runs from ``low`` to ``high``, the exact quantiles that cut ``tail_percent`` of the
+    usable rows off each end. Without drift, ``outside_share`` is about the two tails together.
     """
-    ranges = exact_quantiles(catalogue.usable(), [tail, 1 - tail])
+    ranges = exact_quantiles(catalogue.usable(), 100, [tail_percent, 100 - tail_percent])
     bounds = small_table(
         requests.sparkSession,
         [(number, name, *ranges[name]) for number, name in enumerate(ranges)],

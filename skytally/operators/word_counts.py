@@ -40,7 +40,8 @@ def count_words(
     text: str = "line_text",
 ) -> DataFrame:
     """Occurrences ``n`` of each ``word``, overall or per group."""
-    return explode_words(lines, by, tokenizer, text).groupBy(*by, "word").agg(F.count("*").alias("n"))
+    occurrences = explode_words(lines, by, tokenizer, text)
+    return occurrences.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
 def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +66,7 @@ def top_words_with_share(counts: DataFrame, by: str, k: int = TOP_WORDS) -> Data
 
 
 def rank_coverage(counts: DataFrame) -> DataFrame:
-    """Rank the whole vocabulary, with the share of the text that each rank and those above cover."""
+    """Rank the whole vocabulary, with the share of the text covered down to each rank."""
     return with_running_total(counts, _most_frequent_first(), "n").select(
         "word",
         "n",

@@ -156,7 +156,7 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYED_SPLIT_SQL = f"""
     SELECT object_id,
-           CASE WHEN draw < 0.64 THEN 'fit' WHEN draw < 0.8 THEN 'validation' ELSE 'test' END AS split
+           if(draw < 0.64, 'fit', if(draw < 0.8, 'validation', 'test')) AS split
     FROM (SELECT object_id, {_DRAW.format(seed=12345)} AS draw FROM sky_objects)"""
 
 
@@ -189,7 +189,7 @@ FEATURE_CORRELATIONS_SQL = f"""
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature alone tells stars from galaxies, as an exact area under the ROC curve."""
+    """How well each feature alone tells stars from galaxies, by its exact AUC."""
     objects = Catalogue.of(read_table(spark, data_dir, "sky_objects"))
     return objects.name_classes(feature_stats.single_feature_auc(objects))
 

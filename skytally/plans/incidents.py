@@ -80,7 +80,8 @@ def hour_histogram_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_times_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct report's time text, with the instant and UTC hour that it names."""
     reports = read_table(spark, data_dir, "incident_reports").distinct()
-    converted = write_table(histograms.with_time(reports, "cdatetime"), work_folder(spark, "reports"))
+    output = work_folder(spark, "reports")
+    converted = write_table(histograms.with_time(reports, "cdatetime"), output)
     status = F.col("time_status").alias("status")
     return converted.select("report_id", "cdatetime", status, "happened_at", "hour")
 

@@ -108,7 +108,7 @@ REQUEST_FIELDS = f"""
                 WHEN NOT coalesce(isfinite(value), false) THEN 'not_finite' END AS fault
     FROM (SELECT *, json_type(object, key) AS kind
           FROM (SELECT *, unnest({list(FEATURE_KEYS)}) AS key,
-                       CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS object
+                       if(json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS object
                 FROM (SELECT DISTINCT * FROM score_requests)))"""
 
 _SOUND_VALUES = ", ".join(
@@ -130,4 +130,5 @@ REQUEST_VERDICTS = verdicts_of(
 
 FOREST_ANSWERS = f"""
     SELECT request_id, prediction, nullif(status, 'valid') AS error
-    FROM ({DECODED_REQUESTS}) LEFT JOIN ({REQUEST_VERDICTS}) ON id = request_id AND model_id = 'rf'"""
+    FROM ({DECODED_REQUESTS})
+    LEFT JOIN ({REQUEST_VERDICTS}) ON id = request_id AND model_id = 'rf'"""

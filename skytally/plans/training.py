@@ -12,15 +12,15 @@ from skytally.learning import experiments, export, tuning
 from skytally.learning.classifier import FOREST, TREE
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import spread
-from skytally.sources.catalogue_files import as_catalogue_files, read_catalogue_files
+from skytally.sources.catalogue_files import through_catalogue_files
 from skytally.sources.folders import work_folder
 from skytally.sources.tables import read_table, write_table
 
 
 def tree_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """From catalogue files to a fitted decision tree, its predictions and its test AUC."""
-    with as_catalogue_files(_objects(spark, data_dir)) as source:
-        report = train_tree(read_catalogue_files(spark, source), work_folder(spark, "tree"))
+    with through_catalogue_files(_objects(spark, data_dir)) as catalogue:
+        report = train_tree(catalogue, work_folder(spark, "tree"))
     return report.predictions.select(
         F.col("object_id").cast("bigint"),
         "type",
@@ -35,8 +35,7 @@ def tree_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, test and save a tree and a forest from catalogue files; gives the winners' verdicts."""
     output = work_folder(spark, "models")
-    with as_catalogue_files(_objects(spark, data_dir)) as source:
-        catalogue = read_catalogue_files(spark, source)
+    with through_catalogue_files(_objects(spark, data_dir)) as catalogue:
         selection = select_models(catalogue, output)
         predictions = write_table(selection.predictions(catalogue), f"{output}/predictions")
     return predictions.withColumn("object_id", F.col("object_id").cast("bigint"))
@@ -60,7 +59,7 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_with_reloaded_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete object's class by a saved and reloaded tree and forest, checked against before."""
+    """Every complete object's class by a tree and a forest that were saved and loaded again."""
     return save_and_verify(_objects(spark, data_dir), work_folder(spark, "models"))
 
 

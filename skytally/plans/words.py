@@ -71,7 +71,8 @@ def tokenizer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOKENIZER_DIFFERENCES_SQL = f"""
     SELECT word, coalesce(a.n, 0) AS n_whitespace, coalesce(b.n, 0) AS n_single_space
-    FROM ({WORD_COUNT_TO_TAB_FILES_SQL}) a FULL JOIN ({WORD_COUNT_TO_TUPLE_FILES_SQL}) b USING (word)
+    FROM ({WORD_COUNT_TO_TAB_FILES_SQL}) a
+    FULL JOIN ({WORD_COUNT_TO_TUPLE_FILES_SQL}) b USING (word)
     WHERE n_whitespace <> n_single_space"""
 
 
@@ -146,7 +147,7 @@ DOCUMENT_WORD_COUNTS_SQL = rf"""
 
 
 def top_words_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What incidents are about at each UTC hour: the 50 most frequent words of their descriptions."""
+    """What incidents are about at each UTC hour: the 50 commonest words of their descriptions."""
     incidents = read_table(spark, data_dir, "incidents")
     timed = incidents.withColumn("hour", utc_hour(F.col("cdatetime")))
     counts = word_counts.count_words_and_holders(timed, ["hour"], "descr")

@@ -1,35 +1,24 @@
-"""The Spark session of the command line. Library functions accept any session."""
+"""Sessions and their settings. Library functions accept any session and leave it as it was."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Outputs are divided by a status or split with a few values. One open file for each spares
-# every task a sort of all the rows it writes.
-DEFAULT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def get_session(app_name: str = "skytally") -> SparkSession:
     """Return a session whose master, memory and shared folder come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    _set_where_unset(spark, DEFAULT_SETTINGS)
-    return spark
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
-    applied = _set_where_unset(spark, settings)
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key in applied:
             spark.conf.unset(key)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset

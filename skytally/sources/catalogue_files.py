@@ -19,13 +19,17 @@ def read_catalogue_files(
     label: str = "type",
     classes: tuple[str, str] = (GALAXY, STAR),
     schema: str | None = None,
+    line_breaks_in_cells: bool = False,
 ) -> Catalogue:
     """Read a catalogue, inferring the column types in an extra pass unless ``schema`` is given.
 
     Files without a ``key`` column get one from a hash of each row. Repeated rows then share it,
-    and so never fall on both sides of a split.
+    and so never fall on both sides of a split. With ``line_breaks_in_cells``, a file is read whole
+    by one task.
     """
-    rows = spark.read.csv(path, schema=schema, inferSchema=schema is None, **_FORMAT)
+    rows = spark.read.csv(
+        path, schema, inferSchema=schema is None, multiLine=line_breaks_in_cells, **_FORMAT
+    )
     if key not in rows.columns:
         rows = rows.withColumn(key, F.xxhash64(*rows.columns))
     return Catalogue.of(rows, key, label, classes)
@@ -39,8 +43,11 @@ def write_catalogue_files(catalogue: Catalogue, path: str) -> None:
 
 
 @contextmanager
-def as_catalogue_files(catalogue: Catalogue) -> Iterator[str]:
-    """Offer a typed catalogue, unchanged, as a folder for a job that reads catalogue files."""
-    with scratch_folder(catalogue.rows.sparkSession) as scratch:
-        write_catalogue_files(catalogue, f"{scratch}/catalogue")
-        yield f"{scratch}/catalogue"
+def through_catalogue_files(catalogue: Catalogue) -> Iterator[Catalogue]:
+    """Write a typed catalogue as files, and offer what a job that reads them would find."""
+    spark = catalogue.rows.sparkSession
+    with scratch_folder(spark) as scratch:
+        path = f"{scratch}/catalogue"
+        write_catalogue_files(catalogue, path)
+        roles = catalogue.key, catalogue.label, catalogue.classes
+        yield read_catalogue_files(spark, path, *roles, line_breaks_in_cells=True)

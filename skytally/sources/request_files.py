@@ -1,7 +1,6 @@
 """Prediction requests in the forms in which they are kept."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.sources.tables import read_as
 from skytally.sources.text_files import read_numbered_lines
@@ -22,5 +21,5 @@ def read_requests(spark: SparkSession, path: str, layout: str = "log") -> DataFr
             return read_numbered_lines(spark, path).withColumnRenamed("line_text", "body")
         case "files":
             files = spark.read.text(path, wholetext=True)
-            return files.select(F.col("_metadata.file_path").alias("source"), files.value.alias("body"))
+            return files.selectExpr("_metadata.file_path AS source", "value AS body")
     raise ValueError(f"unknown request format {layout!r}; choose from {REQUEST_FORMATS}")

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.session import temporary_defaults
+
 # The ten measurements of a sky object, in feature order and as requests and raw catalogue files
 # spell them. Typed tables use the same names in lower case.
 FEATURE_KEYS = (
@@ -45,6 +47,10 @@ SCHEMAS = {
     ),
 }
 
+# Outputs are divided by columns with a few values. Keeping a file open for each value spares
+# every task a sort of all the rows that it writes.
+_DIVIDED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one file or a folder of files."""
@@ -67,7 +73,8 @@ def write_table(rows: DataFrame, path: str, divide_by: str | None = None) -> Dat
     With ``divide_by``, each value of that column gets a folder ``path/<column>=<value>`` that is
     a table by itself.
     """
-    rows.write.parquet(path, partitionBy=divide_by)
+    with temporary_defaults(rows.sparkSession, _DIVIDED_WRITE_SETTINGS if divide_by else {}):
+        rows.write.parquet(path, partitionBy=divide_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions import count_lines
 from skytally.operators.layout import broadcast_if_small, checkpointed
-from skytally.sources.folders import scratch_folder
+from skytally.sources.folders import scratch_folder, work_folder
+from skytally.sources.tables import write_table
+
+_BYTE_ORDER_MARK = "\ufeff"
+# monotonically_increasing_id counts the rows of a partition in this many low bits.
+_ROW_NUMBER_BITS = 33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def as_text_files(lines: DataFrame) -> Iterator[str]:
     """Offer a table's ``line_text``, unchanged, as a folder for a job that reads text files."""
     with scratch_folder(lines.sparkSession) as scratch:
-        lines.select("line_text").write.text(f"{scratch}/text")
+        _write_lines(lines, F.col("line_text"), f"{scratch}/text")
         yield f"{scratch}/text"
 
 
@@ -34,7 +39,7 @@ def read_numbered_lines(
     """Read lines with their place: ``source``, ``line_no`` from 1 and ``line_text``.
 
     Lines are numbered per file, per folder or through the whole input, taking files in name order.
-    A first pass counts the lines of each file split, so that many tasks can share a large file.
+    Each file split is numbered alone and then shifted, so that many tasks can share a large file.
     """
     file = F.col("_metadata.file_path")
     sources = {"file": file, "folder": F.regexp_replace(file, "/[^/]*$", ""), "input": F.lit(path)}
@@ -44,6 +49,8 @@ def read_numbered_lines(
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    # Spark cuts files by the number of executors at hand, so a second scan might cut them anew.
+    lines = write_table(lines, work_folder(spark, "lines"))
     splits = lines.groupBy("source", "split").agg(
         F.count("*").alias("n_lines"), F.max("position").alias("last_position")
     )
@@ -56,7 +63,7 @@ def read_numbered_lines(
 
 def write_tab_counts(counts: DataFrame, path: str) -> None:
     """Write ``word<TAB>n`` files that, taken in name order, are sorted by the word's bytes."""
-    counts.orderBy("word").select(count_lines.tab_line(F.col("word"), F.col("n"))).write.text(path)
+    _write_lines(counts.orderBy("word"), count_lines.tab_line(F.col("word"), F.col("n")), path)
 
 
 def read_tab_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +73,7 @@ def read_tab_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def write_tuple_counts(counts: DataFrame, path: str) -> None:
     """Write one ``('word', n)`` line per row, in no particular order."""
-    counts.select(count_lines.tuple_line(F.col("word"), F.col("n"))).write.text(path)
+    _write_lines(counts, count_lines.tuple_line(F.col("word"), F.col("n")), path)
 
 
 def read_tuple_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -74,6 +81,15 @@ def read_tuple_counts(spark: SparkSession, path: str) -> DataFrame:
     return _read_counts(spark, path, count_lines.is_tuple_line, count_lines.tuple_line_parts)
 
 
+def _write_lines(rows: DataFrame, text: Column, path: str) -> None:
+    """Readers drop one byte order mark from a file's start, so text with one there gets two."""
+    line = F.col("line_text")
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1) == 0
+    at_risk = starts_file & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    rows.select(text.alias("line_text")).select(guarded).write.text(path)
+
+
 def _read_counts(
     spark: SparkSession,
     path: str,

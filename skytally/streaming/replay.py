@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources import folders
+from skytally.sources.tables import write_table
 from skytally.streaming.job import StreamJob, read_inbox
 
 DELIVERIES = 3
@@ -19,7 +20,7 @@ class Replay:
         self._spark = rows.sparkSession
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.parquet(self._waiting, partitionBy="delivery")
+        write_table(dealt, self._waiting, divide_by="delivery")
         folders.make_folder(self._spark, self._inbox)
         self.stream = read_inbox(self._spark, self._inbox, rows.schema)
 

@@ -108,7 +108,8 @@ def _sorted_rows(result):
 
 def _sort_key(row):
     return [
-        (value is not None, round(float(value), 6) if isinstance(value, float) else value) for value in row
+        (value is not None, round(float(value), 6) if isinstance(value, float) else value)
+        for value in row
     ]
 
 

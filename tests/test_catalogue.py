@@ -10,9 +10,13 @@ from skytally.jobs import catalogue as jobs
 from skytally.learning.preparation import Preparation, class_name, count_classes, fit_class_index
 from skytally.operators import feature_stats
 from skytally.operators.catalogue import Catalogue, assemble_features
-from skytally.operators.catalogue_lines import RAW_COLUMNS, decode_catalogue_lines, discover_features
+from skytally.operators.catalogue_lines import (
+    RAW_COLUMNS,
+    decode_catalogue_lines,
+    discover_features,
+)
 from skytally.plans import catalogue as queries
-from skytally.sources.catalogue_files import read_catalogue_files, write_catalogue_files
+from skytally.sources.catalogue_files import read_catalogue_files, through_catalogue_files
 from tests.support import assert_rows_close, rows_of, table
 
 OBJECTS = "object_id BIGINT, x DOUBLE, y DOUBLE, type STRING"
@@ -87,13 +91,12 @@ def test_each_file_gets_the_narrowest_types_that_fit(spark):
     ]
 
 
-def test_catalogue_files_keep_padding_gaps_and_infinities(spark, output):
-    rows = [(1e-7, math.inf, "galaxy "), (None, math.nan, 'a;"b'), (-0.1, -math.inf, None)]
+def test_catalogue_files_keep_padding_gaps_and_infinities(spark):
+    rows = [(1e-7, math.inf, "galaxy "), (None, math.nan, 'star\n;"b'), (-0.1, -math.inf, None)]
     written = objects(spark, rows)
-    write_catalogue_files(written, output)
-    read = read_catalogue_files(spark, output)
-    assert read.features == ("x", "y")
-    assert_rows_close(rows_of(read.rows), rows_of(written.rows))
+    with through_catalogue_files(written) as read:
+        assert read.features == ("x", "y")
+        assert_rows_close(rows_of(read.rows), rows_of(written.rows))
 
 
 def test_files_without_an_id_get_one_that_repeated_rows_share(spark, tmp_path):
@@ -121,7 +124,8 @@ def test_the_seeded_split_keeps_its_proportion_in_every_class(spark, medium_data
     assert split.object_id.is_unique
     lower_half = split[split.object_id < split.object_id.median()]
     for part in [split, lower_half, *(group for _, group in split.groupby("type"))]:
-        assert abs((part.split == "test").sum() - 0.3 * len(part)) <= 5 * math.sqrt(0.21 * len(part))
+        n_test = (part.split == "test").sum()
+        assert abs(n_test - 0.3 * len(part)) <= 5 * math.sqrt(0.21 * len(part))
 
 
 def test_the_parts_of_a_split_are_separate_tables(spark, output):
@@ -135,7 +139,7 @@ def test_the_class_index_maps_both_ways_and_rejects_unseen_names(spark):
     index = fit_class_index(count_classes(names, "type"), "type")
     assert index.labels == ["star", "ｖ", "🌊"]
     indexed = index.transform(names.dropna())
-    assert all(a == b for a, b in indexed.select("type", class_name(index, indexed.class_index)).collect())
+    assert rows_of(indexed.select(class_name(index, indexed.class_index))) == rows_of(names)[1:]
     with pytest.raises(Exception, match="Unseen label: quasar"):
         index.transform(table(spark, [("quasar",)], "type STRING")).collect()
 
@@ -149,7 +153,7 @@ def test_scaling_does_not_centre_and_zeroes_a_constant_feature(spark, output):
 
 
 @pytest.mark.parametrize(("training", "star_index"), [([], None), ([(3.0, 4.0, "star")], 0)])
-def test_too_few_training_rows_give_zeros_and_no_index_for_unseen_classes(spark, training, star_index):
+def test_too_few_rows_give_zeros_and_no_index_for_unseen_classes(spark, training, star_index):
     held_out = objects(spark, [(1.0, 2.0, "star"), (1.0, 2.0, "galaxy"), (1.0, 2.0, None)])
     assert rows_of(Preparation.fit(objects(spark, training)).table(held_out)) == [
         (0, star_index, 0.0, 0.0),

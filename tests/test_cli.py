@@ -10,8 +10,6 @@ import pytest
 
 import skytally
 from skytally.cli import main
-from skytally.jobs.incidents import IncidentCollection
-from skytally.jobs.words import WordTotals
 from skytally.operators.catalogue_lines import RAW_COLUMNS
 from skytally.plans.incidents import INCIDENTS_UPSERT_SQL
 from skytally.sources.tables import read_table, table_path
@@ -37,7 +35,7 @@ def write(tmp_path):
 
 
 def test_a_failed_job_exits_with_a_non_zero_status(tmp_path):
-    command = ["count-words", "--input", str(tmp_path / "absent"), "--output", str(tmp_path / "out")]
+    command = ["count-words", "--input", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]
     finished = subprocess.run(
         [sys.executable, "-m", "skytally", *command],
         cwd=Path(skytally.__file__).parents[1],
@@ -49,7 +47,7 @@ def test_a_failed_job_exits_with_a_non_zero_status(tmp_path):
     assert "count-words failed" in finished.stderr
 
 
-def test_tab_counts_are_made_audited_merged_and_kept_current(spark, run, write, tmp_path, small_data):
+def test_tab_counts_are_made_audited_merged_and_updated(spark, run, write, tmp_path, small_data):
     run("count-words", input=write("a.txt", "b a\tb"), output=tmp_path / "runs/1")
     run("count-words", input=write("b.txt", "b C"), output=tmp_path / "runs/2")
     runs = tmp_path / "runs/*"
@@ -59,8 +57,9 @@ def test_tab_counts_are_made_audited_merged_and_kept_current(spark, run, write,
     run("merge-counts", input=runs, output=tmp_path / "merged")
     assert written_lines(tmp_path / "merged/totals") == ["C\t1", "a\t1", "b\t3"]
     run("start-totals", input=runs, table=tmp_path / "totals")
-    run("add-text", input=table_path(small_data, "text_lines"), table=tmp_path / "totals", delivery="x")
-    totals = WordTotals(spark, str(tmp_path / "totals")).table.read()
+    text, snapshot = table_path(small_data, "text_lines"), str(tmp_path / "snapshot")
+    run("add-text", input=text, table=tmp_path / "totals", delivery="october", snapshot=snapshot)
+    totals = spark.read.parquet(snapshot)
     assert rows_of(totals.where("n_before > 1").select("word")) == [("b",)]
     assert totals.count() > 100
 
@@ -79,7 +78,8 @@ def test_hour_histograms(spark, run, write, tmp_path, small_data, capsys):
     reports = table_path(small_data, "incident_reports")
     run("hour-histogram", input=reports, output=tmp_path / "lenient")
     assert "unreadable times: " in capsys.readouterr().out
-    assert main(["hour-histogram", "--strict", "--input", reports, "--output", f"{tmp_path}/x"]) == 1
+    strict = ["hour-histogram", "--strict", "--input", reports, "--output", f"{tmp_path}/strict"]
+    assert main(strict) == 1
     export = write("export.json", '{"_id": 1, "cdatetime": {"$date": "2024-01-01T05:00:00Z"}}')
     run("export-histogram", input=export, output=tmp_path / "hours")
     assert written_lines(tmp_path / "hours/histogram") == ['{"_id":{"hour":5},"N":1}']
@@ -87,16 +87,17 @@ def test_hour_histograms(spark, run, write, tmp_path, small_data, capsys):
     assert spark.read.parquet(str(tmp_path / "documents/status=ok")).first().time_kind == "date"
 
 
-def test_reports_are_merged_into_the_collection(spark, run, output, small_data):
-    run("start-incidents", input=table_path(small_data, "incidents"), table=output)
-    run("add-reports", input=table_path(small_data, "incident_reports"), table=output, batch="1")
-    merged = IncidentCollection(spark, output).table.read()
-    assert_same_result(merged, run_sql(INCIDENTS_UPSERT_SQL, small_data))
+def test_reports_are_merged_into_the_collection(spark, run, tmp_path, output, small_data):
+    collection, reports = tmp_path / "collection", table_path(small_data, "incident_reports")
+    run("start-incidents", input=table_path(small_data, "incidents"), table=collection)
+    run("add-reports", input=reports, table=collection, batch="1", snapshot=output)
+    assert_same_result(spark.read.parquet(output), run_sql(INCIDENTS_UPSERT_SQL, small_data))
 
 
 def test_raw_files_are_loaded_split_and_classified(spark, run, write, tmp_path, small_data):
     lines = [f"{number};1;{'0.5;' * 10}star" for number in range(40)]
-    run("load-catalogue", input=write("raw.csv", ";".join(RAW_COLUMNS), *lines), output=tmp_path / "typed")
+    raw_file = write("raw.csv", ";".join(RAW_COLUMNS), *lines)
+    run("load-catalogue", input=raw_file, output=tmp_path / "typed")
     run("split", input=tmp_path / "typed/status=ok", output=tmp_path / "split", key="catalog_no")
     run("classify", models=small_data, input=tmp_path / "split", output=tmp_path / "classes")
     classified = spark.read.parquet(str(tmp_path / "classes")).where("prediction IS NOT NULL")
@@ -107,18 +108,19 @@ def test_raw_files_are_loaded_split_and_classified(spark, run, write, tmp_path,
 def test_training_and_scoring_are_linked_only_by_files(run, write, tmp_path, capsys):
     rng = random.Random(4)
     radii = [rng.random() for _ in range(300)]
-    lines = [f"{radius};{rng.randrange(9)};{'star' if radius < 0.4 else 'galaxy'}" for radius in radii]
+    lines = [f"{r};{rng.randrange(9)};{'star' if r < 0.4 else 'galaxy'}" for r in radii]
     catalogue = write("objects.csv", "expRad_u;i;type", *lines)
     run("train-tree", input=catalogue, output=tmp_path / "tree")
     assert "test AUC: " in capsys.readouterr().out
-    run("select-models", input=catalogue, output=tmp_path / "models", depths=2, bins=8, families="rf")
+    run("select-models", input=catalogue, output=tmp_path / "models", depths=2, bins=8)
     run("retrain", input=catalogue, registry=tmp_path / "registry", depths=2, bins=8)
     run("deploy", models=tmp_path / "registry/000001", output=tmp_path / "deployed")
     request = {"expRad_u": 0.1, "i": 3}
     for models, layout, indent in [("models", "files", 4), ("deployed", "lines", None)]:
         source = write(f"{layout}.json", json.dumps(request, indent=indent))
-        run("score", models=tmp_path / models, input=source, output=tmp_path / layout, format=layout)
-        assert [json.loads(line)["prediction"] for line in written_lines(tmp_path / layout)] == ["star"]
+        answers = tmp_path / layout
+        run("score", models=tmp_path / models, input=source, output=answers, format=layout)
+        assert [json.loads(line)["prediction"] for line in written_lines(answers)] == ["star"]
 
 
 def test_model_selection_requires_input_and_output():

@@ -59,6 +59,12 @@ def test_tab_files_are_unquoted_and_sorted_by_bytes_across_files(spark, output):
     assert rows_of(text_files.read_tab_counts(spark, output)) == counts
 
 
+def test_text_that_starts_with_a_byte_order_mark_survives_files(spark):
+    lines = [f"\ufeff{number}" for number in range(10)]
+    with text_files.as_text_files(lines_table(spark, lines)) as folder:
+        assert rows_of(text_files.read_lines(spark, folder)) == [(line,) for line in lines]
+
+
 def test_reading_back_a_damaged_file_fails(spark, tmp_path):
     # The cut line is made up for this test.
     (tmp_path / "part-0").write_text("('a', 1)\n('b', \n")
@@ -67,11 +73,16 @@ def test_reading_back_a_damaged_file_fails(spark, tmp_path):
 
 
 def test_tuple_lines_are_decoded_or_set_aside_with_their_text(spark, output):
-    good = {" \t('a', 007) ": ("a", 7), r"('\x41\\t\t\"', 1)": ('\\x41\\t\t"', 1), '("", 2)': ("", 2)}
+    good = {
+        " \t('a', 007) ": ("a", 7),
+        r"('\x41\\t\t\"', 1)": ('\\x41\\t\t"', 1),
+        '("", 2)': ("", 2),
+    }
     # These damaged lines are made up for this test.
     bad = ["('a', 1)('b', 2)", "('a',1)", "('a', -1)", "('a\\', 1)", "('a', 1234567890123)", "\f"]
     jobs.load_tuple_file(lines_table(spark, [*good, "", " \t", *bad]), output)
-    assert rows_of(spark.read.parquet(f"{output}/status=ok").select("word", "n")) == sorted(good.values())
+    decoded = spark.read.parquet(f"{output}/status=ok").select("word", "n")
+    assert rows_of(decoded) == sorted(good.values())
     set_aside = spark.read.parquet(f"{output}/status=malformed").select("line_no", "line_text")
     assert rows_of(set_aside) == list(enumerate(bad, start=6))
 

@@ -1,7 +1,6 @@
-"""Bucketed AUCs, quantiles, splits and trees against their definitions, worked out by brute force."""
+"""AUCs, quantiles, splits and trees against their definitions, worked out by brute force."""
 
 import math
-from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -48,7 +47,8 @@ def gain_of(goes_left, is_star):
         return 2 * side.mean() * (1 - side.mean())
 
     left, right = is_star[goes_left], is_star[~goes_left]
-    return impurity(is_star) - (len(left) * impurity(left) + len(right) * impurity(right)) / len(is_star)
+    after = (len(left) * impurity(left) + len(right) * impurity(right)) / len(is_star)
+    return impurity(is_star) - after
 
 
 def best_of(candidates, columns, is_star):
@@ -68,7 +68,7 @@ def class_sizes(is_star):
 
 def brute_force_tree(columns, is_star):
     positions = [math.ceil(k * len(is_star) / 32) - 1 for k in range(1, 32)]
-    candidates = [(name, cut) for name, values in columns.items() for cut in np.sort(values)[positions]]
+    candidates = [(name, cut) for name in columns for cut in np.sort(columns[name])[positions]]
 
     def grow(node_no, depth, here):
         local = {name: values[here] for name, values in columns.items()}
@@ -103,8 +103,8 @@ def test_feature_auc_counts_all_pairs(spark):
 
 def test_quantiles_are_the_values_at_exact_positions(spark):
     columns, is_star = awkward_columns()
-    shares = [Fraction(1, 700), Fraction(1, 20), Fraction(1, 3), Fraction(1)]
-    assert exact_quantiles(catalogue_of(spark, columns, is_star).usable(), shares) == {
+    usable = catalogue_of(spark, columns, is_star).usable()
+    assert exact_quantiles(usable, 2100, [1, 105, 700, 2100]) == {
         name: np.sort(values)[[0, 34, 233, 699]].tolist() for name, values in columns.items()
     }
 
@@ -133,7 +133,8 @@ def test_a_tree_on_awkward_values_equals_the_brute_force_tree(spark):
 
 
 def test_the_tree_of_the_catalogue_equals_the_brute_force_tree(spark, medium_data, sky):
-    assert_rows_close(rows_of(queries.tree_grow_by_levels(spark, medium_data)), brute_force_tree(*sky))
+    grown = queries.tree_grow_by_levels(spark, medium_data)
+    assert_rows_close(rows_of(grown), brute_force_tree(*sky))
 
 
 def test_split_candidates_are_values_near_their_positions(spark, medium_data, sky):
@@ -149,7 +150,9 @@ def test_split_candidates_are_values_near_their_positions(spark, medium_data, sk
 
 def test_edges_stay_within_a_thousandth_when_the_sketch_overflows(spark):
     n = 1_000_003
-    shuffled = spark.range(n).selectExpr("id AS object_id", f"double(id * 7919 % {n}) AS x", "'' AS type")
+    shuffled = spark.range(n).selectExpr(
+        "id AS object_id", f"double(id * 7919 % {n}) AS x", "'' AS type"
+    )
     for _, edge_no, edge, _ in rows_of(approximate_edges(Catalogue.of(shuffled), 32)):
         assert abs(edge + 1 - n * edge_no / 32) <= n / 1000
 
@@ -166,6 +169,11 @@ def test_no_usable_rows_give_no_rows(spark, report):
     assert rows_of(report(catalogue_of(spark, {"x": []}, []))) == []
 
 
+def test_without_usable_rows_no_feature_has_an_auc(spark):
+    areas = feature_stats.single_feature_auc(catalogue_of(spark, {"x": []}, []))
+    assert rows_of(areas) == [("x", 0, 0, None)]
+
+
 def test_scores_tie_at_nine_decimals_and_an_absent_class_gives_null(spark):
     rows = [("a", 0.1, False), ("a", 0.4 + 1e-12, False), ("a", 0.4, True), ("a", 0.8, True)]
     scored = table(spark, [*rows, (None, 0.5, True)], f"part STRING, {SCORED}")

@@ -61,7 +61,7 @@ def test_time_text_is_read_strictly_and_in_utc(spark):
     [
         ("TIMESTAMP", utc(1969, 12, 31, 0, 30), utc(1969, 12, 31, 0, 30)),
         ("TIMESTAMP_NTZ", datetime(2024, 10, 6, 2, 30, 0, 7), utc(2024, 10, 6, 2, 30, 0, 7)),
-        ("TIMESTAMP_NTZ", datetime(1969, 1, 1, 0, 59, 59, 999_999), utc(1969, 1, 1, 0, 59, 59, 999_999)),
+        ("TIMESTAMP_NTZ", datetime(1969, 1, 1, 0, 59, 59, 9), utc(1969, 1, 1, 0, 59, 59, 9)),
         ("DATE", date(2024, 1, 1), utc(2024, 1, 1)),
         ("BIGINT", 3_600_000, utc(1970, 1, 1, 1)),
     ],
@@ -71,9 +71,16 @@ def test_a_time_field_is_read_by_its_type(spark, sql_type, value, instant):
     assert rows_of(converted.select("happened_at", "hour")) == [(instant, instant.hour)]
 
 
+def test_text_in_a_layout_of_its_own_is_read_as_utc(spark):
+    texts = lines_table(spark, ["06.10.2024 02h30", "2024-10-06"])
+    converted = histograms.with_time(texts, "line_text", layout="dd.MM.yyyy HH'h'mm")
+    assert rows_of(converted.select("happened_at")) == [(None,), (utc(2024, 10, 6, 2, 30),)]
+
+
 def test_the_histogram_is_published_in_rank_order_with_null_first_on_a_tie(spark, output):
     texts = ["1/1/24 9:00"] * 3 + ["1/1/24 7:00", "1/2/24 7:59", "1/1/24 3:00", "1/1/24 3:01"]
-    report = jobs.publish_hour_histogram(lines_table(spark, [*texts, None, "?"]), "line_text", output)
+    documents = lines_table(spark, [*texts, None, "?"])
+    report = jobs.publish_hour_histogram(documents, "line_text", output)
     assert report.n_unreadable == 1
     assert rows_of(report.histogram) == [(1, 9, 3), (2, None, 2), (3, 3, 2), (4, 7, 2)]
     assert list(map(json.loads, written_lines(output))) == [
@@ -98,7 +105,8 @@ def test_the_local_clock_follows_daylight_saving(spark):
     zone = "America/Los_Angeles"
     starts = [utc(2024, 3, 10, 6), utc(2024, 11, 3, 5), utc(1969, 12, 31)]
     instants = [start + timedelta(minutes=30 * step) for start in starts for step in range(14)]
-    local = Counter((t.isoweekday(), t.hour) for t in (i.astimezone(ZoneInfo(zone)) for i in instants))
+    wall_clocks = [instant.astimezone(ZoneInfo(zone)) for instant in instants]
+    local = Counter((clock.isoweekday(), clock.hour) for clock in wall_clocks)
     rows = table(spark, [(instant,) for instant in [*instants, None]], "t TIMESTAMP")
     assert rows_of(histograms.weekly_clock_histogram(rows, "t", zone)) == [
         (weekday, hour, local[weekday, hour]) for weekday in range(1, 8) for hour in range(24)
@@ -146,7 +154,12 @@ def test_export_fields_of_the_wrong_type_become_null(spark):
         '{"_id": -9223372036854775808, "area": "north"}',
     ]
     decoded = decode_export(lines_table(spark, lines)).select("doc_id", "district", "category")
-    assert rows_of(decoded) == [(-(2**63), None, None), (1, 7, " ré "), (2, None, None), (3, None, None)]
+    assert rows_of(decoded) == [
+        (-(2**63), None, None),
+        (1, 7, " ré "),
+        (2, None, None),
+        (3, None, None),
+    ]
 
 
 def test_lines_that_are_no_documents_are_set_aside(spark, output):

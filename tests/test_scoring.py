@@ -14,7 +14,15 @@ from skytally.operators.catalogue import Catalogue
 from skytally.plans import deployed as queries
 from skytally.sources.tables import read_table
 from tests.models import NODES, tiny_models
-from tests.support import assert_rows_close, physical_plan, rows_of, run_sql, table, utc, written_lines
+from tests.support import (
+    assert_rows_close,
+    physical_plan,
+    rows_of,
+    run_sql,
+    table,
+    utc,
+    written_lines,
+)
 
 KEYS = {"a": "A", "b": "b"}
 OBJECTS = "object_id BIGINT, a DOUBLE, b DOUBLE, type STRING"
@@ -79,7 +87,8 @@ def test_a_body_is_parsed_once_and_never_shuffled_for_an_answer(spark, small_dat
 def test_each_field_is_faulted_alone_and_copies_count_once(spark):
     early, late = utc(2024, 1, 1), utc(2024, 1, 2)
     log = [(1, None, early, '{"A": "x"}')] * 3 + [(2, None, late, '{"A": NaN}')]
-    log += [(3, "k", early, '{"A": null, "b": 1}'), (4, "k", late, "[]"), (5, "k", late, '{"A":1,"b":1}')]
+    log += [(3, "k", early, '{"A": null, "b": 1}'), (4, "k", late, "[]")]
+    log += [(5, "k", late, '{"A": 1, "b": 1}')]
     assert rows_of(requests.faults_by_caller(table(spark, log, "score_requests"), KEYS)) == [
         (None, "a", "not_finite", 1, late),
         (None, "a", "wrong_type", 1, early),
@@ -137,15 +146,19 @@ def test_drift_needs_usable_objects(spark):
 
 def test_reports_on_an_empty_catalogue_keep_their_rows(spark, models):
     empty, both = Catalogue.of(table(spark, [], OBJECTS)), list(models.values())
-    assert rows_of(diagnostics.compare_auc(empty, both)) == [(name, 0, None, None) for name in models]
-    assert [row[2:] for row in rows_of(diagnostics.confusion(empty, {"p": both[0]}))] == [(0, None)] * 4
-    assert [row[-2:] for row in rows_of(diagnostics.node_traffic(empty, both))] == [(0, 0)] * len(NODES)
+    areas = diagnostics.compare_auc(empty, both)
+    assert rows_of(areas) == [("dt", 0, None, None), ("rf", 0, None, None)]
+    confusion = diagnostics.confusion(empty, {"prediction": models["dt"]})
+    assert rows_of(confusion.select("n", "class_share")) == [(0, None)] * 4
+    traffic = diagnostics.node_traffic(empty, both)
+    assert rows_of(traffic.select("n_galaxy", "n_star")) == [(0, 0)] * len(NODES)
     curve = diagnostics.size_curve(empty, models["rf"], depths=[1])
     assert rows_of(curve) == [(n_trees, 1, 0, 0, None) for n_trees in (1, 2, 3)]
 
 
 def test_the_binned_auc_of_the_deployed_forest_is_close_to_the_exact_one(spark, medium_data):
-    exact = {row["model_id"]: row for row in run_sql(queries.SAVED_MODELS_AUC_SQL, medium_data).to_pylist()}
+    areas = run_sql(queries.SAVED_MODELS_AUC_SQL, medium_data).to_pylist()
+    exact = {row["model_id"]: row for row in areas}
     (binned,) = queries.saved_forest_auc_binned(spark, medium_data).collect()
     assert binned.n_star + binned.n_galaxy == exact["rf"]["n"]
     assert binned.n_bins <= 1000

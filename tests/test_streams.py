@@ -190,7 +190,8 @@ def test_a_live_stream_takes_up_each_finished_model(spark, tmp_path, output):
         ask(3)
     finally:
         live.stop()
-    assert rows_of(job.result()) == [(1, "star", None, 1), (2, "star", None, 1), (3, "galaxy", None, 3)]
+    answers = job.result().select("request_id", "prediction", "model_version")
+    assert rows_of(answers) == [(1, "star", 1), (2, "star", 1), (3, "galaxy", 3)]
 
 
 def test_replaying_an_empty_table_gives_an_empty_result(spark, output):

@@ -65,7 +65,8 @@ def test_ties_between_candidates_go_to_the_simpler_one():
 def test_saved_files_are_plain_mllib_and_the_report_agrees_with_its_evaluator(catalogue, selection):
     folder = selection.models.path
     report = json.loads(Path(folder, "rf", "params.json").read_text())
-    assert {"maxDepth": 3, "numTrees": 20, "impurity": "gini", "bootstrap": True}.items() <= report.items()
+    with_defaults = {"maxDepth": 3, "numTrees": 20, "impurity": "gini", "bootstrap": True}
+    assert with_defaults.items() <= report.items()
     test_rows = catalogue.usable().rows.where(SMALL_SEARCH.part("object_id") == "test")
     prepared = PipelineModel.load(f"{folder}/pipeline").transform(test_rows)
     predictions = RandomForestClassificationModel.load(f"{folder}/rf").transform(prepared)
@@ -75,11 +76,13 @@ def test_saved_files_are_plain_mllib_and_the_report_agrees_with_its_evaluator(ca
 
 
 @pytest.mark.parametrize("family", ["dt", "rf"])
-def test_saved_and_deployed_models_name_classes_by_the_fitted_index(spark, catalogue, selection, output, family):
+def test_models_name_classes_by_the_fitted_index(spark, catalogue, selection, output, family):
     assert selection.preparation.classes == ("star", "galaxy")
     export.deploy(selection.models, output)
     saved, deployed = (
-        open_model(spark, folder, family).classify(catalogue.rows).select("object_id", "type", "prediction")
+        open_model(spark, folder, family)
+        .classify(catalogue.rows)
+        .select("object_id", "type", "prediction")
         for folder in (selection.models.path, output)
     )
     assert rows_of(saved) == rows_of(deployed)
@@ -98,7 +101,7 @@ def test_saved_models_are_replaced_only_on_request_and_never_deleted(catalogue,
     assert len(list(Path(saved_copy, "_replaced").glob("*/params.json"))) == 2
 
 
-def test_a_restart_keeps_finished_work_and_redoes_a_half_written_family(catalogue, selection, saved_copy):
+def test_a_restart_redoes_only_the_half_written_family(catalogue, selection, saved_copy):
     Path(saved_copy, "rf", "params.json").unlink()
     kept = file_times(f"{saved_copy}/dt") | file_times(f"{saved_copy}/pipeline")
     reshuffled = catalogue.with_rows(catalogue.rows.repartition(5))

@@ -1,4 +1,4 @@
-"""Fitted models on the sky catalogue: accurate on held-out rows, and consistent in what they report."""
+"""Models of the sky catalogue are accurate on held-out rows, and true to what they report."""
 
 import math
 
@@ -29,6 +29,10 @@ def assert_random_share(count, total, share):
     assert abs(count - share * total) <= 5 * math.sqrt(total * share * (1 - share))
 
 
+def assert_reports_its_auc(reported, scores, types):
+    assert list(reported.unique()) == [pytest.approx(pairwise_auc(scores, types == "star"))]
+
+
 def held_out_rows(result, usable, share):
     assert sorted(result.object_id) == sorted(usable.object_id)
     tested = result[result.split == "test"]
@@ -48,7 +52,7 @@ def test_tree_train_and_evaluate(run, usable):
     result = run(queries.tree_train_and_evaluate)
     tested = held_out_rows(result, usable, 0.3)
     assert (tested.prediction == tested.type).mean() >= 0.89
-    assert list(result.test_auc.unique()) == [pytest.approx(pairwise_auc(tested.score, tested.type == "star"))]
+    assert_reports_its_auc(result.test_auc, tested.score, tested.type)
     assert result.leaf.nunique() <= 32
     for _, leaf in result.groupby("leaf"):
         trained = leaf[leaf.split == "train"]
@@ -60,9 +64,8 @@ def test_tree_train_and_evaluate(run, usable):
 def test_forest_train_and_evaluate(run, usable):
     result = run(queries.forest_train_and_evaluate)
     tested = held_out_rows(result, usable, 0.3)
-    (auc,) = result.test_auc.unique()
-    assert auc == pytest.approx(pairwise_auc(tested.star_share, tested.type == "star"))
-    assert auc >= 0.94
+    assert_reports_its_auc(result.test_auc, tested.star_share, tested.type)
+    assert result.test_auc.min() >= 0.94
     assert ((result.star_share > 0.5) == (result.prediction == "star")).all()
 
 
@@ -72,7 +75,7 @@ def test_model_selection_run(run, usable):
     assert set(tested["dt"].object_id) == set(tested["rf"].object_id)
     for rows in tested.values():
         assert (rows.prediction == rows.type).mean() >= 0.88
-        assert list(rows.test_auc.unique()) == [pytest.approx(pairwise_auc(rows.score, rows.type == "star"))]
+        assert_reports_its_auc(rows.test_auc, rows.score, rows.type)
 
 
 def test_grid_search_scores(run, usable):
@@ -131,7 +134,8 @@ def test_fitted_tree_rules_reproduce_their_own_counts(run, usable):
         if rule.feature is None:
             return (objects.type == rule.prediction).sum()
         left = objects[rule.feature] <= rule.threshold
-        return correct_below(2 * node_no, objects[left]) + correct_below(2 * node_no + 1, objects[~left])
+        sides = {2 * node_no: objects[left], 2 * node_no + 1: objects[~left]}
+        return sum(correct_below(*side) for side in sides.items())
 
     assert correct_below(1, usable) >= 0.89 * len(usable)
     assert rules.index.max() <= 63
@@ -153,7 +157,7 @@ def test_cross_validated_predictions(run, usable):
     assert pairwise_auc(result.star_share, result.type == "star") >= 0.95
     for _, fold in result.groupby("fold"):
         assert_random_share(len(fold), len(usable), 0.2)
-        assert list(fold.fold_auc.unique()) == [pytest.approx(pairwise_auc(fold.star_share, fold.type == "star"))]
+        assert_reports_its_auc(fold.fold_auc, fold.star_share, fold.type)
 
 
 def test_learning_curve(run, usable):

@@ -58,7 +58,7 @@ def test_documents_are_cut_into_lines_like_files(spark):
 
 def test_folding_keeps_inner_punctuation_and_marks(spark):
     words = ["«It's»,", "--", "CAFÉ!", "(𝕍e-2)", "İI", "a\x85b\x85", "a" + "." * 50_000 + "b"]
-    expected = ["it's", "", "café", "𝕍e-2", "i̇i", "a\x85b", words[-1]]
+    expected = ["it's", "", "café", "𝕍e-2", "i\u0307i", "a\x85b", words[-1]]
     assert apply(spark, folded, words) == expected
 
 
@@ -114,7 +114,8 @@ def test_ranks_run_through_all_ranges(spark):
     ordered = sorted(Counter(" ".join(lines).split()).items(), key=lambda item: (-item[1], item[0]))
     running = accumulate(n for _, n in ordered)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        ranked = rows_of(word_counts.rank_coverage(word_counts.count_words(lines_table(spark, lines))))
+        counts = word_counts.count_words(lines_table(spark, lines))
+        ranked = rows_of(word_counts.rank_coverage(counts))
     assert ranked == sorted(
         (word, n, rank, so_far, so_far / 4000)
         for rank, ((word, n), so_far) in enumerate(zip(ordered, running), start=1)
@@ -146,7 +147,11 @@ def test_no_words_are_frequent_in_blank_text(spark):
 
 
 def test_vocabulary_estimates_are_close_and_ignore_repeats_and_order(spark):
-    days = {date(2024, 1, 1): [" "], date(2024, 1, 2): zipf_lines(6000), date(2024, 1, 5): zipf_lines(6000, 2)}
+    days = {
+        date(2024, 1, 1): [" "],
+        date(2024, 1, 2): zipf_lines(6000),
+        date(2024, 1, 5): zipf_lines(6000, seed=2),
+    }
     rows = [(day, line) for day, lines in days.items() for line in lines]
 
     def growth(rows, partitions):
