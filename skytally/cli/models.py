@@ -130,6 +130,9 @@ def _add_search_options(parser: ArgumentParser) -> None:
     parser.add_argument("--depths", nargs="+", type=int, default=Search.depths)
     parser.add_argument("--bins", nargs="+", type=int, default=Search.bins)
     parser.add_argument("--seed", type=int, default=Search.seed)
+    parser.add_argument(
+        "--rank-by", choices=("rawPrediction", "probability"), default=Search.rank_by
+    )
 
 
 def _read_catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
@@ -139,4 +142,4 @@ def _read_catalogue(spark: SparkSession, options: Namespace) -> Catalogue:
 
 
 def _search(options: Namespace) -> Search:
-    return Search(tuple(options.depths), tuple(options.bins), options.seed)
+    return Search(tuple(options.depths), tuple(options.bins), options.seed, rank_by=options.rank_by)

@@ -19,12 +19,14 @@ from skytally.learning.classifier import (
     TreeModel,
     fit_binary_preparation,
     in_parallel,
+    model_auc,
+    require_both_classes,
     training_rows,
     voted_class,
     with_votes,
     with_votes_of_each,
 )
-from skytally.learning.experiments import auc_on_test_rows, fit_with_hold_out
+from skytally.learning.experiments import fit_with_hold_out
 from skytally.learning.model_folder import PIPELINE, ModelFolder
 from skytally.learning.preparation import CLASS_INDEX, FEATURES, Preparation
 from skytally.learning.tuning import FAMILIES, Search
@@ -46,7 +48,7 @@ class TreeReport:
     """Every usable row with ``split``, ``leaf``, ``score`` and ``prediction``, and the test AUC."""
 
     predictions: DataFrame
-    auc: float | None
+    auc: float
 
 
 def train_tree(catalogue: Catalogue, output: str, spec: ModelSpec = ModelSpec(TREE)) -> TreeReport:
@@ -74,9 +76,8 @@ def train_tree(catalogue: Catalogue, output: str, spec: ModelSpec = ModelSpec(TR
         predictions = write_table(scored.drop(FEATURES), f"{output}/predictions")
         tested = scored.where(F.col("split") == "test")
         tested.select("prediction", CLASS_INDEX, FEATURES).show(PREVIEW_ROWS, truncate=False)
-    auc = auc_on_test_rows(predictions, F.col("score"), F.col(CLASS_INDEX) == 1)
-    log.info("test AUC of the tree: %s", auc)
-    return TreeReport(predictions, auc)
+    log.info("test AUC of the tree: %s", fitted.test_auc)
+    return TreeReport(predictions, fitted.test_auc)
 
 
 def save_and_verify(catalogue: Catalogue, output: str) -> DataFrame:
@@ -190,9 +191,10 @@ def _select(
     prepared: DataFrame, family: str, search: Search, models: ModelFolder, run: dict
 ) -> TreeModel:
     in_test = F.col("part") == "test"
-    best = tuning.winner(tuning.validate(prepared, search.grid(family)), family)
+    tested = require_both_classes(prepared.where(in_test), "test")
+    best = tuning.winner(tuning.validate(prepared, search, [family]), family)
     model = best.fit(prepared.where(~in_test))
-    (auc,) = tuning.raw_score_aucs(prepared.where(in_test), [model])
+    auc = model_auc(model, tested, search.rank_by)
     folders.move_aside(models.spark, models.path, family)
     models.save_model(family, model)
     sizes = {"n_usable": run["n_usable"], "n_test": run["n_test"]}

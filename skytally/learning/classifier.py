@@ -13,6 +13,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,22 @@ def fit_binary_preparation(training: Catalogue, scale: bool = True) -> Preparati
     return preparation
 
 
+def require_both_classes(prepared: DataFrame, purpose: str) -> DataFrame:
+    """Return the rows, unless they lack a class; MLlib would still report an AUC for them."""
+    lowest, highest = prepared.agg(F.min(CLASS_INDEX), F.max(CLASS_INDEX)).first()
+    if lowest == highest:
+        raise ValueError(f"the {purpose} rows lack a class, so they cannot judge a model")
+    return prepared
+
+
+def model_auc(model: TreeModel, prepared: DataFrame, rank_by: str = "rawPrediction") -> float:
+    """The exact area under the ROC curve of the rarer class's raw score or ``probability``."""
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol=rank_by, labelCol=CLASS_INDEX, numBins=0
+    )
+    return evaluator.evaluate(model.transform(prepared))
+
+
 def with_votes(prepared: DataFrame, model: TreeModel, name: str = "votes") -> DataFrame:
     """Add the raw score per class index: a tree's leaf counts, or a forest's summed fractions."""
     votes = vector_to_array(model.getRawPredictionCol())

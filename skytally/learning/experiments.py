@@ -15,12 +15,12 @@ from skytally.learning.classifier import (
     ModelSpec,
     fit_binary_preparation,
     in_parallel,
+    model_auc,
+    require_both_classes,
     training_rows,
     vote_share,
-    with_votes_of_each,
 )
 from skytally.learning.preparation import SCALED_FEATURES
-from skytally.learning.tuning import raw_score_aucs
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import checkpointed, small_table
 from skytally.operators.roc import roc_auc
@@ -28,43 +28,42 @@ from skytally.operators.roc import roc_auc
 DEFAULT_FOREST = ModelSpec(FOREST)
 DEEP_FOREST = ModelSpec(FOREST, max_depth=10, max_bins=30)
 
+_CURVE_SCHEMA = (
+    "train_percent INT, n_usable BIGINT, n_train BIGINT, n_test BIGINT, train_auc DOUBLE, "
+    "test_auc DOUBLE"
+)
+
 
 @dataclass(frozen=True)
 class HoldOut:
-    """A classifier fitted on the rows whose ``split`` is ``train``, and all the usable rows."""
+    """A classifier, the usable rows with their ``split``, and its AUC on those named ``test``."""
 
     classifier: Classifier
     rows: DataFrame
+    test_auc: float
 
 
 def fit_with_hold_out(usable: Catalogue, spec: ModelSpec, test_share: float = 0.3) -> HoldOut:
     """Split usable rows at random, and fit preparation and model on the training part alone."""
     split = split_name(_draw(usable, spec), {"train": 1 - test_share, "test": test_share})
     rows = usable.rows.withColumn("split", split)
-    training = usable.with_rows(rows.where(F.col("split") == "train"))
-    return HoldOut(Classifier.fit(training, spec), rows)
-
-
-def auc_on_test_rows(predictions: DataFrame, score: Column, positive: Column) -> float | None:
-    """The exact AUC over the rows whose ``split`` is ``test``; None if they lack a class."""
-    tested = predictions.where(F.col("split") == "test")
-    return roc_auc(tested.select(score.alias("score"), positive.alias("positive"))).first().auc
+    classifier = Classifier.fit(usable.with_rows(rows.where(F.col("split") == "train")), spec)
+    tested = classifier.preparation.apply(rows.where(F.col("split") == "test"))
+    test_auc = model_auc(classifier.model, require_both_classes(tested, "test"))
+    return HoldOut(classifier, rows, test_auc)
 
 
 def hold_out_shares(catalogue: Catalogue, spec: ModelSpec = DEFAULT_FOREST) -> DataFrame:
     """Per usable row: ``split``, the positive ``share``, ``prediction`` and ``test_auc``."""
     with training_rows(catalogue) as usable:
         fitted = fit_with_hold_out(usable, spec)
-        predictions = fitted.classifier.predict(fitted.rows)
-        share = vote_share(fitted.classifier.preparation, usable.classes[1])
-        auc = auc_on_test_rows(predictions, share, usable.is_positive)
-    return predictions.select(
+    return fitted.classifier.predict(fitted.rows).select(
         usable.key,
         usable.label,
         "split",
-        share.alias("share"),
+        vote_share(fitted.classifier.preparation, usable.classes[1]).alias("share"),
         "prediction",
-        F.lit(auc).cast("double").alias("test_auc"),
+        F.lit(fitted.test_auc).alias("test_auc"),
     )
 
 
@@ -109,28 +108,20 @@ def learning_curve(
         draw = _draw(usable, spec)
         preparation = fit_binary_preparation(usable.where(draw < train_share))
         prepared = preparation.apply(usable.rows)
-        models = in_parallel(spark, lambda bound: spec.fit(prepared.where(draw < bound)), bounds)
-        part = (
-            F.when(draw >= train_share, "test")
-            .when(draw < F.lit(bounds)[F.col("model_no")], "train")
-            .otherwise("unused")
-        )
-        scored = with_votes_of_each(prepared, models).select(
-            "model_no",
-            part.alias("part"),
-            vote_share(preparation, usable.classes[1]).alias("score"),
-            usable.is_positive.alias("positive"),
-        )
-        areas = checkpointed(roc_auc(scored, ["model_no", "part"]))
-    size = F.col("n_positive") + F.col("n_negative")
-    is_train, is_test = F.col("part") == "train", F.col("part") == "test"
-    return areas.groupBy(F.lit(list(percents))[F.col("model_no")].alias("train_percent")).agg(
-        F.sum(size).alias("n_usable"),
-        F.sum(F.when(is_train, size).otherwise(0)).alias("n_train"),
-        F.sum(F.when(is_test, size).otherwise(0)).alias("n_test"),
-        F.max(F.when(is_train, F.col("auc"))).alias("train_auc"),
-        F.max(F.when(is_test, F.col("auc"))).alias("test_auc"),
-    )
+        tested = require_both_classes(prepared.where(draw >= train_share), "test")
+
+        def measure(bound: float) -> tuple[int, float, float]:
+            subset = prepared.where(draw < bound)
+            model = spec.fit(subset)
+            return subset.count(), model_auc(model, subset), model_auc(model, tested)
+
+        points = in_parallel(spark, measure, bounds)
+        n_usable, n_test = usable.rows.agg(F.count("*"), F.count_if(draw >= train_share)).first()
+    curve = [
+        (percent, n_usable, n_train, n_test, train_auc, test_auc)
+        for percent, (n_train, train_auc, test_auc) in zip(percents, points)
+    ]
+    return small_table(spark, curve, _CURVE_SCHEMA)
 
 
 def feature_importance(catalogue: Catalogue, spec: ModelSpec = DEFAULT_FOREST) -> DataFrame:
@@ -163,6 +154,7 @@ def eliminate_features(
         is_training = _draw(usable, spec) < 1 - validation_share
         index = fit_binary_preparation(usable.where(is_training), scale=False).index
         indexed = index.transform(usable.rows)
+        require_both_classes(indexed.where(~is_training), "validation")
         remaining = list(usable.features)
         while len(remaining) >= fewest:
             # Trees do not depend on scale, so each fit takes the remaining columns as they are.
@@ -170,12 +162,12 @@ def eliminate_features(
             packed = assembler.transform(indexed)
             model = spec.fit(packed.where(is_training))
             importances.append(dict(zip(remaining, model.featureImportances.toArray().tolist())))
-            validations.append((packed.where(~is_training), [model]))
+            validations.append((model, packed.where(~is_training)))
             remaining = [name for name in remaining if name != _weakest(importances[-1])]
-        areas = in_parallel(indexed.sparkSession, lambda fit: raw_score_aucs(*fit), validations)
+        areas = in_parallel(indexed.sparkSession, lambda fit: model_auc(*fit), validations)
     report = [
         (round_no, name, share, name == _weakest(importance), auc)
-        for round_no, (importance, (auc,)) in enumerate(zip(importances, areas), start=1)
+        for round_no, (importance, auc) in enumerate(zip(importances, areas), start=1)
         for name, share in importance.items()
     ]
     return small_table(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,14 @@ from skytally.learning.classifier import (
     FOREST,
     TREE,
     ModelSpec,
-    TreeModel,
     fit_binary_preparation,
     in_parallel,
+    model_auc,
+    require_both_classes,
     training_rows,
-    with_votes_of_each,
 )
-from skytally.learning.preparation import CLASS_INDEX
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import small_table
-from skytally.operators.roc import roc_auc
 
 FAMILIES = (TREE, FOREST)
 
@@ -33,13 +32,18 @@ _SCORES_SCHEMA = (
 
 @dataclass(frozen=True)
 class Search:
-    """A grid and a split. ``validation_share`` is taken from the rows left after the test share."""
+    """A grid, a split and a measure.
+
+    ``validation_share`` is taken from the rows left after the test share. A single tree's raw
+    score is its leaf's count, so ranking by ``probability`` judges it more kindly.
+    """
 
     depths: Sequence[int] = (3, 10)
     bins: Sequence[int] = (10, 30)
     seed: int = 12345
     test_share: float = 0.2
     validation_share: float = 0.2
+    rank_by: Literal["rawPrediction", "probability"] = "rawPrediction"
 
     def grid(self, family: str) -> list[ModelSpec]:
         """The family's candidates, simplest first."""
@@ -57,24 +61,20 @@ class Search:
         return split_name(random_draw(F.col(key), self.seed), weights)
 
 
-def raw_score_aucs(prepared: DataFrame, models: Sequence[TreeModel]) -> list[float | None]:
-    """Each model's exact AUC on the raw score of the rarer class, as MLlib's evaluator ranks it."""
-    scored = with_votes_of_each(prepared, models).select(
-        "model_no", F.col("votes")[1].alias("score"), (F.col(CLASS_INDEX) == 1).alias("positive")
-    )
-    areas = {row.model_no: row.auc for row in roc_auc(scored, ["model_no"]).collect()}
-    return [areas.get(number) for number in range(len(models))]
-
-
-def validate(prepared: DataFrame, specs: Sequence[ModelSpec]) -> dict[ModelSpec, float]:
-    """Fit each candidate on the ``fit`` part, and score them all on the ``validation`` part."""
+def validate(
+    prepared: DataFrame, search: Search, families: Sequence[str]
+) -> dict[ModelSpec, float]:
+    """Fit each grid point on the ``fit`` part, and give its AUC on the ``validation`` part."""
     fitting = prepared.where(F.col("part") == "fit")
+    held_out = require_both_classes(prepared.where(F.col("part") == "validation"), "validation")
+    specs = [spec for family in families for spec in search.grid(family)]
     slowest_first = sorted(specs, key=lambda spec: (spec.family != FOREST, -spec.max_depth))
-    models = in_parallel(prepared.sparkSession, lambda spec: spec.fit(fitting), slowest_first)
-    areas = raw_score_aucs(prepared.where(F.col("part") == "validation"), models)
-    if None in areas:
-        raise ValueError("the validation rows lack a class, so candidates cannot be compared")
-    return dict(zip(slowest_first, areas))
+
+    def judge(spec: ModelSpec) -> tuple[ModelSpec, float]:
+        return spec, model_auc(spec.fit(fitting), held_out, search.rank_by)
+
+    areas = dict(in_parallel(prepared.sparkSession, judge, slowest_first))
+    return {spec: areas[spec] for spec in specs}
 
 
 def winner(areas: dict[ModelSpec, float], family: str) -> ModelSpec:
@@ -87,15 +87,14 @@ def grid_scores(
     catalogue: Catalogue, search: Search = Search(), families: Sequence[str] = FAMILIES
 ) -> DataFrame:
     """The ``validation_auc`` of every grid point, and which one is ``chosen`` in each family."""
-    specs = [spec for family in families for spec in search.grid(family)]
     with training_rows(catalogue) as usable:
         rows = usable.rows.withColumn("part", search.part(usable.key))
         sizes = dict(rows.groupBy("part").count().collect())
-        areas = validate(fit_binary_preparation(usable).apply(rows), specs)
+        areas = validate(fit_binary_preparation(usable).apply(rows), search, families)
     counts = sum(sizes.values()), sizes["fit"], sizes["validation"]
     chosen = {winner(areas, family) for family in families}
     scores = [
-        (spec.family, spec.max_depth, spec.max_bins, *counts, areas[spec], spec in chosen)
-        for spec in specs
+        (spec.family, spec.max_depth, spec.max_bins, *counts, auc, spec in chosen)
+        for spec, auc in areas.items()
     ]
     return small_table(catalogue.rows.sparkSession, scores, _SCORES_SCHEMA)

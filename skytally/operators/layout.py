@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skytally.session import temporary_defaults
 from skytally.sources.folders import shared_root
 
 MAX_BROADCAST_ROWS = 1_000_000
 SKETCH_LANES = 256
 
+# Lets Spark merge small shuffle partitions of a cached result, as it does for any other.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose splits would leave half of the cores idle.
@@ -36,7 +40,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk during a block. Lost partitions are computed again."""
-    rows.persist()
+    with temporary_defaults(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

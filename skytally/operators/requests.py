@@ -151,5 +151,8 @@ def _judge_features(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
         readings.append(f"try_cast(json.`{key}` AS FLOAT) AS {value}")
         readings.append(f"schema_of_variant(json.`{key}`) AS {json_type}")
         faults.append(f"{_FAULT.format(value=value, type=json_type)} AS `{name}_fault`")
-    parsed = with_json_object(requests, "body", list(keys.values()), allow_nan=True)
+    # With NaN, Spark also admits +Infinity, +INF and -INF. Defacing them harms only strings,
+    # whose content never matters here.
+    strict = requests.withColumn("body", F.expr("replace(replace(body, '+I', '+?'), '-INF', '-?')"))
+    parsed = with_json_object(strict, "body", list(keys.values()), allow_nan=True)
     return parsed.selectExpr("*", *readings).selectExpr("*", *faults)

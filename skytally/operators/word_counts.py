@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.words import folded, single_space_words, whitespace_words
+from skytally.operators.layout import with_computed_once
 from skytally.operators.ranking import top, with_running_total
 
 Tokenizer = Callable[[Column], Column]
@@ -81,12 +82,11 @@ def fold_counts(counts: DataFrame) -> DataFrame:
 
     Folding comes after counting, so it runs once per distinct spelling and not per occurrence.
     """
-    variants = counts.select(
-        folded(F.col("word")).alias("word"), F.col("word").alias("variant"), "n"
-    )
+    variants = counts.withColumnRenamed("word", "variant")
     commonest = F.min(F.struct((-F.col("n")).alias("rarity"), "variant"))
     return (
-        variants.where(F.col("word") != "")
+        with_computed_once(variants, word=folded(F.col("variant")))
+        .where(F.col("word") != "")
         .groupBy("word")
         .agg(
             F.sum("n").alias("n"),

@@ -1,5 +1,6 @@
 """Sessions and their settings. Library functions accept any session and leave it as it was."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,11 @@ def get_session(app_name: str = "skytally") -> SparkSession:
     return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""

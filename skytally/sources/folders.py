@@ -5,7 +5,6 @@ folders ever removed are the scratch folders that this module has just made.
 """
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,6 +13,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from skytally.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPLACED_FOLDER = "_replaced"
 
@@ -24,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="skytally-"))
     return context.getCheckpointDir()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from skytally.session import temporary_defaults
+from skytally.session import is_local, temporary_defaults
 from skytally.sources.merge_table import MergeTable
 
 STREAM_SOURCE = "stream"
@@ -51,7 +51,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Look for new rows at an interval such as ``"1 minute"``, or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_defaults(stream.sparkSession, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_local(self.spark):
+            # Every state partition commits files in every batch; one machine needs one per core.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with temporary_defaults(stream.sparkSession, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress/{name}")
                 for name, writer in self.writers(stream).items()

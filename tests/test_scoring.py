@@ -53,7 +53,8 @@ MALFORMED = [
     '{"A": 1, "b": 1}, {"A": 1, "b": 1}',
     '[{"A": 1, "b": 1}]',
     "{'A': 1, 'b': 1}",
-    *[f'{{"A": {value}}}' for value in ('"1.5"', '"NaN"', '""', "true", "[1]", "{}", "01", "nan")],
+    *[f'{{"A": {value}}}' for value in ('"1.5"', '"NaN"', '""', "true", "[1]", "{}")],
+    *[f'{{"A": {value}}}' for value in ("01", "+1", "1.", "nan", "+Infinity", "+INF", "-INF")],
 ]
 
 

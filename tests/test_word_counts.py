@@ -109,6 +109,12 @@ def test_each_task_cuts_its_own_top_list_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan)
 
 
+def test_folding_runs_on_the_vocabulary_and_not_on_the_text(spark, small_data):
+    plan = physical_plan(queries.folded_word_count(spark, small_data))
+    assert plan.count("regexp_extract") == 1
+    assert plan.index("regexp_extract") < plan.rindex("HashAggregate")
+
+
 def test_ranks_run_through_all_ranges(spark):
     lines = zipf_lines(200)
     ordered = sorted(Counter(" ".join(lines).split()).items(), key=lambda item: (-item[1], item[0]))
