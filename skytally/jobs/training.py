@@ -192,7 +192,7 @@ def _select(
 ) -> TreeModel:
     in_test = F.col("part") == "test"
     tested = require_both_classes(prepared.where(in_test), "test")
-    best = tuning.winner(tuning.validate(prepared, search, [family]), family)
+    best = tuning.tune(prepared, search, family)
     model = best.fit(prepared.where(~in_test))
     auc = model_auc(model, tested, search.rank_by)
     folders.move_aside(models.spark, models.path, family)

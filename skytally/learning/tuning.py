@@ -83,6 +83,12 @@ def winner(areas: dict[ModelSpec, float], family: str) -> ModelSpec:
     return min(candidates, key=lambda spec: (-areas[spec], spec.max_depth, spec.max_bins))
 
 
+def tune(prepared: DataFrame, search: Search, family: str) -> ModelSpec:
+    """The family's best grid point. A grid of one point needs no fitting to be decided."""
+    first, *rivals = search.grid(family)
+    return winner(validate(prepared, search, [family]), family) if rivals else first
+
+
 def grid_scores(
     catalogue: Catalogue, search: Search = Search(), families: Sequence[str] = FAMILIES
 ) -> DataFrame:

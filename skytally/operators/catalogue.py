@@ -51,7 +51,8 @@ class Catalogue:
     @property
     def is_usable(self) -> Column:
         """The row is complete and its label is exactly one of the two classes. Never null."""
-        return self.is_complete & F.coalesce(F.col(self.label).isin(*self.classes), F.lit(False))
+        label = F.col(self.label)
+        return label.isNotNull() & label.isin(*self.classes) & self.is_complete
 
     @property
     def is_positive(self) -> Column:

@@ -69,10 +69,9 @@ def binned_auc(scored: DataFrame, max_bins: int = 1000) -> DataFrame:
 
 def roc_curve(scored: DataFrame, steps: int = 1000) -> DataFrame:
     """Counts, rates and ``precision`` when scores of at least ``step_no / steps`` are flagged."""
-    last_step_flagged = F.floor(score_units(F.col("score")) * steps / SCORE_UNITS)
     every_step = scored.sparkSession.range(steps + 1, numPartitions=1).toDF("step_no")
     per_step = (
-        scored.select(last_step_flagged.alias("step_no"), "positive")
+        scored.select(_steps_reached(steps).alias("step_no"), "positive")
         .unionByName(every_step, allowMissingColumns=True)
         .groupBy("step_no")
         .agg(*class_counts())
@@ -89,6 +88,25 @@ def roc_curve(scored: DataFrame, steps: int = 1000) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, n_bands: int = 20) -> DataFrame:
+    """Per occupied ``band_no`` of scores between 0 and 1: ``mean_score`` and ``positive_rate``.
+
+    Bands are equally wide and count from 0. Where the two means agree, a score can be read as a
+    probability.
+    """
+    band_no = F.least(_steps_reached(n_bands), F.lit(n_bands - 1))
+    return scored.groupBy(band_no.cast("int").alias("band_no")).agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("positive").cast("int")).alias("positive_rate"),
+    )
+
+
+def _steps_reached(steps: int) -> Column:
+    """The greatest k for which the score, at nine decimals, is at least ``k / steps``."""
+    return F.floor(score_units(F.col("score")) * steps / SCORE_UNITS)
+
+
 def _with_ties(parts: DataFrame) -> DataFrame:
     # Pairs are counted in doubles, as their number outgrows 64 bits at a few billion rows.
     return parts.withColumn("wins", F.lit(0.5) * F.col("n_positive") * F.col("n_negative"))

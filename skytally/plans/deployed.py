@@ -9,10 +9,13 @@ from skytally.learning.classifier import FOREST, TREE
 from skytally.learning.deployed import load_model, load_models
 from skytally.operators import roc
 from skytally.operators.catalogue import Catalogue
+from skytally.operators.catalogue_lines import check_headers, decode_catalogue_lines
+from skytally.plans.catalogue import CSV_CATALOGUE_LOAD_SQL
 from skytally.plans.sql_parts import (
     COMPLETE_OBJECTS,
     USABLE_OBJECTS,
     auc_of,
+    for_each_feature,
     verdicts_of,
     visits_of,
 )
@@ -40,6 +43,24 @@ SCORE_OBJECTS_SAVED_FOREST_SQL = f"""
         ON id = object_id AND model_id = 'rf'"""
 
 
+def classify_raw_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each data line of the raw catalogue files with the deployed forest's verdict."""
+    lines = read_table(spark, data_dir, "sky_csv_lines")
+    check_headers(lines)
+    classified = load_model(spark, data_dir).classify(decode_catalogue_lines(lines))
+    return classified.select(
+        "file_id", "line_no", "status", "catalog_no", "type", "star_share", "prediction"
+    )
+
+
+_COMPLETE_LINES = f"FROM typed WHERE {for_each_feature('isfinite({f})', ' AND ')}"
+
+CLASSIFY_RAW_CATALOGUE_SQL = f"""
+    WITH typed AS (SELECT file_id || ':' || line_no AS id, * FROM ({CSV_CATALOGUE_LOAD_SQL}))
+    SELECT file_id, line_no, status, catalog_no, type, star_share, prediction
+    FROM typed LEFT JOIN (FROM ({verdicts_of(_COMPLETE_LINES)}) WHERE model_id = 'rf') USING (id)"""
+
+
 def saved_models_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of each deployed model, on star shares and on raw scores."""
     models = list(load_models(spark, data_dir).values())
@@ -81,6 +102,19 @@ SAVED_FOREST_ROC_CURVE_SQL = f"""
     GROUP BY step_no"""
 
 
+def saved_forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deployed forest's star share can be read as a probability, band by band."""
+    objects = _objects(spark, data_dir)
+    bands = roc.calibration(diagnostics.scored_objects(objects, load_model(spark, data_dir)))
+    return objects.name_classes(bands).withColumnRenamed("mean_score", "mean_share")
+
+
+SAVED_FOREST_CALIBRATION_SQL = f"""
+    SELECT least((share * 1e9)::BIGINT // 50000000, 19)::INT AS band_no, count(*) AS n,
+           avg(star_share) AS mean_share, avg((type = 'star')::INT) AS star_rate
+    FROM ({_SCORED}) WHERE model_id = 'rf' GROUP BY band_no"""
+
+
 def saved_models_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """True classes crossed with the deployed tree's and forest's predictions."""
     models = load_models(spark, data_dir)

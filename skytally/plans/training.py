@@ -6,10 +6,12 @@ Fitted models involve random choices, so these have no SQL; tests check them on
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.jobs.promotion import challenge
 from skytally.jobs.scoring import open_model, write_answers
 from skytally.jobs.training import save_and_verify, select_models, train_tree
 from skytally.learning import experiments, export, tuning
 from skytally.learning.classifier import FOREST, TREE
+from skytally.learning.deployed import load_model
 from skytally.operators.catalogue import Catalogue
 from skytally.operators.layout import spread
 from skytally.sources.catalogue_files import through_catalogue_files
@@ -63,6 +65,12 @@ def classify_with_reloaded_models(spark: SparkSession, data_dir: str) -> DataFra
     return save_and_verify(_objects(spark, data_dir), work_folder(spark, "models"))
 
 
+def retrained_forest_vs_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC of the deployed forest beside that of a retrained, deployable one, on unseen rows."""
+    search, output = tuning.Search(depths=[10], bins=[30]), work_folder(spark, "challenger")
+    return challenge(load_model(spark, data_dir), _objects(spark, data_dir), output, search)
+
+
 def forest_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest fitted on 70% of the usable objects, its verdict on each, and its test AUC."""
     shares = experiments.hold_out_shares(_objects(spark, data_dir))

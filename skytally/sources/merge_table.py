@@ -4,8 +4,9 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.operators.layout import broadcast_if_small
+from skytally.operators.layout import MAX_BROADCAST_ROWS
 from skytally.sources import folders
 
 
@@ -41,15 +42,22 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The last finished state. Filters on the key reach the Parquet scan."""
-        return self._combined(self._state()["parts"])
+        parts = self._state()["parts"]
+        return self._one_per_key(self._scan(parts), parts)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``, which should be cached.
 
-        The table is scanned, but not shuffled as long as the keys are few enough to broadcast.
+        Only the range of those keys is read, and it is not shuffled as long as they are few enough
+        to broadcast.
         """
-        keys = broadcast_if_small(wanted.select(*self._key))
-        return self._combined(self._state()["parts"], keys)
+        keys, leading = wanted.select(*self._key), F.col(self._key[0])
+        n_keys, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        if n_keys <= MAX_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
+        parts = self._state()["parts"]
+        in_range = self._scan(parts).where(leading.between(lowest, highest))
+        return self._one_per_key(in_range.join(keys, self._key, "left_semi"), parts)
 
     def holds(self, source: str, sequence: int = 0) -> bool:
         """Whether that batch has been merged."""
@@ -64,19 +72,17 @@ class MergeTable:
         if self.holds(source, sequence):
             return False
         state = self._state()
-        version = self._version
         parts = [*state["parts"], self._write_part(rows)]
         if len(parts) > self._max_parts:
             parts = self._fold_newest(parts)
-        self._commit(version + 1, parts, {**state["merged"], source: sequence})
+        self._commit(state["version"] + 1, parts, {**state["merged"], source: sequence})
         return True
 
     def compact(self) -> None:
         """Fold all parts into one, which any Parquet reader can then use as the table."""
         state = self._state()
-        version = self._version
         if len(state["parts"]) > 1:
-            self._commit(version + 1, [self._fold(state["parts"])], state["merged"])
+            self._commit(state["version"] + 1, [self._fold(state["parts"])], state["merged"])
 
     def unused_parts(self) -> list[str]:
         """Folders that are folded away or were never finished, for a retention job to clear."""
@@ -84,10 +90,10 @@ class MergeTable:
         names = folders.list_names(self._spark, f"{self._path}/parts")
         return [self._part_path(name) for name in names if name not in used]
 
-    def _combined(self, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._reader.parquet(*[self._part_path(part["name"]) for part in parts])
-        if keys is not None:
-            rows = rows.join(keys, self._key, "left_semi")
+    def _scan(self, parts: list[dict]) -> DataFrame:
+        return self._reader.parquet(*[self._part_path(part["name"]) for part in parts])
+
+    def _one_per_key(self, rows: DataFrame, parts: list[dict]) -> DataFrame:
         return self._combine(rows) if self._combine and len(parts) > 1 else rows
 
     def _fold_newest(self, parts: list[dict]) -> list[dict]:
@@ -98,7 +104,8 @@ class MergeTable:
         return [*parts[:start], self._fold(parts[start:])]
 
     def _fold(self, parts: list[dict]) -> dict:
-        return self._write_part(self._combined(parts).sortWithinPartitions(*self._key))
+        rows = self._one_per_key(self._scan(parts), parts)
+        return self._write_part(rows.sortWithinPartitions(*self._key))
 
     def _write_part(self, rows: DataFrame) -> dict:
         name = uuid.uuid4().hex
@@ -109,11 +116,11 @@ class MergeTable:
         while folders.exists(self._spark, self._commit_path(self._version + 1)):
             self._version += 1
         if not self._version:
-            return {"parts": [], "merged": {}}
+            return {"version": 0, "parts": [], "merged": {}}
         return folders.read_json(self._spark, self._commit_path(self._version))
 
     def _commit(self, version: int, parts: list[dict], merged: dict[str, int]) -> None:
-        state = {"parts": parts, "merged": merged}
+        state = {"version": version, "parts": parts, "merged": merged}
         folders.write_json(self._spark, self._commit_path(version), state)
 
     def _commit_path(self, version: int) -> str:

@@ -5,9 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-# On tiny inputs, the JVM's optimizing compiler takes more time than it wins back.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +14,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "4")
         # A zone with a half-hour offset and daylight saving exposes any use of the session's zone.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")

@@ -110,6 +110,14 @@ def test_classify_with_reloaded_models(run, medium_data):
     assert (labelled.prediction == labelled.type).groupby(labelled.model_id).mean().min() >= 0.88
 
 
+def test_retrained_forest_vs_deployed(run, usable):
+    rivals = run(queries.retrained_forest_vs_deployed).set_index("model")
+    assert rivals.n["deployed"] == rivals.n["retrained"]
+    assert_random_share(rivals.n["deployed"], len(usable), 0.2)
+    assert rivals.auc.nunique() == 2
+    assert rivals.auc.min() >= 0.94
+
+
 def test_train_save_and_score(run, deployed_answers):
     answers = run(queries.train_save_and_score)
     assert sorted(answers.request_id) == sorted(deployed_answers.request_id)
