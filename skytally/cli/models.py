@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from skytally.cli.command import Commands, add_command
 from skytally.jobs import catalogue as catalogue_jobs
-from skytally.jobs import scoring, training
+from skytally.jobs import scoring, selection, training
 from skytally.jobs.registry import ModelRegistry
 from skytally.learning import export
 from skytally.learning.classifier import FOREST
@@ -85,14 +85,14 @@ def train_tree(spark: SparkSession, options: Namespace) -> None:
 
 def select_models(spark: SparkSession, options: Namespace) -> None:
     """Tune, test and save a tree and a forest."""
-    selection = training.select_models(
+    outcome = selection.select_models(
         _read_catalogue(spark, options),
         options.output,
         _search(options),
         options.families,
         options.if_exists,
     )
-    selection.models.reports().show()
+    outcome.models.reports().show()
 
 
 def retrain(spark: SparkSession, options: Namespace) -> None:

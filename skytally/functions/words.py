@@ -11,12 +11,17 @@ _LINE_END = r"\r\n|\r|\n"
 _LETTER_MARK_OR_NUMBER = r"[\p{L}\p{M}\p{N}]"
 
 
-def whitespace_words(text: Column) -> Column:
-    """The non-empty stretches of ``text`` between separators, in order."""
+def with_plain_spaces(text: Column) -> Column:
+    """``text`` with every separator turned into a space."""
     # Plain replacements and a one-character split are faster than any regular expression.
     for separator in OTHER_SEPARATORS:
         text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return text
+
+
+def whitespace_words(text: Column) -> Column:
+    """The non-empty stretches of ``text`` between separators, in order."""
+    return F.array_remove(single_space_words(with_plain_spaces(text)), "")
 
 
 def single_space_words(line: Column) -> Column:

@@ -14,6 +14,7 @@ from skytally.operators.catalogue_lines import check_headers, decode_catalogue_l
 from skytally.sources.tables import write_by_status, write_table
 
 TRAIN_AND_TEST = MappingProxyType({"train": 0.7, "test": 0.3})
+UNUSABLE = "unusable"
 
 
 def load_raw_catalogue(lines: DataFrame, output: str) -> DataFrame:
@@ -22,6 +23,11 @@ def load_raw_catalogue(lines: DataFrame, output: str) -> DataFrame:
     return write_by_status(decode_catalogue_lines(lines), output)
 
 
+def set_unusable_aside(catalogue: Catalogue, output: str) -> None:
+    """Write the rows that no model can train on to ``output/unusable``."""
+    catalogue.rows.where(~catalogue.is_usable).write.parquet(f"{output}/{UNUSABLE}")
+
+
 def write_random_split(
     rows: DataFrame,
     key: str,

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from skytally.jobs.training import select_models
+from skytally.jobs.selection import select_models
 from skytally.learning.classifier import FOREST
 from skytally.learning.deployed import DeployedModel, load_model
 from skytally.learning.diagnostics import compare_auc

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from skytally.jobs.training import select_models
+from skytally.jobs.selection import select_models
 from skytally.learning.classifier import FOREST, Classifier
 from skytally.learning.model_folder import ModelFolder
 from skytally.learning.tuning import Search

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_week
-from skytally.functions.words import single_space_words
 from skytally.operators import count_files
 from skytally.operators.layout import cached
 from skytally.operators.word_counts import TOP_WORDS, count_words, top_words
@@ -26,7 +25,7 @@ def count_to_tab_files(spark: SparkSession, source: str, output: str) -> None:
 def count_to_tuple_files(spark: SparkSession, source: str, output: str) -> None:
     """Count the pieces between single spaces of text files into ``('word', n)`` files."""
     folders.refuse_existing(spark, output)
-    counts = count_words(text_files.read_lines(spark, source), tokenizer=single_space_words)
+    counts = count_words(text_files.read_lines(spark, source), tokenizer="single_space")
     text_files.write_tuple_counts(counts, output)
 
 

@@ -29,31 +29,29 @@ def compare_auc(catalogue: Catalogue, models: Sequence[DeployedModel]) -> DataFr
     A forest's raw score orders objects as its share does. A single tree's is the star weight of
     the leaf, which favours large leaves over pure ones and so understates the tree.
     """
-    scores = {f"{model.model_id} share": model.star_share() for model in models}
-    single_trees = [model for model in models if model.n_trees == 1]
-    scores |= {f"{model.model_id} raw": model.star_weight() for model in single_trees}
+
+    def entry(model: DeployedModel, kind: str, score: Column) -> Column:
+        labels = F.lit(model.model_id).alias("model_id"), F.lit(kind).alias("kind")
+        return F.struct(*labels, score.alias("score"))
+
+    entries = [entry(model, "share", model.star_share()) for model in models]
+    entries += [entry(model, "raw", model.star_weight()) for model in models if model.n_trees == 1]
     scored = catalogue.usable().rows.select(
-        catalogue.is_positive.alias("positive"),
-        F.posexplode(F.array(*scores.values())).alias("score_no", "score"),
+        catalogue.is_positive.alias("positive"), F.inline(F.array(*entries))
     )
-    areas = roc.roc_auc(scored, ["score_no"]).withColumn(
-        "name", F.lit(list(scores))[F.col("score_no")]
+    # These rows have no class, so they count for nothing but keep each model in the report.
+    every_model = small_table(
+        scored.sparkSession, [(model.model_id,) for model in models], "model_id STRING"
+    )
+    areas = roc.roc_auc(
+        scored.unionByName(every_model, allowMissingColumns=True), ["model_id", "kind"]
+    )
+    share, raw = (F.max(F.when(F.col("kind") == kind, F.col("auc"))) for kind in ("share", "raw"))
+    return areas.groupBy("model_id").agg(
+        F.max(F.col("n_positive") + F.col("n_negative")).alias("n"),
+        share.alias("auc_share"),
+        F.coalesce(raw, share).alias("auc_raw"),
     )
-
-    def area(name: str) -> Column:
-        return F.max(F.when(F.col("name") == name, F.col("auc")))
-
-    n = F.coalesce(F.max(F.col("n_positive") + F.col("n_negative")), F.lit(0))
-    reports = [
-        F.struct(
-            F.lit(model_id).alias("model_id"),
-            n.alias("n"),
-            area(f"{model_id} share").alias("auc_share"),
-            F.coalesce(area(f"{model_id} raw"), area(f"{model_id} share")).alias("auc_raw"),
-        )
-        for model_id in (model.model_id for model in models)
-    ]
-    return areas.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def confusion(catalogue: Catalogue, models: dict[str, DeployedModel]) -> DataFrame:

@@ -4,16 +4,17 @@ Every count is summed inside each task before the shuffle, so a word, file or la
 much of the text costs one row per task and word.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.words import folded, single_space_words, whitespace_words
+from skytally.functions.words import folded, single_space_words, whitespace_words, with_plain_spaces
 from skytally.operators.layout import with_computed_once
 from skytally.operators.ranking import top, with_running_total
 
-Tokenizer = Callable[[Column], Column]
+Tokenizer = Literal["whitespace", "single_space"]
 
 TOP_WORDS = 50
 
@@ -21,11 +22,18 @@ TOP_WORDS = 50
 def explode_words(
     lines: DataFrame,
     keep: Sequence[Column | str] = (),
-    tokenizer: Tokenizer = whitespace_words,
+    tokenizer: Tokenizer = "whitespace",
     text: str = "line_text",
 ) -> DataFrame:
     """One row per occurrence of a ``word``, beside the columns in ``keep``."""
-    return lines.select(*keep, F.explode(tokenizer(F.col(text))).alias("word"))
+    match tokenizer:
+        case "single_space":
+            return lines.select(*keep, F.explode(single_space_words(F.col(text))).alias("word"))
+        case "whitespace":
+            # Dropping empty pieces as rows is cheaper than building each line's list without them.
+            pieces = single_space_words(with_plain_spaces(F.col(text)))
+            return lines.select(*keep, F.explode(pieces).alias("word")).where(F.col("word") != "")
+    raise ValueError(f"unknown tokenizer {tokenizer!r}")
 
 
 def numbered_words(lines: DataFrame, keep: Sequence[str], text: str = "line_text") -> DataFrame:
@@ -37,7 +45,7 @@ def numbered_words(lines: DataFrame, keep: Sequence[str], text: str = "line_text
 def count_words(
     lines: DataFrame,
     by: Sequence[str] = (),
-    tokenizer: Tokenizer = whitespace_words,
+    tokenizer: Tokenizer = "whitespace",
     text: str = "line_text",
 ) -> DataFrame:
     """Occurrences ``n`` of each ``word``, overall or per group."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skytally.jobs.promotion import challenge
 from skytally.jobs.scoring import open_model, write_answers
-from skytally.jobs.training import save_and_verify, select_models, train_tree
+from skytally.jobs.selection import select_models
+from skytally.jobs.training import save_and_verify, train_tree
 from skytally.learning import experiments, export, tuning
 from skytally.learning.classifier import FOREST, TREE
 from skytally.learning.deployed import load_model

@@ -6,6 +6,7 @@ kept on disk, by RocksDB or in the output tables, and never has to fit in memory
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,20 +57,23 @@ class StreamJob(ABC):
             # Every state partition commits files in every batch; one machine needs one per core.
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
-        with temporary_defaults(stream.sparkSession, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress/{name}")
-                for name, writer in self.writers(stream).items()
-            ]
+        queries = []
+        with temporary_defaults(stream.sparkSession, settings), ExitStack() as on_failure:
+            for name, writer in self.writers(stream).items():
+                checkpoint = f"{self.output}/progress/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start and wait for the end. If one sink fails, the others are stopped too."""
-        queries = self.start(stream, every)
+        running = self.start(stream, every)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
 

@@ -11,7 +11,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from skytally.jobs.scoring import open_model
-from skytally.jobs.training import select_models, train_tree
+from skytally.jobs.selection import select_models
+from skytally.jobs.training import train_tree
 from skytally.learning import export, tuning
 from skytally.learning.classifier import ModelSpec
 from skytally.learning.tuning import Search
