@@ -14,10 +14,10 @@ from skytally.learning.classifier import (
     MODEL_TYPES,
     TreeModel,
     fit_binary_preparation,
+    in_cache,
     in_parallel,
     model_auc,
     require_both_classes,
-    training_rows,
     voted_class,
     with_votes_of_each,
 )
@@ -93,15 +93,15 @@ def select_models(
     _make_way(models, if_exists)
     reused = tuple(family for family in families if models.is_finished(family))
     pending = [family for family in families if family not in reused]
-    with training_rows(catalogue) as usable:
-        rows = usable.rows.withColumn("part", search.part(usable.key))
-        run = _describe_run(usable.with_rows(rows), search, prepare_on_test_rows)
+    with in_cache(catalogue) as held:
+        rows = held.usable().rows.withColumn("part", search.part(held.key))
+        run = _describe_run(held.with_rows(rows), search, prepare_on_test_rows)
         if _is_resumable(models, run):
             preparation = models.load_preparation()
         else:
             basis = rows if prepare_on_test_rows else rows.where(F.col("part") != "test")
-            preparation = fit_binary_preparation(usable.with_rows(basis))
-            _begin_run(models, catalogue, preparation, run)
+            preparation = fit_binary_preparation(held.with_rows(basis))
+            _begin_run(models, held, preparation, run)
         prepared = preparation.apply(rows)
         winners = in_parallel(
             spark, lambda family: _select(prepared, family, search, models, run), pending

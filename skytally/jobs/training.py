@@ -13,6 +13,7 @@ from skytally.learning.classifier import (
     Classifier,
     ModelSpec,
     fit_binary_preparation,
+    in_cache,
     in_parallel,
     training_rows,
     voted_class,
@@ -46,14 +47,14 @@ def train_tree(catalogue: Catalogue, output: str, spec: ModelSpec = ModelSpec(TR
     ``output/predictions`` and ``output/unusable``.
     """
     folders.refuse_existing(catalogue.rows.sparkSession, output)
-    set_unusable_aside(catalogue, output)
-    with training_rows(catalogue) as usable:
-        fitted = fit_with_hold_out(usable, spec)
+    with in_cache(catalogue) as held:
+        set_unusable_aside(held, output)
+        fitted = fit_with_hold_out(held.usable(), spec)
         tree = fitted.classifier
         voted = with_votes(tree.preparation.apply(fitted.rows), tree.model)
         scored = tree.model.transform(voted, {tree.model.leafCol: "leaf"}).select(
-            usable.key,
-            usable.label,
+            held.key,
+            held.label,
             CLASS_INDEX,
             FEATURES,
             "split",

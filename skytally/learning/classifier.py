@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Self, TypeVar
 
@@ -156,13 +156,18 @@ def vote_share(preparation: Preparation, name: str) -> Column:
 
 
 @contextmanager
-def training_rows(catalogue: Catalogue) -> Iterator[Catalogue]:
-    """Hold the usable rows in the cache while models make their many passes over them."""
-    usable = catalogue.usable().rows.select(catalogue.key, catalogue.label, *catalogue.features)
-    with cached(spread(usable)) as rows:
+def in_cache(catalogue: Catalogue) -> Iterator[Catalogue]:
+    """Read a catalogue once, and hold it while models make their many passes over it."""
+    with cached(spread(catalogue.rows)) as rows:
         yield catalogue.with_rows(rows)
 
 
+def training_rows(catalogue: Catalogue) -> AbstractContextManager[Catalogue]:
+    """Hold only what training needs: key, label and features of the usable rows."""
+    usable = catalogue.usable().rows.select(catalogue.key, catalogue.label, *catalogue.features)
+    return in_cache(catalogue.with_rows(usable))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

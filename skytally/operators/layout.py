@@ -39,7 +39,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk during a block. Lost partitions are computed again."""
+    """Keep ``rows`` in memory or on disk during a block. Lost partitions are computed again.
+
+    Rows that the caller has cached already stay cached afterwards.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     with temporary_defaults(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skytally.operators.layout import broadcast_if_small, spread
+from skytally.operators.layout import broadcast_if_small, cached, checkpointed, spread
 from skytally.operators.word_counts import add_counts
 from skytally.session import temporary_defaults
 from skytally.sources import folders
@@ -89,6 +89,22 @@ def test_only_an_input_with_few_splits_is_spread(spark):
     assert "Exchange" not in physical_plan(spread(spark.range(100, numPartitions=cores + 1)))
 
 
+def test_a_cache_is_released_only_by_the_block_that_made_it(spark):
+    with cached(spark.range(10)) as rows:
+        with cached(rows):
+            pass
+        assert rows.is_cached
+    assert not rows.is_cached
+
+
+def test_checkpointed_rows_need_neither_their_source_nor_any_cache(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "source"))
+    rows = checkpointed(spark.read.parquet(str(tmp_path / "source")))
+    (tmp_path / "source").rename(tmp_path / "elsewhere")
+    spark.catalog.clearCache()
+    assert rows.count() == 10
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_is_removed(spark):
     with folders.scratch_folder(spark) as scratch:
         assert scratch.startswith(folders.shared_root(spark))
