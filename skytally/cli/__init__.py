@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 
-from skytally.cli import incidents, models, queries, streams, words
+from skytally.cli import incidents, queries, scoring, streams, training, words
 from skytally.session import get_session
 
 log = logging.getLogger("skytally")
@@ -16,7 +16,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="skytally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (words, incidents, models, streams, queries):
+    for module in (words, incidents, training, scoring, streams, queries):
         module.register(commands)
     return parser
 

@@ -1,4 +1,4 @@
-"""Commands that load and split catalogues, train models, and score with them."""
+"""Commands that load and split catalogues, and train models on them."""
 
 from argparse import ArgumentParser, Namespace
 
@@ -6,19 +6,16 @@ from pyspark.sql import SparkSession
 
 from skytally.cli.command import Commands, add_command
 from skytally.jobs import catalogue as catalogue_jobs
-from skytally.jobs import scoring, selection, training
+from skytally.jobs import selection, training
 from skytally.jobs.registry import ModelRegistry
 from skytally.learning import export
-from skytally.learning.classifier import FOREST
 from skytally.learning.model_folder import ModelFolder
 from skytally.learning.tuning import FAMILIES, Search
 from skytally.operators.catalogue import GALAXY, STAR, Catalogue
 from skytally.sources.catalogue_files import read_catalogue_files
-from skytally.sources.request_files import REQUEST_FORMATS, read_requests
 from skytally.sources.text_files import read_numbered_lines
 
 _CATALOGUE = "semicolon-separated files with a header"
-_MODELS = "output folder of select-models or of deploy"
 
 
 def register(commands: Commands) -> None:
@@ -49,20 +46,6 @@ def register(commands: Commands) -> None:
 
     add_command(commands, deploy, models="output folder of select-models", output="new folder")
 
-    parser = add_command(commands, score, models=_MODELS, input="requests", output="new folder")
-    parser.add_argument("--model-id", default=FOREST)
-    parser.add_argument(
-        "--format",
-        choices=REQUEST_FORMATS,
-        default="log",
-        help="a Parquet request log, one JSON body per line, or one JSON body per file",
-    )
-
-    parser = add_command(
-        commands, classify, models=_MODELS, input="Parquet table", output="new Parquet table"
-    )
-    parser.add_argument("--model-id", default=FOREST)
-
 
 def load_catalogue(spark: SparkSession, options: Namespace) -> None:
     """Load raw catalogue files into a typed table, setting bad lines aside."""
@@ -106,19 +89,6 @@ def deploy(spark: SparkSession, options: Namespace) -> None:
     export.deploy(ModelFolder(spark, options.models), options.output)
 
 
-def score(spark: SparkSession, options: Namespace) -> None:
-    """Answer each JSON request with a class name or an error."""
-    model = scoring.open_model(spark, options.models, options.model_id)
-    requests = read_requests(spark, options.input, options.format)
-    scoring.write_answers(requests, model, options.output)
-
-
-def classify(spark: SparkSession, options: Namespace) -> None:
-    """Classify every row of a table of features."""
-    model = scoring.open_model(spark, options.models, options.model_id)
-    scoring.classify_objects(spark.read.parquet(options.input), model, options.output)
-
-
 def _add_catalogue_options(parser: ArgumentParser) -> None:
     parser.add_argument("--key", default="object_id", help="id column; made if the files lack it")
     parser.add_argument("--label", default="type", help="class column")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.catalogue import Catalogue
-from skytally.operators.layout import sketch_lane, small_table
+from skytally.operators.layout import checkpointed, sketch_lane, small_table
 from skytally.operators.roc import class_counts
 
 MAX_BUCKETS = 16_384
@@ -98,9 +98,10 @@ class BucketedFeatures:
             "{0}_before + sum(n_{0}) OVER (PARTITION BY feature_no, bucket ORDER BY value)"
             " AS {0}_so_far"
         )
-        # The broadcast holds at most MAX_BUCKETS rows per feature.
+        # The broadcast holds at most MAX_BUCKETS rows per feature. It is computed beforehand, as a
+        # scan of the whole table would outlast the time that Spark allows a broadcast.
         return (
-            self.values.join(F.broadcast(starts), ["feature_no", "bucket"])
+            self.values.join(F.broadcast(checkpointed(starts)), ["feature_no", "bucket"])
             .groupBy(*starts.columns, "value")
             .agg(*class_counts())
             .selectExpr("*", *so_far)

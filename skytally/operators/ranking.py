@@ -44,7 +44,9 @@ def with_running_total(rows: DataFrame, order: Order, weight: str) -> DataFrame:
     # Range bounds are sampled anew by every job, so both uses must read the same stored ranges.
     ranges = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
     ranges = checkpointed(ranges)
-    sizes = ranges.groupBy("part").agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+    sizes = checkpointed(
+        ranges.groupBy("part").agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+    )
     parts_so_far = Window.orderBy("part")
     offsets = sizes.select(
         "part",

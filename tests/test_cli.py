@@ -123,6 +123,15 @@ def test_training_and_scoring_are_linked_only_by_files(run, write, tmp_path, cap
         assert [json.loads(line)["prediction"] for line in written_lines(answers)] == ["star"]
 
 
+def test_stored_answers_follow_a_new_model(spark, run, tmp_path, output, small_data):
+    log = table_path(small_data, "score_requests")
+    common = {"models": small_data, "input": log, "table": tmp_path / "answers"}
+    run("rescore", "--model-id", "dt", revision=1, **common)
+    run("rescore", revision=2, snapshot=output, **common)
+    kinds = spark.read.parquet(output).select("change_kind").distinct()
+    assert rows_of(kinds) == [("changed",), ("kept",)]
+
+
 def test_model_selection_requires_input_and_output():
     with pytest.raises(SystemExit, match="2"):
         main(["select-models", "--input", "objects.csv"])
