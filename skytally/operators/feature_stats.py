@@ -1,6 +1,6 @@
 """What to know about the features before training: gaps, redundancy and separating power."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.numbers import is_finite
@@ -32,7 +32,7 @@ def profile_by_class(catalogue: Catalogue) -> DataFrame:
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
             F.avg(finite).alias("mean_value"),
-            F.stddev_samp(finite).alias("std_dev"),
+            (F.stddev_samp(finite) * _varies(finite).cast("int")).alias("std_dev"),
         )
     )
     return _name_features(profile, catalogue)
@@ -51,10 +51,14 @@ def correlations(catalogue: Catalogue) -> DataFrame:
     matrix = (
         _with_every_feature(measured.feature_values(*features), catalogue)
         .groupBy(F.col("feature_no").alias("a"))
-        .agg(F.count("value").alias("n"), F.expr(f"array({covariances}) AS covariances"))
-        .select("a", "n", F.posexplode("covariances").alias("b", "covariance"))
+        .agg(
+            F.count("value").alias("n"),
+            _varies(F.col("value")).alias("varies"),
+            F.expr(f"array({covariances}) AS covariances"),
+        )
+        .select("a", "n", "varies", F.posexplode("covariances").alias("b", "covariance"))
     )
-    deviation = F.max(F.when(F.col("a") == F.col("b"), F.sqrt("covariance")))
+    deviation = F.max(F.when(F.expr("a = b AND varies"), F.sqrt("covariance")))
     scale = deviation.over(Window.partitionBy("a")) * deviation.over(Window.partitionBy("b"))
     return (
         matrix.coalesce(1)
@@ -76,6 +80,11 @@ def single_feature_auc(catalogue: Catalogue) -> DataFrame:
     return _name_features(auc_from_counts(per_value, ["feature_no"]), catalogue)
 
 
+def _varies(value: Column) -> Column:
+    """Rounding can leave a constant feature with a tiny variance, so its range decides."""
+    return F.min(value) < F.max(value)
+
+
 def _with_every_feature(values: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Add a row of nulls per feature, which counts for nothing but keeps it in the report."""
     numbers = values.sparkSession.range(len(catalogue.features), numPartitions=1)

@@ -10,9 +10,10 @@ from skytally.operators.catalogue import Catalogue
 from skytally.plans.requests import SCORE_REQUESTS_BATCH_SQL
 from skytally.plans.sql_parts import FOREST_ANSWERS, histogram_of, in_utc, time_of, words_of
 from skytally.sources.folders import scratch_folder, work_folder
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, table_path
 from skytally.streaming import incidents, scoring, words
-from skytally.streaming.replay import Replay, replay
+from skytally.streaming.job import StreamJob
+from skytally.streaming.replay import Replay, replay_table
 
 _LOADED_WORDS = f"""
     SELECT {in_utc("loaded_at")} AS loaded, {words_of("line_text")} AS word FROM text_lines"""
@@ -22,7 +23,7 @@ _TIMED_REPORTS = f"SELECT DISTINCT *, hour({time_of('cdatetime')}) AS hour FROM
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts, with when each word was first and last loaded."""
     job = words.RunningWordCounts(spark, work_folder(spark, "running-counts"))
-    return replay(job, read_table(spark, data_dir, "text_lines").select("line_text", "loaded_at"))
+    return _replay(job, data_dir)
 
 
 WORD_COUNT_STREAM_SQL = f"""
@@ -33,7 +34,7 @@ WORD_COUNT_STREAM_SQL = f"""
 def daily_top_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent words of each load day, kept current as late text arrives."""
     job = words.DailyTopWords(spark, work_folder(spark, "daily-top-words"))
-    return replay(job, read_table(spark, data_dir, "text_lines").select("line_text", "loaded_at"))
+    return _replay(job, data_dir)
 
 
 DAILY_TOP_WORDS_STREAM_SQL = f"""
@@ -46,8 +47,7 @@ DAILY_TOP_WORDS_STREAM_SQL = f"""
 def hour_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour histogram of a report feed that delivers some reports more than once."""
     job = incidents.ReportHistogram(spark, work_folder(spark, "report-hours"))
-    reports = read_table(spark, data_dir, "incident_reports")
-    return replay(job, reports.select("report_id", "cdatetime"))
+    return _replay(job, data_dir)
 
 
 HOUR_HISTOGRAM_STREAM_SQL = histogram_of(_TIMED_REPORTS)
@@ -56,7 +56,7 @@ HOUR_HISTOGRAM_STREAM_SQL = histogram_of(_TIMED_REPORTS)
 def corrected_hour_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hour histogram in which a correction moves its incident from the old hour to the new."""
     job = incidents.CorrectedHistogram(spark, work_folder(spark, "incident-hours"))
-    return replay(job, read_table(spark, data_dir, "incident_reports"))
+    return _replay(job, data_dir)
 
 
 CORRECTED_HOUR_HISTOGRAM_STREAM_SQL = histogram_of(f"""
@@ -69,7 +69,7 @@ CORRECTED_HOUR_HISTOGRAM_STREAM_SQL = histogram_of(f"""
 def hourly_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per calendar hour, with late and future-dated ones counted apart."""
     job = incidents.HourlyIncidents(spark, work_folder(spark, "hourly-incidents"))
-    return replay(job, read_table(spark, data_dir, "incidents"))
+    return _replay(job, data_dir)
 
 
 HOURLY_INCIDENTS_STREAM_SQL = f"""
@@ -83,7 +83,7 @@ HOURLY_INCIDENTS_STREAM_SQL = f"""
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per arriving request row by the deployed forest, across restarts."""
     job = scoring.AnswerLog(spark, work_folder(spark, "answer-log"), load_model(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "score_requests"))
+    return _replay(job, data_dir)
 
 
 SCORE_REQUESTS_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL
@@ -92,7 +92,7 @@ SCORE_REQUESTS_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL
 def score_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one stored answer per request, from a stream that redelivers some."""
     job = scoring.AnswerOnce(spark, work_folder(spark, "answers"), load_model(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "score_requests"))
+    return _replay(job, data_dir)
 
 
 SCORE_ONCE_STREAM_SQL = FOREST_ANSWERS
@@ -101,7 +101,7 @@ SCORE_ONCE_STREAM_SQL = FOREST_ANSWERS
 def request_outcome_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each caller's traffic, errors and share of stars in six-hour windows, every three hours."""
     job = scoring.OutcomeWindows(spark, work_folder(spark, "outcomes"), load_model(spark, data_dir))
-    return replay(job, read_table(spark, data_dir, "score_requests"))
+    return _replay(job, data_dir)
 
 
 REQUEST_OUTCOME_WINDOWS_STREAM_SQL = f"""
@@ -138,3 +138,7 @@ def score_stream_with_retraining(spark: SparkSession, data_dir: str) -> DataFram
         finally:
             live.stop()
     return job.result()
+
+
+def _replay(job: StreamJob, data_dir: str) -> DataFrame:
+    return replay_table(job, table_path(data_dir, job.input_table))

@@ -82,10 +82,14 @@ def read_inbox(
     folder: str,
     schema: StructType | str,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    is_table: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under ``folder``, whatever their age."""
+    """Stream the Parquet files that arrive anywhere under ``folder``, whatever their age.
+
+    If the folder ``is_table``, its subfolders are partitions and supply the columns they name.
+    """
     options = {
-        "recursiveFileLookup": True,
+        "recursiveFileLookup": not is_table,
         "maxBytesPerTrigger": max_batch_bytes,
         # By default Spark skips a file that was written a week before the newest one it has seen.
         "maxFileAge": "36500d",
@@ -97,7 +101,8 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Let one row per ``key`` through, however far apart its copies arrive; for update mode.
 
     ``dropDuplicates`` would shuffle every copy to one task. An aggregation merges copies before
-    the shuffle, and a key is new exactly if all its copies so far came in the same batch.
+    the shuffle, and a key is new exactly if all its copies so far came in the same batch. Batches
+    are told apart by their start time, which Spark keeps when it repeats one.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(key).agg(

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources import folders
-from skytally.sources.tables import write_table
-from skytally.streaming.job import StreamJob, read_inbox
+from skytally.sources.tables import SCHEMAS, read_as, write_table
+from skytally.streaming.job import MAX_BATCH_BYTES, StreamJob, read_inbox
 
 DELIVERIES = 3
+MIN_FILES_IN_PLACE = 12
 
 
 class Replay:
@@ -39,3 +40,17 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> Dat
             feed.deliver_next()
             job.run(feed.stream)
     return job.result()
+
+
+def replay_table(job: StreamJob, path: str) -> DataFrame:
+    """Run ``job`` over the whole Parquet table at ``path``, in several batches.
+
+    A table of many files is streamed where it lies. One with too few files to make several batches
+    is first dealt into deliveries.
+    """
+    spark = job.spark
+    if folders.count_files(spark, path) < MIN_FILES_IN_PLACE:
+        return replay(job, read_as(spark, path, job.input_table))
+    batch_bytes = min(folders.size_in_bytes(spark, path) // DELIVERIES, MAX_BATCH_BYTES)
+    job.run(read_inbox(spark, path, SCHEMAS[job.input_table], batch_bytes, is_table=True))
+    return job.result()

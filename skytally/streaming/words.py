@@ -83,8 +83,9 @@ class DailyTopWords(StreamJob):
     def _update(self, lines: DataFrame, batch_id: int) -> None:
         with cached(count_words(lines, ["load_day"])) as counts:
             self._counts.merge(counts, STREAM_SOURCE, batch_id)
-            days = [day for (day,) in counts.select("load_day").distinct().collect()]
-        touched = self._counts.read().where(F.col("load_day").isin(days))
+            days = counts.select("load_day").distinct().selectExpr("string(load_day)").collect()
+        is_touched = F.col("load_day").isin([F.lit(day).cast("date") for (day,) in days])
+        touched = self._counts.read().where(is_touched)
         lists = top_words(touched, self._k, ["load_day"])
         stamped = lists.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._lists.merge(stamped, STREAM_SOURCE, batch_id)

@@ -168,6 +168,19 @@ def test_an_undefined_correlation_is_null(spark, rows):
     assert rows_of(feature_stats.correlations(catalogue)) == [("x", "y", len(rows), None)]
 
 
+def test_rounding_in_partial_means_does_not_make_a_constant_feature_vary(spark):
+    constants = [f"{value}D AS c{number}" for number, value in enumerate((0.1, 0.7, 1.9, 19.867))]
+    rows = spark.range(0, 343, numPartitions=7).selectExpr(
+        "id AS object_id", "double(id) AS x", *constants, "1.0D AS one", "'star' AS type"
+    )
+    catalogue = Catalogue.of(rows)
+    assert rows_of(feature_stats.correlations(catalogue).where("correlation IS NOT NULL")) == []
+    profile = feature_stats.profile_by_class(catalogue)
+    assert rows_of(profile.where("std_dev <> 0").select("feature")) == [("x",)]
+    scaled = Preparation.fit(catalogue).table(catalogue).drop("object_id", "class_index", "x")
+    assert rows_of(scaled.distinct()) == [(0.0,) * 5]
+
+
 def test_correlation_is_accurate_far_from_zero(spark):
     x, noise = np.random.default_rng(3).normal(size=(2, 500))
     x, y = x + 1e7, x + noise - 1e7

@@ -158,7 +158,7 @@ def test_ranking_redoes_unfinished_counts_and_reuses_finished_ones(spark, text_f
 def test_word_totals_take_each_delivery_and_week_once(spark, output):
     sunday_night, monday = utc(2024, 10, 20, 23, 59, 59), utc(2024, 10, 21)
     text = table(spark, [(1, 1, "a b", sunday_night), (1, 2, "a", monday)], "text_lines")
-    late_text = table(spark, [(2, 1, "a", sunday_night)], "text_lines")
+    late_text = table(spark, [(2, 1, "a", sunday_night), (2, 2, "c", utc(1, 1, 2))], "text_lines")
     for _ in range(2):
         totals = jobs.WordTotals(spark, output)
         totals.start_from(table(spark, [(1, 1, "a\t10"), (1, 2, "old\t1")], "tab_lines"))
@@ -167,5 +167,6 @@ def test_word_totals_take_each_delivery_and_week_once(spark, output):
     assert rows_of(totals.table.read()) == [
         ("a", 10, 13, date(2024, 10, 21)),
         ("b", 0, 1, date(2024, 10, 14)),
+        ("c", 0, 1, date(1, 1, 1)),
         ("old", 1, 1, None),
     ]

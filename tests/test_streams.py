@@ -16,7 +16,7 @@ from skytally.sources.merge_table import MergeTable
 from skytally.sources.tables import SCHEMAS
 from skytally.streaming import incidents, scoring, words
 from skytally.streaming.job import read_inbox
-from skytally.streaming.replay import replay
+from skytally.streaming.replay import replay, replay_table
 from tests.models import tiny_models
 from tests.support import rows_of, table, utc, written_lines
 
@@ -91,6 +91,12 @@ def test_late_text_lifts_an_unlisted_word_into_an_old_list(run_with_stop):
     ]
 
 
+def test_text_stamped_by_an_unset_clock_gets_its_own_list(spark, output):
+    lines = table(spark, [(1, 1, "a", utc(1, 1, 1))], "text_lines")
+    lists = replay(words.DailyTopWords(spark, output), lines, deliveries=1)
+    assert rows_of(lists) == [(date(1, 1, 1), 1, "a", 1)]
+
+
 def test_a_report_counts_once_however_far_apart_its_copies_arrive(run_with_stop):
     first = [report(1, 1, 5, MONDAY)] * 3 + [report(2, 1, None, MONDAY)]
     second = [*first, report(3, None, 5, TUESDAY), report(4, 2, "unknown", MONDAY)]
@@ -194,6 +200,18 @@ def test_a_live_stream_takes_up_each_finished_model(spark, tmp_path, output):
     assert rows_of(answers) == [(1, "star", 1), (2, "star", 1), (3, "galaxy", 3)]
 
 
+@pytest.mark.parametrize(("n_files", "in_place"), [(1, False), (12, True)])
+def test_a_table_is_replayed_in_several_batches(spark, tmp_path, output, n_files, in_place):
+    path = str(tmp_path / "text_lines.parquet")
+    rows = [(1, line_no, "a b a", MONDAY) for line_no in range(120)]
+    table(spark, rows, "text_lines", n_files).write.parquet(path, partitionBy="line_text")
+    counts = replay_table(words.RunningWordCounts(spark, output), path)
+    assert rows_of(counts.select("word", "n")) == [("a", 240), ("b", 120)]
+    batches = list(Path(output, "progress", "counts", "sources", "0").glob("[0-9]*"))
+    assert len(batches) >= 3
+    assert all((path in batch.read_text()) == in_place for batch in batches)
+
+
 def test_replaying_an_empty_table_gives_an_empty_result(spark, output):
     nothing = table(spark, [], "score_requests")
     for job_type in (scoring.AnswerLog, scoring.OutcomeWindows):
