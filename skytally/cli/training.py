@@ -97,11 +97,14 @@ def _add_catalogue_options(parser: ArgumentParser) -> None:
 
 
 def _add_search_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--depths", nargs="+", type=int, default=Search.depths)
-    parser.add_argument("--bins", nargs="+", type=int, default=Search.bins)
-    parser.add_argument("--seed", type=int, default=Search.seed)
+    parser.add_argument("--depths", nargs="+", type=int, default=Search.depths, help="to try")
+    parser.add_argument("--bins", nargs="+", type=int, default=Search.bins, help="to try")
+    parser.add_argument("--seed", type=int, default=Search.seed, help="of splits and forests")
     parser.add_argument(
-        "--rank-by", choices=("rawPrediction", "probability"), default=Search.rank_by
+        "--rank-by",
+        choices=("rawPrediction", "probability"),
+        default=Search.rank_by,
+        help="the score whose AUC decides between candidates",
     )
 
 

@@ -33,9 +33,14 @@ def count_and_rank(spark: SparkSession, source: str, output: str, k: int = TOP_W
     """Save tuple counts in ``output/counts``, then return the top ``k`` words of those files.
 
     Run again after a stop, it reuses finished counts, and redoes unfinished ones after moving
-    their remains aside.
+    their remains aside. An output that was begun for another source is refused.
     """
-    counts = f"{output}/counts"
+    counts, record = f"{output}/counts", f"{output}/source.json"
+    if not folders.exists(spark, record):
+        folders.move_aside(spark, output, "counts")
+        folders.write_json(spark, record, source)
+    elif (first_source := folders.read_json(spark, record)) != source:
+        raise ValueError(f"{output} holds the counts of {first_source}, not of {source}")
     if folders.is_finished(spark, counts):
         log.info("reusing the finished counts in %s", counts)
     else:

@@ -31,7 +31,8 @@ MODEL_TYPES = {TREE: DecisionTreeClassificationModel, FOREST: RandomForestClassi
 
 # Fits that run side by side fill the pauses between each other's levels, but each of them holds
 # its own binned copy of the training rows.
-PARALLEL_FITS = 5
+PARALLEL_FITS_SETTING = "spark.skytally.parallelFits"
+DEFAULT_PARALLEL_FITS = 5
 
 TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 Item = TypeVar("Item")
@@ -172,6 +173,7 @@ def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit the Spark jobs of several fits side by side, under the caller's job group."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+    threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

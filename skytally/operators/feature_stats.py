@@ -61,8 +61,7 @@ def correlations(catalogue: Catalogue) -> DataFrame:
     deviation = F.max(F.when(F.expr("a = b AND varies"), F.sqrt("covariance")))
     scale = deviation.over(Window.partitionBy("a")) * deviation.over(Window.partitionBy("b"))
     return (
-        matrix.coalesce(1)
-        .withColumn("correlation", F.try_divide("covariance", scale))
+        matrix.withColumn("correlation", F.try_divide("covariance", scale))
         .where(F.col("a") < F.col("b"))
         .select(
             catalogue.feature_name("a").alias("feature_a"),

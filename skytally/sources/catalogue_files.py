@@ -1,5 +1,6 @@
 """Catalogues as semicolon-separated files with a header."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from skytally.operators.catalogue import GALAXY, STAR, Catalogue
 from skytally.sources.folders import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _FORMAT = {"sep": ";", "header": True}
 
 
@@ -32,7 +35,11 @@ def read_catalogue_files(
     )
     if key not in rows.columns:
         rows = rows.withColumn(key, F.xxhash64(*rows.columns))
-    return Catalogue.of(rows, key, label, classes)
+    catalogue = Catalogue.of(rows, key, label, classes)
+    # A single stray cell makes a numeric column a string, which would otherwise go unnoticed.
+    if left_out := dict(rows.drop(key, label, *catalogue.features).dtypes):
+        log.warning("these columns are not features because of their type: %s", left_out)
+    return catalogue
 
 
 def write_catalogue_files(catalogue: Catalogue, path: str) -> None:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.layout import spread
 from skytally.sources import folders
 from skytally.sources.tables import SCHEMAS, read_as, write_table
 from skytally.streaming.job import MAX_BATCH_BYTES, StreamJob, read_inbox
 
 DELIVERIES = 3
+# Enough for several batches even if half of the files are checksums and markers.
 MIN_FILES_IN_PLACE = 12
 
 
@@ -50,7 +52,7 @@ def replay_table(job: StreamJob, path: str) -> DataFrame:
     """
     spark = job.spark
     if folders.count_files(spark, path) < MIN_FILES_IN_PLACE:
-        return replay(job, read_as(spark, path, job.input_table))
+        return replay(job, spread(read_as(spark, path, job.input_table)))
     batch_bytes = min(folders.size_in_bytes(spark, path) // DELIVERIES, MAX_BATCH_BYTES)
     job.run(read_inbox(spark, path, SCHEMAS[job.input_table], batch_bytes, is_table=True))
     return job.result()

@@ -106,6 +106,13 @@ def test_files_without_an_id_get_one_that_repeated_rows_share(spark, tmp_path):
     assert catalogue.rows.select("object_id").distinct().count() == 2
 
 
+def test_a_column_lost_to_a_stray_cell_is_reported(spark, tmp_path, caplog):
+    # The stray cell is made up for this test.
+    (tmp_path / "a.csv").write_text("x;y;type\n1.5;2;star\n2.5;n/a;star\n")
+    assert read_catalogue_files(spark, str(tmp_path)).features == ("x",)
+    assert "{'y': 'string'}" in caplog.text
+
+
 def test_a_random_split_depends_on_key_and_seed_alone(spark):
     def assignment(keys, seed):
         split = split_name(random_draw(F.col("id"), seed), {"train": 7, "test": 3})

@@ -144,15 +144,19 @@ def test_counting_refuses_an_existing_output(spark, text_folder, output, job):
 
 
 def test_ranking_redoes_unfinished_counts_and_reuses_finished_ones(spark, text_folder, output):
-    remains = Path(output, "counts")
-    remains.mkdir(parents=True)
-    (remains / "part-00000").write_text("('stale', 99)\n")
+    jobs.count_and_rank(spark, text_folder, output)
+    # As after a stop in the middle of writing.
+    Path(output, "counts", "_SUCCESS").unlink()
+    Path(output, "counts", "part-stale").write_text("('stale', 99)\n")
     expected = [(1, "the", 3), (2, "", 2)]
     assert rows_of(jobs.count_and_rank(spark, text_folder, output, k=2)) == expected
-    assert len(list(Path(output, "_replaced").glob("counts-*/part-00000"))) == 1
+    assert len(list(Path(output, "_replaced").glob("counts-*/part-stale"))) == 1
     finished = file_times(output)
-    assert rows_of(jobs.count_and_rank(spark, "text that is gone", output, k=2)) == expected
+    Path(text_folder).rename(f"{text_folder}-archived")
+    assert rows_of(jobs.count_and_rank(spark, text_folder, output, k=2)) == expected
     assert file_times(output) == finished
+    with pytest.raises(ValueError, match="holds the counts of"):
+        jobs.count_and_rank(spark, "other-text", output)
 
 
 def test_word_totals_take_each_delivery_and_week_once(spark, output):

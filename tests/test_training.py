@@ -1,6 +1,7 @@
 import json
 import math
 import shutil
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -14,9 +15,10 @@ from skytally.jobs.scoring import open_model
 from skytally.jobs.selection import select_models
 from skytally.jobs.training import train_tree
 from skytally.learning import export, tuning
-from skytally.learning.classifier import ModelSpec
+from skytally.learning.classifier import PARALLEL_FITS_SETTING, ModelSpec, in_parallel
 from skytally.learning.tuning import Search
 from skytally.operators.catalogue import Catalogue
+from skytally.session import temporary_defaults
 from tests.support import file_times, rows_of, table
 
 SMALL_SEARCH = Search(depths=(1, 3), bins=(16,))
@@ -58,6 +60,12 @@ def test_training_needs_both_classes(catalogue, output):
         train_tree(catalogue.where(F.col("type") == "star"), output)
 
 
+def test_fits_can_be_made_to_run_one_at_a_time(spark):
+    with temporary_defaults(spark, {PARALLEL_FITS_SETTING: "1"}):
+        threads = in_parallel(spark, lambda _: threading.get_ident(), range(6))
+    assert len(set(threads)) == 1
+
+
 def test_ties_between_candidates_go_to_the_simpler_one():
     areas = {spec: 0.9 for spec in reversed(Search().grid("dt"))} | {ModelSpec("rf"): 1.0}
     assert tuning.winner(areas, "dt") == ModelSpec("dt", 3, 10, 12345)
