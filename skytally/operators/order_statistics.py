@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.catalogue import Catalogue
-from skytally.operators.layout import checkpointed, sketch_lane, small_table
+from skytally.operators.layout import checkpointed, sketch_lane
 from skytally.operators.roc import class_counts
 
 MAX_BUCKETS = 16_384
 # A KLL sketch of this size places every quantile within about 0.02% of the rows.
 _SKETCH_SIZE = 16_384
-_SKETCH_SCHEMA = "feature_no INT, sketch BINARY, n BIGINT"
 
 
 def approximate_edges(catalogue: Catalogue, n_bins: int) -> DataFrame:
@@ -59,13 +58,12 @@ class BucketedFeatures:
     @classmethod
     def of(cls, catalogue: Catalogue) -> Self:
         """Sketch the features now. The number and size of buckets both grow as the root of n."""
-        sketches = sorted(_sketches(catalogue).collect())
-        n = sketches[0].n if sketches else 0
+        sketches = checkpointed(_sketches(catalogue))
+        n = max((row.n for row in sketches.select("n").collect()), default=0)
         n_buckets = min(math.isqrt(n) // 4 + 2, MAX_BUCKETS)
-        edges = small_table(catalogue.rows.sparkSession, sketches, _SKETCH_SCHEMA).select(
-            _edges(n_buckets)
-        )
-        cuts = [row[0] for row in edges.collect()] or [[0.0]] * len(catalogue.features)
+        edges = dict(sketches.select("feature_no", _edges(n_buckets)).collect())
+        # Without rows there are no edges, and any cut will do.
+        cuts = [edges.get(number, [0.0]) for number in range(len(catalogue.features))]
         entries = ", ".join(
             f"struct({number} AS feature_no, bucket_{number} AS bucket, double(`{name}`) AS value)"
             for number, name in enumerate(catalogue.features)

@@ -79,6 +79,7 @@ def test_loading_stops_at_a_foreign_header_before_it_writes(spark, output):
 
 def test_each_file_gets_the_narrowest_types_that_fit(spark):
     header = "catalog_no;a;b;c;d"
+    # The stray cell and the cut line are made up for this test.
     lines = [header, f"1;{2**31 - 1};{2**31};{2**63};1", "2;;1;NaN;n/a", "too;short"]
     found = discover_features(raw_files(spark, lines, [header]), width=5)
     assert [row[2:] for row in rows_of(found)] == [

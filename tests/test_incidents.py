@@ -25,6 +25,7 @@ READABLE = {
     "1/2/06 7:05": utc(2006, 1, 2, 7, 5),
     "12/31/69 15:42": utc(2069, 12, 31, 15, 42),
 }
+# These garbled times are made up for the tests.
 UNREADABLE = [
     "",
     "now",
@@ -147,6 +148,7 @@ def test_export_times_are_told_apart_by_their_json_type(spark):
 
 
 def test_export_fields_of_the_wrong_type_become_null(spark):
+    # These documents are made up for this test.
     lines = [
         '{"_id": 1, "area": {"district": 7}, "category": " r\\u00e9 "}',
         '{"_id": 2, "area": {"district": "7"}, "category": 5}',
@@ -179,6 +181,7 @@ def test_the_newest_version_wins_whatever_the_order_of_batches(spark, output, or
     noon, later = utc(2024, 1, 1, 12), utc(2024, 1, 2)
     area = {"district": 1, "beat": "A"}
     stored = [(number, noon, area, "stored", "text", noon) for number in (1, 2, 3)]
+    # These reports, the faulty ones included, are made up for this test.
     batches = [
         [
             (10, 1, None, None, "tie beats stored", None, noon),

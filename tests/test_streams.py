@@ -70,6 +70,7 @@ def run_with_stop(spark, tmp_path, output, monkeypatch):
 
 
 def report(report_id, incident_id, hour, sent_at):
+    """A made-up report. Text in place of the hour stands for a garbled time."""
     time = f"1/1/24 {hour}:00" if isinstance(hour, int) else hour
     return report_id, incident_id, time, None, None, None, sent_at
 
