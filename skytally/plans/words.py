@@ -19,7 +19,7 @@ _PIECES = "SELECT *, unnest(string_split(line_text, ' ')) AS word FROM text_line
 
 
 def word_count_to_tab_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the collection's text files into sorted tab-separated files, and read those back."""
+    """Word counts of the text files, as saved in sorted tab-separated files."""
     output = work_folder(spark, "tab-counts")
     with text_files.as_text_files(read_table(spark, data_dir, "text_lines")) as source:
         jobs.count_to_tab_files(spark, source, output)
@@ -30,7 +30,7 @@ WORD_COUNT_TO_TAB_FILES_SQL = f"SELECT word, count(*) AS n FROM ({_WORDS}) GROUP
 
 
 def word_count_to_tuple_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the pieces between single spaces into tuple files, and read those back."""
+    """Counts of the pieces between single spaces, as saved in tuple files."""
     output = work_folder(spark, "tuple-counts")
     with text_files.as_text_files(read_table(spark, data_dir, "text_lines")) as source:
         jobs.count_to_tuple_files(spark, source, output)

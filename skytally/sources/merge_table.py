@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from skytally.operators.layout import MAX_BROADCAST_ROWS
 from skytally.sources import folders
 
+# Sparing the oldest part a shuffle takes a second scan of it, which pays once it is this many
+# times the size of the others.
+_MOSTLY_UNCHANGED = 10
+
 
 class MergeTable:
     """Upserts on plain Parquet, for one writer and any number of readers.
@@ -42,8 +46,7 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The last finished state. Filters on the key reach the Parquet scan."""
-        parts = self._state()["parts"]
-        return self._one_per_key(self._scan(parts), parts)
+        return self._combined(self._state()["parts"])
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows for the keys in ``wanted``, which should be cached.
@@ -57,7 +60,8 @@ class MergeTable:
             keys = F.broadcast(keys)
         parts = self._state()["parts"]
         in_range = self._scan(parts).where(leading.between(lowest, highest))
-        return self._one_per_key(in_range.join(keys, self._key, "left_semi"), parts)
+        found = in_range.join(keys, self._key, "left_semi")
+        return self._combine(found) if self._may_share_keys(parts) else found
 
     def holds(self, source: str, sequence: int = 0) -> bool:
         """Whether that batch has been merged."""
@@ -79,7 +83,7 @@ class MergeTable:
         return True
 
     def compact(self) -> None:
-        """Fold all parts into one, which any Parquet reader can then use as the table."""
+        """Fold all parts into one, so that reading the table is a plain scan."""
         state = self._state()
         if len(state["parts"]) > 1:
             self._commit(state["version"] + 1, [self._fold(state["parts"])], state["merged"])
@@ -93,19 +97,34 @@ class MergeTable:
     def _scan(self, parts: list[dict]) -> DataFrame:
         return self._reader.parquet(*[self._part_path(part["name"]) for part in parts])
 
-    def _one_per_key(self, rows: DataFrame, parts: list[dict]) -> DataFrame:
-        return self._combine(rows) if self._combine and len(parts) > 1 else rows
+    def _may_share_keys(self, parts: list[dict]) -> bool:
+        return self._combine is not None and len(parts) > 1
+
+    def _combined(self, parts: list[dict]) -> DataFrame:
+        """One row per key. After few changes, the rows that they do not touch skip the shuffle."""
+        if not self._may_share_keys(parts):
+            return self._scan(parts)
+        if _size(parts[:1]) >= _MOSTLY_UNCHANGED * _size(parts[1:]):
+            changes = self._scan(parts[1:])
+            if changes.count() <= MAX_BROADCAST_ROWS:
+                return self._patched(self._scan(parts[:1]), changes)
+        return self._combine(self._scan(parts))
+
+    def _patched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        keys = F.broadcast(changes.select(*self._key))
+        same_key = [rows[name].eqNullSafe(keys[name]) for name in self._key]
+        touched = rows.join(keys, same_key, "left_semi").unionByName(changes)
+        return rows.join(keys, same_key, "left_anti").unionByName(self._combine(touched))
 
     def _fold_newest(self, parts: list[dict]) -> list[dict]:
         """Fold the newest parts. An older one joins only when those after it outweigh it."""
         start = len(parts) - 2
-        while start and parts[start - 1]["bytes"] <= sum(part["bytes"] for part in parts[start:]):
+        while start and parts[start - 1]["bytes"] <= _size(parts[start:]):
             start -= 1
         return [*parts[:start], self._fold(parts[start:])]
 
     def _fold(self, parts: list[dict]) -> dict:
-        rows = self._one_per_key(self._scan(parts), parts)
-        return self._write_part(rows.sortWithinPartitions(*self._key))
+        return self._write_part(self._combined(parts).sortWithinPartitions(*self._key))
 
     def _write_part(self, rows: DataFrame) -> dict:
         name = uuid.uuid4().hex
@@ -128,3 +147,7 @@ class MergeTable:
 
     def _part_path(self, name: str) -> str:
         return f"{self._path}/parts/{name}"
+
+
+def _size(parts: list[dict]) -> int:
+    return sum(part["bytes"] for part in parts)

@@ -76,6 +76,19 @@ def test_small_batches_are_folded_without_rewriting_a_large_part(spark, open_tab
     assert rows_of(counts.lookup(batch(a=0, absent=0))) == [("a", 6)]
 
 
+def test_a_small_change_is_read_without_shuffling_the_rest(spark, open_table):
+    counts = open_table()
+    large = spark.range(20_000).selectExpr("string(nullif(id, 9)) AS word", "id AS n")
+    counts.merge(large, "start")
+    counts.merge(table(spark, [("7", 100), (None, 200), ("new", 1)], COUNTS, 1), "change")
+    assert "LeftAnti, BuildRight" in physical_plan(counts.read())
+    expected = {str(n): n for n in range(20_000) if n != 9} | {"7": 107, None: 209, "new": 1}
+    for _ in range(2):
+        rows = rows_of(counts.read())
+        assert (len(rows), dict(rows)) == (len(expected), expected)
+        counts.compact()
+
+
 def test_only_a_counted_small_side_is_broadcast(spark):
     numbers = spark.range(100)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
