@@ -109,13 +109,18 @@ def move_aside(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new, small JSON file, which readers see either whole or not at all."""
+    """Write a new, small JSON file."""
+    write_bytes(spark, path, json.dumps(content, indent=4).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file, which readers see either whole or not at all."""
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
     file_system, draft_path = _resolve(spark, draft)
     stream = file_system.create(draft_path, False)
     try:
-        stream.write(json.dumps(content, indent=4).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
