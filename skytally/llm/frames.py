@@ -86,28 +86,28 @@ def with_shuffled_rank(rows: DataFrame, keys: Sequence[str], seed: int) -> DataF
     return drawn.join(shifts, ["_group", "_range"]).select(*rows.columns, rank.alias("rank"))
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """The documents that ids can name: one row for each ``doc_id``, with all its columns.
+def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """The rows that ids can name: one for each ``key``, with all its columns.
 
-    Rows without an id are left out. Of rows that share an id, one with the greatest text stays.
+    Rows without an id are left out. Of rows that share an id, one with the greatest content stays.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    named = rows.where(F.col(key).isNotNull())
+    repeated = named.groupBy(key).count().where(F.col("count") > 1)
     if not repeated.count():
         return named
-    greatest = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    chosen = only_ids(named, repeated).groupBy("doc_id").agg(greatest).select("row.*")
-    return without_ids(named, repeated).unionByName(chosen)
+    greatest = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*")))).alias("row")
+    chosen = only_ids(named, repeated, key).groupBy(key).agg(greatest).select("row.*")
+    return without_ids(named, repeated, key).unionByName(chosen)
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Texts are shuffled only if those are many."""
-    return lookup(docs, broadcast_if_small(ids.select("doc_id")), ["doc_id"], "left_semi")
+def only_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is in ``ids``. They are shuffled only if the ids are many."""
+    return lookup(rows, broadcast_if_small(ids.select(key)), [key], "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``ids``."""
-    return lookup(docs, broadcast_if_small(ids.select("doc_id")), ["doc_id"], "left_anti")
+def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose ``key`` is not in ``ids``."""
+    return lookup(rows, broadcast_if_small(ids.select(key)), [key], "left_anti")
 
 
 def text_bytes(column: str = "text") -> Column:

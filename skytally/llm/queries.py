@@ -1,22 +1,51 @@
 """Each corpus operator, with its production parameters, as a query of ``(spark, data_dir)``."""
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.exact_dedup import exact_duplicates
-from skytally.llm.frames import one_per_id, text_bytes
+from skytally.llm.example_pages import example_pages
+from skytally.llm.frames import one_per_id, stored, text_bytes
+from skytally.llm.html_extraction import extract_main_text, fit_content_model
 from skytally.llm.jaccard_join import JaccardJoin, near_duplicate_components
+from skytally.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from skytally.llm.line_dedup import drop_site_boilerplate
 from skytally.llm.mixing import mix_sources, rotating_weights
 from skytally.llm.packing import pack_documents
 from skytally.llm.repeats import remove_repeats
+from skytally.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from skytally.llm.vector_search import quantized, top_inner_products
+from skytally.llm.web import url_host, visible_text
+from skytally.operators.layout import small_table, spread
 from skytally.sources.tables import table_path
 
+FOLDS = 5
 NEAR_DUPLICATES = JaccardJoin(shingle_words=3, threshold=0.9)
 SOURCE_WEIGHTS = (3, 1, 2)
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+VECTOR_SCALE = 1024
+QUERY_EVERY = 100
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fold that the language model never learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    """The production language model, learned from the documents that are not held out."""
+    return fit_language_model(docs.where(~is_held_out()))
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -30,6 +59,30 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return pack_documents(docs, os.path.join(folder, VOCABULARY_FILE), END_ID)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and markup."""
+    model = fit_content_model(example_pages(spark))
+    extracted = extract_main_text(spread(_read(spark, data_dir, "pages")), model)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether it was held out from learning."""
+    docs = _read(spark, data_dir, "documents")
+    judged = identify_languages(spread(docs.select("doc_id", "text")), language_model(docs))
+    held_out = is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, less the lines that are common on its host."""
+    pages = spread(_read(spark, data_dir, "pages")).select(
+        "page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
+    )
+    return drop_site_boilerplate(stored(pages))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in sequences of 4,096 tokens."""
     return pack(_read(spark, data_dir, "documents"))
@@ -42,6 +95,12 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+EXACT_DUPLICATE_GROUPS_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+           doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+    FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the first one that a chain of near copies leads to."""
     return near_duplicate_components(_read(spark, data_dir, "documents"), NEAR_DUPLICATES)
@@ -59,5 +118,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words the production mix takes, repeats counted."""
+    mixed = mix(_read(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, the longest rule that fits its url, and whether the page is allowed."""
+    judged = judge_urls(_read(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+URL_VERDICTS_SQL = f"""
+    WITH rules(verdict, site, start) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    urls AS (
+        SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+               translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                         '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host
+        FROM pages)
+    SELECT page_id, host, path, site || start AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest quantized inner product."""
+    vector = quantized(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    vectors = _read(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=10)
+
+
+NEAREST_VECTORS_SQL = f"""
+    WITH vectors AS (
+        SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+        FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % {QUERY_EVERY} = 0)
+    SELECT query_id,
+           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+           vec_id, score
+    FROM scores QUALIFY rank <= 10"""
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
