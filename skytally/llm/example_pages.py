@@ -15,7 +15,7 @@ from skytally.operators.layout import small_table
 
 _NAMES = {part: words.split() for part, words in PART_NAMES.items()} | {
     "article": ARTICLE_NAMES,
-    "frame": ["page", "wrapper", "container", "row", "main", "content", "layout has-sidebar"],
+    "frame": ["page", "wrapper", "container", "row", "main", "content", "content-sidebar-wrap"],
 }
 _ELEMENTS = {
     "article": ["article", "article", "main", "section"],
@@ -61,14 +61,19 @@ class _Site:
         self._semantic, self._named = self._pick([0, 0, 0.6, 1, 1]), self._pick([0, 0, 0.7, 1, 1])
         self._paragraph_tag = self._pick(["p"] * 8 + ["div", "br"])
         self._paragraph_class = self._pick(["", "", self._opaque_class()])
-        self._wordiness = self._pick([8, 25, 60, 60, 120])
+        self._wordiness = self._pick([3, 8, 25, 25, 60, 60, 60, 120, 400])
+        self._topical = self._pick([0.03] * 19 + [0.9])
         self._vocabulary = [string.ascii_lowercase[: chooser.randint(2, 9)] for _ in range(20)]
         self.article_blocks = []
 
     def page(self) -> str:
-        headline, site = self._words(2, 10), self._words(1, 2).title()
-        after = self._maybe(0.3, self._teasers) + self._maybe(0.5, self._comments)
-        column = self._framed(self._maybe(0.3, self._advert) + self._article(headline) + after)
+        if self._chance(0.05):
+            return self._framed(self._pick([self._paragraph, self._section])())
+        headline, site = self._misleading(self._words(1, 10)), self._words(1, 2).title()
+        headline += self._pick(["", "", "", "?"])
+        article = self._maybe(0.95, lambda: self._article(headline))
+        after = self._maybe(0.3, self._teasers) + self._maybe(0.5 * bool(article), self._comments)
+        column = self._framed(self._maybe(0.3, self._advert) + article + after)
         columns = [column, *(self._sidebar() for _ in range(self._pick([0, 0, 1, 1, 2])))]
         self._random.shuffle(columns)
         if not self._semantic and self._chance(0.25):
@@ -93,7 +98,8 @@ class _Site:
             sections = [_tag(tag, section, names) for section in sections]
         body = "".join(section + self._maybe(0.15, self._advert) for section in sections)
         extras = (self._link_list, self._footer, self._comments, self._form)
-        return self._part("article", head + body + "".join(self._maybe(0.12, x) for x in extras))
+        article = head + body + "".join(self._maybe(0.12, extra) for extra in extras)
+        return self._part("article", article) if self._chance(0.9) else article
 
     def _section(self) -> str:
         kinds = [self._paragraph] * 12 + [self._subheading, self._list, self._quote, self._table]
@@ -102,13 +108,11 @@ class _Site:
         return self._paragraph() + "".join(self._pick(kinds)() for _ in range(more))
 
     def _paragraph(self) -> str:
-        text = self._pick([self._prose] * 6 + [lambda: self._words(1, 6)])()
-        if self._chance(0.05):
-            text = f"{self._words(1, 5)} {self._phrase(self._pick(list(_STOCK_PHRASES)))}"
+        text = self._misleading(self._prose() if self._chance(0.85) else self._words(1, 6))
         linked = int(len(self._content(text)) * self._pick([0] * 12 + [0.1, 0.2, 0.4, 0.6]))
         text = _link(text[:linked]) + text[linked:]
         if self._paragraph_tag == "br":
-            return f"{text}<br><br>"
+            return f"<br>{text}<br>"
         names = self._opaque_class() if self._chance(0.05) else self._paragraph_class
         return _tag(self._paragraph_tag, text, names)
 
@@ -122,13 +126,15 @@ class _Site:
 
     def _quote(self) -> str:
         quoted = self._content(self._prose())
-        for tag in self._pick([["blockquote"], ["p", "blockquote"], ["pre"], ["figcaption", "figure"]]):
+        for tag in self._pick(["blockquote", "p blockquote", "pre", "figcaption figure"]).split():
             quoted = _tag(tag, quoted)
         return quoted
 
     def _table(self) -> str:
-        rows = (self._some(lambda: _tag(cell, self._short_content(3))) for cell in ("th", "td", "td"))
-        body = "".join(_tag("tr", row) for row in rows)
+        def row(cell: str) -> str:
+            return _tag("tr", self._some(lambda: _tag(cell, self._short_content(3))))
+
+        body = row("th") + row("td") + row("td")
         return _tag("table", self._pick([body, _tag("tbody", body)]))
 
     def _header(self, site: str) -> str:
@@ -200,6 +206,8 @@ class _Site:
 
     def _part(self, part: str, inner: str) -> str:
         tag = self._pick(_ELEMENTS.get(part, ["div"])) if self._chance(self._semantic) else "div"
+        if self._named == 1 and "<" not in inner:
+            tag = self._pick([tag, tag, "p", "span"])
         return _tag(tag, inner, self._class_for(part))
 
     def _class_for(self, part: str) -> str:
@@ -216,6 +224,11 @@ class _Site:
     def _phrase(self, part: str) -> str:
         return self._pick([*_STOCK_PHRASES[part], self._words(1, 3), self._words(1, 3)])
 
+    def _misleading(self, text: str) -> str:
+        """Some articles are about the very things that boilerplate speaks of."""
+        phrase = self._phrase(self._pick(list(_STOCK_PHRASES)))
+        return f"{phrase} {text}" if self._chance(self._topical) else text
+
     def _short_content(self, most_words: int = 7) -> str:
         return self._content(self._words(1, most_words))
 

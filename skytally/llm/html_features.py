@@ -37,14 +37,16 @@ _TAGS = {tag: number for number, tag in enumerate([TEXT, "body", *BLOCK_TAGS])}
 _ASIDE_TAGS = "aside button dialog footer form menu nav".split()
 _PROSE_TAGS = "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-sidebar or tag-social describe an element without naming it.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 # Wording that is typical of short blocks outside the article.
 _STOCK_PHRASE = re.compile(
     r"©|cookie|advertis|sponsored|subscribe|newsletter|sign (?:in|up)|log ?in|rights reserved|"
-    r"comments?\b|reply|(?:says|wrote):|posted (?:by|on)|share (?:this|on)|related|read more|^by "
+    r"comments?\b|reply|(?:says|wrote):|posted (?:by|on)|share (?:this|on)|related|read more"
 )
 _SHORT_BLOCK = 160
 _SENTENCE_ENDS = tuple(".!?…。\"”’»)")
-_SLOT_VALUES, _SLOTS, _NAME_CELLS = 512, 20, 1 << 14
+_SLOT_VALUES, _SLOTS, _NAME_CELLS = 512, 21, 1 << 14
 
 N_FEATURES = _SLOT_VALUES * _SLOTS + _NAME_CELLS
 
@@ -95,7 +97,8 @@ class Nodes:
             self._tag[self._parent] * 3 + kind,
             self._tag * len(_PLACES) + to_headline,
             (part * 2 + named_article) * len(_PLACES) + to_headline,
-            aside * 3 + kind,
+            (aside * 2 + (part > 0)) * 3 + kind,
+            aside,
             _magnitude(length) * 3 + kind,
             _magnitude(length // np.maximum(blocks, 1)) * 3 + kind,
             (_magnitude(blocks) * 6 + linked) * 3 + kind,
@@ -126,8 +129,8 @@ class Nodes:
     def _sets_aside(self, part: np.ndarray) -> np.ndarray:
         """Elements marked as a side part. One around the headline and most of the text is not."""
         plain, has_h1 = self._total(self._plain), self._total(self._has_tag("h1")) > 0
-        is_header = part == len(PART_NAMES)
-        is_frame = has_h1 & (is_header | (2 * plain > plain[self._root]))
+        may_hold_headline = (part == len(PART_NAMES)) | self._has_tag("article", "main")
+        is_frame = has_h1 & (may_hold_headline | (2 * plain > plain[self._root]))
         return ((part > 0) | self._has_tag(*_ASIDE_TAGS)) & ~is_frame
 
     def _headline(self, aside: np.ndarray) -> np.ndarray:
@@ -178,15 +181,15 @@ class Nodes:
         return np.where(scores[best] > 0, best, -1)
 
     def _place(self, chosen: np.ndarray) -> np.ndarray:
-        other, node = chosen[self._page], self._numbers
-        cases = [other < 0, self._end <= other, node < other, node == other, node < self._end[other]]
+        other, node, end = chosen[self._page], self._numbers, self._end
+        cases = [other < 0, end <= other, node < other, node == other, node < end[other]]
         return np.select(cases, [_NOWHERE, _BEFORE, _AROUND, _AT, _INSIDE], _AFTER)
 
 
 @lru_cache(maxsize=1 << 14)
 def _read_names(names: str) -> tuple[int, bool, int]:
     """The side part that an element's names suggest, whether they suggest the article, a hash."""
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
     part = min((_PARTS[word] for word in words if word in _PARTS), default=0)
     return part, any(word in ARTICLE_NAMES for word in words), zlib.crc32(names.encode())
 

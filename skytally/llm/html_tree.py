@@ -98,6 +98,7 @@ class _Open(NamedTuple):
 
     tag: str
     node: int
+    inline_names: str
     is_link: bool
     is_hidden: bool
 
@@ -105,14 +106,16 @@ class _Open(NamedTuple):
 class _Builder:
     def __init__(self) -> None:
         self.page = Page()
-        self._open = [_Open("body", 0, False, False)]
+        self._open = [_Open("body", 0, "", False, False)]
         self._places = defaultdict(list)
-        self._pieces, self._linked = [], 0
+        self._pieces, self._names, self._linked = [], set(), 0
 
     def text(self, text: str) -> None:
         inner = self._open[-1]
         if not inner.is_hidden:
             self._pieces.append(text := _decoded(text))
+            if not text.isspace():
+                self._names.add(inner.inline_names)
             if inner.is_link:
                 self._linked += len(text.strip())
 
@@ -125,13 +128,14 @@ class _Builder:
             for ended in _IMPLIED_ENDS.get(tag, ("p",)):
                 if self.page.tags[self._open[-1].node] == ended:
                     self._close(ended)
-        _, node, is_link, is_hidden = self._open[-1]
+        _, node, outer_names, is_link, is_hidden = self._open[-1]
         names, hides = _read_attributes(attributes) if attributes else ("", False)
         if is_block:
             node = self.page.add(node, tag, names)
         self._places[tag].append(len(self._open))
         is_hidden = is_hidden or hides or tag in _UNSHOWN
-        self._open.append(_Open(tag, node, is_link or tag == "a", is_hidden))
+        inline_names = "" if is_block else names or outer_names
+        self._open.append(_Open(tag, node, inline_names, is_link or tag == "a", is_hidden))
 
     def end_tag(self, tag: str) -> None:
         places = self._places.get(tag)
@@ -148,8 +152,10 @@ class _Builder:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.page.add(self._open[-1].node, TEXT, "", text, min(self._linked, len(text)))
-            self._pieces, self._linked = [], 0
+                # A block that is all one inline element goes by that element's names.
+                names = self._names.pop() if len(self._names) == 1 else ""
+                self.page.add(self._open[-1].node, TEXT, names, text, min(self._linked, len(text)))
+            self._pieces, self._names, self._linked = [], set(), 0
 
     def _close(self, tag: str) -> None:
         place = self._places[tag][-1]

@@ -51,12 +51,12 @@ class TreeField:
         scores, (roots, *lower) = self.potentials(forest), forest.levels()
         below = np.zeros((len(scores), len(STATES)))
         for nodes in reversed(lower):
-            messages = np.logaddexp.reduce(scores[nodes] + below[nodes, None, :], axis=2)
+            messages = _log_sum(scores[nodes] + below[nodes, None, :])
             np.add.at(below, forest.parents[nodes], messages)
         scores += below[:, None, :]
         # Each row is now the child's distribution given a state of the parent, whose own
         # distribution comes down from above.
-        joint = np.exp(scores - np.logaddexp.reduce(scores, axis=2, keepdims=True))
+        joint = np.exp(scores - _log_sum(scores)[:, :, None])
         joint[roots] *= np.eye(len(STATES))[WRAPPER][:, None]
         for nodes in lower:
             joint[nodes] *= joint[forest.parents[nodes]].sum(axis=1)[:, :, None]
@@ -77,15 +77,22 @@ def fit_tree_field(
     """Maximize the likelihood of the forests' known states, by AdaGrad with weight decay."""
     field = TreeField(np.zeros((n_features, *_ALLOWED.shape)))
     squares = np.ones_like(field.weights)
+    uses = [np.unique(forest.features.T.ravel(), return_inverse=True) for forest, _ in batches]
     for _ in range(epochs):
-        for forest, states in batches:
+        for (forest, states), (used, places) in zip(batches, uses):
             errors = field.edge_marginals(forest)
             above = np.where(forest.depths > 0, states[forest.parents], WRAPPER)
             errors[np.arange(len(states)), above, states] -= 1
-            used, places = np.unique(forest.features.ravel(), return_inverse=True)
-            per_use = np.repeat(errors.reshape(len(states), -1), forest.features.shape[1], axis=0)
-            sums = np.column_stack([np.bincount(places, column) for column in per_use.T])
+            per_use = np.tile(errors.reshape(len(states), -1).T, forest.features.shape[1])
+            sums = np.column_stack([np.bincount(places, pair) for pair in per_use])
             gradient = sums.reshape(-1, *_ALLOWED.shape) + decay * field.weights[used]
             squares[used] += gradient**2
             field.weights[used] -= rate * gradient / np.sqrt(squares[used])
     return field
+
+
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    """Add up potentials over the child's states, without leaving the logarithmic scale."""
+    by_state = np.moveaxis(scores, 2, 0).copy()
+    highest = by_state.max(axis=0)
+    return highest + np.log(np.exp(by_state - highest).sum(axis=0))

@@ -40,9 +40,11 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{"<br><br>".join(STORY)}</table>
         <center>&copy; 1999 Gazette</center>""",
     "long comments": f"""<article><h1>{TITLE}</h1>{BODY}<section id=comments><h2>Comments</h2>
-        {f"<article class=comment><b>Kim</b><p>{REMARK * 4}</p></article>" * 5}</section></article>""",
+        {f"<article class=comment><b>Kim</b><p>{REMARK * 4}</p></article>" * 5}
+        </section></article>""",
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{STORY[0]}<div class=ad-slot>Boots at half price,
-        this week only.</div><p>{STORY[1]}<form><p>Get the news by mail.</p><button>Go</button></form>
+        this week only.</div><p>{STORY[1]}
+        <form><p>Get the news by mail.</p><button>Go</button></form>
         <p>{STORY[2]}<div class=share><a href=/a>Post</a> <a href=/b>Mail</a></div></article>""",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
 }
@@ -64,7 +66,8 @@ def test_unseen_layouts(model, layout):
 
 def test_held_out_accuracy(model):
     htmls, expected = zip(*map(compose_page, range(5000, 5300)))
-    pairs = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(main_texts(htmls, model), expected)]
+    found = main_texts(htmls, model)
+    pairs = [(set(a.split("\n")), set(b.split("\n"))) for a, b in zip(found, expected)]
     assert sum(len(a & b) for a, b in pairs) / sum(len(a | b) for a, b in pairs) > 0.97
 
 
@@ -119,7 +122,8 @@ def test_odd_rows(spark, model):
 
 
 def test_labels_decide_what_is_content(spark):
-    rows = [(f"<article><p>{n} a</p></article><aside><p>{n} b</p></aside>", f"{n} b") for n in range(64)]
+    page = "<article><p>{0} a</p></article><aside><p>{0} b</p></aside>"
+    rows = [(page.format(n), f"{n} b") for n in range(64)]
     labelled = table(spark, [*rows, (None, "x"), ("x", None)], "html STRING, text STRING")
     assert main_texts([rows[0][0]], fit_content_model(labelled)) == ["0 b"]
     with pytest.raises(ValueError, match="no labelled page"):
