@@ -7,7 +7,7 @@ from skytally.llm.frames import lookup, stored_with, with_group_totals
 
 
 def smallest_reachable(links: DataFrame, scratch: str) -> DataFrame:
-    """Reduce ``links`` of a ``node`` to a smaller ``root`` until each root is its component's least.
+    """Rewire ``links`` of a ``node`` to a smaller ``root`` to end at each component's least node.
 
     The result has one row for every node but those least ones, and lies in ``scratch``. The rows
     never grow in number, and the steps grow with the logarithm of the longest chain.

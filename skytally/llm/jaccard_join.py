@@ -105,9 +105,9 @@ def _sketches(
 ) -> DataFrame:
     """Each set's ``size`` and ``digest``, and a ``probe`` of which a partner has ``needed`` tokens.
 
-    The probe is the first order's prefix at twice its length. The first ``n`` common shingles of two
-    linked sets lie within the first ``slack + n`` of each, and the smallest possible partner has the
-    least room for them.
+    The probe is the first order's prefix at twice its length. The first ``n`` common shingles of
+    two linked sets lie within the first ``slack + n`` of each, and the smallest possible partner
+    has the least room for them.
     """
 
     def sketch(batches: Batches) -> Batches:

@@ -11,7 +11,9 @@ from skytally.llm.frames import lookup, one_per_id, stored
 from skytally.sources.folders import scratch_folder
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
+def drop_site_boilerplate(
+    pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3
+) -> DataFrame:
     """Drop from ``text`` the lines that more than ``max_ratio`` of the ``host``'s pages contain.
 
     A line must also be on ``min_pages`` pages, or a small site would lose everything. Lines are cut

@@ -53,10 +53,8 @@ def fit_code_classifier(texts: Sequence[str], classes: np.ndarray) -> CodeClassi
     """Learn from ``texts`` and their class numbers, which count from 0 without gaps."""
     random = np.random.default_rng(0)
     codes = codewords(classes.max() + 1, random)
-    steps = [
-        (*_gram_cells([texts[row] for row in rows]), classes[rows])
-        for rows in np.array_split(random.permutation(len(texts)), 1 + len(texts) // _TEXTS_PER_STEP)
-    ]
+    batches = np.array_split(random.permutation(len(texts)), 1 + len(texts) // _TEXTS_PER_STEP)
+    steps = [(*_gram_cells([texts[row] for row in rows]), classes[rows]) for rows in batches]
     full_length = max(np.diff(bounds).max() for _, bounds, _ in steps)
     weights = _fit_bits(steps, codes, full_length)
     hits = np.ones(codes.shape)
@@ -66,7 +64,7 @@ def fit_code_classifier(texts: Sequence[str], classes: np.ndarray) -> CodeClassi
 
 
 def codewords(count: int, random: np.random.Generator) -> np.ndarray:
-    """A bit for every way to split a few classes in two; for many, the best of some random codes."""
+    """A bit for every way to split a few classes in two; for many, the best of random codes."""
     if count <= _EXHAUSTIVE_UP_TO:
         splits = np.arange(1, max(1 << (count - 1), 2))
         return (splits >> np.arange(count)[:, None]) & 1 == 1

@@ -84,8 +84,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
     """Patterns of lengths, each with the number of sequences that follow it.
 
-    A pattern is repeated until one of its lengths runs short, which leaves fewer of that length than
-    fit in a sequence and at least halves them each further time. So there are fewer than
+    A pattern is repeated until one of its lengths runs short, which leaves fewer of that length
+    than fit in a sequence and at least halves them each further time. So there are fewer than
     ``4 * capacity`` patterns, however many pieces there are.
     """
     unpacked = np.zeros(capacity + 1, np.int64)

@@ -21,7 +21,7 @@ _BYTES_PER_RULE = 128
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and its ``verdict``.
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains where the path starts
     with the rule's. Of equally long rules the one with the longer host wins, and then ``block``.
@@ -65,7 +65,8 @@ def _indexed_rules(rules: DataFrame, prefix_bytes: int) -> tuple[DataFrame, list
     host, path = F.col("host"), F.col("path")
     rules = rules.select("verdict", lower_ascii(host).alias("host"), "path").fillna("")
     rules = rules.withColumn("rule", F.concat(host, path))
-    is_sound = F.col("verdict").isin(ALLOW, BLOCK) & host.rlike(r"^[^/]+\z") & path.rlike(r"^(/|\z)")
+    has_form = host.rlike(r"^[^/]+\z") & path.rlike(r"^(/|\z)")
+    is_sound = has_form & F.col("verdict").isin(ALLOW, BLOCK)
     shapes, size, unsound = rules.agg(
         F.collect_set(F.struct(F.size(F.split(host, r"\.")), F.length(path))),
         F.sum(F.octet_length("rule") + _BYTES_PER_RULE),

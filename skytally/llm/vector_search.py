@@ -135,8 +135,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, int
     """The stored pivot table of ``rows``, and their number."""
 
     def measure(vectors: pa.Array) -> pa.Array:
-        distances = pivot_distances(_matrix(vectors), pivots)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(pivots), distances.ravel())
+        distances = pivot_distances(_matrix(vectors), pivots).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(pivots), distances)
 
     distances = column_function(rows.sparkSession, measure, "ARRAY<DOUBLE>")(F.col("vector"))
     return stored_with(rows.withColumn("distances", distances), F.count("*"), None)

@@ -30,6 +30,14 @@ def prose(seed, words, vocabulary=5000):
     return " ".join(f"w{chooser.randrange(vocabulary)}" for _ in range(words))
 
 
+def speech(language, seed, words):
+    """Text in a made-up language, which has syllables of its own over the same letters."""
+    inventor, chooser = random.Random(language), random.Random(seed)
+    syllables = [inventor.choice("bdgklmnprst") + inventor.choice("aeiouäé") for _ in range(14)]
+    spoken = (chooser.choices(syllables, k=chooser.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spoken))
+
+
 def edited(text, seed, edits):
     """``text`` with some words replaced, inserted or removed."""
     chooser, words = random.Random(seed), text.split()

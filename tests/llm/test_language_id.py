@@ -1,27 +1,19 @@
-import random
-
 import numpy as np
 import pytest
 
 from skytally.llm.language_id import fit_language_model, identify_languages, keep_identified
 from skytally.llm.output_codes import CodeClassifier, codewords, fit_code_classifier
-from tests.llm.support import by_id, texts_table, with_clashing_columns
+from tests.llm.support import by_id, speech, texts_table, with_clashing_columns
 from tests.support import rows_of, table
 
 LABELLED = "lang STRING, text STRING"
 
 
-def speech(language, seed, words):
-    """Text in a made-up language, which has syllables of its own over the same letters."""
-    inventor, chooser = random.Random(language), random.Random(seed)
-    syllables = [inventor.choice("bdgklmnprst") + inventor.choice("aeiouäé") for _ in range(14)]
-    return " ".join("".join(chooser.choices(syllables, k=chooser.randint(1, 4))) for _ in range(words))
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, speech(lang, seed, 60)) for lang in ("aa", "bb", "cc") for seed in range(80)]
-    return fit_language_model(table(spark, [*rows, (None, "x"), ("dd", None), ("dd", "1")], LABELLED))
+    rows += [(None, "x"), ("dd", None), ("dd", "1")]
+    return fit_language_model(table(spark, rows, LABELLED))
 
 
 def test_held_out_texts(spark, model):
@@ -35,7 +27,8 @@ def test_held_out_texts(spark, model):
 
 def test_many_languages_get_random_codes():
     classes = np.arange(1200) % 12
-    classifier = fit_code_classifier([speech(int(c), n, 12) for n, c in enumerate(classes)], classes)
+    texts = [speech(int(c), n, 12) for n, c in enumerate(classes)]
+    classifier = fit_code_classifier(texts, classes)
     held_out = [speech(int(c), -n - 5000, 12) for n, c in enumerate(classes[:240])]
     assert np.mean(classifier.probabilities(held_out).argmax(axis=1) == classes[:240]) > 0.97
 
@@ -47,7 +40,7 @@ def test_decoding_corrects_a_wrong_bit_and_heeds_trust():
         margins = np.where(codes, 3.0, -3.0) * np.where(np.arange(7) == wrong, -1, 1)
         decoded = CodeClassifier(codes, None, trust, 1).decode(margins)
         assert decoded.argmax(axis=1).tolist() == [0, 1, 2, 3]
-    # Halfway between two codewords, the one wins whose contradicted bits are known to be unreliable.
+    # Halfway between two codewords, the one wins whose contradicted bits are less trusted.
     flipped = np.flatnonzero(codes[0] != codes[1])[:2]
     halfway = np.where(codes[:1], 3.0, -3.0)
     halfway[0, flipped] *= -1

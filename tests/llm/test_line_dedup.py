@@ -15,7 +15,8 @@ def brute_force(rows, ratio, min_pages):
     lines = {page: text.split("\n") if text else [] for page, _, text in rows}
     sizes = Counter(host for _, host, _ in rows)
     counts = Counter((host, x) for page, host, _ in rows for x in set(map(str.strip, lines[page])))
-    common = {key for key, n in counts.items() if all(key) and n >= min_pages and n / sizes[key[0]] > ratio}
+    shares = {key: n / sizes[key[0]] for key, n in counts.items() if all(key) and n >= min_pages}
+    common = {key for key, share in shares.items() if share > ratio}
     for page, host, _ in rows:
         kept = [line for line in lines[page] if (host, line.strip()) not in common]
         yield page, host, "\n".join(kept), len(lines[page]), len(lines[page]) - len(kept)
@@ -44,7 +45,8 @@ def test_a_line_at_the_ratio_stays_and_other_sites_do_not_count(spark):
 
 def test_odd_rows(spark):
     long = "\n".join(f"line {n}" for n in range(100_000))
-    rows = [(n, "a", f"{long}\nend {n}") for n in range(3)] + [(7, "b", "x")] * 4 + [(None, "b", "x")]
+    rows = [(n, "a", f"{long}\nend {n}") for n in range(3)]
+    rows += [(7, "b", "x")] * 4 + [(None, "b", "x")]
     pages = with_clashing_columns(table(spark, rows, "page_id BIGINT, origin STRING, text STRING"))
     pages = pages.withColumn("host", F.col("origin"))
     assert rows_of(drop_site_boilerplate(pages)) == [
@@ -59,7 +61,8 @@ def test_visible_text(spark):
         None: "",
         "<!DOCTYPE html><title>t</title><p>a <b>b</b>\nc<br><P class='x>y'>d</p>": "a b c\nd",
         '<script>x = "</p>"</script>a<!-- <p> -->b<li><a href=/>c</a>': "ab\nc",
-        "amp; &amp;lt; &copy;&#233;&#x1F600; &nope; &#0; && 1 < 2": "amp; &lt; ©é😀 &nope; &#0; && 1 < 2",
+        "amp; &amp;lt; &copy;&#233;&#x1F600;": "amp; &lt; ©é😀",
+        "&nope; &#0; && 1 < 2": "&nope; &#0; && 1 < 2",
         "<p " + 'a="b" ' * 50_000 + ">long<style>" + "x" * 500_000: "long",
     }
     pages = table(spark, [(html,) for html in cases], "html STRING")

@@ -70,7 +70,8 @@ def test_sequences_give_back_every_document(spark, name):
 
     docs = with_clashing_columns(texts_table(spark, rows))
     pieces = pack_documents(docs, vocabulary(name), end_id=1, capacity=64, with_ids=True)
-    sequences, found, filled = by_id(assemble_sequences(pieces), "sequence_id"), Counter(), Counter()
+    sequences = by_id(assemble_sequences(pieces), "sequence_id")
+    found, filled = Counter(), Counter()
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length

@@ -39,7 +39,8 @@ def test_removal_matches_brute_force(spark, search):
     chooser, passage = random.Random(4), prose(0, 60) + " größer 😀 " + prose(1, 10)
     texts = [prose(seed, 40) for seed in range(2, 30)]
     texts += [f"{prose(n, n % 9)} {edited(passage, n, n % 4)} {prose(-n, 5)}" for n in range(60)]
-    texts += [None, "", "a" * 49, "a" * 50, "a" * 51, "a" * 400, "ab" * 90, "ba" * 30, "\0" * 70] * 2
+    texts += [None, "", "a" * 49, "a" * 50, "a" * 51, "a" * 400] * 2
+    texts += ["ab" * 90, "ba" * 30, "\0" * 70] * 2
     chooser.shuffle(texts)
     assert removed(texts_table(spark, texts), search) == brute_force(texts, 50)
 

@@ -47,7 +47,11 @@ def test_colliding_hash_prefixes_are_told_apart(spark):
     rules = [("allow" if n % 3 else "block", *site) for n, site in enumerate(sites[3::5])]
 
     def brute_force(host, path):
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(site + start), len(site), verdict, site + start)
+            for verdict, site, start in rules
+            if f".{host}".endswith(f".{site}") and path.startswith(start)
+        ]
         *_, verdict, rule = max(fits, default=("block", None))
         return host, path, rule, verdict
 

@@ -26,8 +26,10 @@ def brute_force(queries, candidates, k):
 
 @pytest.mark.parametrize(("width", "spread"), [(2, 3), (24, 1000), (3, 10**9)])
 def test_matches_brute_force_across_blocks(spark, width, spread):
-    rows = list(enumerate(np.random.default_rng(1).integers(-spread, spread, (400, width)).tolist()))
-    found = top_inner_products(table(spark, rows[::3], VECTORS), table(spark, rows, VECTORS), 5, 6, 100)
+    vectors = np.random.default_rng(1).integers(-spread, spread, (400, width))
+    rows = list(enumerate(vectors.tolist()))
+    queries, candidates = table(spark, rows[::3], VECTORS), table(spark, rows, VECTORS)
+    found = top_inner_products(queries, candidates, k=5, pivots=6, block_rows=100)
     assert rows_of(found) == list(brute_force(rows[::3], rows, 5))
 
 
