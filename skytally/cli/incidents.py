@@ -21,8 +21,11 @@ def register(commands: Commands) -> None:
     parser.add_argument("--field", default="cdatetime", help="a date, text or epoch-millis column")
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable time")
     parser.add_argument("--layout", help="datetime pattern of the text, such as 'dd.MM.yyyy HH:mm'")
-    add_command(commands, export_histogram, input=_EXPORT, output="new folder")
+    parser = add_command(commands, export_histogram, input=_EXPORT, output="new folder")
+    parser.add_argument("--any-id", action="store_true", help="count documents of any _id, as $oid")
     add_command(commands, load_export, input=_EXPORT, output="new folder")
+    add_command(commands, dump_incidents, input="Parquet table of incidents", output="new folder")
+    add_command(commands, restore_incidents, input=_EXPORT, output="new folder")
     add_command(commands, start_incidents, input="Parquet table of incidents", table=_COLLECTION)
     parser = add_command(
         commands,
@@ -49,8 +52,8 @@ def hour_histogram(spark: SparkSession, options: Namespace) -> None:
 
 def export_histogram(spark: SparkSession, options: Namespace) -> None:
     """Count exported JSON documents per UTC hour of day, setting other lines aside."""
-    histogram = jobs.publish_export_histogram(read_lines(spark, options.input), options.output)
-    histogram.show(HOURS_PER_DAY + 1)
+    lines = read_lines(spark, options.input)
+    jobs.publish_export_histogram(lines, options.output, options.any_id).show(HOURS_PER_DAY + 1)
 
 
 def load_export(spark: SparkSession, options: Namespace) -> None:
@@ -58,6 +61,16 @@ def load_export(spark: SparkSession, options: Namespace) -> None:
     jobs.load_export(read_numbered_lines(spark, options.input), options.output)
 
 
+def dump_incidents(spark: SparkSession, options: Namespace) -> None:
+    """Write incidents as a document store's JSON lines, with object ids and wrapped dates."""
+    jobs.dump_incidents(read_as(spark, options.input, "incidents"), options.output)
+
+
+def restore_incidents(spark: SparkSession, options: Namespace) -> None:
+    """Load a document store's JSON lines into a typed table, and count them per UTC hour."""
+    jobs.restore_incidents(spark, options.input, options.output)
+
+
 def start_incidents(spark: SparkSession, options: Namespace) -> None:
     """Start a merged collection from stored incidents."""
     collection = jobs.IncidentCollection(spark, options.table)

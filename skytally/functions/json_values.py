@@ -1,4 +1,10 @@
-"""Strict JSON parsing that keeps the JSON type of each value."""
+"""Strict JSON parsing that keeps the JSON type of each value.
+
+``from_json`` can hand any value over as text, but then ``"1.5"`` looks like ``1.5`` and a null like
+an absent key. So before parsing, every string gets a colon in front, keys included, and every null
+becomes a string of its own. A *value* below is such a text: a tagged string, ``NULL``, or the JSON
+of a number, truth value, list or object.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# What schema_of_variant calls JSON strings and 64-bit integers.
-STRING_TYPE = "STRING"
-INTEGER_TYPE = "BIGINT"
+NULL = "n:"
 
+_TAG = ":"
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|(n)ull(?!\s*+:)'
+# No text can supply this key, since all of its own keys are tagged.
 _END_MARK = "__end_of_text__"
 
 
@@ -17,13 +24,11 @@ def parse_envelope(text: Column, keys: Sequence[str], allow_nan: bool) -> Column
     """Parse ``text`` inside a list that ends in a mark; read it with :func:`enclosed_object`.
 
     On its own, ``from_json`` ignores whatever follows the first value. In the envelope, trailing
-    text and further objects break the syntax or displace the mark. Values are read as variants,
-    which tell ``1.5`` from ``"1.5"`` and a JSON null from an absent key.
+    text and further objects break the syntax or displace the mark.
     """
-    item = T.StructType([T.StructField(key, T.VariantType()) for key in keys])
     schema = (
         T.StructType()
-        .add("items", T.ArrayType(item.add(_END_MARK, T.BooleanType())))
+        .add("items", T.ArrayType(_members(keys).add(_END_MARK, T.BooleanType())))
         .add("corrupt", T.StringType())
     )
     options = {
@@ -31,27 +36,44 @@ def parse_envelope(text: Column, keys: Sequence[str], allow_nan: bool) -> Column
         "allowNonNumericNumbers": str(allow_nan).lower(),
         "columnNameOfCorruptRecord": "corrupt",
     }
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    tagged = F.regexp_replace(text, _STRING_OR_NULL, f'"$2{_TAG}$1"')
+    envelope = F.concat(F.lit('{"items":['), tagged, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     return F.from_json(envelope, schema, options)
 
 
-def enclosed_object(envelope: Column) -> Column:
-    """A struct with one variant per key, or null unless the text was exactly one JSON object."""
+def enclosed_object(envelope: Column, keys: Sequence[str]) -> Column:
+    """A struct with one value per key, or null unless the text was exactly one JSON object."""
     items = envelope["items"]
     intact = envelope["corrupt"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
-    return F.when(intact, F.get(items, 0))
+    untagged = _members(keys, tag="").add(_END_MARK, T.BooleanType())
+    return F.when(intact, F.get(items, 0)).cast(untagged)
 
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == STRING_TYPE, value.try_cast("string"))
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number as a double; null for any other value."""
+    # The parser hands NaN and the infinities over in quotes.
+    return F.btrim(value, F.lit('"')).try_cast("double")
+
+
+def is_json_integer(value: Column) -> Column:
+    """Whether the value is a JSON number without fraction or exponent, however long."""
+    return value.rlike(r"\A-?\d+\z")
 
 
 def json_integer(value: Column, sql_type: str = "bigint") -> Column:
     """A JSON integer that fits ``sql_type``; null for any other value."""
-    return F.when(F.schema_of_variant(value) == INTEGER_TYPE, value.try_cast(sql_type))
+    return F.when(is_json_integer(value), value.try_cast(sql_type))
 
 
 def json_member(value: Column, key: str) -> Column:
     """The value under ``key`` of a JSON object; null if absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$['{key}']", "variant")
+    return F.from_json(F.when(value.startswith("{"), value), _members([key]))[_TAG + key]
+
+
+def _members(keys: Sequence[str], tag: str = _TAG) -> T.StructType:
+    return T.StructType([T.StructField(tag + key, T.StringType()) for key in keys])

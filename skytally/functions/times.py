@@ -1,5 +1,7 @@
 """Read instants and take them apart in UTC, whatever the session's time zone is."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{3})?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d)\z"
+_ZONE_LETTERS = re.compile("[VzOXxZ]")
 
 
 def parse_time(text: Column) -> Column:
@@ -41,7 +44,8 @@ def from_epoch_millis(millis: Column) -> Column:
 def to_instant(value: Column, data_type: T.DataType, layout: str | None = None) -> Column:
     """Read a time field by its type. Dates and timestamps without a zone are taken as UTC.
 
-    Text is read by :func:`parse_time`, or else by ``layout``, a Spark datetime pattern in UTC.
+    Text is read by :func:`parse_time`, or else by ``layout``, a Spark datetime pattern. Text that
+    names no zone or offset is UTC.
     """
     match data_type:
         case T.TimestampType():
@@ -50,6 +54,10 @@ def to_instant(value: Column, data_type: T.DataType, layout: str | None = None)
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
             elapsed = value.cast("timestamp_ntz") - epoch
             return F.timestamp_seconds(elapsed.cast("decimal(18, 6)"))
+        case T.StringType() if layout and _ZONE_LETTERS.search(re.sub("'[^']*'", "", layout)):
+            # The zone may be optional, and only the JSON reader can be told what to assume then.
+            options = {"timestampFormat": layout, "timeZone": "UTC"}
+            return F.from_json(F.to_json(F.array(value)), "ARRAY<TIMESTAMP>", options)[0]
         case T.StringType() if layout:
             return F.try_to_timestamp(F.concat(value, F.lit(" Z")), F.lit(f"{layout} X"))
         case T.StringType():

@@ -1,4 +1,4 @@
-"""Hour histograms of document collections, export loading, and the merge of the report feed."""
+"""Hour histograms of document collections, exports and dumps, and the merge of the report feed."""
 
 import logging
 from dataclasses import dataclass
@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_hour
-from skytally.operators import histograms, incidents
+from skytally.operators import document_dump, histograms, incidents
 from skytally.operators.layout import checkpointed
 from skytally.sources.folders import refuse_existing
 from skytally.sources.merge_table import MergeTable
 from skytally.sources.tables import SCHEMAS, write_by_status
+from skytally.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +42,18 @@ def publish_hour_histogram(
     return HourReport(_publish(counts, output), n_unreadable)
 
 
-def publish_export_histogram(lines: DataFrame, output: str) -> DataFrame:
+def publish_export_histogram(lines: DataFrame, output: str, any_id: bool = False) -> DataFrame:
     """The same for the lines of a JSON export, written to ``output/histogram``.
 
     Lines that are no documents go to ``output/malformed``, each with its number of repeats ``n``.
-    Both outputs come from one aggregation, so the export is parsed once.
+    Both outputs come from one aggregation, so the export is parsed once. A document needs an
+    integer ``_id``, unless ``any_id`` admits every JSON object, as in a document store's dump.
     """
     refuse_existing(lines.sparkSession, output)
     hour = utc_hour(F.col("cdatetime")).alias("hour")
     text_of_rejects = F.when(F.col("status") != "ok", F.col("line_text")).alias("line_text")
-    counts = checkpointed(
-        incidents.decode_export(lines).groupBy(hour, text_of_rejects).agg(F.count("*").alias("n"))
-    )
+    decode = document_dump.decode_dump if any_id else incidents.decode_export
+    counts = checkpointed(decode(lines).groupBy(hour, text_of_rejects).agg(F.count("*").alias("n")))
     counts.where(F.isnotnull("line_text")).drop("hour").write.parquet(f"{output}/malformed")
     return _publish(counts.where(F.isnull("line_text")), f"{output}/histogram")
 
@@ -62,6 +63,25 @@ def load_export(lines: DataFrame, output: str) -> DataFrame:
     return write_by_status(incidents.decode_export(lines), output)
 
 
+def dump_incidents(collection: DataFrame, output: str) -> None:
+    """Write incidents as the JSON-lines files of a document store."""
+    document_dump.dump_lines(collection).write.text(output)
+
+
+def restore_incidents(spark: SparkSession, dump: str, output: str) -> DataFrame:
+    """Load a dump into ``output/documents``, publish its hours in ``output/histogram``.
+
+    Returns the typed documents, each with its UTC ``hour``. Lines that are no JSON object are kept
+    under ``status=malformed``.
+    """
+    refuse_existing(spark, output)
+    decoded = document_dump.decode_dump(read_lines(spark, dump))
+    stored = write_by_status(decoded, f"{output}/documents").where(F.col("status") == "ok")
+    documents = stored.drop("status", "line_text").withColumn("hour", utc_hour(F.col("cdatetime")))
+    _publish(documents.groupBy("hour").agg(F.count("*").alias("n")), f"{output}/histogram")
+    return documents
+
+
 class IncidentCollection:
     """The newest version of every incident in ``path/incidents``; rejects in ``path/rejected``."""
 

@@ -16,9 +16,6 @@ VERSION_SCHEMA = (
     "descr STRING, updated_at TIMESTAMP, report_id BIGINT"
 )
 
-# The variant type of an integer too long for 64 bits.
-_LONG_INTEGER_TYPE = r"^DECIMAL\((19|[23]\d),0\)"
-
 
 def decode_export(lines: DataFrame) -> DataFrame:
     """Add the typed fields of the JSON document in ``line_text``.
@@ -32,19 +29,32 @@ def decode_export(lines: DataFrame) -> DataFrame:
     identified = parsed.withColumn("doc_id", json_integer(F.col("json._id")))
     is_document = F.isnotnull("doc_id")
     documents = identified.withColumn("json", F.when(is_document, F.col("json")))
-    time, area = F.col("json.cdatetime"), F.col("json.area")
-    time_text = json_string(F.coalesce(json_member(time, "$date"), time))
+    time = F.col("json.cdatetime")
     return documents.select(
         *lines.columns,
         F.when(is_document, "ok").otherwise("malformed").alias("status"),
         "doc_id",
         F.when(is_document, _time_kind(time)).alias("time_kind"),
-        F.coalesce(parse_time(time_text), from_epoch_millis(json_integer(time))).alias("cdatetime"),
+        exported_time(time).alias("cdatetime"),
+        *exported_details(),
+    )
+
+
+def exported_time(time: Column) -> Column:
+    """The instant of a JSON value: readable text, a ``$date`` of it, or epoch milliseconds."""
+    text = json_string(F.coalesce(json_member(time, "$date"), time))
+    return F.coalesce(parse_time(text), from_epoch_millis(json_integer(time)))
+
+
+def exported_details() -> list[Column]:
+    """``district``, ``beat``, ``category`` and ``descr`` of the parsed document in ``json``."""
+    area = F.col("json.area")
+    return [
         json_integer(json_member(area, "district"), "int").alias("district"),
         json_string(json_member(area, "beat")).alias("beat"),
         json_string(F.col("json.category")).alias("category"),
         json_string(F.col("json.descr")).alias("descr"),
-    )
+    ]
 
 
 def stored_versions(incidents: DataFrame) -> DataFrame:
@@ -76,13 +86,11 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def _time_kind(time: Column) -> Column:
-    json_type = F.schema_of_variant(time)
-    is_integer = (json_type == json_values.INTEGER_TYPE) | json_type.rlike(_LONG_INTEGER_TYPE)
     return (
-        F.when(time.isNull() | F.is_variant_null(time), "missing")
+        F.when(time.isNull() | (time == json_values.NULL), "missing")
         .when(json_member(time, "$date").isNotNull(), "date")
-        .when(json_type == json_values.STRING_TYPE, "text")
-        .when(is_integer, "number")
+        .when(json_string(time).isNotNull(), "text")
+        .when(json_values.is_json_integer(time), "number")
         .otherwise("other")
     )
 

@@ -12,10 +12,10 @@ from skytally.operators.layout import with_computed_once
 def with_json_object(
     rows: DataFrame, text: str, keys: Sequence[str], allow_nan: bool = False
 ) -> DataFrame:
-    """Add ``json``: a struct with a variant per key, or null unless ``text`` is one JSON object.
+    """Add ``json``: a struct with a value per key, or null unless ``text`` is one JSON object.
 
     Keys are top-level and case-sensitive, others are ignored, and of a repeated key the last
     counts. ``allow_nan`` admits the bare words ``NaN``, ``Infinity`` and ``-Infinity`` as numbers.
     """
     parsed = with_computed_once(rows, json=parse_envelope(F.col(text), keys, allow_nan))
-    return parsed.withColumn("json", enclosed_object(F.col("json")))
+    return parsed.withColumn("json", enclosed_object(F.col("json"), keys))

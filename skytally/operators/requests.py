@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.json_values import NULL, json_number
 from skytally.functions.times import utc_hour
 from skytally.operators.catalogue import GALAXY, STAR, Catalogue
 from skytally.operators.histograms import rank_hours
@@ -22,12 +23,11 @@ from skytally.sources.tables import FEATURE_KEYS
 REQUEST_KEYS = {key.lower(): key for key in FEATURE_KEYS}
 ANSWER_SCHEMA = "request_id BIGINT, prediction STRING, error STRING"
 
-# What is wrong with a feature, from its JSON type and its reading as a float; null if nothing is.
-_FAULT = """CASE
-    WHEN startswith({type}, 'DECIMAL') OR {type} IN ('BIGINT', 'DOUBLE')
-        THEN if(abs({value}) < float('inf'), NULL, 'not_finite')
-    WHEN {type} IS NULL THEN 'absent'
-    WHEN {type} = 'VOID' THEN 'null'
+# What is wrong with a feature, from its JSON and its reading as a float; null if nothing is.
+_FAULT = f"""CASE
+    WHEN {{value}} IS NOT NULL THEN if(abs({{value}}) < float('inf'), NULL, 'not_finite')
+    WHEN {{json}} IS NULL THEN 'absent'
+    WHEN {{json}} = '{NULL}' THEN 'null'
     ELSE 'wrong_type'
 END"""
 
@@ -145,14 +145,13 @@ def request_keys_for(features: tuple[str, ...]) -> dict[str, str]:
 
 def _judge_features(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add ``json`` and, per feature, its float and ``<feature>_fault``, which is null if sound."""
-    readings, faults = [], []
+    readings, faults = {}, []
     for name, key in keys.items():
-        value, json_type = f"`{name}`", f"`{name}_type`"
-        readings.append(f"try_cast(json.`{key}` AS FLOAT) AS {value}")
-        readings.append(f"schema_of_variant(json.`{key}`) AS {json_type}")
-        faults.append(f"{_FAULT.format(value=value, type=json_type)} AS `{name}_fault`")
+        json = f"json.`{key}`"
+        readings[name] = json_number(F.col(json)).cast("float")
+        faults.append(f"{_FAULT.format(value=f'`{name}`', json=json)} AS `{name}_fault`")
     # With NaN, Spark also admits +Infinity, +INF and -INF. Defacing them harms only strings,
     # whose content never matters here.
     strict = requests.withColumn("body", F.expr("replace(replace(body, '+I', '+?'), '-INF', '-?')"))
     parsed = with_json_object(strict, "body", list(keys.values()), allow_nan=True)
-    return parsed.selectExpr("*", *readings).selectExpr("*", *faults)
+    return parsed.withColumns(readings).selectExpr("*", *faults)

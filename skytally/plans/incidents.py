@@ -9,7 +9,7 @@ from skytally.operators import histograms
 from skytally.operators.layout import spread
 from skytally.plans.sql_parts import histogram_of, in_utc, time_of
 from skytally.sources import text_files
-from skytally.sources.folders import work_folder
+from skytally.sources.folders import scratch_folder, work_folder
 from skytally.sources.tables import read_table, write_table
 
 _INCIDENT_HOURS = f"SELECT area.district, hour({in_utc('cdatetime')})::INT AS hour FROM incidents"
@@ -137,6 +137,26 @@ HOUR_HISTOGRAM_FROM_EXPORT_SQL = histogram_of(
 )
 
 
+def incidents_dump_and_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident as restored from a document-store dump, with its UTC hour."""
+    with scratch_folder(spark) as scratch:
+        jobs.dump_incidents(spread(read_table(spark, data_dir, "incidents")), f"{scratch}/dump")
+        restored = jobs.restore_incidents(spark, f"{scratch}/dump", work_folder(spark, "restored"))
+    return restored.select(
+        "doc_id", "cdatetime", "hour", "district", "beat", "category", "descr", "stored_at"
+    )
+
+
+_WHOLE_MILLIS = "make_timestamp(epoch_us({0}) - (epoch_us({0}) % 1000 + 1000) % 1000)"
+
+INCIDENTS_DUMP_AND_RESTORE_SQL = f"""
+    SELECT lpad(lower(hex(incident_id)), 24, '0') AS doc_id,
+           {_WHOLE_MILLIS.format("cdatetime")} AS cdatetime,
+           hour({in_utc("cdatetime")})::INT AS hour, area.district, area.beat, category, descr,
+           {_WHOLE_MILLIS.format("stored_at")} AS stored_at
+    FROM incidents"""
+
+
 def incidents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every incident, after the report feed is merged in two batches."""
     collection = jobs.IncidentCollection(spark, work_folder(spark, "incidents"))

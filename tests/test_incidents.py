@@ -136,6 +136,8 @@ def test_export_times_are_told_apart_by_their_json_type(spark):
         "-1000": ("number", utc(1969, 12, 31, 23, 59, 59)),
         "253402300800000": ("number", None),
         "99999999999999999999": ("number", None),
+        "9" * 39: ("number", None),
+        "1e3": ("other", None),
         "null": ("missing", None),
         "1000.0": ("other", None),
         "false": ("other", None),
@@ -164,10 +166,43 @@ def test_export_fields_of_the_wrong_type_become_null(spark):
     ]
 
 
+def test_repeated_and_odd_keys_do_not_spoil_a_document(spark):
+    # These documents are made up for this test.
+    lines = [
+        '{"_id":1,"cdatetime":"2024-01-01","area":{"district":1,"district":2}}',
+        '{"_id":2,"descr":{"a":1,"a":2}}',
+        '{"_id":3,"__end_of_text__":"x"}',
+    ]
+    decoded = decode_export(lines_table(spark, lines)).select("doc_id", "status", "district")
+    assert rows_of(decoded) == [(1, "ok", 2), (2, "ok", None), (3, "ok", None)]
+
+
+def test_a_dump_has_the_stores_form_and_is_restored_whole(spark, output):
+    early, late = utc(1969, 12, 31, 23, 59, 59, 999_500), utc(2024, 1, 1, 5)
+    text = ' "é"\r\n\u2028null'
+    rows = [(-1, early, {"district": 3}, "", text, late), (255, None, None, None, None, late)]
+    jobs.dump_incidents(table(spark, rows, "incidents"), f"{output}/dump")
+    assert json.loads(max(written_lines(f"{output}/dump"))) == {
+        "_id": {"$oid": "00000000ffffffffffffffff"},
+        "cdatetime": {"$date": {"$numberLong": "-1"}},
+        "stored_at": {"$date": "2024-01-01T05:00:00.000Z"},
+        "area": {"district": 3, "beat": None},
+        "category": "",
+        "descr": text,
+    }
+    assert rows_of(jobs.restore_incidents(spark, f"{output}/dump", f"{output}/restored")) == [
+        ("0" * 22 + "ff", None, None, None, None, None, late, None),
+        ("0" * 8 + "f" * 16, early.replace(microsecond=999_000), 3, None, "", text, late, 23),
+    ]
+    histogram = written_lines(f"{output}/restored/histogram")
+    assert histogram == ['{"_id":{"hour":null},"N":1}', '{"_id":{"hour":23},"N":1}']
+
+
 def test_lines_that_are_no_documents_are_set_aside(spark, output):
     # These broken lines are made up for this test.
     broken = ["", "", "null", '{"_id": 1', '{"_id": 1}{"_id": 2}', '{"_id": 1},{"_id": 2}']
     broken += ['[{"_id": 1}]', '{"_id": "1"}', '{"_id": 1.0}', '{"_ID": 1}', f'{{"_id": {2**63}}}']
+    broken += ['{"_id": 1},{"__end_of_text__":true}]} junk']
     lines = lines_table(spark, ['{"_id": 1, "cdatetime": 0}', ' {"_id": 2} ', *broken])
     assert rows_of(jobs.publish_export_histogram(lines, f"{output}/a")) == [(1, None, 1), (2, 0, 1)]
     assert dict(rows_of(spark.read.parquet(f"{output}/a/malformed"))) == Counter(broken)

@@ -33,6 +33,8 @@ VALID = {
     '\n{\n  "b": 1e2,\n  "A": 0, "a": "x", "meta": {"A": [null, {"b": "}"}]}\n} ': (0.0, 100.0),
     '{"A": "first", "A": 3, "b": 16777217}': (3.0, 16777216.0),
     '{"A": 1e-50, "b": 18446744073709551616}': (0.0, 2.0**64),
+    '{"A": 1, "b": 2, "__end_of_text__": "x", ":A": null, "note": {"a": 1, "a": 2}}': (1.0, 2.0),
+    r'{"\u0041": 1, "b": 2, "note": "null \" \\"}': (1.0, 2.0),
 }
 INVALID = [
     '{"b": 1}',
@@ -52,8 +54,12 @@ MALFORMED = [
     '{"A": 1, "b": 1}{"A": 1, "b": 1}',
     '{"A": 1, "b": 1}, {"A": 1, "b": 1}',
     '[{"A": 1, "b": 1}]',
+    '{"A": 1, "b": 1},{"__end_of_text__":true}]} junk',
+    '{"A": 1, "b": 1, null: 1}',
+    '{"A": 1, "b": 1, "cut": "' + r'\"' * 200_000,
     "{'A': 1, 'b': 1}",
     *[f'{{"A": {value}}}' for value in ('"1.5"', '"NaN"', '""', "true", "[1]", "{}")],
+    *[f'{{"A": {value}}}' for value in ('"n:"', '"null"', "nulll", "-null")],
     *[f'{{"A": {value}}}' for value in ("01", "+1", "1.", "nan", "+Infinity", "+INF", "-INF")],
 ]
 
@@ -85,6 +91,12 @@ def test_a_body_is_parsed_once_and_never_shuffled_for_an_answer(spark, small_dat
     assert "Exchange" not in plan
 
 
+def test_a_repeated_key_inside_a_field_faults_only_that_field(spark):
+    time = utc(2024, 1, 1)
+    log = table(spark, [(1, "k", time, '{"A": {"a": 1, "a": 2}, "b": 1}')], "score_requests")
+    assert rows_of(requests.faults_by_caller(log, KEYS)) == [("k", "a", "wrong_type", 1, time)]
+
+
 def test_each_field_is_faulted_alone_and_copies_count_once(spark):
     early, late = utc(2024, 1, 1), utc(2024, 1, 2)
     log = [(1, None, early, '{"A": "x"}')] * 3 + [(2, None, late, '{"A": NaN}')]
