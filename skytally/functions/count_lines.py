@@ -3,11 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The longest counts trusted in lines from elsewhere; longer ones are a sign of damage.
-TAB_COUNT_DIGITS = 10
-TUPLE_COUNT_DIGITS = 12
-# Any count of this many digits fits a BIGINT.
-BIGINT_DIGITS = 18
+# The most digits that a BIGINT has. A reader that knows its counts may allow fewer.
+BIGINT_DIGITS = 19
 
 # Control characters and the escapes that stand for them inside a quoted word.
 CONTROL_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
@@ -20,9 +17,10 @@ def tab_line(word: Column, n: Column) -> Column:
     return F.concat(word, F.lit("\t"), n.cast("string"))
 
 
-def is_tab_line(line: Column, max_digits: int = TAB_COUNT_DIGITS) -> Column:
-    """Whether ``line`` is a non-empty word, one tab and an unsigned count. Nothing is trimmed."""
-    return line.rlike(rf"\A[^\t]++\t\d{{1,{max_digits}}}\z")
+def is_tab_line(line: Column, max_digits: int = BIGINT_DIGITS) -> Column:
+    """Whether ``line`` is a non-empty word, one tab and an unsigned BIGINT. Nothing is trimmed."""
+    has_form = line.rlike(rf"\A[^\t]++\t\d{{1,{max_digits}}}\z")
+    return has_form & tab_line_parts(line)["n"].isNotNull()
 
 
 def tab_line_parts(line: Column) -> dict[str, Column]:
@@ -47,11 +45,12 @@ def unpadded(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t"))
 
 
-def is_tuple_line(line: Column, max_digits: int = TUPLE_COUNT_DIGITS) -> Column:
-    """Whether an unpadded ``line`` is a word in either kind of quotes and an unsigned count."""
+def is_tuple_line(line: Column, max_digits: int = BIGINT_DIGITS) -> Column:
+    """Whether an unpadded ``line`` is a word in either kind of quotes and an unsigned BIGINT."""
     # Possessive quantifiers keep the matcher from recursing once per character of a long word.
     quoted = "|".join(rf"{q}[^{q}\\]*+(?:\\[^\n][^{q}\\]*+)*+{q}" for q in "'\"")
-    return line.rlike(rf"\A\((?:{quoted}), \d{{1,{max_digits}}}\)\z")
+    has_form = line.rlike(rf"\A\((?:{quoted}), \d{{1,{max_digits}}}\)\z")
+    return has_form & tuple_line_parts(line)["n"].isNotNull()
 
 
 def tuple_line_parts(line: Column) -> dict[str, Column]:

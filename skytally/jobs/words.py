@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.count_lines import BIGINT_DIGITS
 from skytally.functions.times import utc_week
 from skytally.operators import count_files
 from skytally.operators.layout import cached
@@ -49,26 +50,28 @@ def count_and_rank(spark: SparkSession, source: str, output: str, k: int = TOP_W
     return top_words(text_files.read_tuple_counts(spark, counts), k)
 
 
-def rank_tuple_file(lines: DataFrame, output: str, k: int = TOP_WORDS) -> DataFrame:
+def rank_tuple_file(
+    lines: DataFrame, output: str, k: int = TOP_WORDS, max_digits: int = BIGINT_DIGITS
+) -> DataFrame:
     """The top ``k`` words of a merged tuple file. Damaged lines go to ``output/malformed``."""
-    count_files.malformed_tuple_lines(lines).write.parquet(f"{output}/malformed")
-    return count_files.top_of_tuple_file(lines, k)
+    count_files.malformed_tuple_lines(lines, max_digits).write.parquet(f"{output}/malformed")
+    return count_files.top_of_tuple_file(lines, k, max_digits)
 
 
-def load_tuple_file(lines: DataFrame, output: str) -> DataFrame:
+def load_tuple_file(lines: DataFrame, output: str, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """Write decoded counts to ``output/status=ok`` and damaged lines to ``status=malformed``."""
-    return write_by_status(count_files.decode_tuple_lines(lines), output)
+    return write_by_status(count_files.decode_tuple_lines(lines, max_digits), output)
 
 
-def merge_tab_files(lines: DataFrame, output: str) -> DataFrame:
+def merge_tab_files(lines: DataFrame, output: str, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """Add up many runs into sorted files in ``output/totals``, and return the totals.
 
     Damaged lines go to ``output/malformed``, and the totals with each word's number of runs to the
     table ``output/words``.
     """
     folders.refuse_existing(lines.sparkSession, output)
-    count_files.malformed_tab_lines(lines).write.parquet(f"{output}/malformed")
-    totals = write_table(count_files.merge_tab_runs(lines), f"{output}/words")
+    count_files.malformed_tab_lines(lines, max_digits).write.parquet(f"{output}/malformed")
+    totals = write_table(count_files.merge_tab_runs(lines, max_digits), f"{output}/words")
     text_files.write_tab_counts(totals, f"{output}/totals")
     return totals
 
@@ -83,10 +86,17 @@ class WordTotals:
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "word STRING, n_before BIGINT, n BIGINT, last_week DATE"
         self.table = MergeTable(spark, path, schema, ["word"], self._add_up)
-
-    def start_from(self, tab_lines: DataFrame) -> None:
-        """Take in the totals of earlier runs, unless that has been done."""
-        totals = count_files.merge_tab_runs(tab_lines).select(
+        self._path = path
+
+    def start_from(self, tab_lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> None:
+        """Take in the totals of earlier runs, once. Damaged lines go to ``path/malformed``."""
+        if self.table.holds("start"):
+            return
+        folders.move_aside(tab_lines.sparkSession, self._path, "malformed")
+        damaged = count_files.malformed_tab_lines(tab_lines, max_digits)
+        if n_damaged := write_table(damaged, f"{self._path}/malformed").count():
+            log.warning("%d damaged lines are set aside in %s/malformed", n_damaged, self._path)
+        totals = count_files.merge_tab_runs(tab_lines, max_digits).select(
             "word", F.col("n").alias("n_before"), "n", F.lit(None).cast("date").alias("last_week")
         )
         self.table.merge(totals, "start")

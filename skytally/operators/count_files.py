@@ -1,9 +1,13 @@
-"""Decode, merge and audit the saved outputs of earlier counting runs, given as numbered lines."""
+"""Decode, merge and audit the saved outputs of earlier counting runs, given as numbered lines.
+
+A count may be any BIGINT. ``max_digits`` lets a caller take longer ones than it expects for damage.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.count_lines import (
+    BIGINT_DIGITS,
     is_tab_line,
     is_tuple_line,
     tab_line_parts,
@@ -16,30 +20,30 @@ from skytally.operators.word_counts import TOP_WORDS
 AUDIT_CHUNK_LINES = 1 << 18
 
 
-def decode_tuple_lines(lines: DataFrame) -> DataFrame:
+def decode_tuple_lines(lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """Drop blank lines, and add ``word``, ``n`` and a ``status`` of ``ok`` or ``malformed``."""
     line = unpadded(F.col("line_text"))
     status = F.when(F.isnull("sound_line"), "malformed").otherwise("ok")
     return (
         lines.where(line != "")
-        .withColumn("sound_line", F.when(is_tuple_line(line), line))
+        .withColumn("sound_line", F.when(is_tuple_line(line, max_digits), line))
         .withColumns({**tuple_line_parts(F.col("sound_line")), "status": status})
         .drop("sound_line")
     )
 
 
-def malformed_tuple_lines(lines: DataFrame) -> DataFrame:
+def malformed_tuple_lines(lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """The lines that are neither blank nor a tuple."""
     line = unpadded(F.col("line_text"))
-    return lines.where(~is_tuple_line(line) & (line != ""))
+    return lines.where(~is_tuple_line(line, max_digits) & (line != ""))
 
 
-def last_counts(lines: DataFrame) -> DataFrame:
+def last_counts(lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """The dictionary of a tuple file, in which a word's later line replaces its earlier ones."""
     line = F.col("line_text")
     return (
         lines.withColumn("line_text", unpadded(line))
-        .where(is_tuple_line(line))
+        .where(is_tuple_line(line, max_digits))
         .withColumns(tuple_line_parts(line))
         .groupBy("word")
         .agg(
@@ -51,25 +55,27 @@ def last_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_of_tuple_file(lines: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+def top_of_tuple_file(
+    lines: DataFrame, k: int = TOP_WORDS, max_digits: int = BIGINT_DIGITS
+) -> DataFrame:
     """The ``k`` highest counts of the dictionary. Ties go to the word that the file lists first."""
-    ranked = top(last_counts(lines), [F.desc("n"), F.asc("first_line_no")], k)
+    ranked = top(last_counts(lines, max_digits), [F.desc("n"), F.asc("first_line_no")], k)
     return ranked.select("rank", "word", "n")
 
 
-def malformed_tab_lines(lines: DataFrame) -> DataFrame:
+def malformed_tab_lines(lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """The lines that are not ``word<TAB>count``, each once."""
-    return lines.where(~is_tab_line(F.col("line_text"))).distinct()
+    return lines.where(~is_tab_line(F.col("line_text"), max_digits)).distinct()
 
 
-def merge_tab_runs(lines: DataFrame) -> DataFrame:
+def merge_tab_runs(lines: DataFrame, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """Total ``n`` per word over all runs, and ``n_runs``, the number of runs that list it.
 
     Copies of a line, which agree in ``run_id`` and ``line_no``, count once.
     """
     line = F.col("line_text")
     return (
-        lines.where(is_tab_line(line))
+        lines.where(is_tab_line(line, max_digits))
         .distinct()
         .withColumns(tab_line_parts(line))
         .groupBy("word")
@@ -77,14 +83,16 @@ def merge_tab_runs(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_tab_runs(lines: DataFrame, chunk_lines: int = AUDIT_CHUNK_LINES) -> DataFrame:
+def audit_tab_runs(
+    lines: DataFrame, chunk_lines: int = AUDIT_CHUNK_LINES, max_digits: int = BIGINT_DIGITS
+) -> DataFrame:
     """Per run: lines, malformed lines, distinct words, their total, and lines out of order.
 
     A line is out of order if its word is not above that of the well-formed line before it. Runs
     are checked in chunks of line numbers and then at the seams between chunks, so that a long run
     is shared among many tasks.
     """
-    decoded = _decode_tab_lines(lines)
+    decoded = _decode_tab_lines(lines, max_digits)
     chunked = decoded.distinct().withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
     in_chunk = Window.partitionBy("run_id", "chunk").orderBy("line_no")
     in_run = Window.partitionBy("run_id").orderBy("chunk")
@@ -116,7 +124,7 @@ def audit_tab_runs(lines: DataFrame, chunk_lines: int = AUDIT_CHUNK_LINES) -> Da
     )
 
 
-def _decode_tab_lines(lines: DataFrame) -> DataFrame:
+def _decode_tab_lines(lines: DataFrame, max_digits: int) -> DataFrame:
     line = F.col("line_text")
-    checked = lines.withColumn("line_text", F.when(is_tab_line(line), line))
+    checked = lines.withColumn("line_text", F.when(is_tab_line(line, max_digits), line))
     return checked.withColumns(tab_line_parts(line)).select("run_id", "line_no", "word", "n")

@@ -9,6 +9,10 @@ from skytally.plans.sql_parts import in_utc, words_of
 from skytally.sources.folders import work_folder
 from skytally.sources.tables import read_table
 
+# The runs in these tables were too small for longer counts, so there those are a sign of damage.
+TAB_DIGITS = 10
+TUPLE_DIGITS = 12
+
 _TAB_COUNTS = r"""
     SELECT run_id, line_no, nullif(parts.word, '') AS word, try_cast(parts.n AS BIGINT) AS n
     FROM (SELECT DISTINCT *, regexp_extract(line_text, '^([^\t]+)\t(\d{1,10})$', ['word', 'n'])
@@ -18,7 +22,7 @@ _TAB_COUNTS = r"""
 def tuple_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-blank line of the merged tuple file, decoded or marked as malformed."""
     lines = read_table(spark, data_dir, "tuple_lines")
-    decoded = jobs.load_tuple_file(lines, work_folder(spark, "decoded-counts"))
+    decoded = jobs.load_tuple_file(lines, work_folder(spark, "decoded-counts"), TUPLE_DIGITS)
     return decoded.select("line_no", "status", "word", "n")
 
 
@@ -38,7 +42,8 @@ TUPLE_FILE_DECODE_SQL = r"""
 
 def last_count_per_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary of the merged tuple file, where a later count replaces an earlier one."""
-    return count_files.last_counts(read_table(spark, data_dir, "tuple_lines")).drop("first_line_no")
+    lines = read_table(spark, data_dir, "tuple_lines")
+    return count_files.last_counts(lines, TUPLE_DIGITS).drop("first_line_no")
 
 
 LAST_COUNT_PER_WORD_SQL = f"""
@@ -49,7 +54,7 @@ LAST_COUNT_PER_WORD_SQL = f"""
 def top_words_from_tuple_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent words of the merged tuple file."""
     lines = read_table(spark, data_dir, "tuple_lines")
-    return jobs.rank_tuple_file(lines, work_folder(spark, "ranked-counts"))
+    return jobs.rank_tuple_file(lines, work_folder(spark, "ranked-counts"), max_digits=TUPLE_DIGITS)
 
 
 TOP_WORDS_FROM_TUPLE_FILE_SQL = f"""
@@ -62,7 +67,7 @@ TOP_WORDS_FROM_TUPLE_FILE_SQL = f"""
 def merge_tab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One total per word over the tab-separated outputs of all runs."""
     lines = read_table(spark, data_dir, "tab_lines")
-    return jobs.merge_tab_files(lines, work_folder(spark, "merged-counts"))
+    return jobs.merge_tab_files(lines, work_folder(spark, "merged-counts"), TAB_DIGITS)
 
 
 MERGE_TAB_COUNTS_SQL = f"""
@@ -72,7 +77,8 @@ MERGE_TAB_COUNTS_SQL = f"""
 
 def tab_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved run is readable, sorted and free of repeated words."""
-    return count_files.audit_tab_runs(read_table(spark, data_dir, "tab_lines"))
+    lines = read_table(spark, data_dir, "tab_lines")
+    return count_files.audit_tab_runs(lines, max_digits=TAB_DIGITS)
 
 
 TAB_COUNTS_AUDIT_SQL = f"""
@@ -87,7 +93,7 @@ TAB_COUNTS_AUDIT_SQL = f"""
 def word_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word totals after every week of new text is added to those of earlier runs."""
     totals = jobs.WordTotals(spark, work_folder(spark, "word-totals"))
-    totals.start_from(read_table(spark, data_dir, "tab_lines"))
+    totals.start_from(read_table(spark, data_dir, "tab_lines"), TAB_DIGITS)
     totals.add_text(spread(read_table(spark, data_dir, "text_lines")), delivery="text_lines")
     totals.table.compact()
     return totals.table.read()

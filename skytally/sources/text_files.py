@@ -3,7 +3,7 @@
 Files are UTF-8, and lines end at LF, CR or CRLF. Writers refuse a path that exists.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Literal
 
@@ -33,6 +33,16 @@ def as_text_files(lines: DataFrame) -> Iterator[str]:
         yield f"{scratch}/text"
 
 
+def write_lines_by(lines: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write ``line_text``, unchanged, into nested folders for the values of the columns ``by``."""
+    line, lines = F.col("line_text"), lines.select(*by, "line_text")
+    has_mark = line.startswith(_BYTE_ORDER_MARK)
+    lines.where(~has_mark).write.partitionBy(*by).text(path)
+    # Readers drop one mark from a file's start, so each such line starts a file with one to spare.
+    marked = lines.where(has_mark).withColumn("line_text", F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    marked.write.mode("append").option("maxRecordsPerFile", 1).partitionBy(*by).text(path)
+
+
 def read_numbered_lines(
     spark: SparkSession, path: str, per: Literal["file", "folder", "input"] = "file"
 ) -> DataFrame:
@@ -93,11 +103,11 @@ def _write_lines(rows: DataFrame, text: Column, path: str) -> None:
 def _read_counts(
     spark: SparkSession,
     path: str,
-    is_sound: Callable[[Column, int], Column],
+    is_sound: Callable[[Column], Column],
     parts: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
     line = F.col("line_text")
     failure = F.raise_error(F.concat(F.lit("damaged count line: "), line))
-    checked = F.when(is_sound(line, count_lines.BIGINT_DIGITS), line).otherwise(failure)
+    checked = F.when(is_sound(line), line).otherwise(failure)
     lines = read_lines(spark, path).withColumn("line_text", checked)
     return lines.withColumns(parts(line)).drop("line_text")

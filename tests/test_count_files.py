@@ -80,7 +80,7 @@ def test_tuple_lines_are_decoded_or_set_aside_with_their_text(spark, output):
     }
     # These damaged lines are made up for this test.
     bad = ["('a', 1)('b', 2)", "('a',1)", "('a', -1)", "('a\\', 1)", "('a', 1234567890123)", "\f"]
-    jobs.load_tuple_file(lines_table(spark, [*good, "", " \t", *bad]), output)
+    jobs.load_tuple_file(lines_table(spark, [*good, "", " \t", *bad]), output, max_digits=12)
     decoded = spark.read.parquet(f"{output}/status=ok").select("word", "n")
     assert rows_of(decoded) == sorted(good.values())
     set_aside = spark.read.parquet(f"{output}/status=malformed").select("line_no", "line_text")
