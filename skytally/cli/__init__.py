@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from skytally.cli import incidents, queries, scoring, streams, training, words
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.run(get_session(f"skytally {arguments.command}"), arguments)
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", arguments.command, error)
         return 1
     return 0

@@ -3,7 +3,9 @@
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +14,25 @@ from pyspark.sql import functions as F
 from skytally.jobs.catalogue import UNUSABLE, set_unusable_aside
 from skytally.learning.classifier import (
     MODEL_TYPES,
+    ModelSpec,
     TreeModel,
     fit_binary_preparation,
     in_cache,
     in_parallel,
     model_auc,
-    require_both_classes,
     voted_class,
     with_votes_of_each,
 )
 from skytally.learning.model_folder import PIPELINE, ModelFolder
 from skytally.learning.preparation import Preparation
-from skytally.learning.tuning import FAMILIES, Search, tune
+from skytally.learning.tuning import (
+    FAMILIES,
+    Search,
+    part_sizes,
+    prepared_once,
+    require_both_classes_in,
+    tune,
+)
 from skytally.operators.catalogue import Catalogue
 from skytally.sources import folders
 
@@ -93,30 +102,34 @@ def select_models(
     _make_way(models, if_exists)
     reused = tuple(family for family in families if models.is_finished(family))
     pending = [family for family in families if family not in reused]
-    with in_cache(catalogue) as held:
-        rows = held.usable().rows.withColumn("part", search.part(held.key))
-        run = _describe_run(held.with_rows(rows), search, prepare_on_test_rows)
-        if _is_resumable(models, run):
-            preparation = models.load_preparation()
-        else:
-            basis = rows if prepare_on_test_rows else rows.where(F.col("part") != "test")
-            preparation = fit_binary_preparation(held.with_rows(basis))
-            _begin_run(models, held, preparation, run)
-        prepared = preparation.apply(rows)
-        winners = in_parallel(
-            spark, lambda family: _select(prepared, family, search, models, run), pending
-        )
+    with ExitStack() as until_done:
+        with in_cache(catalogue) as held:
+            rows = held.usable().rows.withColumn("part", search.part(held.key))
+            summary = _summarize(held.with_rows(rows))
+            run = _describe_run(held, search, prepare_on_test_rows, summary)
+            if _is_resumable(models, run):
+                preparation = models.load_preparation()
+            else:
+                basis = rows if prepare_on_test_rows else rows.where(F.col("part") != "test")
+                preparation = fit_binary_preparation(held.with_rows(basis))
+                _begin_run(models, held, preparation, run)
+            for part in ("test", "validation") if search.has_rivals else ("test",):
+                require_both_classes_in(part, summary)
+            prepared = until_done.enter_context(prepared_once(preparation, rows))
+            # Once this cache is filled, that of the raw rows can go.
+            prepared.count()
+        finish = partial(_finish, prepared, search, models, run)
+        winners = in_parallel(spark, finish, tune(prepared, search, pending))
     return Selection(models, search, preparation, dict(zip(pending, winners)), reused)
 
 
-def _select(
-    prepared: DataFrame, family: str, search: Search, models: ModelFolder, run: dict
+def _finish(
+    prepared: DataFrame, search: Search, models: ModelFolder, run: dict, best: ModelSpec
 ) -> TreeModel:
-    in_test = F.col("part") == "test"
-    tested = require_both_classes(prepared.where(in_test), "test")
-    best = tune(prepared, search, family)
+    """Refit a family's winner on all training rows, test it and save it."""
+    family, in_test = best.family, F.col("part") == "test"
     model = best.fit(prepared.where(~in_test))
-    auc = model_auc(model, tested, search.rank_by)
+    auc = model_auc(model, prepared.where(in_test), search.rank_by)
     folders.move_aside(models.spark, models.path, family)
     models.save_model(family, model)
     sizes = {"n_usable": run["n_usable"], "n_test": run["n_test"]}
@@ -133,16 +146,21 @@ def _make_way(models: ModelFolder, if_exists: IfExists) -> None:
             folders.refuse_existing(models.spark, f"{models.path}/{name}")
 
 
-def _describe_run(usable: Catalogue, search: Search, prepare_on_test_rows: bool) -> dict:
-    """All that decides the split and the preparation, in the form it has when read from JSON."""
+def _summarize(usable: Catalogue) -> dict:
+    """The sizes of the parts and a checksum of the rows, from one pass."""
     row_hash = F.xxhash64(usable.key, usable.label, *usable.features).cast("decimal(38, 0)")
-    summary = usable.rows.agg(
-        F.count("*").alias("n_usable"),
-        F.count_if(F.col("part") == "test").alias("n_test"),
-        F.sum(row_hash).cast("string").alias("checksum"),
-    ).first()
-    settings = {"features": usable.features, "prepare_on_test_rows": prepare_on_test_rows}
-    return json.loads(json.dumps({**asdict(search), **settings, **summary.asDict()}))
+    checksum = F.sum(row_hash).cast("string").alias("checksum")
+    summary = usable.rows.agg(F.count("*").alias("n_usable"), checksum, *part_sizes(usable))
+    return summary.first().asDict()
+
+
+def _describe_run(
+    catalogue: Catalogue, search: Search, prepare_on_test_rows: bool, summary: dict
+) -> dict:
+    """All that decides the split and the preparation, in the form it has when read from JSON."""
+    settings = {"features": catalogue.features, "prepare_on_test_rows": prepare_on_test_rows}
+    rows = {name: summary[name] for name in ("n_usable", "n_test", "checksum")}
+    return json.loads(json.dumps({**asdict(search), **settings, **rows}))
 
 
 def _is_resumable(models: ModelFolder, run: dict) -> bool:

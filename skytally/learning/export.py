@@ -29,6 +29,11 @@ def deploy(models: ModelFolder, output: str) -> None:
     if not families:
         raise ValueError(f"{models.path} holds no finished model")
     preparation = models.load_preparation()
+    if set(preparation.classes) != {GALAXY, STAR}:
+        raise ValueError(
+            f"deployed tables hold only the classes {GALAXY} and {STAR}, "
+            f"not {preparation.classes}; score with {models.path} itself"
+        )
     keys = request_keys_for(preparation.features)
     # No tree splits on a feature that was constant, so any divisor serves for it.
     scales = [

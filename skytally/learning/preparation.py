@@ -10,30 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.catalogue import Catalogue
-from skytally.operators.layout import checkpointed
+from skytally.operators.class_index import CLASS_INDEX, count_classes
 
-CLASS_INDEX = "class_index"
 FEATURES = "features"
 SCALED_FEATURES = "scaled_features"
-# An index is part of a model and goes to every task. A column with more names is no class column.
-MAX_CLASSES = 100_000
 
 
-def count_classes(rows: DataFrame, label: str) -> DataFrame:
-    """``n`` per class name; rows without one are left out."""
-    return rows.where(F.isnotnull(label)).groupBy(label).agg(F.count("*").alias("n"))
-
-
-def fit_class_index(counts: DataFrame, label: str) -> StringIndexerModel:
-    """Number the counted classes from 0, the commonest first. The index fails on unseen names.
+def fit_class_index(usable: Catalogue) -> StringIndexerModel:
+    """Number those of the catalogue's two classes that occur from 0, the commoner first.
 
     Ties go by UTF-8 bytes, as every other order of strings here does. ``StringIndexer`` itself
     would compare UTF-16 units.
     """
+    label = usable.label
+    counts = count_classes(usable.rows.where(F.col(label).isin(*usable.classes)), label)
     ordered = counts.orderBy(F.desc("n"), label).select(F.col(label).cast("string"))
-    names = [name for (name,) in ordered.take(MAX_CLASSES + 1)]
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"{label} holds more than {MAX_CLASSES} different class names")
+    names = [name for (name,) in ordered.take(len(usable.classes))]
     return StringIndexerModel.from_labels(names, label, CLASS_INDEX, handleInvalid="error")
 
 
@@ -42,13 +34,6 @@ def class_name(index: StringIndexerModel, class_index: Column) -> Column:
     return F.get(F.lit(list(index.labels)).cast("array<string>"), class_index.cast("int"))
 
 
-def class_index_table(rows: DataFrame, label: str) -> DataFrame:
-    """Each class name with its size ``n`` and the ``class_index`` that a fitted index gives it."""
-    counts = checkpointed(count_classes(rows, label))
-    indexed = fit_class_index(counts, label).transform(counts)
-    return indexed.select(label, "n", F.col(CLASS_INDEX).cast("int").alias(CLASS_INDEX))
-
-
 @dataclass(frozen=True)
 class Preparation:
     """A fitted MLlib pipeline of class index, feature assembly and scaling."""
@@ -61,7 +46,7 @@ class Preparation:
 
         A feature whose deviation is zero or undefined becomes 0.
         """
-        index = fit_class_index(count_classes(usable.rows, usable.label), usable.label)
+        index = fit_class_index(usable)
         rows = usable.rows
         if not index.labels:
             # The scaler cannot be fitted on nothing; one row leaves every deviation undefined too.

@@ -1,6 +1,7 @@
 """Choose depth and bins for each model family by AUC on held-out validation rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import product
 from typing import Literal
@@ -16,13 +17,14 @@ from skytally.learning.classifier import (
     fit_binary_preparation,
     in_parallel,
     model_auc,
-    require_both_classes,
     training_rows,
 )
+from skytally.learning.preparation import CLASS_INDEX, SCALED_FEATURES, Preparation
 from skytally.operators.catalogue import Catalogue
-from skytally.operators.layout import small_table
+from skytally.operators.layout import cached, small_table
 
 FAMILIES = (TREE, FOREST)
+PARTS = ("fit", "validation", "test")
 
 _SCORES_SCHEMA = (
     "model_id STRING, max_depth INT, max_bins INT, n_usable BIGINT, n_fit BIGINT, "
@@ -45,6 +47,11 @@ class Search:
     validation_share: float = 0.2
     rank_by: Literal["rawPrediction", "probability"] = "rawPrediction"
 
+    @property
+    def has_rivals(self) -> bool:
+        """Whether the grid has several points to decide between."""
+        return len(self.grid(TREE)) > 1
+
     def grid(self, family: str) -> list[ModelSpec]:
         """The family's candidates, simplest first."""
         points = product(sorted(set(self.depths)), sorted(set(self.bins)))
@@ -61,12 +68,33 @@ class Search:
         return split_name(random_draw(F.col(key), self.seed), weights)
 
 
+def part_sizes(usable: Catalogue) -> list[Column]:
+    """Aggregates of rows that have a ``part``: ``n_<part>`` and ``n_<part>_positive`` of each."""
+    sizes = []
+    for part in PARTS:
+        in_part = F.col("part") == part
+        sizes.append(F.count_if(in_part).alias(f"n_{part}"))
+        sizes.append(F.count_if(in_part & usable.is_positive).alias(f"n_{part}_positive"))
+    return sizes
+
+
+def require_both_classes_in(part: str, sizes: Mapping[str, int]) -> None:
+    """Fail if :func:`part_sizes` shows that a part lacks a class; MLlib would still give an AUC."""
+    if not 0 < sizes[f"n_{part}_positive"] < sizes[f"n_{part}"]:
+        raise ValueError(f"the {part} rows lack a class, so they cannot judge a model")
+
+
+def prepared_once(preparation: Preparation, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Hold what fits and evaluations read, so that none of them splits or prepares rows again."""
+    return cached(preparation.apply(rows).select("part", CLASS_INDEX, SCALED_FEATURES))
+
+
 def validate(
     prepared: DataFrame, search: Search, families: Sequence[str]
 ) -> dict[ModelSpec, float]:
     """Fit each grid point on the ``fit`` part, and give its AUC on the ``validation`` part."""
     fitting = prepared.where(F.col("part") == "fit")
-    held_out = require_both_classes(prepared.where(F.col("part") == "validation"), "validation")
+    held_out = prepared.where(F.col("part") == "validation")
     specs = [spec for family in families for spec in search.grid(family)]
     slowest_first = sorted(specs, key=lambda spec: (spec.family != FOREST, -spec.max_depth))
 
@@ -83,10 +111,12 @@ def winner(areas: dict[ModelSpec, float], family: str) -> ModelSpec:
     return min(candidates, key=lambda spec: (-areas[spec], spec.max_depth, spec.max_bins))
 
 
-def tune(prepared: DataFrame, search: Search, family: str) -> ModelSpec:
-    """The family's best grid point. A grid of one point needs no fitting to be decided."""
-    first, *rivals = search.grid(family)
-    return winner(validate(prepared, search, [family]), family) if rivals else first
+def tune(prepared: DataFrame, search: Search, families: Sequence[str]) -> list[ModelSpec]:
+    """Each family's best grid point. A grid of one point needs no fitting to be decided."""
+    if not search.has_rivals:
+        return [search.grid(family)[0] for family in families]
+    areas = validate(prepared, search, families)
+    return [winner(areas, family) for family in families]
 
 
 def grid_scores(
@@ -95,9 +125,12 @@ def grid_scores(
     """The ``validation_auc`` of every grid point, and which one is ``chosen`` in each family."""
     with training_rows(catalogue) as usable:
         rows = usable.rows.withColumn("part", search.part(usable.key))
-        sizes = dict(rows.groupBy("part").count().collect())
-        areas = validate(fit_binary_preparation(usable).apply(rows), search, families)
-    counts = sum(sizes.values()), sizes["fit"], sizes["validation"]
+        preparation = fit_binary_preparation(usable)
+        sizes = rows.agg(*part_sizes(usable)).first().asDict()
+        require_both_classes_in("validation", sizes)
+        with prepared_once(preparation, rows) as prepared:
+            areas = validate(prepared, search, families)
+    counts = sum(sizes[f"n_{part}"] for part in PARTS), sizes["n_fit"], sizes["n_validation"]
     chosen = {winner(areas, family) for family in families}
     scores = [
         (spec.family, spec.max_depth, spec.max_bins, *counts, auc, spec in chosen)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from skytally.functions.splits import portable_draw, split_name
 from skytally.jobs import catalogue as jobs
 from skytally.learning.exact_tree import grow_tree
-from skytally.learning.preparation import Preparation, class_index_table
+from skytally.learning.preparation import Preparation
 from skytally.operators import best_splits, feature_stats
 from skytally.operators.catalogue import Catalogue, assemble_features
 from skytally.operators.catalogue_lines import discover_features
+from skytally.operators.class_index import ClassIndex
 from skytally.operators.layout import spread
 from skytally.operators.order_statistics import approximate_edges
 from skytally.plans.sql_parts import (
@@ -82,7 +83,8 @@ CSV_FEATURE_DISCOVERY_SQL = f"""
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class name with its size and its index, the most frequent first."""
-    return class_index_table(read_table(spark, data_dir, "sky_objects"), "type")
+    objects = read_table(spark, data_dir, "sky_objects")
+    return ClassIndex.fit(objects, "type", work_folder(spark, "class-index")).table
 
 
 LABEL_INDEX_SQL = """

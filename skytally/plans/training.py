@@ -68,8 +68,8 @@ def classify_with_reloaded_models(spark: SparkSession, data_dir: str) -> DataFra
 
 def retrained_forest_vs_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of the deployed forest beside that of a retrained, deployable one, on unseen rows."""
-    search, output = tuning.Search(depths=[10], bins=[30]), work_folder(spark, "challenger")
-    return challenge(load_model(spark, data_dir), _objects(spark, data_dir), output, search)
+    output = work_folder(spark, "challenger")
+    return challenge(load_model(spark, data_dir), _objects(spark, data_dir), output)
 
 
 def forest_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.catalogue import GALAXY, STAR, Catalogue
+from skytally.operators.catalogue import FEATURE_TYPES, GALAXY, STAR, Catalogue
 from skytally.sources.folders import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -28,11 +28,14 @@ def read_catalogue_files(
 
     Files without a ``key`` column get one from a hash of each row. Repeated rows then share it,
     and so never fall on both sides of a split. With ``line_breaks_in_cells``, a file is read whole
-    by one task.
+    by one task. A file whose header differs from the others', or from ``schema``, fails the job and
+    is named.
     """
-    rows = spark.read.csv(
-        path, schema, inferSchema=schema is None, multiLine=line_breaks_in_cells, **_FORMAT
-    )
+    reader = spark.read.options(enforceSchema=False, multiLine=line_breaks_in_cells, **_FORMAT)
+    rows = reader.csv(path, schema, inferSchema=schema is None)
+    if not any(kind in FEATURE_TYPES for _, kind in rows.drop(key, label).dtypes):
+        # Inference takes a foreign header for a row of text. Reading the files finds its source.
+        rows.write.format("noop").mode("append").save()
     if key not in rows.columns:
         rows = rows.withColumn(key, F.xxhash64(*rows.columns))
     catalogue = Catalogue.of(rows, key, label, classes)
@@ -51,10 +54,16 @@ def write_catalogue_files(catalogue: Catalogue, path: str) -> None:
 
 @contextmanager
 def through_catalogue_files(catalogue: Catalogue) -> Iterator[Catalogue]:
-    """Write a typed catalogue as files, and offer what a job that reads them would find."""
+    """Write a typed catalogue as files, and offer what a job that reads them would find.
+
+    A label with a line break would keep tasks from sharing a file. Such rows name no class, and
+    bypass the files on their way to being set aside.
+    """
     spark = catalogue.rows.sparkSession
+    columns = [catalogue.key, *catalogue.features, catalogue.label]
+    has_break = F.coalesce(F.col(catalogue.label).rlike(r"[\r\n]"), F.lit(False))
     with scratch_folder(spark) as scratch:
         path = f"{scratch}/catalogue"
-        write_catalogue_files(catalogue, path)
-        roles = catalogue.key, catalogue.label, catalogue.classes
-        yield read_catalogue_files(spark, path, *roles, line_breaks_in_cells=True)
+        write_catalogue_files(catalogue.where(~has_break), path)
+        found = read_catalogue_files(spark, path, catalogue.key, catalogue.label, catalogue.classes)
+        yield found.with_rows(found.rows.union(catalogue.rows.where(has_break).select(*columns)))

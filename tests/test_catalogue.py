@@ -3,11 +3,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skytally.functions.splits import random_draw, split_name
 from skytally.jobs import catalogue as jobs
-from skytally.learning.preparation import Preparation, class_name, count_classes, fit_class_index
+from skytally.learning.preparation import Preparation
 from skytally.operators import feature_stats
 from skytally.operators.catalogue import Catalogue, assemble_features
 from skytally.operators.catalogue_lines import (
@@ -15,9 +17,10 @@ from skytally.operators.catalogue_lines import (
     decode_catalogue_lines,
     discover_features,
 )
+from skytally.operators.class_index import ClassIndex
 from skytally.plans import catalogue as queries
 from skytally.sources.catalogue_files import read_catalogue_files, through_catalogue_files
-from tests.support import assert_rows_close, rows_of, table
+from tests.support import assert_rows_close, rows_of, settings, table
 
 OBJECTS = "object_id BIGINT, x DOUBLE, y DOUBLE, type STRING"
 
@@ -100,6 +103,23 @@ def test_catalogue_files_keep_padding_gaps_and_infinities(spark):
         assert_rows_close(rows_of(read.rows), rows_of(written.rows))
 
 
+def test_several_tasks_share_one_catalogue_file(spark):
+    ids = spark.range(20_000, numPartitions=1)
+    rows = ids.selectExpr("id AS object_id", "id / 7 AS x", "'star' AS type")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        with through_catalogue_files(Catalogue.of(rows)) as read:
+            shares = rows_of(read.rows.groupBy(F.spark_partition_id()).count())
+    assert len(shares) >= 5 and sum(n for _, n in shares) == 20_000
+
+
+@pytest.mark.parametrize("schema", [None, OBJECTS])
+def test_a_file_with_a_foreign_header_is_refused_by_name(spark, tmp_path, schema):
+    (tmp_path / "a.csv").write_text("object_id;x;y;type\n" + "1;1.5;2.5;star\n" * 2)
+    (tmp_path / "swapped.csv").write_text("object_id;y;x;type\n2;2.5;1.5;star\n")
+    with pytest.raises((Py4JJavaError, PySparkException), match="swapped.csv"):
+        read_catalogue_files(spark, str(tmp_path), schema=schema).rows.collect()
+
+
 def test_files_without_an_id_get_one_that_repeated_rows_share(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x;type\n1.5;star\n2.5;star\n1.5;star\n")
     catalogue = read_catalogue_files(spark, str(tmp_path))
@@ -142,14 +162,21 @@ def test_the_parts_of_a_split_are_separate_tables(spark, output):
     assert sorted(a + b) == [(number,) for number in range(200)]
 
 
-def test_the_class_index_maps_both_ways_and_rejects_unseen_names(spark):
+def test_the_class_index_maps_both_ways_and_rejects_unseen_names(spark, output):
     names = table(spark, [(name,) for name in ["🌊", "ｖ", "star", "star", None]], "type STRING")
-    index = fit_class_index(count_classes(names, "type"), "type")
-    assert index.labels == ["star", "ｖ", "🌊"]
-    indexed = index.transform(names.dropna())
-    assert rows_of(indexed.select(class_name(index, indexed.class_index))) == rows_of(names)[1:]
-    with pytest.raises(Exception, match="Unseen label: quasar"):
-        index.transform(table(spark, [("quasar",)], "type STRING")).collect()
+    index = ClassIndex.fit(names, "type", output)
+    assert rows_of(index.table) == [("star", 2, 0), ("ｖ", 1, 1), ("🌊", 1, 2)]
+    indexes = index.with_index(names.dropna()).select("class_index")
+    assert rows_of(index.with_name(indexes).select("type")) == rows_of(names)[1:]
+    with pytest.raises(PySparkException, match="unseen type: Star"):
+        index.with_index(table(spark, [("Star",)], "type STRING")).collect()
+
+
+def test_the_class_index_takes_any_number_of_names(spark, output):
+    names = spark.range(250_000).selectExpr("string(id % 200000) AS type")
+    ranked = rows_of(ClassIndex.fit(names, "type", output).table.select("class_index", "type"))
+    in_order = sorted(map(str, range(200_000)), key=lambda name: (int(name) >= 50_000, name))
+    assert ranked == list(enumerate(in_order))
 
 
 def test_scaling_does_not_centre_and_zeroes_a_constant_feature(spark, output):

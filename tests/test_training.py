@@ -130,3 +130,26 @@ def test_a_restart_refuses_other_rows_or_settings(catalogue, saved_copy):
         select_models(edited, saved_copy, SMALL_SEARCH, if_exists="resume")
     with pytest.raises(ValueError, match="depths"):
         select_models(catalogue, saved_copy, Search(), if_exists="resume")
+
+
+def test_all_fits_of_a_selection_stay_within_the_setting(spark, catalogue, output, monkeypatch):
+    def fit_and_record(spec, prepared):
+        running.append(spec)
+        at_once.append(len(running))
+        model = fit(spec, prepared)
+        running.remove(spec)
+        return model
+
+    fit, running, at_once = ModelSpec.fit, [], []
+    monkeypatch.setattr(ModelSpec, "fit", fit_and_record)
+    with temporary_defaults(spark, {PARALLEL_FITS_SETTING: "2"}):
+        select_models(catalogue, output, SMALL_SEARCH)
+    assert (len(at_once), max(at_once)) == (6, 2)
+
+
+def test_models_of_other_classes_are_refused_for_deployment(spark, output):
+    columns = "id AS object_id", "id / 2 AS x", "if(id < 50, 'a', 'b') AS type"
+    other = Catalogue.of(spark.range(100).selectExpr(*columns), classes=("a", "b"))
+    models = select_models(other, output, Search(depths=(1,), bins=(2,)), ["dt"]).models
+    with pytest.raises(ValueError, match="only the classes galaxy and star"):
+        export.deploy(models, f"{output}/tables")
