@@ -6,11 +6,15 @@ from pyspark.sql import SparkSession
 
 from skytally.cli.command import Commands, add_command, add_snapshot_option
 from skytally.jobs import scoring as jobs
+from skytally.jobs.promotion import prune_tree
 from skytally.learning.classifier import FOREST
+from skytally.learning.deployed import load_model
+from skytally.operators.catalogue import Catalogue
 from skytally.sources.request_files import REQUEST_FORMATS, read_requests
 from skytally.sources.tables import write_table
 
 _MODELS = "output folder of select-models or of deploy"
+_DEPLOYED = "output folder of deploy"
 
 
 def register(commands: Commands) -> None:
@@ -36,6 +40,13 @@ def register(commands: Commands) -> None:
     parser.add_argument("--revision", type=int, required=True, help="rises with each new model")
     add_snapshot_option(parser)
 
+    parser = add_command(
+        commands, explain, models=_DEPLOYED, input="Parquet table", output="new Parquet table"
+    )
+    parser.add_argument("--model-id", default=FOREST)
+
+    add_command(commands, prune, models=_DEPLOYED, input="Parquet catalogue", output="new folder")
+
 
 def score(spark: SparkSession, options: Namespace) -> None:
     """Answer each JSON request with a class name or an error."""
@@ -56,3 +67,15 @@ def rescore(spark: SparkSession, options: Namespace) -> None:
     answers.rescore(read_requests(spark, options.input), model, options.revision)
     if options.snapshot:
         write_table(answers.table.read(), options.snapshot)
+
+
+def explain(spark: SparkSession, options: Namespace) -> None:
+    """Divide each row's star share among its features."""
+    model = load_model(spark, options.models, options.model_id)
+    jobs.explain_objects(spark.read.parquet(options.input), model, options.output)
+
+
+def prune(spark: SparkSession, options: Namespace) -> None:
+    """Cut the branches of the deployed tree that do not help on a labelled catalogue."""
+    catalogue = Catalogue.of(spark.read.parquet(options.input))
+    print(f"nodes left: {prune_tree(catalogue, options.models, options.output).count()}")

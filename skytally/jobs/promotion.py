@@ -1,16 +1,19 @@
-"""Decide whether a retrained forest should replace the deployed one."""
+"""Candidates to replace a deployed model: a retrained forest, and a pruned tree."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from skytally.jobs.selection import select_models
-from skytally.learning.classifier import FOREST
+from skytally.learning.classifier import FOREST, TREE
 from skytally.learning.deployed import DeployedModel, load_model
 from skytally.learning.diagnostics import compare_auc
 from skytally.learning.export import deploy
+from skytally.learning.pruning import prune
 from skytally.learning.tuning import Search
 from skytally.operators.catalogue import Catalogue
+from skytally.sources.folders import refuse_existing
+from skytally.sources.tables import read_table, table_path
 
 
 def challenge(
@@ -27,3 +30,14 @@ def challenge(
     rivals = [replace(incumbent, model_id="deployed"), replace(challenger, model_id="retrained")]
     unseen = catalogue.where(search.part(catalogue.key) == "test")
     return compare_auc(unseen, rivals).selectExpr("model_id AS model", "n", "auc_share AS auc")
+
+
+def prune_tree(catalogue: Catalogue, deployed: str, output: str, model_id: str = TREE) -> DataFrame:
+    """Prune a tree of the folder ``deployed``, write it as deployable tables and list it."""
+    spark = catalogue.rows.sparkSession
+    refuse_existing(spark, output)
+    nodes = prune(catalogue, load_model(spark, deployed, model_id))
+    saved = nodes.drop("n", "n_wrong_before", "n_wrong_after").coalesce(1)
+    saved.write.parquet(table_path(output, "saved_nodes"))
+    read_table(spark, deployed, "saved_scales").write.parquet(table_path(output, "saved_scales"))
+    return nodes.drop("model_id", "tree_no")

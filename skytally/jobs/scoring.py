@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.learning.classifier import FOREST
-from skytally.learning.deployed import load_model
+from skytally.learning.deployed import DeployedModel, load_model
 from skytally.learning.model_folder import PIPELINE, ModelFolder
 from skytally.operators.requests import Model, answer_requests
 from skytally.sources import folders
@@ -38,6 +38,11 @@ def classify_objects(objects: DataFrame, model: Model, output: str) -> DataFrame
     return write_table(model.classify(objects).drop(*model.request_keys), output)
 
 
+def explain_objects(objects: DataFrame, model: DeployedModel, output: str) -> DataFrame:
+    """Write how much each feature adds to the star share of every complete row."""
+    return write_table(model.explain(objects), output)
+
+
 class AnswerTable:
     """The current ``prediction`` of each valid request, and how the latest model changed it.
 

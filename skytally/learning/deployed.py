@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.numbers import SCORE_UNITS, score_units
+from skytally.functions.numbers import SCORE_UNITS, is_finite, score_units
 from skytally.learning.tree_arrays import TreeArrays
 from skytally.operators.catalogue import GALAXY, STAR
 from skytally.sources.tables import read_table
@@ -49,6 +49,30 @@ class DeployedModel:
         scored = rows.withColumn("star_share", self.star_share())
         return scored.withColumn("prediction", predicted_class(F.col("star_share")))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """For each complete row, put in place of each feature what it adds to the star share.
+
+        A step down a tree credits the change of the star fraction to the feature that it tests.
+        The credits and ``base_share``, the mean fraction of the roots, add up to ``star_share``.
+        """
+        trees, names = self.trees, ["star_share", *self.features]
+        per_node = np.column_stack((trees.star_fraction, trees.path_credits()))
+
+        @F.arrow_udf(", ".join(f"`{name}` DOUBLE" for name in names))
+        def divide_share(*features: pa.Array) -> pa.Array:
+            means = trees.mean_rows_at_leaves(per_node, features)
+            return pa.StructArray.from_arrays(means.T, names)
+
+        complete = rows.where(is_finite(*self.features))
+        parts = F.col("parts")
+        return complete.withColumn("parts", divide_share(*self.features)).select(
+            *rows.drop(*self.features).columns,
+            predicted_class(parts["star_share"]).alias("prediction"),
+            parts["star_share"].alias("star_share"),
+            F.lit(float(trees.star_fraction[trees.roots].mean())).alias("base_share"),
+            *[parts[name].alias(name) for name in self.features],
+        )
+
     def _mean_at_leaves(self, per_node: np.ndarray) -> Column:
         trees = self.trees
 

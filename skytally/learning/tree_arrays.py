@@ -36,6 +36,28 @@ class TreeArrays:
         )
         self.depth = self._depths()
 
+    def inner_levels(self) -> list[np.ndarray]:
+        """The inner nodes of each depth, from the roots down."""
+        return [np.flatnonzero((self.depth == d) & ~self.is_leaf) for d in range(self.depth.max())]
+
+    def path_credits(self) -> np.ndarray:
+        """Per node and feature, how far its tests moved the star fraction on the way there."""
+        credits = np.zeros((len(self.depth), len(self.std_dev)))
+        for inner in self.inner_levels():
+            for child in self.children[inner].T:
+                credits[child] = credits[inner]
+                step = self.star_fraction[child] - self.star_fraction[inner]
+                credits[child, self.feature_no[inner]] += step
+        return credits
+
+    def mean_rows_at_leaves(self, per_node: np.ndarray, features: Sequence[pa.Array]) -> np.ndarray:
+        """Per complete row, the mean over trees of its leaf's row in the matrix ``per_node``."""
+        values = _as_matrix(features)
+        means = np.empty((len(values), per_node.shape[1]))
+        for block, (leaves,) in self._walk(values, [self.depth.max()]):
+            means[block] = per_node.take(leaves, axis=0).sum(axis=0) / len(self.roots)
+        return means
+
     def mean_at_leaves(self, per_node: np.ndarray, features: Sequence[pa.Array]) -> pa.Array:
         """Per row, the mean over trees of ``per_node`` at its leaf; null for an incomplete row."""
         values = _as_matrix(features)
@@ -49,8 +71,7 @@ class TreeArrays:
         counts = np.zeros((len(self.depth), 2), dtype=np.int64)
         for is_star, (leaves,) in self._walk_labelled(batches, [self.depth.max()]):
             np.add.at(counts.ravel(), (2 * leaves + is_star).ravel(), 1)
-        for depth in reversed(range(self.depth.max())):
-            inner = (self.depth == depth) & ~self.is_leaf
+        for inner in reversed(self.inner_levels()):
             counts[inner] = counts[self.children[inner]].sum(axis=1)
         return counts
 

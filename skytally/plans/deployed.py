@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.jobs.scoring import classify_objects
+from skytally.jobs.promotion import prune_tree
+from skytally.jobs.scoring import classify_objects, explain_objects
 from skytally.learning import diagnostics
 from skytally.learning.classifier import FOREST, TREE
 from skytally.learning.deployed import load_model, load_models
@@ -186,5 +187,17 @@ FOREST_SIZE_CURVE_SQL = f"""
     GROUP BY n_trees, max_depth"""
 
 
+def prune_deployed_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed tree without the branches that do not help, with its errors before and after."""
+    return prune_tree(_objects(spark, data_dir), data_dir, work_folder(spark, "pruned"))
+
+
+def explain_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete object's star share by the deployed forest, divided among the features."""
+    model = load_model(spark, data_dir)
+    objects = _objects(spark, data_dir).rows.select("object_id", *model.features)
+    return explain_objects(objects, model, work_folder(spark, "explanations"))
+
+
 def _objects(spark: SparkSession, data_dir: str) -> Catalogue:
     return Catalogue.of(read_table(spark, data_dir, "sky_objects"))
