@@ -2,18 +2,21 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.cli.command import Commands, add_command, add_snapshot_option
 from skytally.jobs.registry import ModelRegistry
 from skytally.jobs.scoring import open_model
+from skytally.learning.classifier import FOREST
+from skytally.sources.inboxes import read_body_inbox, read_inbox, read_text_inbox
 from skytally.sources.tables import SCHEMAS, write_table
 from skytally.streaming import incidents, scoring, words
-from skytally.streaming.job import StreamJob, read_inbox
+from skytally.streaming.job import StreamJob
 
 JOBS = {
     "word-counts": words.RunningWordCounts,
     "daily-top-words": words.DailyTopWords,
+    "word-history": words.WordHistory,
     "report-histogram": incidents.ReportHistogram,
     "corrected-histogram": incidents.CorrectedHistogram,
     "hourly-incidents": incidents.HourlyIncidents,
@@ -29,11 +32,18 @@ def register(commands: Commands) -> None:
     parser = add_command(
         commands,
         stream,
-        input="folder in which Parquet files arrive",
+        input="folder in which files arrive",
         output="folder of the result and its checkpoints; a rerun resumes there",
     )
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--models", help="for scoring jobs: saved models, or the model registry")
+    parser.add_argument("--model-id", default=FOREST, help="which of the saved models answers")
+    parser.add_argument(
+        "--format",
+        choices=("parquet", "json", "text", "lines", "files"),
+        default="parquet",
+        help="rows as Parquet or JSON lines; plain text; or request bodies, one per line or file",
+    )
     parser.add_argument("--every", help="keep running at an interval such as '1 minute'")
     add_snapshot_option(parser)
 
@@ -41,11 +51,22 @@ def register(commands: Commands) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a streaming job up to date with the files that have arrived, or keep it running."""
     job = _make_job(spark, options)
-    job.run(read_inbox(spark, options.input, SCHEMAS[job.input_table]), options.every)
+    job.run(_watch(spark, options, job.input_table), options.every)
     if options.snapshot:
         write_table(job.result(), options.snapshot)
 
 
+def _watch(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
+    match options.format, table:
+        case "parquet" | "json", _:
+            return read_inbox(spark, options.input, SCHEMAS[table], options.format)
+        case "text", "text_lines":
+            return read_text_inbox(spark, options.input)
+        case "lines" | "files", "score_requests":
+            return read_body_inbox(spark, options.input, whole_files=options.format == "files")
+    raise ValueError(f"{options.job} cannot read the format {options.format}")
+
+
 def _make_job(spark: SparkSession, options: Namespace) -> StreamJob:
     job_type = JOBS[options.job]
     if job_type.input_table != "score_requests":
@@ -54,4 +75,7 @@ def _make_job(spark: SparkSession, options: Namespace) -> StreamJob:
         raise ValueError(f"{options.job} needs --models")
     if job_type is scoring.AnswerWithLatestModel:
         return job_type(spark, options.output, ModelRegistry(spark, options.models))
-    return job_type(spark, options.output, open_model(spark, options.models))
+    model = open_model(spark, options.models, options.model_id)
+    if job_type is scoring.AnswerLog:
+        return job_type(spark, options.output, model, options.model_id)
+    return job_type(spark, options.output, model)

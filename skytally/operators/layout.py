@@ -13,6 +13,7 @@ from skytally.session import temporary_defaults
 from skytally.sources.folders import shared_root
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 1024**2
 SKETCH_LANES = 256
 
 # Lets Spark merge small shuffle partitions of a cached result, as it does for any other.
@@ -54,9 +55,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Measure whether ``rows`` are few and short enough to send to every task."""
+    as_text = F.concat_ws("", *[rows[name].cast("string") for name in rows.columns])
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow ``rows`` and mark them for broadcast if they are few; else joins shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    """Mark ``rows`` for broadcast if they fit one; else joins with them shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -4,16 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.splits import random_draw
+from skytally.functions.times import utc_date
 from skytally.jobs.registry import ModelRegistry
+from skytally.learning.classifier import FOREST, TREE
 from skytally.learning.deployed import load_model
 from skytally.operators.catalogue import Catalogue
-from skytally.plans.requests import SCORE_REQUESTS_BATCH_SQL
-from skytally.plans.sql_parts import FOREST_ANSWERS, histogram_of, in_utc, time_of, words_of
-from skytally.sources.folders import scratch_folder, work_folder
-from skytally.sources.tables import read_table, table_path
+from skytally.operators.layout import spread
+from skytally.plans.requests import SCORE_REQUESTS_BATCH_SQL, TREE_RETIRED_AT
+from skytally.plans.sql_parts import (
+    DECODED_REQUESTS,
+    FOREST_ANSWERS,
+    REQUEST_VERDICTS,
+    histogram_of,
+    in_utc,
+    time_of,
+    words_of,
+)
+from skytally.sources.folders import work_folder
+from skytally.sources.tables import read_table
 from skytally.streaming import incidents, scoring, words
 from skytally.streaming.job import StreamJob
-from skytally.streaming.replay import Replay, replay_table
+from skytally.streaming.replay import DELIVERIES, random_delivery, replay, replaying
 
 _LOADED_WORDS = f"""
     SELECT {in_utc("loaded_at")} AS loaded, {words_of("line_text")} AS word FROM text_lines"""
@@ -44,6 +55,29 @@ DAILY_TOP_WORDS_STREAM_SQL = f"""
     QUALIFY rank <= 50"""
 
 
+def text_inbox_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's count per load day and so far, from text files that arrive day after day."""
+    job = words.WordHistory(spark, work_folder(spark, "word-history"))
+    lines = read_table(spark, data_dir, job.input_table)
+    day = F.unix_date(utc_date(F.col("loaded_at")))
+    first, last = lines.agg(F.min(day), F.max(day)).first()
+    in_order = F.floor((day - first) * DELIVERIES / (F.lit(last) - first + 1))
+    with replaying(lines, in_order, "text") as feed:
+        for number in range(DELIVERIES):
+            feed.deliver(number)
+            job.run(feed.stream)
+    job.history.compact()
+    return job.result()
+
+
+TEXT_INBOX_HISTORY_STREAM_SQL = f"""
+    SELECT load_day, word, count(*) AS n_day,
+           sum(n_day) OVER (PARTITION BY word ORDER BY load_day)::BIGINT AS n_total
+    FROM (SELECT {in_utc("loaded_at")}::DATE AS load_day, unnest(split(line_text, ' ')) AS word
+          FROM text_lines)
+    GROUP BY load_day, word"""
+
+
 def hour_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour histogram of a report feed that delivers some reports more than once."""
     job = incidents.ReportHistogram(spark, work_folder(spark, "report-hours"))
@@ -89,6 +123,27 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_REQUESTS_STREAM_SQL = SCORE_REQUESTS_BATCH_SQL
 
 
+def json_inbox_model_switch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to JSON request files by the deployed tree, and after a restart by the forest."""
+    output = work_folder(spark, "answer-log")
+    requests = spread(read_table(spark, data_dir, "score_requests"))
+    after_switch = (F.col("sent_at") >= TREE_RETIRED_AT).cast("int")
+    with replaying(requests, after_switch * (1 + random_delivery(2)), "json") as feed:
+        for number, model_id in enumerate((TREE, FOREST, FOREST)):
+            feed.deliver(number)
+            job = scoring.AnswerLog(spark, output, load_model(spark, data_dir, model_id), model_id)
+            job.run(feed.stream)
+    return job.result().select("request_id", "model_id", "prediction", "error")
+
+
+JSON_INBOX_MODEL_SWITCH_STREAM_SQL = f"""
+    SELECT request_id, model_id, prediction, nullif(status, 'valid') AS error
+    FROM (SELECT request_id, request_id AS id,
+                 if(sent_at < '{TREE_RETIRED_AT}', 'dt', 'rf') AS model_id FROM score_requests)
+    JOIN ({DECODED_REQUESTS}) USING (request_id)
+    LEFT JOIN ({REQUEST_VERDICTS}) USING (id, model_id)"""
+
+
 def score_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one stored answer per request, from a stream that redelivers some."""
     job = scoring.AnswerOnce(spark, work_folder(spark, "answers"), load_model(spark, data_dir))
@@ -114,26 +169,27 @@ REQUEST_OUTCOME_WINDOWS_STREAM_SQL = f"""
     GROUP BY window_start, caller"""
 
 
-def score_stream_with_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream_with_retraining(
+    spark: SparkSession, data_dir: str, early_share: float = 0.5
+) -> DataFrame:
     """Answers of a live request stream during which a retrained forest replaces the first one.
 
-    The first forest is selected when half of the catalogue has come in, and the second on all of
-    it while the stream goes on answering. Each request row gets one answer, which names the
-    ``model_version`` that gave it.
+    The first forest is selected when ``early_share`` of the catalogue has come in, and the second
+    on all of it while the stream goes on answering. Each request row gets one answer, which names
+    the ``model_version`` that gave it.
     """
     objects = Catalogue.of(read_table(spark, data_dir, "sky_objects"))
     registry = ModelRegistry(spark, work_folder(spark, "registry"))
-    registry.retrain(objects.where(random_draw(F.col(objects.key), seed=0) < 0.5))
+    registry.retrain(objects.where(random_draw(F.col(objects.key), seed=0) < early_share))
     job = scoring.AnswerWithLatestModel(spark, work_folder(spark, "answers"), registry)
-    with scratch_folder(spark) as scratch:
-        requests = Replay(read_table(spark, data_dir, "score_requests"), scratch, deliveries=3)
+    with replaying(read_table(spark, data_dir, "score_requests"), random_delivery(3)) as requests:
         (live,) = job.start(requests.stream, every="200 milliseconds")
         try:
-            requests.deliver_next()
+            requests.deliver(0)
             live.processAllAvailable()
-            requests.deliver_next()
+            requests.deliver(1)
             registry.retrain(objects)
-            requests.deliver_next()
+            requests.deliver(2)
             live.processAllAvailable()
         finally:
             live.stop()
@@ -141,4 +197,4 @@ def score_stream_with_retraining(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_table(job, table_path(data_dir, job.input_table))
+    return replay(job, spread(read_table(job.spark, data_dir, job.input_table)))

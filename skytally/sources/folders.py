@@ -86,12 +86,6 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or under ``path``, hidden ones included."""
-    file_system, resolved = _resolve(spark, path)
-    return file_system.getContentSummary(resolved).getFileCount()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     refuse_existing(spark, target)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.layout import MAX_BROADCAST_ROWS
+from skytally.operators.layout import fits_broadcast
 from skytally.sources import folders
 
 # Sparing the oldest part a shuffle takes a second scan of it, which pays once it is this many
@@ -21,7 +21,7 @@ class MergeTable:
     file under ``commits/`` lists it. A stop before then leaves the earlier state untouched. The
     same file records which batches are in, so a batch that is offered again is skipped.
 
-    ``combine`` reduces rows to one per ``key`` and must be associative. It is applied on reading
+    ``combine`` reduces the rows of each ``key`` and must be associative. It is applied on reading
     and whenever more than ``max_parts`` parts have piled up, so a merge costs about as much as its
     batch, not as the table. Leave it out if batches never share a key.
     """
@@ -48,27 +48,12 @@ class MergeTable:
         """The last finished state. Filters on the key reach the Parquet scan."""
         return self._combined(self._state()["parts"])
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys in ``wanted``, which should be cached.
-
-        Only the range of those keys is read, and it is not shuffled as long as they are few enough
-        to broadcast.
-        """
-        keys, leading = wanted.select(*self._key), F.col(self._key[0])
-        n_keys, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        if n_keys <= MAX_BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-        parts = self._state()["parts"]
-        in_range = self._scan(parts).where(leading.between(lowest, highest))
-        found = in_range.join(keys, self._key, "left_semi")
-        return self._combine(found) if self._may_share_keys(parts) else found
-
     def holds(self, source: str, sequence: int = 0) -> bool:
         """Whether that batch has been merged."""
         return self._state()["merged"].get(source, -1) >= sequence
 
     def merge(self, rows: DataFrame, source: str, sequence: int = 0) -> bool:
-        """Merge a batch with one row per key, and tell whether it was new.
+        """Merge a batch that is reduced already, and tell whether it was new.
 
         A batch is known by the name of its ``source``. A source that sends many batches, such as
         a stream, numbers them with a rising ``sequence``.
@@ -106,7 +91,7 @@ class MergeTable:
             return self._scan(parts)
         if _size(parts[:1]) >= _MOSTLY_UNCHANGED * _size(parts[1:]):
             changes = self._scan(parts[1:])
-            if changes.count() <= MAX_BROADCAST_ROWS:
+            if fits_broadcast(changes.select(*self._key)):
                 return self._patched(self._scan(parts[:1]), changes)
         return self._combine(self._scan(parts))
 

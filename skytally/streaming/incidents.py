@@ -8,16 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skytally.functions.times import utc_hour
 from skytally.operators.histograms import rank_hours, with_time
-from skytally.operators.incidents import newest_versions, reported_versions
-from skytally.operators.layout import cached
+from skytally.operators.incidents import reported_versions
 from skytally.sources.merge_table import MergeTable
-from skytally.streaming.job import (
-    STREAM_SOURCE,
-    StreamJob,
-    first_deliveries,
-    latest_counts,
-    merge_into,
-)
+from skytally.streaming.job import StreamJob, first_deliveries, latest_counts, merge_into
+from skytally.streaming.newest_hours import hour_moves
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -49,28 +43,9 @@ class ReportHistogram(_HistogramJob):
 class CorrectedHistogram(_HistogramJob):
     """Incidents per UTC hour of day, each counted at the hour that its newest report gives."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self._versions = MergeTable(
-            spark,
-            f"{output}/versions",
-            "incident_id BIGINT, hour INT, updated_at TIMESTAMP, report_id BIGINT",
-            ["incident_id"],
-            newest_versions,
-        )
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        versions = reported_versions(stream).select(
-            "incident_id", utc_hour(F.col("cdatetime")).alias("hour"), "updated_at", "report_id"
-        )
-        return {"histogram": versions.writeStream.foreachBatch(self._update)}
-
-    def _update(self, versions: DataFrame, batch_id: int) -> None:
-        with cached(newest_versions(versions)) as arrived:
-            before = self._versions.lookup(arrived)
-            # The moves are worked out from the versions as they were, so they are committed first.
-            self._histogram.merge(_moves(before, arrived), STREAM_SOURCE, batch_id)
-            self._versions.merge(arrived, STREAM_SOURCE, batch_id)
+        versions = reported_versions(stream).withColumn("hour", utc_hour(F.col("cdatetime")))
+        return {"histogram": merge_into(hour_moves(versions), self._histogram, _add_per_hour)}
 
 
 class HourlyIncidents(StreamJob):
@@ -121,18 +96,3 @@ class HourlyIncidents(StreamJob):
 
 def _add_per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour").agg(F.sum("n").alias("n"))
-
-
-def _moves(before: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per hour, the incidents that a batch brought in, less those that it took away."""
-    versions = before.withColumn("known", F.lit(True)).unionByName(
-        arrived, allowMissingColumns=True
-    )
-    incidents = versions.groupBy("incident_id").agg(
-        F.max_by("hour", F.struct("updated_at", "report_id")).alias("new_hour"),
-        F.max(F.when(F.col("known"), F.col("hour"))).alias("old_hour"),
-        F.count("known").alias("n_known"),
-    )
-    entering = F.struct(F.col("new_hour").alias("hour"), F.lit(1).cast("bigint").alias("n"))
-    leaving = F.struct(F.col("old_hour").alias("hour"), (-F.col("n_known")).alias("n"))
-    return _add_per_hour(incidents.select(F.inline(F.array(entering, leaving))))

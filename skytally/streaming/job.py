@@ -12,14 +12,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from skytally.session import is_local, temporary_defaults
 from skytally.sources.merge_table import MergeTable
 
 STREAM_SOURCE = "stream"
-# A backlog is worked off in batches of about this size, each of which is committed on its own.
-MAX_BATCH_BYTES = 256 * 1024**3
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -77,26 +74,6 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def read_inbox(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    max_batch_bytes: int = MAX_BATCH_BYTES,
-    is_table: bool = False,
-) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under ``folder``, whatever their age.
-
-    If the folder ``is_table``, its subfolders are partitions and supply the columns they name.
-    """
-    options = {
-        "recursiveFileLookup": not is_table,
-        "maxBytesPerTrigger": max_batch_bytes,
-        # By default Spark skips a file that was written a week before the newest one it has seen.
-        "maxFileAge": "36500d",
-    }
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Let one row per ``key`` through, however far apart its copies arrive; for update mode.
 

@@ -1,58 +1,66 @@
 """Feed a stored table to a streaming job, to build its result from history or to rehearse it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.layout import spread
+from skytally.functions.times import utc_date
 from skytally.sources import folders
-from skytally.sources.tables import SCHEMAS, read_as, write_table
-from skytally.streaming.job import MAX_BATCH_BYTES, StreamJob, read_inbox
+from skytally.sources.inboxes import read_inbox, read_text_inbox
+from skytally.sources.tables import write_table
+from skytally.sources.text_files import write_lines_by
+from skytally.streaming.job import StreamJob
 
 DELIVERIES = 3
-# Enough for several batches even if half of the files are checksums and markers.
-MIN_FILES_IN_PLACE = 12
+
+
+def random_delivery(deliveries: int = DELIVERIES) -> Column:
+    """Deals rows at random, so that a job meets them out of order and their copies far apart."""
+    return F.floor(F.rand(seed=0) * deliveries)
 
 
 class Replay:
-    """The rows of a table, unchanged, as deliveries that are released one by one to a stream.
+    """The rows of a table, unchanged, as numbered deliveries of files for a ``stream``.
 
-    Rows are dealt at random, so the job meets them out of order and their copies far apart.
+    The files are ``parquet``, ``json`` lines, or plain ``text`` in a folder per load day.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, deliveries: int = DELIVERIES) -> None:
-        self._spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, folder: str, delivery: Column, file_format: str) -> None:
+        self._spark = spark = rows.sparkSession
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        write_table(dealt, self._waiting, divide_by="delivery")
-        folders.make_folder(self._spark, self._inbox)
-        self.stream = read_inbox(self._spark, self._inbox, rows.schema)
+        folders.make_folder(spark, self._inbox)
+        dealt = rows.withColumn("delivery", delivery)
+        if file_format == "text":
+            dated = dealt.withColumn("day", utc_date(F.col("loaded_at")))
+            write_lines_by(dated, self._waiting, ["delivery", "day"])
+            self.stream = read_text_inbox(spark, self._inbox)
+            return
+        if file_format == "json":
+            dealt.write.partitionBy("delivery").json(self._waiting)
+        else:
+            write_table(dealt, self._waiting, divide_by="delivery")
+        self.stream = read_inbox(spark, self._inbox, rows.schema, file_format)
 
-    def deliver_next(self) -> None:
-        """Release the next delivery, if one is left."""
-        for name in folders.list_names(self._spark, self._waiting)[:1]:
-            target = f"{self._inbox}/{name.replace('=', '-')}"
-            folders.move(self._spark, f"{self._waiting}/{name}", target)
+    def deliver(self, number: int) -> None:
+        """Let the files of a delivery arrive, if it has any."""
+        source = f"{self._waiting}/delivery={number}"
+        if folders.exists(self._spark, source):
+            folders.move(self._spark, source, f"{self._inbox}/{number}")
 
 
-def replay(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run ``job`` over all ``rows``, stopping and resuming it after each delivery."""
-    with folders.scratch_folder(job.spark) as scratch:
-        feed = Replay(rows, scratch, deliveries)
-        for _ in range(deliveries):
-            feed.deliver_next()
-            job.run(feed.stream)
-    return job.result()
-
+@contextmanager
+def replaying(rows: DataFrame, delivery: Column, file_format: str = "parquet") -> Iterator[Replay]:
+    """Keep the deliveries of ``rows`` in the shared folder for the length of a block."""
+    with folders.scratch_folder(rows.sparkSession) as scratch:
+        yield Replay(rows, scratch, delivery, file_format)
 
-def replay_table(job: StreamJob, path: str) -> DataFrame:
-    """Run ``job`` over the whole Parquet table at ``path``, in several batches.
 
-    A table of many files is streamed where it lies. One with too few files to make several batches
-    is first dealt into deliveries.
-    """
-    spark = job.spark
-    if folders.count_files(spark, path) < MIN_FILES_IN_PLACE:
-        return replay(job, spread(read_as(spark, path, job.input_table)))
-    batch_bytes = min(folders.size_in_bytes(spark, path) // DELIVERIES, MAX_BATCH_BYTES)
-    job.run(read_inbox(spark, path, SCHEMAS[job.input_table], batch_bytes, is_table=True))
+def replay(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run ``job`` over all ``rows``, stopping and resuming it after each random delivery."""
+    with replaying(rows, random_delivery(deliveries)) as feed:
+        for number in range(deliveries):
+            feed.deliver(number)
+            job.run(feed.stream)
     return job.result()

@@ -26,15 +26,25 @@ class ScoringJob(StreamJob):
 
 
 class AnswerLog(ScoringJob):
-    """Appends one JSON answer per arriving row to ``output/answers``, without state or shuffle."""
+    """Appends one JSON answer per arriving row to ``output/answers``, without state or shuffle.
+
+    Given a ``model_id``, each answer names it, so that a log can go on under another model.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, model: Model, model_id: str | None = None
+    ) -> None:
+        super().__init__(spark, output, model)
+        self._stamp = {"model_id": F.lit(model_id)} if model_id else {}
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        answers = answer_requests(stream.select("request_id", "body"), self.model)
-        writer = answers.writeStream.format("json")
+        requests = stream.select("request_id", "body").withColumns(self._stamp)
+        writer = answer_requests(requests, self.model).writeStream.format("json")
         return {"answers": writer.options(path=f"{self.output}/answers", ignoreNullFields=True)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.json(f"{self.output}/answers", ANSWER_SCHEMA)
+        schema = f"{ANSWER_SCHEMA}, model_id STRING" if self._stamp else ANSWER_SCHEMA
+        return self.spark.read.json(f"{self.output}/answers", schema)
 
 
 class AnswerOnce(ScoringJob):

@@ -1,20 +1,15 @@
 """Word counts over text that keeps arriving."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skytally.functions.times import utc_date
-from skytally.operators.layout import cached
-from skytally.operators.word_counts import (
-    TOP_WORDS,
-    add_counts,
-    count_words,
-    explode_words,
-    top_words,
-)
+from skytally.operators.word_counts import TOP_WORDS, count_words, explode_words, top_words
 from skytally.sources.merge_table import MergeTable
-from skytally.streaming.job import STREAM_SOURCE, StreamJob, merge_into
+from skytally.streaming.job import StreamJob, latest_counts, merge_into
 
 
 class RunningWordCounts(StreamJob):
@@ -49,8 +44,8 @@ class RunningWordCounts(StreamJob):
 class DailyTopWords(StreamJob):
     """The ``k`` most frequent words of each UTC ``load_day``.
 
-    Late text can lift any word into an old list, so the full counts of every day are stored too.
-    A batch ranks only the days that it touches, and their new lists replace the old ones whole.
+    Late text can lift any word into an old list, so the count of every day and word is kept in
+    Spark's state. Counts only grow, so a new list lies within the old one and the batch's words.
     """
 
     input_table = "text_lines"
@@ -58,39 +53,64 @@ class DailyTopWords(StreamJob):
     def __init__(self, spark: SparkSession, output: str, k: int = TOP_WORDS) -> None:
         super().__init__(spark, output)
         self._k = k
-        self._counts = MergeTable(
-            spark,
-            f"{output}/counts",
-            "load_day DATE, word STRING, n BIGINT",
-            ["load_day", "word"],
-            lambda counts: add_counts(counts, ["load_day"]),
-        )
-        self._lists = MergeTable(
-            spark,
-            f"{output}/lists",
-            "load_day DATE, rank INT, word STRING, n BIGINT, batch_id BIGINT",
-            ["load_day", "rank"],
-            self._latest_lists,
-        )
+        schema = "load_day DATE, rank INT, word STRING, n BIGINT"
+        self._lists = MergeTable(spark, f"{output}/lists", schema, ["load_day"], self._rerank)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = stream.select(utc_date(F.col("loaded_at")).alias("load_day"), "line_text")
-        return {"lists": dated.writeStream.foreachBatch(self._update)}
+        counts = count_words(_with_load_day(stream), ["load_day"])
+        return {"lists": merge_into(counts, self._lists, self._rank)}
 
     def result(self) -> DataFrame:
-        return self._lists.read().drop("batch_id")
-
-    def _update(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(count_words(lines, ["load_day"])) as counts:
-            self._counts.merge(counts, STREAM_SOURCE, batch_id)
-            days = counts.select("load_day").distinct().selectExpr("string(load_day)").collect()
-        is_touched = F.col("load_day").isin([F.lit(day).cast("date") for (day,) in days])
-        touched = self._counts.read().where(is_touched)
-        lists = top_words(touched, self._k, ["load_day"])
-        stamped = lists.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._lists.merge(stamped, STREAM_SOURCE, batch_id)
+        return self._lists.read()
+
+    def _rank(self, counts: DataFrame) -> DataFrame:
+        return top_words(counts, self._k, ["load_day"]).select("load_day", "rank", "word", "n")
+
+    def _rerank(self, lists: DataFrame) -> DataFrame:
+        return self._rank(latest_counts("load_day", "word")(lists.drop("rank")))
+
+
+class WordHistory(StreamJob):
+    """For each UTC ``load_day`` and word, its count ``n_day`` and its count ``n_total`` so far.
+
+    Words are the pieces between single spaces. A batch stores the history of its own lines, and
+    histories add up, so text for an old day corrects the totals of all later ones.
+    """
+
+    input_table = "text_lines"
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        schema = "load_day DATE, word STRING, n_day BIGINT, n_total BIGINT"
+        self.history = MergeTable(spark, f"{output}/history", schema, ["word"], self._add_up)
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"history": merge_into(_with_load_day(stream), self.history, self._history_of)}
+
+    def result(self) -> DataFrame:
+        return self.history.read()
+
+    def totals_on(self, day: date) -> DataFrame:
+        """Each word's ``n_total`` as it stood at the end of ``day``."""
+        so_far = self.result().where(F.col("load_day") <= day)
+        return so_far.groupBy("word").agg(F.max("n_total").alias("n_total"))
 
     @staticmethod
-    def _latest_lists(lists: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy("load_day").orderBy(F.desc("batch_id")))
-        return lists.withColumn("age", age).where(F.col("age") == 1).drop("age")
+    def _history_of(lines: DataFrame) -> DataFrame:
+        counts = count_words(lines, ["load_day"], tokenizer="single_space")
+        return _with_totals(counts.withColumnRenamed("n", "n_day"))
+
+    @staticmethod
+    def _add_up(histories: DataFrame) -> DataFrame:
+        days = histories.groupBy("load_day", "word").agg(F.sum("n_day").alias("n_day"))
+        return _with_totals(days)
+
+
+def _with_load_day(lines: DataFrame) -> DataFrame:
+    return lines.select(utc_date(F.col("loaded_at")).alias("load_day"), "line_text")
+
+
+def _with_totals(days: DataFrame) -> DataFrame:
+    # A word has one row per day, however frequent it is.
+    so_far = F.sum("n_day").over(Window.partitionBy("word").orderBy("load_day"))
+    return days.select("load_day", "word", "n_day", so_far.alias("n_total"))

@@ -10,10 +10,11 @@ import pytest
 
 import skytally
 from skytally.cli import main
+from skytally.jobs.words import WordTotals
 from skytally.operators.catalogue_lines import RAW_COLUMNS
 from skytally.plans.incidents import INCIDENTS_UPSERT_SQL
-from skytally.sources.tables import read_table, table_path
-from tests.support import assert_same_result, rows_of, run_sql, written_lines
+from skytally.sources.tables import FEATURE_KEYS, read_table, table_path
+from tests.support import assert_same_result, rows_of, run_sql, utc, written_lines
 
 
 @pytest.fixture
@@ -28,6 +29,7 @@ def run(spark):
 @pytest.fixture
 def write(tmp_path):
     def write_file(name, *lines):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
         return tmp_path / name
 
@@ -74,6 +76,57 @@ def test_tuple_counts_are_made_ranked_and_loaded(spark, run, write, tmp_path, ca
     assert rows_of(loaded) == [("sea", 2), ("sky", 1)]
 
 
+def test_any_count_that_fits_64_bits_survives(spark, run, write, tmp_path, capsys):
+    counts = [("a", 12 * 10**9), ("b", 10**12), ("c", 9 * 10**18)]
+    # The count beyond 64 bits is made up for this test.
+    with_damage = [*counts, ("d", 2**63)]
+    write("runs/1/part-0", *[f"{word}\t{n}" for word, n in with_damage])
+    runs, tuples = tmp_path / "runs/*", write("tuples", *with_damage)
+    run("merge-counts", input=runs, output=tmp_path / "merged")
+    assert written_lines(tmp_path / "merged/totals") == [f"{word}\t{n}" for word, n in counts]
+    run("audit-counts", input=runs, output=tmp_path / "audit")
+    assert spark.read.parquet(str(tmp_path / "audit")).first().total == sum(n for _, n in counts)
+    run("start-totals", input=runs, table=tmp_path / "totals")
+    totals = WordTotals(spark, str(tmp_path / "totals")).table.read()
+    assert rows_of(totals.select("word", "n")) == counts
+    assert spark.read.parquet(str(tmp_path / "totals/malformed")).first().line_text == f"d\t{2**63}"
+    run("rank-counts", input=tuples, output=tmp_path / "ranked", top=1)
+    assert str(9 * 10**18) in capsys.readouterr().out
+    run("load-counts", input=tuples, output=tmp_path / "loaded")
+    loaded = spark.read.parquet(str(tmp_path / "loaded/status=ok"))
+    assert rows_of(loaded.select("word", "n")) == counts
+
+
+def test_an_export_with_object_ids_is_counted_on_request(run, write, tmp_path):
+    line = {"_id": {"$oid": "0" * 24}, "cdatetime": {"$date": "2024-01-01T05:00:00Z"}}
+    export = write("export.json", json.dumps(line), '{"cdatetime": "1/1/24 5:30"}')
+    run("export-histogram", "--any-id", input=export, output=tmp_path / "hours")
+    assert written_lines(tmp_path / "hours/histogram") == ['{"_id":{"hour":5},"N":2}']
+
+
+def test_a_layout_may_hold_an_offset(run, write, output):
+    times = ["2024-01-01T05:00:00+0100", "2024-01-01T04:00:00", "soon"]
+    source = write("times.json", *[json.dumps({"cdatetime": time}) for time in times])
+    layout = "yyyy-MM-dd'T'HH:mm:ss[Z]"
+    run("hour-histogram", input=source, output=output, format="json", layout=layout)
+    assert written_lines(output) == ['{"_id":{"hour":4},"N":2}', '{"_id":{"hour":null},"N":1}']
+
+
+def test_dump_and_restore_are_linked_only_by_files(spark, run, tmp_path, output, small_data):
+    run("dump-incidents", input=table_path(small_data, "incidents"), output=tmp_path / "dump")
+    run("restore-incidents", input=tmp_path / "dump", output=output)
+    counted = sum(json.loads(line)["N"] for line in written_lines(f"{output}/histogram"))
+    assert counted == read_table(spark, small_data, "incidents").count()
+
+
+def test_a_pruned_tree_is_deployable_and_explains_itself(spark, run, tmp_path, output, small_data):
+    objects = table_path(small_data, "sky_objects")
+    run("prune", models=small_data, input=objects, output=tmp_path / "pruned")
+    run("explain", "--model-id", "dt", models=tmp_path / "pruned", input=objects, output=output)
+    predictions = spark.read.parquet(output).select("prediction").distinct()
+    assert rows_of(predictions) == [("galaxy",), ("star",)]
+
+
 def test_hour_histograms(spark, run, write, tmp_path, small_data, capsys):
     reports = table_path(small_data, "incident_reports")
     run("hour-histogram", input=reports, output=tmp_path / "lenient")
@@ -145,6 +198,29 @@ def test_a_stream_catches_up_and_resumes(spark, run, tmp_path, output, small_dat
     assert len(written_lines(f"{output}/answers")) == requests.count()
 
 
+def test_json_requests_are_streamed_across_a_change_of_model(run, write, output, small_data):
+    # The requests are made up for this test.
+    request = json.dumps(dict.fromkeys(FEATURE_KEYS, 0.5), indent=4)
+    common = {"output": output, "models": small_data, "format": "files"}
+    inbox = write("inbox/1.json", request).parent
+    run("stream", "answer-log", "--model-id", "dt", input=inbox, **common)
+    write("inbox/2.json", request)
+    write("inbox/3.json", request[:-1])
+    run("stream", "answer-log", input=inbox, **common)
+    answers = map(json.loads, written_lines(f"{output}/answers"))
+    outcomes = sorted((answer["model_id"], "prediction" in answer) for answer in answers)
+    assert outcomes == [("dt", True), ("rf", False), ("rf", True)]
+
+
+def test_text_files_are_streamed_across_a_restart(spark, run, write, tmp_path, output):
+    common = {"input": write("inbox/a.txt", "sea sky").parent, "output": output, "format": "text"}
+    run("stream", "word-counts", **common)
+    write("inbox/2001-02-03/b.txt", "sea")
+    run("stream", "word-counts", snapshot=tmp_path / "counts", **common)
+    sea, sky = rows_of(spark.read.parquet(str(tmp_path / "counts")))
+    assert (sea[:3], sky[:2]) == (("sea", 2, utc(2001, 2, 3)), ("sky", 1))
+
+
 def test_a_named_query_is_written_as_a_table(spark, run, output, small_data):
     run("query", "event_hour_histogram", data=small_data, output=output)
     assert spark.read.parquet(output).columns == ["rank", "hour", "n"]

@@ -6,7 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skytally.operators.layout import broadcast_if_small, cached, checkpointed, spread
+from skytally.operators.layout import (
+    broadcast_if_small,
+    cached,
+    checkpointed,
+    fits_broadcast,
+    spread,
+)
 from skytally.operators.word_counts import add_counts
 from skytally.session import temporary_defaults
 from skytally.sources import folders
@@ -73,7 +79,7 @@ def test_small_batches_are_folded_without_rewriting_a_large_part(spark, open_tab
     parts = {Path(urlparse(file).path).parent for file in counts.read().inputFiles()}
     assert large_part in parts
     assert len(parts) <= 3
-    assert rows_of(counts.lookup(batch(a=0, absent=0))) == [("a", 6)]
+    assert rows_of(counts.read().where("word IN ('a', 'absent')")) == [("a", 6)]
 
 
 def test_a_small_change_is_read_without_shuffling_the_rest(spark, open_table):
@@ -96,6 +102,11 @@ def test_only_a_counted_small_side_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(numbers.join(broadcast_if_small(numbers, 99), "id"))
 
 
+def test_a_few_long_rows_are_not_broadcast(spark):
+    assert fits_broadcast(spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("word")))
+    assert not fits_broadcast(spark.range(100).select(F.repeat(F.lit("x"), 10**6).alias("word")))
+
+
 def test_only_an_input_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores

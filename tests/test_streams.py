@@ -12,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 from skytally.jobs.registry import ModelRegistry
 from skytally.learning.tuning import Search
 from skytally.operators.catalogue import Catalogue
+from skytally.plans import streams as queries
+from skytally.sources.inboxes import read_inbox
 from skytally.sources.merge_table import MergeTable
 from skytally.sources.tables import SCHEMAS
 from skytally.streaming import incidents, scoring, words
-from skytally.streaming.job import read_inbox
-from skytally.streaming.replay import replay, replay_table
+from skytally.streaming.job import StreamJob
+from skytally.streaming.replay import replay
 from tests.models import tiny_models
 from tests.support import rows_of, table, utc, written_lines
 
@@ -92,6 +94,18 @@ def test_late_text_lifts_an_unlisted_word_into_an_old_list(run_with_stop):
     ]
 
 
+def test_text_for_an_old_day_corrects_later_totals(spark, run_with_stop, output):
+    first, second = [(1, 1, "a", MONDAY), (1, 2, "a  a", TUESDAY)], [(2, 1, "a b\tc", MONDAY)]
+    assert run_with_stop(words.WordHistory, first, second) == [
+        (date(2024, 1, 1), "a", 2, 2),
+        (date(2024, 1, 1), "b\tc", 1, 1),
+        (date(2024, 1, 2), "", 1, 1),
+        (date(2024, 1, 2), "a", 2, 4),
+    ]
+    totals = words.WordHistory(spark, output).totals_on(date(2024, 1, 1))
+    assert rows_of(totals) == [("a", 2), ("b\tc", 1)]
+
+
 def test_text_stamped_by_an_unset_clock_gets_its_own_list(spark, output):
     lines = table(spark, [(1, 1, "a", utc(1, 1, 1))], "text_lines")
     lists = replay(words.DailyTopWords(spark, output), lines, deliveries=1)
@@ -201,16 +215,52 @@ def test_a_live_stream_takes_up_each_finished_model(spark, tmp_path, output):
     assert rows_of(answers) == [(1, "star", 1), (2, "star", 1), (3, "galaxy", 3)]
 
 
-@pytest.mark.parametrize(("n_files", "in_place"), [(1, False), (12, True)])
-def test_a_table_is_replayed_in_several_batches(spark, tmp_path, output, n_files, in_place):
-    path = str(tmp_path / "text_lines.parquet")
-    rows = [(1, line_no, "a b a", MONDAY) for line_no in range(120)]
-    table(spark, rows, "text_lines", n_files).write.parquet(path, partitionBy="line_text")
-    counts = replay_table(words.RunningWordCounts(spark, output), path)
+@pytest.mark.parametrize("n_files", [1, 12])
+def test_a_table_of_any_size_is_replayed_with_restarts(spark, tmp_path, monkeypatch, n_files):
+    def start_and_record(*arguments):
+        started.extend(start(*arguments))
+        return started[-1:]
+
+    start, started = StreamJob.start, []
+    monkeypatch.setattr(StreamJob, "start", start_and_record)
+    lines = table(spark, [(1, n, "a b a", MONDAY) for n in range(120)], "text_lines", n_files)
+    lines.write.parquet(str(tmp_path / "text_lines.parquet"), partitionBy="line_text")
+    counts = queries.word_count_stream(spark, str(tmp_path))
     assert rows_of(counts.select("word", "n")) == [("a", 240), ("b", 120)]
-    batches = list(Path(output, "progress", "counts", "sources", "0").glob("[0-9]*"))
-    assert len(batches) >= 3
-    assert all((path in batch.read_text()) == in_place for batch in batches)
+    assert [query.recentProgress[0].batchId for query in started] == [0, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "row", "expected"),
+    [
+        (
+            incidents.CorrectedHistogram,
+            lambda n, late: report(n + late, 100 * n, 6 if late else 5, MONDAY),
+            [(1, 5, 4990), (2, 6, 10)],
+        ),
+        (
+            words.DailyTopWords,
+            lambda n, late: (1, n, f"w{5000 - n}", MONDAY),
+            [(date(2024, 1, 1), rank, f"w{4990 + rank}", 2) for rank in (1, 2)],
+        ),
+    ],
+)
+def test_a_small_batch_costs_only_its_own_size(spark, tmp_path, output, job_type, row, expected):
+    job, inbox = job_type(spark, output), Inbox(spark, tmp_path, job_type.input_table)
+    inbox.deliver([row(n, False) for n in range(5000)])
+    job.run(inbox.stream)
+    stored = {part: part.read_bytes() for part in Path(output).glob("*/parts/*/*.parquet")}
+    # A batch that read anything stored would now fail.
+    for part in stored:
+        part.write_bytes(b"made unreadable by the test")
+    inbox.deliver([row(n, True) for n in range(10)])
+    (query,) = job.start(inbox.stream)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated <= 10 and state.numRowsTotal > 1000
+    for part, content in stored.items():
+        part.write_bytes(content)
+    assert rows_of(job.result())[:2] == expected
 
 
 def test_replaying_an_empty_table_gives_an_empty_result(spark, output):
