@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each reading the Parquet of the one before."""
+    """Apply the stages to the folder's ``documents``, with a Parquet table between each two."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     *earlier, (_, last) = STAGES
     with scratch_folder(spark) as scratch:
