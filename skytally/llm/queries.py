@@ -77,7 +77,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, less the lines that are common on its host."""
-    pages = spread(_read(spark, data_dir, "pages")).select(
+    pages = _read(spark, data_dir, "pages").select(
         "page_id", url_host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
     )
     return drop_site_boilerplate(stored(pages))

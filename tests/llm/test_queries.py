@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skytally.llm import queries
+from skytally.llm.__main__ import main
 from skytally.sources.tables import table_path
 from tests.llm.support import DOCUMENTS, by_id, edited, speech, with_clashing_columns
 from tests.support import assert_same_result, table
@@ -53,6 +54,13 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, medium_dat
     assert sum(found[i].lang_pred == truth[i] for i in held_out) >= 0.98 * len(held_out)
 
 
+def test_the_command_line_writes_a_result(spark, medium_data, output):
+    main(["drop-boilerplate", "--data", medium_data, "--output", output])
+    pages = spark.read.parquet(output).collect()
+    assert len(pages) == spark.read.parquet(table_path(medium_data, "pages")).count()
+    assert 0 < sum(page.n_dropped for page in pages) < sum(page.n_lines for page in pages) / 2
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = {n: speech(n % 2, n, 300) for n in range(60)}
     texts |= {100: None, 101: "1 2 3", 102: texts[2], 104: edited(texts[4], 1, 2)}
