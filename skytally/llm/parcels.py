@@ -1,10 +1,15 @@
 """Shuffling many tiny records as compressed parcels, one for each batch and destination.
 
-A shuffle row costs far more than a record of twenty bytes, so records that go to the same shard
-travel together. The caller picks enough shards for one of them to fit in memory.
+A shuffle row costs far more than a record of twenty bytes, so records that go the same way travel
+together. The caller picks enough shards for one of them to fit in memory. With more shards than a
+batch could fill parcels for, records go to a range of shards first and are repacked there.
+
+A task that is run again must pack the same parcels, so its input has to be stored or sorted.
 """
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,41 +23,40 @@ from skytally.llm.tasks import Batches, map_batches, runs_of_rows
 
 PARCELS = "kind STRING, shard INT, payload BINARY"
 
+_FAN_OUT = 4096
 _ARROW_PARCELS = pa.schema({"kind": pa.string(), "shard": pa.int32(), "payload": pa.binary()})
 
 
+def shards_for(rows: DataFrame, total: int, per_shard: int) -> int:
+    """Enough shards for ``total`` units of work, and equally many for each task."""
+    tasks = shuffle_partitions(rows)
+    return tasks * (1 + total // (tasks * per_shard))
+
+
 class Route:
     """One ``kind`` of record, with its NumPy layout, on its way to one of so many ``shards``."""
 
     def __init__(self, kind: str, layout: np.dtype, shards: int) -> None:
         self._kind, self._layout, self._shards = kind, layout, shards
+        # How many shards a parcel stands for on each leg of the way.
+        self._spans = [1]
+        while shards > self._spans[0] * _FAN_OUT:
+            self._spans.insert(0, self._spans[0] * _FAN_OUT)
 
     def pack(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         """Parcels in which records with equal 64-bit ``keys`` are bound for the same shard."""
-        shards = (mix(keys) % self._shards).astype(np.min_scalar_type(self._shards))
-        order = np.argsort(shards, kind="stable")
-        shards = shards[order]
-        starts = run_starts(shards).tolist()
-        columns = [records[name][order] for name in self._layout.names]
-        compress = zstandard.ZstdCompressor(level=1).compress
-        payloads = [
-            compress(b"".join([column[start:end].tobytes() for column in columns]))
-            for start, end in zip(starts, [*starts[1:], len(shards)])
-        ]
-        kinds = [self._kind] * len(starts)
-        return pa.record_batch([kinds, shards[starts].astype(np.int32), payloads], _ARROW_PARCELS)
+        return self._pack(records, (mix(keys) % self._shards).astype(np.uint32), self._spans[0])
 
     def reduce(
         self, parcels: DataFrame, function: Callable[[np.ndarray], Batches], schema: str
     ) -> DataFrame:
         """Shuffle the parcels of this kind, and call ``function`` on the records of each shard."""
-
-        def each_shard(batches: Batches) -> Batches:
-            for _, rows in runs_of_rows(batches, "shard"):
-                yield from function(np.concatenate([self._unpack(row["payload"]) for row in rows]))
-
-        dealt = self._own(parcels).repartitionById(shuffle_partitions(parcels), F.col("shard"))
-        return map_batches(dealt.sortWithinPartitions("shard"), each_shard, schema)
+        parcels = self._own(parcels)
+        for span, next_span in pairwise(self._spans):
+            stop = F.col("shard") + F.pmod(F.hash("payload"), F.lit(span))
+            relay = partial(self._relay, span, next_span)
+            parcels = self._gather(parcels.withColumn("shard", stop), span, relay, PARCELS)
+        return self._gather(parcels, 1, lambda _, records: function(records), schema)
 
     def rows(self, parcels: DataFrame) -> DataFrame:
         """The records of this kind as rows of BIGINT columns, without a shuffle."""
@@ -61,7 +65,7 @@ class Route:
         def unpack_all(batches: Batches) -> Batches:
             for batch in batches:
                 for payload in batch["payload"]:
-                    records = self._unpack(payload.as_py())
+                    records = self._unpack(payload.as_py(), self._spans[0])
                     yield pa.record_batch({name: records[name].astype(np.int64) for name in names})
 
         schema = ", ".join(f"{name} BIGINT" for name in names)
@@ -70,10 +74,46 @@ class Route:
     def _own(self, parcels: DataFrame) -> DataFrame:
         return parcels.where(F.col("kind") == self._kind).select("shard", "payload")
 
-    def _unpack(self, payload: bytes) -> np.ndarray:
-        content = zstandard.decompress(payload)
-        records = np.empty(len(content) // self._layout.itemsize, self._layout)
-        for name, (field, offset) in self._layout.fields.items():
+    def _gather(
+        self,
+        parcels: DataFrame,
+        span: int,
+        visit: Callable[[int, np.ndarray], Batches],
+        schema: str,
+    ) -> DataFrame:
+        def each_shard(batches: Batches) -> Batches:
+            for shard, rows in runs_of_rows(batches, "shard"):
+                records = np.concatenate([self._unpack(row["payload"], span) for row in rows])
+                yield from visit(shard, records)
+
+        dealt = parcels.repartitionById(shuffle_partitions(parcels), F.col("shard"))
+        return map_batches(dealt.sortWithinPartitions("shard"), each_shard, schema)
+
+    def _relay(self, span: int, next_span: int, stop: int, records: np.ndarray) -> Batches:
+        yield self._pack(records, stop - stop % span + records["shard_in_span"], next_span)
+
+    def _pack(self, records: np.ndarray, shards: np.ndarray, span: int) -> pa.RecordBatch:
+        firsts = (shards // span * span).astype(np.min_scalar_type(self._shards))
+        order = np.argsort(firsts, kind="stable")
+        firsts = firsts[order]
+        starts = run_starts(firsts).tolist()
+        columns = [records[name][order] for name in self._layout.names]
+        if span > 1:
+            columns.append(shards[order] % span)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        payloads = [
+            compress(b"".join([column[start:end].tobytes() for column in columns]))
+            for start, end in pairwise([*starts, len(firsts)])
+        ]
+        kinds = [self._kind] * len(starts)
+        return pa.record_batch([kinds, firsts[starts].astype(np.int32), payloads], _ARROW_PARCELS)
+
+    def _unpack(self, payload: bytes, span: int) -> np.ndarray:
+        layout, content = self._layout, zstandard.decompress(payload)
+        if span > 1:
+            layout = np.dtype([*layout.descr, ("shard_in_span", "u4")])
+        records = np.empty(len(content) // layout.itemsize, layout)
+        for name, (field, offset) in layout.fields.items():
             records[name] = np.frombuffer(content, field, len(records), offset * len(records))
         return records
 
