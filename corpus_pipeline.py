@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.llm.exact_dedup import drop_exact_duplicates
 from skytally.llm.frames import stored
-from skytally.llm.jaccard_join import drop_near_duplicates
+from skytally.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from skytally.llm.language_id import keep_identified
 from skytally.llm.mixing import repeat_documents
-from skytally.llm.queries import NEAR_DUPLICATES, language_model, mix, pack
+from skytally.llm.queries import language_model, mix, pack
 from skytally.operators.layout import spread
 from skytally.sources.folders import scratch_folder
 from skytally.sources.tables import table_path
@@ -29,7 +29,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATES)
+    return drop_near_duplicates(docs, JaccardJoin(shingle_words=5, threshold=0.8))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
