@@ -109,7 +109,8 @@ class WordTotals:
         """
         by_week = lines.withColumn("last_week", utc_week(F.col("loaded_at")))
         counts = count_words(by_week, ["last_week"]).withColumn("n_before", F.lit(0).cast("bigint"))
-        with cached(counts):
+        # In order of weeks, the cache lets each batch skip the blocks of all the others.
+        with cached(counts.sortWithinPartitions("last_week")) as counts:
             for (week,) in counts.selectExpr("string(last_week)").distinct().collect():
                 batch = counts.where(F.col("last_week").eqNullSafe(F.lit(week).cast("date")))
                 self.table.merge(batch, f"{delivery}, week of {week}")
