@@ -2,9 +2,12 @@
 
 A window's *seed* is its substring of half the length with the least hash. Neighbouring windows
 mostly have the same seed, and such a run of windows is a *fragment*. Every window lies in exactly
-one fragment, whose key is a hash of the seed.
+one fragment, whose key is a hash of the seed. In text of a short period, such as a ruler of dashes,
+a fragment is followed by copies of itself; these are only counted, as its *echoes*.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -14,15 +17,24 @@ _WINDOWS_AT_ONCE = 1 << 15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
+class Fragments(NamedTuple):
+    """Where fragments lie in their texts. Each comes ``echoes`` more times, ``period`` apart."""
+
+    text_number: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    echoes: np.ndarray
+    period: np.ndarray
+    key: np.ndarray
+
+
 def longest_fragment(window: int) -> int:
-    """The length of a fragment whose seed begins as its first window's end and ends as a start."""
+    """The length of a fragment whose seed ends its first window and starts its last."""
     return 2 * window - _seed_length(window)
 
 
-def cut_fragments(
-    data: np.ndarray, bounds: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each fragment's text number, start in that text, length and key."""
+def cut_fragments(data: np.ndarray, bounds: np.ndarray, window: int) -> Fragments:
+    """The fragments of the texts that lie in ``data`` between ``bounds``."""
     changes, seeds = _seed_changes(data, window)
     past_last_window = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.sort(np.concatenate((changes, bounds, past_last_window)), kind="stable")
@@ -32,7 +44,12 @@ def cut_fragments(
     starts, texts = cuts[:-1][inside], texts[inside]
     seeds = seeds[np.searchsorted(changes, starts, "right") - 1]
     keys = hash_at(data, seeds, _seed_length(window))
-    return texts, starts - bounds[texts], np.diff(cuts)[inside] + window - 1, keys
+    windows = np.diff(cuts)[inside]
+    lengths = windows + window - 1
+    firsts = np.flatnonzero(~_is_echo(data, starts, lengths, keys, texts))
+    echoes, texts = np.diff(firsts, append=len(keys)) - 1, texts[firsts]
+    starts, periods = starts[firsts] - bounds[texts], windows[firsts] * (echoes > 0)
+    return Fragments(texts, starts, lengths[firsts], echoes, periods, keys[firsts].view(np.int64))
 
 
 def hash_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -52,6 +69,20 @@ def padded_rows(
     return rows
 
 
+def _is_echo(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, texts: np.ndarray
+) -> np.ndarray:
+    """Whether each fragment has the same bytes as the one before it in its text."""
+    alike = np.flatnonzero(keys[1:] == keys[:-1]) + 1
+    alike = alike[(lengths[alike] == lengths[alike - 1]) & (texts[alike] == texts[alike - 1])]
+    words, is_echo = _words(data), np.zeros(len(keys), bool)
+    for shift in range(0, lengths[alike].max(initial=0), 8):
+        shifts = np.clip(lengths[alike] - 8, 0, shift)
+        alike = alike[words[starts[alike] + shifts] == words[starts[alike - 1] + shifts]]
+    is_echo[alike] = True
+    return is_echo
+
+
 def _seed_changes(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the seed changes, and where the new seed starts."""
     length = _seed_length(window)

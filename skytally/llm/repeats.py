@@ -4,8 +4,9 @@ Two suffixes with a long common prefix begin with the same window, and so in fra
 key (see :mod:`skytally.llm.fragments`). The suffix array therefore falls into independent buckets:
 
 1. Only keys and places are shuffled, to learn which fragments have a key that occurs again.
-2. Those fragments' bytes go to their buckets, whose interval trees give the repeat groups.
-3. A crowded key is spread over all shards by document. The windows that are first in their shard
+2. The stretches of text that hold them are set aside, and their fragments go to the buckets, whose
+   interval trees give the repeat groups.
+3. A crowded key is spread over all shards by place. The windows that are first in their shard
    then meet, keyed by all their bytes, in a second scan.
 """
 
@@ -15,25 +16,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import joined_bytes, ranges, run_starts, slabs
 from skytally.llm.fragments import cut_fragments, hash_at, longest_fragment, padded_rows
-from skytally.llm.frames import one_per_id, shuffle_partitions, stored, text_bytes
-from skytally.llm.parcels import PARCELS, Route, records_of
+from skytally.llm.frames import lookup, one_per_id, stored, text_bytes
+from skytally.llm.parcels import PARCELS, Route, records_of, shards_for
 from skytally.llm.suffix_array import Occurrences, find_repeats
 from skytally.llm.tasks import Batches, map_batches
 from skytally.operators.layout import spread
 from skytally.sources.folders import scratch_folder
 
-_PLACE_FIELDS = [("key", "i8"), ("doc_id", "i8"), ("start", "u4"), ("length", "u2")]
+_PLACE_FIELDS = [
+    ("doc_id", "i8"),
+    ("start", "u4"),
+    ("length", "u2"),
+    ("echoes", "u4"),
+    ("period", "u2"),
+]
 _PLACE = np.dtype(_PLACE_FIELDS)
-_SIGHTING = np.dtype([*_PLACE_FIELDS, ("copies", "u4")])
+_SIGHTING = np.dtype([("key", "i8"), *_PLACE_FIELDS, ("copies", "u4")])
 _KEY_COUNT = np.dtype([("key", "i8"), ("copies", "i8")])
-_REPEAT = np.dtype([("first_doc_id", "i8"), ("first_start", "u4"), *_PLACE_FIELDS[1:]])
+_REPEAT = np.dtype([("first_doc_id", "i8"), ("first_start", "u4"), *_PLACE_FIELDS])
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+_DOCUMENT_SPANS = f"doc_id BIGINT, spans {_SPANS}"
 
+_STRETCH_WINDOWS = 1 << 20
 _FRAGMENTS_AT_ONCE = 1 << 15
 # A key beyond the most crowded so many has less than one part in so many of all fragments.
 _MAX_CROWDED_KEYS = 1_000_000
@@ -59,15 +68,19 @@ class RepeatSearch:
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Every occurrence (``doc_id``, ``start``) of every maximal repeat, in UTF-8 bytes.
 
-    ``first_doc_id``, ``first_start`` and ``length`` name the group. Repeats are maximal within
-    fragments, so a long one comes as a chain of overlapping groups. One with a crowded key comes as
-    a group per shard, whose first occurrences are joined by groups of single windows. Odd rows are
-    treated as in :func:`remove_repeats`.
+    ``first_doc_id``, ``first_start`` and ``length`` name the group. A repeat that holds a more
+    frequent one, longer than a fragment, comes as the parts on either side of that. One with a
+    crowded key comes as a group per shard, and a further group joins their first occurrences. Odd
+    rows are treated as in :func:`remove_repeats`.
     """
     texts = _texts(docs)
     scan = _Scan(texts, search)
     with scratch_folder(docs.sparkSession) as scratch:
-        return stored(scan.repeats.rows(scan.run(texts, scratch)))
+        found = scan.repeats.rows(scan.run(texts, scratch))
+        each = found.withColumn("echo", F.explode(F.sequence(F.lit(0), "echoes")))
+        start = (F.col("start") + F.col("echo") * F.col("period")).alias("start")
+        occurrences = each.select("first_doc_id", "first_start", "doc_id", start, "length")
+        return stored(_chained(stored(occurrences, scratch)))
 
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -85,7 +98,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     scan = _Scan(texts, search)
     with scratch_folder(docs.sparkSession) as scratch:
         found = scan.run(texts, scratch)
-        spans = stored(scan.repeats.reduce(found, _later_spans, f"doc_id BIGINT, spans {_SPANS}"))
+        spans = stored(scan.repeats.reduce(found, _later_spans, _DOCUMENT_SPANS))
     schema = f"doc_id BIGINT, n_bytes BIGINT, spans {_SPANS}, kept BINARY"
     marked = texts.join(spans, "doc_id", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -97,16 +110,37 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread(named.select(F.col("doc_id").cast("long"), text_bytes().alias("text")))
 
 
+def _chained(occurrences: DataFrame) -> DataFrame:
+    """Put a repeat that spans fragments together from the overlapping groups that lie alike."""
+    start, end = F.col("first_start"), F.col("first_start") + F.col("length")
+    group = ["first_doc_id", "first_start", "length"]
+    layout = F.bit_xor(F.xxhash64("doc_id", F.col("start") - start)).alias("layout")
+    in_order = Window.partitionBy("first_doc_id", "layout").orderBy(start, end)
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        occurrences.groupBy(*group)
+        .agg(layout)
+        .withColumn("after_gap", reached < start)
+        .withColumn("chain", F.count_if("after_gap").over(in_order))
+        .groupBy("first_doc_id", "layout", "chain")
+        .agg(F.min(F.struct(start, "length")).alias("head"), F.max(end).alias("end"))
+        .select("first_doc_id", "head.*", "end")
+    )
+    heads = lookup(occurrences, chains, group, "inner")
+    return heads.withColumn("length", F.col("end") - start).drop("end")
+
+
 class _Scan:
     """The steps of one search, and the routes by which their records travel."""
 
     def __init__(self, texts: DataFrame, search: RepeatSearch) -> None:
         total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        tasks = shuffle_partitions(texts)
-        shards = tasks * (1 + total_bytes // (tasks * search.shard_bytes))
+        shards = shards_for(texts, total_bytes, search.shard_bytes)
         self._window, self._width = search.min_length, longest_fragment(search.min_length)
         self._crowded_above = search.bucket_fragments
-        self._layout = np.dtype([*_PLACE_FIELDS, ("crowded", "?"), ("text", "u1", (self._width,))])
+        self._layout = np.dtype(
+            [("key", "i8"), *_PLACE_FIELDS, ("crowded", "?"), ("text", "u1", (self._width,))]
+        )
         self._sightings = Route("sighting", _SIGHTING, shards)
         self._places = Route("place", _PLACE, shards)
         self._key_counts = Route("key count", _KEY_COUNT, 1)
@@ -115,33 +149,54 @@ class _Scan:
 
     def run(self, texts: DataFrame, scratch: str) -> DataFrame:
         """Parcels of all occurrences of repeats, bound for the shards of their documents."""
-        sightings = map_batches(texts, self._sight, PARCELS)
+        whole = {"start": F.lit(0), "end": F.length("text")}
+        in_order = texts.sortWithinPartitions("doc_id").withColumns(whole)
+        sightings = map_batches(self._stretches(in_order), self._sight, PARCELS)
         recurring = stored(self._sightings.reduce(sightings, self._recurring, PARCELS), scratch)
         counts = self._key_counts.rows(recurring).orderBy(F.desc("copies"), "key")
         keys = counts.limit(_MAX_CROWDED_KEYS).toArrow()["key"].to_numpy()
         crowded = texts.sparkSession.sparkContext.broadcast(keys)
-        places = self._places.reduce(recurring, _per_document, "doc_id BIGINT, places BINARY")
-        fragments = map_batches(
-            texts.join(places, "doc_id"), lambda batches: self._copy_out(batches, crowded), PARCELS
-        )
+        spans = self._places.reduce(recurring, _merged_spans, _DOCUMENT_SPANS)
+        marked = texts.join(spans, "doc_id").select("doc_id", "text", F.inline("spans"))
+        stretches = stored(self._stretches(marked), scratch)
+        fragments = map_batches(stretches, lambda rows: self._copy_out(rows, crowded), PARCELS)
         first = stored(self._fragments.reduce(fragments, self._scan_shard, PARCELS), scratch)
         return first.union(self._fragments.reduce(first, self._scan_shard, PARCELS))
 
+    def _stretches(self, spans: DataFrame) -> DataFrame:
+        """The ``text`` from ``start`` to ``end``, in bounded parts that have each window once."""
+        overlap, first = self._window - 1, F.col("first")
+        firsts = F.sequence("start", F.col("end") - self._window, F.lit(_STRETCH_WINDOWS))
+        length = F.least(F.col("end") - first, F.lit(_STRETCH_WINDOWS + overlap))
+        part = F.substring("text", (first + 1).cast("int"), length.cast("int"))
+        return (
+            spans.where(F.col("end") - F.col("start") > overlap)
+            .withColumn("first", F.explode(firsts))
+            .select("doc_id", first.alias("start"), part.alias("text"))
+        )
+
+    def _cut(self, batches: Batches, layout: np.dtype) -> Iterator[np.ndarray]:
+        """The fragments of each slab of stretches, with their bytes if ``layout`` has room."""
+        for rows in (batch[slab] for batch in batches for slab in slabs(batch["text"])):
+            data, bounds = joined_bytes(rows["text"])
+            fields = cut_fragments(data, bounds, self._window)._asdict()
+            row, start = fields.pop("text_number"), fields.pop("start")
+            if "text" in layout.names:
+                starts = bounds[row] + start
+                fields["text"] = padded_rows(data, starts, fields["length"], self._width)
+            doc_ids, shifts = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
+            yield records_of(layout, doc_id=doc_ids[row], start=shifts[row] + start, **fields)
+
     def _sight(self, batches: Batches) -> Batches:
         """Send each key of a slab to its shard once, with the number of its copies.
 
-        The further copies are known to recur. They count as none and go by their document.
+        The further copies are known to recur. They count as none and go by their place.
         """
-        for batch in batches:
-            for slab in slabs(batch["text"]):
-                data, bounds = joined_bytes(batch["text"][slab])
-                text, start, length, key = cut_fragments(data, bounds, self._window)
-                doc_id = batch["doc_id"][slab].to_numpy()[text]
-                seen = records_of(_SIGHTING, key=key, doc_id=doc_id, start=start, length=length)
-                order = np.argsort(key)
-                firsts = run_starts(key[order])
-                seen["copies"][order[firsts]] = np.diff(firsts, append=len(key))
-                yield self._sightings.pack(seen, np.where(seen["copies"], seen["key"], doc_id))
+        for seen in self._cut(batches, _SIGHTING):
+            order = np.argsort(seen["key"])
+            firsts = run_starts(seen["key"][order])
+            seen["copies"][order[firsts]] = np.diff(firsts, append=len(seen))
+            yield self._sightings.pack(seen, np.where(seen["copies"], seen["key"], _by_place(seen)))
 
     def _recurring(self, seen: np.ndarray) -> Batches:
         order = np.argsort(seen["key"])
@@ -156,21 +211,10 @@ class _Scan:
         yield self._key_counts.pack(crowded, crowded["key"])
 
     def _copy_out(self, batches: Batches, crowded: Broadcast[np.ndarray]) -> Batches:
-        for batch in batches:
-            for slab in slabs(batch["text"]):
-                data, bounds = joined_bytes(batch["text"][slab])
-                packed, place_bounds = joined_bytes(batch["places"][slab])
-                places = packed.view(_PLACE)
-                origins = np.repeat(bounds[:-1], np.diff(place_bounds) // _PLACE.itemsize)
-                starts = origins + places["start"]
-                fragments = records_of(
-                    self._layout,
-                    text=padded_rows(data, starts, places["length"], self._width),
-                    crowded=np.isin(places["key"], crowded.value),
-                    **{name: places[name] for name in _PLACE.names},
-                )
-                by = np.where(fragments["crowded"], places["doc_id"], places["key"])
-                yield self._fragments.pack(fragments, by)
+        for fragments in self._cut(batches, self._layout):
+            fragments["crowded"] = np.isin(fragments["key"], crowded.value)
+            by = np.where(fragments["crowded"], _by_place(fragments), fragments["key"])
+            yield self._fragments.pack(fragments, by)
 
     def _scan_shard(self, shard: np.ndarray) -> Batches:
         repeats = []
@@ -197,6 +241,8 @@ class _Scan:
             doc_id=fragments["doc_id"][found.fragment],
             start=fragments["start"][found.fragment] + found.offset,
             length=found.length,
+            echoes=fragments["echoes"][found.fragment],
+            period=fragments["period"][found.fragment],
         )
 
     def _undecided_windows(self, fragments: np.ndarray, later: Occurrences) -> np.ndarray:
@@ -215,10 +261,17 @@ class _Scan:
             doc_id=fragments["doc_id"][rows],
             start=fragments["start"][rows] + offsets,
             length=self._window,
+            echoes=fragments["echoes"][rows],
+            period=fragments["period"][rows],
             text=padded_rows(data, starts, np.full(len(rows), self._window), self._width),
         )
 
 
+def _by_place(records: np.ndarray) -> np.ndarray:
+    """A routing key that spreads records as evenly as the text that they come from."""
+    return records["doc_id"] + records["start"] // _STRETCH_WINDOWS
+
+
 def _whole_buckets(shard: np.ndarray) -> Iterator[np.ndarray]:
     """Parts of a shard that are small enough to sort, each in order of document and start."""
     order = np.lexsort((shard["start"], shard["doc_id"]))
@@ -226,22 +279,20 @@ def _whole_buckets(shard: np.ndarray) -> Iterator[np.ndarray]:
     return (shard.take(order[parts == part]) for part in np.unique(parts))
 
 
-def _per_document(places: np.ndarray) -> Batches:
-    places = places[np.argsort(places["doc_id"], kind="stable")]
-    firsts = run_starts(places["doc_id"])
-    packed = [part.tobytes() for part in np.split(places, firsts[1:])]
-    yield pa.record_batch({"doc_id": places["doc_id"][firsts], "places": packed})
+def _later_spans(repeats: np.ndarray) -> Batches:
+    """The spans of the occurrences that an earlier document has too."""
+    return _merged_spans(repeats[repeats["doc_id"] > repeats["first_doc_id"]])
 
 
-def _later_spans(repeats: np.ndarray) -> Batches:
-    """Merge the occurrences that an earlier document has too into maximal spans per document."""
-    later = repeats[repeats["doc_id"] > repeats["first_doc_id"]]
-    if not len(later):
+def _merged_spans(places: np.ndarray) -> Batches:
+    """Per document, the maximal spans that the places cover."""
+    if not len(places):
         return
-    doc_ids, numbers = np.unique(later["doc_id"], return_inverse=True)
+    doc_ids, numbers = np.unique(places["doc_id"], return_inverse=True)
     # With the document's number in the high half, spans of different documents cannot touch.
-    starts = (numbers << 32) + later["start"]
-    starts, ends = np.sort(starts), np.sort(starts + later["length"])
+    starts = (numbers << 32) + places["start"]
+    ends = starts + places["length"] + places["echoes"] * places["period"]
+    starts, ends = np.sort(starts), np.sort(ends)
     gaps = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, gaps)], ends[np.append(gaps, True)]
     spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])

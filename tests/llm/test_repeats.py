@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skytally.llm.fragments import cut_fragments
 from skytally.llm.repeats import RepeatSearch, remove_repeats, repeat_groups
 from skytally.llm.suffix_array import find_repeats
 from tests.llm.support import by_id, edited, prose, texts_table, with_clashing_columns
@@ -41,6 +42,7 @@ def test_removal_matches_brute_force(spark, search):
     texts += [f"{prose(n, n % 9)} {edited(passage, n, n % 4)} {prose(-n, 5)}" for n in range(60)]
     texts += [None, "", "a" * 49, "a" * 50, "a" * 51, "a" * 400] * 2
     texts += ["ab" * 90, "ba" * 30, "\0" * 70] * 2
+    texts += [f"{n}{'abcab'[: n % 5 + 1] * n}{'abc' * (n % 31)}" for n in range(10, 90, 3)]
     chooser.shuffle(texts)
     assert removed(texts_table(spark, texts), search) == brute_force(texts, 50)
 
@@ -65,11 +67,20 @@ def test_a_passage_at_the_end_of_a_very_long_text(spark):
     assert result[1] == (len(long), [(len(long) - 80, len(long))], long[:-80].encode())
 
 
-def test_a_group_lists_all_occurrences(spark):
-    passage = prose(6, 20)[:50]
-    texts = [f"{'<[({'[i] * i}{passage}{'>])}'[i]}" for i in range(4)]
+def test_a_very_long_run_of_one_letter_is_few_fragments(spark):
+    run = "=" * 5_000_000
+    data = np.frombuffer(run[:100_000].encode(), np.uint8)
+    assert len(cut_fragments(data, np.array([0, len(data)]), 50).key) == 1
+    result = removed(texts_table(spark, [run[:50], f"a{run}b"]))
+    assert result[1] == (len(run) + 2, [(1, len(run) + 1)], b"ab")
+
+
+def test_a_group_is_a_whole_passage_with_all_its_occurrences(spark):
+    long, short = prose(6, 200)[:700], prose(8, 20)[:50]
+    texts = [f"{'<[({'[i] * i}{long}{'>])}'[i]}{short * (i > 1)}" for i in range(4)]
     groups = sorted(map(tuple, repeat_groups(texts_table(spark, texts)).collect()))
-    assert groups == [(0, 0, i, i, 50) for i in range(4)]
+    assert groups[:4] == [(0, 0, i, i, 700) for i in range(4)]
+    assert groups[4:] == [(2, 703, 2, 703, 50), (2, 703, 3, 704, 50)]
 
 
 @settings(deadline=None)
