@@ -54,6 +54,8 @@ def rows_of(frame):
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # DuckDB's operator cache now and then fails an assertion of its own on recursive queries.
+        connection.execute("SET enable_caching_operators = false")
         for name in SCHEMAS:
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return pa.table(connection.sql(sql))
