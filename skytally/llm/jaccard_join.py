@@ -4,7 +4,7 @@ Two sets that link share a token of their prefixes under every total order of th
 pair is verified, on the words themselves, only where the filters of all orders agree. As only
 connected components are wanted, no pair is verified that is connected already:
 
-1. Documents whose prefix is mostly their own drop out, and equal sets get one representative.
+1. Documents whose whole prefix is their own drop out, and equal sets get one representative.
 2. The rest meet in bounded tiles around their busiest prefix token. That connects most of a group
    of near copies at a cost that is linear in its size.
 3. They are then dealt into bounded blocks. Two blocks form a tile if, under every order, they share
@@ -19,10 +19,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.llm.arrays import slabs
 from skytally.llm.components import smallest_reachable
 from skytally.llm.frames import (
     lookup,
@@ -34,13 +34,14 @@ from skytally.llm.frames import (
     with_group_totals,
     without_ids,
 )
-from skytally.llm.shingles import GlobalOrders, Similarity, fit_orders
+from skytally.llm.shingle_counts import ShingleCounts
+from skytally.llm.shingles import Similarity
 from skytally.llm.tasks import Batches, map_batches, runs_of_rows
 from skytally.operators.layout import broadcast_if_small, spread
 from skytally.sources.folders import scratch_folder
 
 _BLOCK_SHINGLES = 250_000
-_TOKENS = pa.list_(pa.int64())
+_MEMBERS = "doc_id BIGINT, text BINARY, size BIGINT, digest BINARY, prefixes ARRAY<ARRAY<BIGINT>>"
 
 
 @dataclass(frozen=True)
@@ -83,88 +84,39 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    spark, similarity = docs.sparkSession, join.similarity
     texts = spread(docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")))
-    orders = spark.sparkContext.broadcast(fit_orders(texts, similarity, join.orders))
-    with scratch_folder(spark) as scratch:
-        sketches = stored(_sketches(texts, similarity, orders), scratch)
-        copies = with_group_totals(_linkable(sketches), ["digest"], first=F.min("doc_id"))
+    counts = ShingleCounts(texts, join.similarity)
+    with scratch_folder(docs.sparkSession) as scratch:
+        sets = counts.per_document(texts, scratch)
+        linkable = sets.where(F.col("shared").isNotNull())
+        linkable = only_ids(texts, linkable).join(linkable, "doc_id")
+        members = stored(_with_prefixes(linkable, counts, join), scratch)
+        copies = with_group_totals(members, ["digest"], first=F.min("doc_id"))
         copies = stored(copies.select("doc_id", "first"), scratch)
-        firsts = only_ids(texts, copies.where(F.col("doc_id") == F.col("first")))
-        members = stored(_with_prefixes(firsts, similarity, orders), scratch)
-        roots = _connect(members, join, scratch).toDF("first", "root")
+        firsts = only_ids(members, copies.where(F.col("doc_id") == F.col("first")))
+        roots = _connect(firsts, join, scratch).toDF("first", "root")
         component = F.coalesce("root", "first", "doc_id").alias("component_id")
-        placed = sketches.join(lookup(copies, roots, ["first"]), "doc_id", "left")
-        result = stored(placed.select("doc_id", F.col("size").alias("n_shingles"), component))
-    orders.destroy()
-    return result
+        placed = sets.join(lookup(copies, roots, ["first"]), "doc_id", "left")
+        return stored(placed.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
-def _sketches(
-    texts: DataFrame, similarity: Similarity, orders: Broadcast[GlobalOrders]
-) -> DataFrame:
-    """Each set's ``size`` and ``digest``, and a ``probe`` of which a partner has ``needed`` tokens.
-
-    The probe is the first order's prefix at twice its length. The first ``n`` common shingles of
-    two linked sets lie within the first ``slack + n`` of each, and the smallest possible partner
-    has the least room for them.
-    """
-
-    def sketch(batches: Batches) -> Batches:
-        for batch in batches:
-            sizes, digests, probes, needed = [], [], [], []
-            for hashes in similarity.hashed_sets(batch["text"]):
-                slack = similarity.slack(len(hashes))
-                least_partner = len(hashes) - slack
-                sizes.append(len(hashes))
-                digests.append(hashlib.sha256(hashes).digest())
-                probes.append(orders.value.prefix(hashes, 0, 2 * slack + 1))
-                needed.append(min(similarity.slack(least_partner) + 1, least_partner))
-            yield pa.record_batch(
-                [batch["doc_id"], sizes, digests, pa.array(probes, _TOKENS), needed],
-                ["doc_id", "size", "digest", "probe", "needed"],
-            )
-
-    schema = "doc_id BIGINT, size BIGINT, digest BINARY, probe ARRAY<BIGINT>, needed BIGINT"
-    return map_batches(texts, sketch, schema)
-
-
-def _linkable(sketches: DataFrame) -> DataFrame:
-    """The documents of whose probe enough tokens are in some other probe."""
-    private = (
-        sketches.select("doc_id", F.explode("probe").alias("token"))
-        .groupBy("token")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
-    )
-    spare = (F.size("probe") - F.col("needed")).alias("spare")
-    return (
-        sketches.where(F.col("size") > 0)
-        .select("doc_id", "digest", spare)
-        .join(private, "doc_id", "left")
-        .where(F.coalesce("private", F.lit(0)) <= F.col("spare"))
-        .select("doc_id", "digest")
-    )
+def _with_prefixes(linkable: DataFrame, counts: ShingleCounts, join: JaccardJoin) -> DataFrame:
+    """Each text with a ``digest`` of its set, and its ``prefixes`` under all orders."""
+    similarity = join.similarity
 
+    def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, bounds = similarity.hashed_sets(rows["text"])
+        sets = np.split(hashes, bounds[1:-1])
+        frequencies = map(counts.frequencies, sets, rows["shared"].to_pylist())
+        prefixes = [list(similarity.prefixes(*one, join.orders)) for one in zip(sets, frequencies)]
+        digests = [hashlib.sha256(one).digest() for one in sets]
+        columns = {name: rows[name] for name in ("doc_id", "text", "size")}
+        return pa.record_batch({**columns, "digest": digests, "prefixes": prefixes})
 
-def _with_prefixes(
-    texts: DataFrame, similarity: Similarity, orders: Broadcast[GlobalOrders]
-) -> DataFrame:
-    def add(batches: Batches) -> Batches:
-        each_order = range(len(orders.value))
-        for batch in batches:
-            sizes, prefixes = [], []
-            for hashes in similarity.hashed_sets(batch["text"]):
-                length = similarity.slack(len(hashes)) + 1
-                sizes.append(len(hashes))
-                prefixes.append([orders.value.prefix(hashes, i, length) for i in each_order])
-            columns = [*batch.columns, sizes, pa.array(prefixes, pa.list_(_TOKENS))]
-            yield pa.record_batch(columns, ["doc_id", "text", "size", "prefixes"])
+    def describe_all(batches: Batches) -> Batches:
+        return (describe(batch[slab]) for batch in batches for slab in slabs(batch["text"]))
 
-    schema = "doc_id BIGINT, text BINARY, size BIGINT, prefixes ARRAY<ARRAY<BIGINT>>"
-    return map_batches(texts, add, schema)
+    return map_batches(linkable, describe_all, _MEMBERS)
 
 
 def _connect(members: DataFrame, join: JaccardJoin, scratch: str) -> DataFrame:
@@ -174,7 +126,8 @@ def _connect(members: DataFrame, join: JaccardJoin, scratch: str) -> DataFrame:
         F.max_by("token", F.struct("holders", "token")).alias("family")
     )
     hubs = stored(_with_block(hubs, join), scratch)
-    seats = hubs.select(
+    # The further orders deal a large family anew, which ties its blocks together.
+    seats = hubs.where((F.col("order") == 0) | (F.col("blocks") > 1)).select(
         "doc_id",
         F.col("block").alias("tile"),
         F.col("doc_id").alias("label"),
@@ -206,11 +159,11 @@ def _shared_postings(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_block(rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Deal each ``family`` into as many blocks as keep them bounded in documents and shingles."""
+    """Deal each ``family`` into enough ``blocks`` to bound their documents and shingles."""
     needed = F.greatest(F.count("*") / join.block_documents, F.sum("size") / _BLOCK_SHINGLES)
     share = F.pmod(F.xxhash64("family", "doc_id"), F.col("blocks"))
     dealt = with_group_totals(rows, ["family"], blocks=F.ceil(needed))
-    return dealt.withColumn("block", F.xxhash64("family", share)).drop("blocks")
+    return dealt.withColumn("block", F.xxhash64("family", share))
 
 
 def _blocks(hubs: DataFrame, roots: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -1,21 +1,17 @@
 """Word shingles of texts, and their prefixes under several global orders."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
 
-from skytally.llm.arrays import bounds_of, mix, ranges, run_starts, slabs, split_words
-from skytally.llm.tasks import Batches, map_batches, runs_of_rows
+from skytally.llm.arrays import bounds_of, mix, ranges, split_words
 
-_CELL_BITS = 21
-_GRADE_BITS = 4
-_STRIPES = 512
+_GRADE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -57,64 +53,28 @@ class Similarity:
         counts = np.maximum(lengths - self.words + 1, np.minimum(lengths, 1))
         return hashes[ranges(starts[:-1], counts)], bounds_of(counts)
 
-    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Each text's distinct shingle hashes, sorted."""
-        for slab in slabs(texts):
-            hashes, bounds = self.hashes(texts[slab])
-            for start, end in pairwise(bounds.tolist()):
-                ordered = np.sort(hashes[start:end])
-                yield ordered[run_starts(ordered)]
-
-
-class GlobalOrders:
-    """Total orders of all shingles: rare before common, and then each by a shuffle of its own."""
-
-    def __init__(self, grades: np.ndarray, count: int) -> None:
-        self._grades = grades
-        self._factors = _odd_factors(count)
-
-    def __len__(self) -> int:
-        return len(self._factors)
-
-    def prefix(self, hashes: np.ndarray, order: int, length: int) -> np.ndarray:
-        """The first ``length`` shingles of a set, as tokens that stand for them in this order."""
-        grades = self._grades[hashes >> (64 - _CELL_BITS)].astype(np.uint64)
-        shuffled = (hashes * self._factors[order]) >> _GRADE_BITS
-        tokens = (grades << (64 - _GRADE_BITS)) | shuffled
-        return np.sort(tokens)[:length].astype(np.int64)
-
-
-def fit_orders(texts: DataFrame, similarity: Similarity, count: int) -> GlobalOrders:
-    """Grade shingles by how common they are in the binary column ``text`` of all ``texts``.
-
-    Shingles are counted in a table of fixed size, so rare ones share their cells. That affects how
-    well prefixes filter, never which documents link.
-    """
-
-    def count_cells(batches: Batches) -> Batches:
-        cells = np.zeros(1 << _CELL_BITS, np.int64)
-        for batch in batches:
-            for slab in slabs(batch["text"]):
-                hashes, _ = similarity.hashes(batch["text"][slab])
-                np.add.at(cells, (hashes >> (64 - _CELL_BITS)).view(np.int64), 1)
-        stripes = [stripe.tobytes() for stripe in np.split(cells.astype(np.uint32), _STRIPES)]
-        if cells.any():
-            yield pa.record_batch({"stripe": np.arange(_STRIPES), "counts": stripes})
-
-    def add_stripes(batches: Batches) -> Batches:
-        for stripe, rows in runs_of_rows(batches, "stripe"):
-            total = sum(np.frombuffer(row["counts"], np.uint32).astype(float) for row in rows)
-            yield pa.record_batch({"stripe": [stripe], "counts": [total.astype("f4").tobytes()]})
-
-    schema = "stripe BIGINT, counts BINARY"
-    partial = map_batches(texts.select("text"), count_cells, schema)
-    in_order = partial.repartition("stripe").sortWithinPartitions("stripe")
-    counts = np.zeros((_STRIPES, (1 << _CELL_BITS) // _STRIPES), np.float32)
-    for stripe, totals in map_batches(in_order, add_stripes, schema).collect():
-        counts[stripe] = np.frombuffer(totals, np.float32)
-    grades = np.log2(np.maximum(counts.ravel() / (counts.mean() + 1), 1))
-    return GlobalOrders(np.minimum(grades, (1 << _GRADE_BITS) - 1).astype(np.uint8), count)
-
-
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same, with each text's hashes sorted and distinct."""
+        hashes, bounds = self.hashes(texts)
+        for start, end in pairwise(bounds.tolist()):
+            hashes[start:end].sort()
+        is_new = np.ones(len(hashes) + 1, bool)
+        is_new[1:-1] = hashes[1:] != hashes[:-1]
+        is_new[bounds] = True
+        places = np.flatnonzero(is_new)
+        return hashes[places[:-1]], np.searchsorted(places, bounds)
+
+    def prefixes(self, hashes: np.ndarray, frequencies: np.ndarray, orders: int) -> np.ndarray:
+        """A set's prefix under each global order, as rows of tokens that stand for its shingles.
+
+        All orders put rare shingles first, by powers of two, and each shuffles those of one power
+        in a way of its own.
+        """
+        grades = np.frexp(frequencies)[1].astype(np.uint64) << (64 - _GRADE_BITS)
+        tokens = grades | (hashes * _odd_factors(orders)[:, None]) >> _GRADE_BITS
+        return np.sort(tokens)[:, : self.slack(len(hashes)) + 1].astype(np.int64)
+
+
+@cache
 def _odd_factors(count: int) -> np.ndarray:
     return mix(np.arange(1, count + 1)) | np.uint64(1)
