@@ -83,7 +83,9 @@ def with_shuffled_rank(rows: DataFrame, keys: Sequence[str], seed: int) -> DataF
     shifts = sizes.select("_group", "_range", (so_far - F.col("count")).alias("_before"))
     in_range = Window.partitionBy("_group", "_range").orderBy("_draw", *rows.columns)
     rank = F.col("_before") + F.row_number().over(in_range) - 1
-    return drawn.join(shifts, ["_group", "_range"]).select(*rows.columns, rank.alias("rank"))
+    # A merge join leaves the rows partitioned by range, as the window needs them.
+    shifted = drawn.join(shifts.hint("merge"), ["_group", "_range"])
+    return shifted.select(*rows.columns, rank.alias("rank"))
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
