@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import slabs
-from skytally.llm.frames import text_bytes, with_fields
+from skytally.llm.frames import text_bytes, with_fields, with_shuffled_rank
 from skytally.llm.output_codes import CodeClassifier, fit_code_classifier
 from skytally.llm.tasks import column_function
-from skytally.operators.ranking import top
 
 UNDETERMINED = "und"
 # Each sampled document gives one excerpt of each length, so that short texts are learned as well.
@@ -39,7 +38,8 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000) -> Language
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     quota = max(sample_rows // max(labelled.select("lang").distinct().count(), 1), 1)
     usable = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
-    picked = top(usable.select("lang", "draw").distinct(), ["draw"], quota, ["lang"])
+    ranked = with_shuffled_rank(usable.select("lang", "draw").distinct(), ["lang"], seed=0)
+    picked = ranked.where(F.col("rank") < quota)
     places = F.greatest(F.length("text") - F.col("length") + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("draw", "length"), places) + 1).cast("int")
     excerpts = (
