@@ -11,8 +11,12 @@ from skytally.session import temporary_defaults
 from skytally.sources.folders import work_folder
 from skytally.sources.tables import write_table
 
-# Once a step is written, nothing reads its shuffle files again.
-_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORE_SETTINGS = {
+    # Once a step is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold a whole batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def stored(rows: DataFrame, scratch: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
-"""How frequent every shingle of a corpus is: estimated for common ones, and exact for the rest.
+"""How frequent every shingle of a corpus is: roughly for common ones, closely for the rest.
 
 A table of fixed size counts all shingles first. Those in a crowded cell are *common*, and their
-cell's count will do. No other shingle can crowd a task, so those are shuffled and counted exactly.
+cell's count will do. No other shingle can crowd a task, so those are shuffled and counted by a
+*tag*, the start of their hash. Tags are so long that few shingles share one; those that do share
+their count too, which changes how well prefixes filter but never which documents link.
 """
 
 from itertools import pairwise
@@ -22,10 +24,7 @@ _STRIPES = 256
 # A cell is crowded if it has this much more than twice the mean.
 _CROWDED_BY = 64
 _SHINGLES_PER_SHARD = 2_000_000
-
-_HOLDING = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("size", "u4")])
-_TALLY = np.dtype([*_HOLDING.descr, ("holders", "u4"), ("private", "u4")])
-_SHARED = np.dtype([("shingle", "u8"), ("holders", "u4")])
+_TAGS_PER_SHINGLE = 16
 
 
 class ShingleCounts:
@@ -33,12 +32,18 @@ class ShingleCounts:
 
     def __init__(self, texts: DataFrame, similarity: Similarity) -> None:
         cells = _count_cells(texts, similarity)
-        shards = shards_for(texts, int(cells.sum()), _SHINGLES_PER_SHARD)
+        total = int(cells.sum())
+        shards = shards_for(texts, total, _SHINGLES_PER_SHARD)
         cells[cells <= 2 * cells.mean() + _CROWDED_BY] = 0
         self._similarity = similarity
         self._crowded = texts.sparkSession.sparkContext.broadcast(cells)
-        self._holdings = Route("holding", _HOLDING, shards)
-        self._tallies = Route("tally", _TALLY, shards)
+        self._tag_bytes = min((total * _TAGS_PER_SHINGLE).bit_length() // 8 + 1, 8)
+        tag, document = ("tag", f"S{self._tag_bytes}"), [("doc_id", "i8"), ("size", "u4")]
+        self._holding = np.dtype([tag, *document])
+        self._shared = np.dtype([tag, ("holders", "u4")])
+        self._tally = np.dtype([*self._shared.descr, *document, ("private", "u4")])
+        self._holdings = Route("holding", self._holding, shards)
+        self._tallies = Route("tally", self._tally, shards)
 
     def per_document(self, texts: DataFrame, scratch: str) -> DataFrame:
         """Each ``doc_id`` with its set's ``size`` and the packed counts of its ``shared`` shingles.
@@ -48,14 +53,21 @@ class ShingleCounts:
         holdings = map_batches(texts.sortWithinPartitions("doc_id"), self._send_holdings, PARCELS)
         schema = "doc_id BIGINT, size BIGINT, shared BINARY"
         with scratch_folder(texts.sparkSession) as passing:
-            tallies = stored(self._holdings.reduce(holdings, self._tally, PARCELS), passing)
+            tallies = stored(self._holdings.reduce(holdings, self._count, PARCELS), passing)
             return stored(self._tallies.reduce(tallies, self._sum_up, schema), scratch)
 
     def frequencies(self, hashes: np.ndarray, shared: bytes) -> np.ndarray:
         """The frequency of each of a document's sorted shingles; every holder gets the same."""
-        counts, frequencies = np.frombuffer(shared, _SHARED), np.maximum(self._estimate(hashes), 1)
-        frequencies[np.searchsorted(hashes, counts["shingle"])] = counts["holders"]
-        return frequencies
+        counts, frequencies = np.frombuffer(shared, self._shared), self._estimate(hashes)
+        tags, counted = _numbers(self._tags(hashes)), _numbers(counts["tag"])
+        places = np.searchsorted(tags, counted)
+        is_own = tags.take(places, mode="clip") == counted
+        holders = np.ones(len(tags))
+        holders[places[is_own]] = counts["holders"][is_own]
+        return np.where(frequencies > 0, frequencies, holders[np.searchsorted(tags, tags)])
+
+    def _tags(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.astype(">u8").view("S8").astype(f"S{self._tag_bytes}")
 
     def _estimate(self, hashes: np.ndarray) -> np.ndarray:
         return self._crowded.value[_cells_of(hashes)]
@@ -67,22 +79,23 @@ class ShingleCounts:
                 hashes, bounds = self._similarity.hashed_sets(batch["text"][slab])
                 ids, sizes = batch["doc_id"][slab].to_numpy(), np.diff(bounds)
                 is_rare, rows = self._estimate(hashes) == 0, np.arange(len(ids))
-                shingles = np.append(hashes[is_rare], mix(ids))
+                tags = self._tags(np.append(hashes[is_rare], mix(ids)))
                 rows = np.append(np.repeat(rows, sizes)[is_rare], rows)
-                held = records_of(_HOLDING, shingle=shingles, doc_id=ids[rows], size=sizes[rows])
-                yield self._holdings.pack(held, shingles)
+                held = records_of(self._holding, tag=tags, doc_id=ids[rows], size=sizes[rows])
+                yield self._holdings.pack(held, _numbers(tags))
 
-    def _tally(self, held: np.ndarray) -> Batches:
+    def _count(self, held: np.ndarray) -> Batches:
         """Report each shared shingle to its holders, and of the others only how many there are."""
-        order = np.argsort(held["shingle"])
-        counts = np.diff(run_starts(held["shingle"][order]), append=len(held))
+        tags = _numbers(held["tag"])
+        order = np.argsort(tags)
+        counts = np.diff(run_starts(tags[order]), append=len(held))
         holders = np.empty(len(held), np.uint32)
         holders[order] = np.repeat(counts, counts)
         shared, alone = np.flatnonzero(holders > 1), np.flatnonzero(holders == 1)
         runs = run_starts(held["doc_id"][alone])
         rows = np.append(shared, alone[runs])
-        tallies = records_of(_TALLY, doc_id=held["doc_id"][rows], size=held["size"][rows])
-        tallies["shingle"][: len(shared)] = held["shingle"][shared]
+        tallies = records_of(self._tally, doc_id=held["doc_id"][rows], size=held["size"][rows])
+        tallies["tag"][: len(shared)] = held["tag"][shared]
         tallies["holders"][: len(shared)] = holders[shared]
         tallies["private"][len(shared) :] = np.diff(runs, append=len(alone))
         yield self._tallies.pack(tallies, tallies["doc_id"])
@@ -93,8 +106,9 @@ class ShingleCounts:
         ids, sizes = (tallies[name][order[firsts]].astype(np.int64) for name in ("doc_id", "size"))
         private = np.add.reduceat(tallies["private"][order].astype(np.int64), firsts) - 1
         may_link = (sizes > 0) & (private <= self._similarity.slack(sizes))
-        counts = records_of(_SHARED, **{name: tallies[name][order] for name in _SHARED.names})
-        is_shared = (counts["holders"] > 0) & (counts["shingle"] != mix(tallies["doc_id"][order]))
+        tags, holders = tallies["tag"][order], tallies["holders"][order]
+        counts = records_of(self._shared, tag=tags, holders=holders)
+        is_shared = holders > 0
         shared = [
             counts[start:end][is_shared[start:end]].tobytes() if wanted else None
             for (start, end), wanted in zip(pairwise([*firsts, len(order)]), may_link)
@@ -130,3 +144,8 @@ def _count_cells(texts: DataFrame, similarity: Similarity) -> np.ndarray:
 
 def _cells_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _CELL_BITS)).view(np.int64)
+
+
+def _numbers(tags: np.ndarray) -> np.ndarray:
+    """Tags as integers in the same order, which sort much faster."""
+    return tags.astype("S8").view(">u8").astype(np.uint64)

@@ -33,8 +33,17 @@ def assert_exact(spark, texts, join):
     return expected
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(3, 0.9, block_documents=5), JaccardJoin()])
-def test_groups_on_both_sides_of_the_threshold(spark, join):
+@pytest.mark.parametrize(
+    ("join", "tags_collide"),
+    [
+        (JaccardJoin(3, 0.9, block_documents=5), False),
+        (JaccardJoin(), False),
+        (JaccardJoin(), True),
+    ],
+)
+def test_groups_on_both_sides_of_the_threshold(spark, monkeypatch, join, tags_collide):
+    if tags_collide:
+        monkeypatch.setattr("skytally.llm.shingle_counts._TAGS_PER_SHINGLE", 0)
     chooser, texts = random.Random(2), []
     for group, size in enumerate([150, 30, 9, 4, 3, 2, 2, 2, 1, 1]):
         base = "A shared opening line\n" + prose(group, chooser.randrange(80, 160))
