@@ -23,8 +23,13 @@ _CELL_BITS = 20
 _STRIPES = 256
 # A cell is crowded if it has this much more than twice the mean.
 _CROWDED_BY = 64
-_SHINGLES_PER_SHARD = 2_000_000
-_TAGS_PER_SHINGLE = 16
+_SHINGLES_PER_SHARD = 4_000_000
+
+# Six bytes leave over ten tags for each shingle of 100 TB of text.
+_TAG = "S6"
+_HOLDING = np.dtype([("tag", _TAG), ("doc_id", "i8"), ("size", "u4")])
+_TALLY = np.dtype([*_HOLDING.descr, ("holders", "u4"), ("private", "u4")])
+_SHARED = np.dtype([("tag", _TAG), ("holders", "u4")])
 
 
 class ShingleCounts:
@@ -32,18 +37,12 @@ class ShingleCounts:
 
     def __init__(self, texts: DataFrame, similarity: Similarity) -> None:
         cells = _count_cells(texts, similarity)
-        total = int(cells.sum())
-        shards = shards_for(texts, total, _SHINGLES_PER_SHARD)
+        shards = shards_for(texts, int(cells.sum()), _SHINGLES_PER_SHARD)
         cells[cells <= 2 * cells.mean() + _CROWDED_BY] = 0
         self._similarity = similarity
         self._crowded = texts.sparkSession.sparkContext.broadcast(cells)
-        self._tag_bytes = min((total * _TAGS_PER_SHINGLE).bit_length() // 8 + 1, 8)
-        tag, document = ("tag", f"S{self._tag_bytes}"), [("doc_id", "i8"), ("size", "u4")]
-        self._holding = np.dtype([tag, *document])
-        self._shared = np.dtype([tag, ("holders", "u4")])
-        self._tally = np.dtype([*self._shared.descr, *document, ("private", "u4")])
-        self._holdings = Route("holding", self._holding, shards)
-        self._tallies = Route("tally", self._tally, shards)
+        self._holdings = Route("holding", _HOLDING, shards)
+        self._tallies = Route("tally", _TALLY, shards)
 
     def per_document(self, texts: DataFrame, scratch: str) -> DataFrame:
         """Each ``doc_id`` with its set's ``size`` and the packed counts of its ``shared`` shingles.
@@ -58,17 +57,14 @@ class ShingleCounts:
 
     def frequencies(self, hashes: np.ndarray, shared: bytes) -> np.ndarray:
         """The frequency of each of a document's sorted shingles; every holder gets the same."""
-        counts, frequencies = np.frombuffer(shared, self._shared), self._estimate(hashes)
-        tags, counted = _numbers(self._tags(hashes)), _numbers(counts["tag"])
+        counts, frequencies = np.frombuffer(shared, _SHARED), self._estimate(hashes)
+        tags, counted = _numbers(_tags(hashes)), _numbers(counts["tag"])
         places = np.searchsorted(tags, counted)
         is_own = tags.take(places, mode="clip") == counted
         holders = np.ones(len(tags))
         holders[places[is_own]] = counts["holders"][is_own]
         return np.where(frequencies > 0, frequencies, holders[np.searchsorted(tags, tags)])
 
-    def _tags(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.astype(">u8").view("S8").astype(f"S{self._tag_bytes}")
-
     def _estimate(self, hashes: np.ndarray) -> np.ndarray:
         return self._crowded.value[_cells_of(hashes)]
 
@@ -79,9 +75,9 @@ class ShingleCounts:
                 hashes, bounds = self._similarity.hashed_sets(batch["text"][slab])
                 ids, sizes = batch["doc_id"][slab].to_numpy(), np.diff(bounds)
                 is_rare, rows = self._estimate(hashes) == 0, np.arange(len(ids))
-                tags = self._tags(np.append(hashes[is_rare], mix(ids)))
+                tags = _tags(np.append(hashes[is_rare], mix(ids)))
                 rows = np.append(np.repeat(rows, sizes)[is_rare], rows)
-                held = records_of(self._holding, tag=tags, doc_id=ids[rows], size=sizes[rows])
+                held = records_of(_HOLDING, tag=tags, doc_id=ids[rows], size=sizes[rows])
                 yield self._holdings.pack(held, _numbers(tags))
 
     def _count(self, held: np.ndarray) -> Batches:
@@ -94,7 +90,7 @@ class ShingleCounts:
         shared, alone = np.flatnonzero(holders > 1), np.flatnonzero(holders == 1)
         runs = run_starts(held["doc_id"][alone])
         rows = np.append(shared, alone[runs])
-        tallies = records_of(self._tally, doc_id=held["doc_id"][rows], size=held["size"][rows])
+        tallies = records_of(_TALLY, doc_id=held["doc_id"][rows], size=held["size"][rows])
         tallies["tag"][: len(shared)] = held["tag"][shared]
         tallies["holders"][: len(shared)] = holders[shared]
         tallies["private"][len(shared) :] = np.diff(runs, append=len(alone))
@@ -107,7 +103,7 @@ class ShingleCounts:
         private = np.add.reduceat(tallies["private"][order].astype(np.int64), firsts) - 1
         may_link = (sizes > 0) & (private <= self._similarity.slack(sizes))
         tags, holders = tallies["tag"][order], tallies["holders"][order]
-        counts = records_of(self._shared, tag=tags, holders=holders)
+        counts = records_of(_SHARED, tag=tags, holders=holders)
         is_shared = holders > 0
         shared = [
             counts[start:end][is_shared[start:end]].tobytes() if wanted else None
@@ -146,6 +142,10 @@ def _cells_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _CELL_BITS)).view(np.int64)
 
 
+def _tags(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(">u8").view("S8").astype(_TAG)
+
+
 def _numbers(tags: np.ndarray) -> np.ndarray:
     """Tags as integers in the same order, which sort much faster."""
     return tags.astype("S8").view(">u8").astype(np.uint64)
