@@ -7,6 +7,7 @@ import pytest
 
 from skytally.llm.components import smallest_reachable
 from skytally.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_components
+from skytally.llm.shingles import Similarity
 from tests.llm.support import edited, prose, texts_table, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -42,8 +43,13 @@ def assert_exact(spark, texts, join):
     ],
 )
 def test_groups_on_both_sides_of_the_threshold(spark, monkeypatch, join, tags_collide):
+    class FewTags(Similarity):
+        def hashes(self, texts):
+            hashes, bounds = Similarity.hashes(self, texts)
+            return hashes & 0xFFF0_0000_0000_FFFF, bounds
+
     if tags_collide:
-        monkeypatch.setattr("skytally.llm.shingle_counts._TAGS_PER_SHINGLE", 0)
+        monkeypatch.setattr("skytally.llm.jaccard_join.Similarity", FewTags)
     chooser, texts = random.Random(2), []
     for group, size in enumerate([150, 30, 9, 4, 3, 2, 2, 2, 1, 1]):
         base = "A shared opening line\n" + prose(group, chooser.randrange(80, 160))
