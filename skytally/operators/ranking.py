@@ -38,30 +38,42 @@ def top(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFr
 def with_running_total(rows: DataFrame, order: Order, weight: str) -> DataFrame:
     """Rank all rows in a total ``order``, adding ``rank``, ``running_total`` and ``total``.
 
-    The rows are cut into ranges of the order. Each range is ranked on its own and shifted by the
-    totals of those before it, which make one row per shuffle partition.
+    The rows are cut into ranges of the order. Each range is numbered on its own and shifted by the
+    totals of those before it, which make one row per shuffle partition. ``weight`` is an integer
+    and never null. Where it is the same all through a range, as in the long tail of a vocabulary,
+    the running total is a product; only the other ranges are shuffled again to be added up.
     """
-    # Range bounds are sampled anew by every job, so both uses must read the same stored ranges.
-    ranges = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
-    ranges = checkpointed(ranges)
-    sizes = checkpointed(
-        ranges.groupBy("part").agg(F.count("*").alias("size"), F.sum(weight).alias("weight"))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    # Range bounds are sampled anew by every job, so all uses must read the same stored ranges.
+    ranges = checkpointed(in_order.withColumns(numbers))
+    placed = ranges.join(F.broadcast(_range_offsets(ranges, weight)), "part")
+    place = F.col("serial") - F.col("first_serial") + 1
+    added_up = F.sum(weight).over(Window.partitionBy("part").orderBy("serial"))
+    even = placed.where("is_even").withColumn("in_range", place * F.col(weight))
+    uneven = placed.where(~F.col("is_even")).withColumn("in_range", added_up)
+    return even.union(uneven).select(
+        *rows.columns,
+        (F.col("rows_before") + place).alias("rank"),
+        (F.col("weight_before") + F.col("in_range")).alias("running_total"),
+        "total",
+    )
+
+
+def _range_offsets(ranges: DataFrame, weight: str) -> DataFrame:
+    """Per ``part``, the rows and the weight before it, and whether all its rows weigh the same."""
+    sizes = ranges.groupBy("part").agg(
+        F.count("*").alias("size"),
+        F.sum(weight).alias("weight"),
+        F.min("serial").alias("first_serial"),
+        (F.min(weight) == F.max(weight)).alias("is_even"),
     )
     parts_so_far = Window.orderBy("part")
-    offsets = sizes.select(
+    return checkpointed(sizes).select(
         "part",
+        "first_serial",
+        "is_even",
         (F.sum("size").over(parts_so_far) - F.col("size")).alias("rows_before"),
         (F.sum("weight").over(parts_so_far) - F.col("weight")).alias("weight_before"),
         F.sum("weight").over(Window.partitionBy()).alias("total"),
     )
-    rows_so_far = (
-        Window.partitionBy("part")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return ranges.join(F.broadcast(offsets), "part").select(
-        *rows.columns,
-        (F.col("rows_before") + F.count("*").over(rows_so_far)).alias("rank"),
-        (F.col("weight_before") + F.sum(weight).over(rows_so_far)).alias("running_total"),
-        "total",
-    )

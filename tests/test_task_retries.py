@@ -1,5 +1,7 @@
 """Results do not change when tasks fail partway and are run again, as when an executor is lost."""
 
+from itertools import accumulate
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -35,6 +37,16 @@ def test_ranks_stay_gapless(counts):
     ]
 
 
+def test_totals_run_on_through_ranges_of_equal_weight(counts):
+    long_tail = counts.withColumn("n", F.greatest(F.col("n") - 90, F.lit(2)))
+    expected = sorted(long_tail.collect(), key=lambda row: (-row.n, row.word))
+    totals = accumulate(row.n for row in expected)
+    ranked = with_running_total(failing_once(long_tail), [F.desc("n"), "word"], "n")
+    assert rows_of(ranked.select("rank", "word", "running_total")) == [
+        (rank, row.word, total) for rank, (row, total) in enumerate(zip(expected, totals), start=1)
+    ]
+
+
 def test_a_merge_keeps_nothing_of_a_failed_attempt(spark, counts, output):
     table = MergeTable(spark, output, "word STRING, n BIGINT", ["word"], add_counts)
     table.merge(failing_once(counts), "batch")
