@@ -92,8 +92,19 @@ def audit_tab_runs(
     are checked in chunks of line numbers and then at the seams between chunks, so that a long run
     is shared among many tasks.
     """
-    decoded = _decode_tab_lines(lines, max_digits)
-    chunked = decoded.distinct().withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
+    # Both halves start from the same shuffle, so the lines are scanned and decoded once.
+    decoded = _decode_tab_lines(lines, max_digits).distinct()
+    sizes = decoded.groupBy("run_id").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(F.isnull("word")).alias("n_malformed"),
+        F.count_distinct("word").alias("n_words"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+    )
+    return sizes.join(_order_faults(decoded, chunk_lines), "run_id")
+
+
+def _order_faults(decoded: DataFrame, chunk_lines: int) -> DataFrame:
+    chunked = decoded.withColumn("chunk", F.floor(F.col("line_no") / chunk_lines))
     in_chunk = Window.partitionBy("run_id", "chunk").orderBy("line_no")
     in_run = Window.partitionBy("run_id").orderBy("chunk")
     earlier = (Window.unboundedPreceding, -1)
@@ -102,26 +113,14 @@ def audit_tab_runs(
         chunked.withColumn("previous", F.last("word", True).over(in_chunk.rowsBetween(*earlier)))
         .groupBy("run_id", "chunk")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(F.isnull("word")).alias("n_malformed"),
-            F.sum("n").alias("total"),
             F.count_if(F.col("word") <= F.col("previous")).alias("faults_inside"),
             F.min_by("word", good_line_no).alias("first_word"),
             F.max_by("word", good_line_no).alias("last_word"),
         )
         .withColumn("previous", F.last("last_word", True).over(in_run.rowsBetween(*earlier)))
     )
-    faults_at_seams = F.count_if(F.col("first_word") <= F.col("previous"))
-    runs = chunks.groupBy("run_id").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("n_malformed").alias("n_malformed"),
-        F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
-        (F.sum("faults_inside") + faults_at_seams).alias("n_out_of_order"),
-    )
-    vocabularies = decoded.groupBy("run_id").agg(F.count_distinct("word").alias("n_words"))
-    return runs.join(vocabularies, "run_id").select(
-        "run_id", "n_lines", "n_malformed", "n_words", "total", "n_out_of_order"
-    )
+    faults = F.sum("faults_inside") + F.count_if(F.col("first_word") <= F.col("previous"))
+    return chunks.groupBy("run_id").agg(faults.alias("n_out_of_order"))
 
 
 def _decode_tab_lines(lines: DataFrame, max_digits: int) -> DataFrame:

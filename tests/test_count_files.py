@@ -9,7 +9,17 @@ from pyspark.errors import PySparkException
 from skytally.jobs import words as jobs
 from skytally.operators import count_files
 from skytally.sources import text_files
-from tests.support import file_times, lines_table, rows_of, settings, table, utc, written_lines
+from skytally.sources.tables import read_table
+from tests.support import (
+    file_times,
+    lines_table,
+    physical_plan,
+    rows_of,
+    settings,
+    table,
+    utc,
+    written_lines,
+)
 
 COUNTS = "word STRING, n BIGINT"
 AWKWARD_WORDS = [
@@ -125,6 +135,13 @@ def test_audit_sees_across_chunk_seams_and_gaps(spark, chunk_lines):
     assert rows_of(audit) == expected
 
 
+def test_audit_scans_the_lines_once(spark, small_data):
+    audit = count_files.audit_tab_runs(read_table(spark, small_data, "tab_lines"))
+    assert audit.collect()
+    final_plan, _ = physical_plan(audit).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 301)))
