@@ -45,17 +45,15 @@ def publish_hour_histogram(
 def publish_export_histogram(lines: DataFrame, output: str, any_id: bool = False) -> DataFrame:
     """The same for the lines of a JSON export, written to ``output/histogram``.
 
-    Lines that are no documents go to ``output/malformed``, each with its number of repeats ``n``.
-    Both outputs come from one aggregation, so the export is parsed once. A document needs an
-    integer ``_id``, unless ``any_id`` admits every JSON object, as in a document store's dump.
+    Lines that are no documents go to ``output/lines/status=malformed``. The same pass stores the
+    hour of every other line, so the export is parsed once and no text is shuffled. A document needs
+    an integer ``_id``, unless ``any_id`` admits every JSON object, as in a document store's dump.
     """
     refuse_existing(lines.sparkSession, output)
-    hour = utc_hour(F.col("cdatetime")).alias("hour")
-    text_of_rejects = F.when(F.col("status") != "ok", F.col("line_text")).alias("line_text")
     decode = document_dump.decode_dump if any_id else incidents.decode_export
-    counts = checkpointed(decode(lines).groupBy(hour, text_of_rejects).agg(F.count("*").alias("n")))
-    counts.where(F.isnotnull("line_text")).drop("hour").write.parquet(f"{output}/malformed")
-    return _publish(counts.where(F.isnull("line_text")), f"{output}/histogram")
+    hours = decode(lines).select(utc_hour(F.col("cdatetime")).alias("hour"), "line_text", "status")
+    documents = write_by_status(hours, f"{output}/lines").where(F.col("status") == "ok")
+    return _publish(documents.groupBy("hour").agg(F.count("*").alias("n")), f"{output}/histogram")
 
 
 def load_export(lines: DataFrame, output: str) -> DataFrame:

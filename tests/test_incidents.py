@@ -205,7 +205,8 @@ def test_lines_that_are_no_documents_are_set_aside(spark, output):
     broken += ['{"_id": 1},{"__end_of_text__":true}]} junk']
     lines = lines_table(spark, ['{"_id": 1, "cdatetime": 0}', ' {"_id": 2} ', *broken])
     assert rows_of(jobs.publish_export_histogram(lines, f"{output}/a")) == [(1, None, 1), (2, 0, 1)]
-    assert dict(rows_of(spark.read.parquet(f"{output}/a/malformed"))) == Counter(broken)
+    uncounted = spark.read.parquet(f"{output}/a/lines/status=malformed").collect()
+    assert Counter(row.line_text for row in uncounted) == Counter(broken)
     jobs.load_export(lines, f"{output}/b")
     set_aside = spark.read.parquet(f"{output}/b/status=malformed").select("line_no", "line_text")
     assert rows_of(set_aside) == list(enumerate(broken, start=3))
