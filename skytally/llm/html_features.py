@@ -33,12 +33,15 @@ ARTICLE_NAMES = "article body content entry main post prose story text".split()
 _PARTS = {
     word: part for part, words in enumerate(PART_NAMES.values(), start=1) for word in words.split()
 }
+_MENU, _HEADER = _PARTS["menu"], _PARTS["header"]
 _TAGS = {tag: number for number, tag in enumerate([TEXT, "body", *BLOCK_TAGS])}
 _ASIDE_TAGS = "aside button dialog footer form menu nav".split()
 _PROSE_TAGS = "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as has-sidebar or tag-social describe an element without naming it.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+# Classes such as has-sidebar or margin-bottom describe an element without naming it.
+_DESCRIPTION = re.compile(
+    r"(?<!\S)(?:align|border|category|has|is|margin|no|padding|rounded|tag|with)[-_]\S*"
+)
 # Wording that is typical of short blocks outside the article.
 _STOCK_PHRASE = re.compile(
     r"©|cookie|advertis|sponsored|subscribe|newsletter|sign (?:in|up)|log ?in|rights reserved|"
@@ -84,11 +87,12 @@ class Nodes:
         length, blocks = self._total(self._length), self._total(is_text)
         aside = self._under(self._sets_aside(part))
         prose = self._plain * ~aside
-        headline = self._headline(aside)
-        to_headline, to_story = self._place(headline), self._place(self._story(headline, prose))
-        to_densest = self._place(self._densest(prose, kind))
         is_landmark = self._has_tag("article", "main") | (named_article > 0)
         to_landmark = self._place(self._best(self._total(prose) * is_landmark))
+        is_site_menu = (self._has_tag("nav") | (part == _MENU)) & (to_landmark == _BEFORE)
+        headline = self._headline(aside, is_site_menu & ~self._under(is_landmark))
+        to_headline, to_story = self._place(headline), self._place(self._story(headline, prose))
+        to_densest = self._place(self._densest(prose, kind))
         ended, stock = np.array([_read_text(text) for text in self.texts]).T
         twins, twin_length = self._twins(name_hash, length)
         linked = _share(length - self._total(self._plain), length)
@@ -127,21 +131,32 @@ class Nodes:
         return np.select([held == 0, above], [BOILERPLATE, WRAPPER], CONTENT)
 
     def _sets_aside(self, part: np.ndarray) -> np.ndarray:
-        """Elements marked as a side part. One around the headline and most of the text is not."""
-        plain, has_h1 = self._total(self._plain), self._total(self._has_tag("h1")) > 0
-        may_hold_headline = (part == len(PART_NAMES)) | self._has_tag("article", "main")
-        is_frame = has_h1 & (may_hold_headline | (2 * plain > plain[self._root]))
+        """Elements marked as a side part. One around the headline and most of the text is not.
+
+        Neither are siblings of one name that hold both between them, as a page builder's boxes do.
+        """
+        kin = np.where(part > 0, self._parent * (len(PART_NAMES) + 1) + part, -self._numbers)
+        _, kin = np.unique(kin, return_inverse=True)
+        plain, h1s = self._total(self._plain), self._total(self._has_tag("h1"))
+        holds_most = 2 * np.bincount(kin, plain)[kin] > plain[self._root]
+        may_hold_headline = (part == _HEADER) | self._has_tag("article", "main")
+        is_frame = may_hold_headline & (h1s > 0) | holds_most & (np.bincount(kin, h1s)[kin] > 0)
         return ((part > 0) | self._has_tag(*_ASIDE_TAGS)) & ~is_frame
 
-    def _headline(self, aside: np.ndarray) -> np.ndarray:
-        """Each page's likeliest headline: a high heading, best one that the title repeats."""
+    def _headline(self, aside: np.ndarray, is_site_menu: np.ndarray) -> np.ndarray:
+        """Each page's likeliest headline: a high heading, best one that the title repeats.
+
+        One that is all link, or stands above the site's menu, is more likely the site's name.
+        """
         scores = (2.0 * self._has_tag("h1") + self._has_tag("h2")) * ~aside
         scores *= self._total(self._length) > 0
         for node in np.flatnonzero(scores).tolist():
             text, title = self.texts[node + 1], self._titles[self._page[node]]
             if text and text in title:
                 scores[node] += 1 + 2 * len(text) / len(title)
-        return self._best(scores * np.where(self._total(self._plain) > 0, 1, 0.3), first=True)
+        above_menu = self._place(self._best(is_site_menu, first=True)) == _BEFORE
+        names_site = above_menu | (self._total(self._plain) == 0)
+        return self._best(scores * np.where(names_site, 0.3, 1), first=True)
 
     def _story(self, headline: np.ndarray, prose: np.ndarray) -> np.ndarray:
         """The closest element around each headline that has a sentence's worth of other prose."""

@@ -32,6 +32,7 @@ _IMPLIED_ENDS = {
 }
 
 _BLOCKS = frozenset(BLOCK_TAGS)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?",
@@ -129,7 +130,7 @@ class _Builder:
                 if self.page.tags[self._open[-1].node] == ended:
                     self._close(ended)
         _, node, outer_names, is_link, is_hidden = self._open[-1]
-        names, hides = _read_attributes(attributes) if attributes else ("", False)
+        names, hides = _read_attributes(tag, attributes) if attributes else ("", False)
         if is_block:
             node = self.page.add(node, tag, names)
         self._places[tag].append(len(self._open))
@@ -163,9 +164,12 @@ class _Builder:
             self._places[self._open.pop().tag].pop()
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if tag in _SUBHEADINGS:
+        # This id is a link target that spells the heading's own words.
+        values.pop("id", None)
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return " ".join([values[name] for name in _NAMING_ATTRIBUTES if name in values]), hidden
 

@@ -46,6 +46,14 @@ LAYOUTS = {
         this week only.</div><p>{STORY[1]}
         <form><p>Get the news by mail.</p><button>Go</button></form>
         <p>{STORY[2]}<div class=share><a href=/a>Post</a> <a href=/b>Mail</a></div></article>""",
+    "page builder": f"""<nav>{LINKS}</nav><div><div class="widget widget-heading"><h1>{TITLE}</h1>
+        </div><div class="widget widget-text-editor">{BODY}</div></div><footer>Gazette</footer>""",
+    "site name first": f"""<div id=header><h1>Gazette</h1><p>News from the valley</p></div>
+        <nav>{LINKS}</nav><div class=post><h2>{TITLE}</h2>{BODY}</div><footer>Gazette</footer>""",
+    "styling classes": f"""<nav>{LINKS}</nav><article class=border-bottom><h1>{TITLE}</h1>
+        <p class=padding-top>{STORY[0]}<p class=margin-bottom>{STORY[1]}<p>{STORY[2]}</article>""",
+    "link targets": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{STORY[0]}
+        <h2 id=legal-questions>{STORY[1]}</h2><p>{STORY[2]}</article>""",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
 }
 
