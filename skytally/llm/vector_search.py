@@ -8,6 +8,7 @@ dealt into blocks, and one task searches one block of each.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from skytally.llm.tasks import column_function
 from skytally.operators.ranking import top
 
 _PIVOT_SAMPLE = 2048
+# A longer vector takes the room of several rows in its block.
+_COMPONENTS_PER_ROW = 256
 # Below this squared norm, no inner product and no partial sum of one leaves 64 bits.
 _MAX_SQUARED_NORM = 2.0**62
 # Rounding in a distance, as a share of the norms involved, stays far below this.
@@ -57,7 +60,8 @@ def top_inner_products(
         raise ValueError("k, pivots and block_rows must be at least 1")
     candidates = _usable(candidates)
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(_PIVOT_SAMPLE).toArrow()
-    chosen = farthest_first(_matrix(sample["vector"].combine_chunks()), pivots)
+    matrices = (matrix for _, matrix in _matrices(sample["vector"].combine_chunks()))
+    chosen = farthest_first(max(matrices, key=len, default=np.zeros((0, 0))), pivots)
     candidates, n_candidates = _with_distances(candidates, chosen)
     queries, n_queries = _with_distances(_usable(queries), chosen)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
@@ -87,6 +91,8 @@ class PivotTable:
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k``, and how many candidates had to be scored."""
         bounds = self._upper_bounds(query, distances)
+        width = self._vectors.shape[1]
+        query = np.pad(query[:width], (0, max(width - len(query), 0)))
         order = np.argsort(-bounds)
         order = order[self._ids[order] != query_id]
         ids, scores, done = self._ids[:0], query[:0], 0
@@ -132,14 +138,17 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, int]:
-    """The stored pivot table of ``rows``, and their number."""
+    """The stored pivot table of ``rows``, and the room that they take in blocks."""
 
     def measure(vectors: pa.Array) -> pa.Array:
-        distances = pivot_distances(_matrix(vectors), pivots).ravel()
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(pivots), distances)
+        table = np.zeros((len(vectors), len(pivots)))
+        for places, matrix in _matrices(vectors):
+            table[places] = pivot_distances(matrix, pivots)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(pivots), table.ravel())
 
     distances = column_function(rows.sparkSession, measure, "ARRAY<DOUBLE>")(F.col("vector"))
-    return stored_with(rows.withColumn("distances", distances), F.count("*"), None)
+    room = F.sum(F.greatest(F.ceil(F.size("vector") / _COMPONENTS_PER_ROW), F.lit(1)))
+    return stored_with(rows.withColumn("distances", distances), room, None)
 
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -150,17 +159,25 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> D
 
 def _search_tile(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     matches = [np.zeros((3, 0), np.int64)]
-    if asking.num_rows and offered.num_rows:
-        both = pa.concat_tables(side.select(["vector", "distances"]) for side in (asking, offered))
-        vectors, distances = (_matrix(column.combine_chunks()) for column in both.columns)
-        first = asking.num_rows
-        table = PivotTable(offered["vec_id"].to_numpy(), vectors[first:], distances[first:])
-        for query_id, vector, own in zip(asking["vec_id"].to_pylist(), vectors, distances):
-            ids, scores, _ = table.search(query_id, vector, own, k)
+    offered_ids = offered["vec_id"].to_numpy()
+    distances = _matrix(offered["distances"].combine_chunks())
+    for places, vectors in _matrices(offered["vector"].combine_chunks()):
+        table = PivotTable(offered_ids[places], vectors, distances[places])
+        queries = zip(asking["vec_id"].to_pylist(), asking["vector"], asking["distances"])
+        for query_id, query, own in queries:
+            ids, scores, _ = table.search(query_id, np.array(query.values), np.array(own.values), k)
             matches.append(np.stack((np.full(len(ids), query_id), ids, scores)))
     return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
 
 
+def _matrices(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places and matrix of each group of similar length, so filling up at most doubles it."""
+    magnitudes = np.frexp(lists.value_lengths().to_numpy())[1]
+    for magnitude in np.unique(magnitudes):
+        places = np.flatnonzero(magnitudes == magnitude)
+        yield places, _matrix(lists.take(places))
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     """Lists of numbers as rows, filled up with zeros to the longest."""
     lengths, values = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()

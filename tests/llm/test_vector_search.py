@@ -54,6 +54,15 @@ def test_odd_rows(spark):
     assert top_inner_products(vectors, vectors.limit(0)).collect() == []
 
 
+def test_one_very_long_vector_does_not_widen_the_others(spark):
+    random = np.random.default_rng(3)
+    rows = [(n, random.integers(-9, 9, n % 12).tolist()) for n in range(2000)]
+    rows.append((2000, [9] * 1_000_000))
+    queries, candidates = table(spark, rows[::400], VECTORS), table(spark, rows, VECTORS)
+    found = top_inner_products(queries, candidates)
+    assert rows_of(found) == list(brute_force(rows[::400], rows, 10))
+
+
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
     values = [0.5, -0.0001, math.nan, math.inf, -math.inf, None, 1e30]
     floats = table(spark, [(values,)], "x ARRAY<FLOAT>")
