@@ -9,12 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from skytally.functions.times import utc_hour
 from skytally.operators.histograms import rank_hours, with_time
 from skytally.operators.incidents import reported_versions
+from skytally.operators.layout import cached
 from skytally.sources.merge_table import MergeTable
-from skytally.streaming.job import StreamJob, first_deliveries, latest_counts, merge_into
+from skytally.sources.tables import SCHEMAS
+from skytally.streaming.job import STREAM_SOURCE, StreamJob, first_deliveries, merge_into
 from skytally.streaming.newest_hours import hour_moves
 
 LATE_AFTER = timedelta(hours=24)
 
+_COUNTED = ("on_time", "late", "future")
+
 
 class _HistogramJob(StreamJob):
     """A job whose result is an hour histogram, stored as the changes that each batch made."""
@@ -52,7 +56,8 @@ class HourlyIncidents(StreamJob):
     """Incidents per calendar hour of ``cdatetime``, counted as on time, late or future.
 
     Timeliness compares ``cdatetime`` with ``stored_at``, so it does not depend on when a row is
-    read. Late, future and untimed rows are also written to ``output/set_aside``.
+    read. Late, future and untimed rows are also kept whole, in the table ``set_aside``. One reading
+    of a batch feeds both tables, and Spark keeps no state besides.
     """
 
     input_table = "incidents"
@@ -64,8 +69,10 @@ class HourlyIncidents(StreamJob):
             f"{output}/windows",
             "window_start TIMESTAMP, n_on_time BIGINT, n_late BIGINT, n_future BIGINT",
             ["window_start"],
-            latest_counts("window_start"),
+            _add_per_window,
         )
+        schema = f"{SCHEMAS[self.input_table]}, timeliness STRING"
+        self.set_aside = MergeTable(spark, f"{output}/set_aside", schema, ["incident_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # Subtracting timestamps would follow the session's clock across daylight-saving changes.
@@ -77,22 +84,26 @@ class HourlyIncidents(StreamJob):
             .when(delay > LATE_AFTER // timedelta(microseconds=1), "late")
             .otherwise("on_time"),
         )
-        timeliness = F.col("timeliness")
-        counts = {f"n_{kind}": timeliness == kind for kind in ("on_time", "late", "future")}
-        windows = (
-            judged.groupBy(F.window("cdatetime", "1 hour"))
-            .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
-            .select(F.col("window.start").alias("window_start"), *counts)
-        )
-        set_aside = judged.where(timeliness != "on_time").writeStream.format("parquet")
-        return {
-            "windows": merge_into(windows, self._windows),
-            "set_aside": set_aside.option("path", f"{self.output}/set_aside"),
-        }
+        aside = F.when(F.col("timeliness") != "on_time", F.struct("*")).alias("aside")
+        slim = judged.select("cdatetime", "timeliness", aside)
+        return {"windows": slim.writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        counts = [F.count_if(F.col("timeliness") == kind).alias(f"n_{kind}") for kind in _COUNTED]
+        with cached(batch):
+            windows = batch.groupBy(F.window("cdatetime", "1 hour").start.alias("window_start"))
+            self._windows.merge(windows.agg(*counts), STREAM_SOURCE, batch_id)
+            aside = batch.where(F.isnotnull("aside")).select("aside.*")
+            self.set_aside.merge(aside, STREAM_SOURCE, batch_id)
+
+
+def _add_per_window(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(f"n_{kind}").alias(f"n_{kind}") for kind in _COUNTED]
+    return counts.groupBy("window_start").agg(*sums)
+
 
 def _add_per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour").agg(F.sum("n").alias("n"))

@@ -147,7 +147,8 @@ def test_hourly_windows_drop_no_late_row(spark, run_with_stop, output):
         (utc(1969, 12, 31, 23), 0, 1, 0),
         (time, 2, 1, 1),
     ]
-    set_aside = spark.read.parquet(f"{output}/set_aside").select("incident_id", "timeliness")
+    job = incidents.HourlyIncidents(spark, output)
+    set_aside = job.set_aside.read().select("incident_id", "timeliness")
     assert rows_of(set_aside) == [(1, "future"), (2, "untimed"), (4, "late"), (5, "late")]
 
 
