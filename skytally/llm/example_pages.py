@@ -6,7 +6,7 @@ HTML5 elements, telling class names or neither, so which text is the article is
 
 import random
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +40,7 @@ _STOCK_PHRASES = {
 }
 
 
-def example_pages(spark: SparkSession, count: int = 1200, first_seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 2000, first_seed: int = 0) -> DataFrame:
     """``count`` pages as ``html``, each with its article as ``text``."""
     pages = map(compose_page, range(first_seed, first_seed + count))
     return small_table(spark, pages, "html STRING, text STRING")
@@ -61,6 +61,7 @@ class _Site:
         self._semantic, self._named = self._pick([0, 0, 0.6, 1, 1]), self._pick([0, 0, 0.7, 1, 1])
         self._paragraph_tag = self._pick(["p"] * 8 + ["div", "br"])
         self._paragraph_class = self._pick(["", "", self._opaque_class()])
+        self._paragraph_boxes = [self._opaque_class() for _ in range(self._pick([0] * 12 + [1, 2]))]
         self._wordiness = self._pick([3, 8, 25, 25, 60, 60, 60, 120, 400])
         self._topical = self._pick([0.03] * 19 + [0.9])
         self._vocabulary = [string.ascii_lowercase[: chooser.randint(2, 9)] for _ in range(20)]
@@ -71,27 +72,48 @@ class _Site:
             return self._framed(self._pick([self._paragraph, self._section])())
         headline, site = self._misleading(self._words(1, 10)), self._words(1, 2).title()
         headline += self._pick(["", "", "", "?"])
-        article = self._maybe(0.95, lambda: self._article(headline))
-        after = self._maybe(0.3, self._teasers) + self._maybe(0.5 * bool(article), self._comments)
-        column = self._framed(self._maybe(0.3, self._advert) + article + after)
+        banner, article = self._banner_and_article(headline) if self._chance(0.95) else ("", "")
+        after = self._maybe(0.3, self._teasers), self._maybe(0.5 * bool(article), self._comments)
+        boxes = [self._maybe(0.3, self._advert), article, *after]
+        if self._chance(0.08):
+            boxes = [_tag("div", box, "box") for box in boxes if box]
+        column = self._framed("".join(boxes))
         columns = [column, *(self._sidebar() for _ in range(self._pick([0, 0, 1, 1, 2])))]
         self._random.shuffle(columns)
-        if not self._semantic and self._chance(0.25):
-            columns = [_tag("table", _tag("tr", "".join(_tag("td", cell) for cell in columns)))]
         top = [self._maybe(0.6, lambda: self._header(site)), self._maybe(0.7, self._menu)]
         bottom = [self._maybe(0.2, self._form), self._maybe(0.85, self._footer)]
         for extra in (self._notice, self._advert):
             self._pick([top, bottom]).insert(self._random.randrange(3), self._maybe(0.4, extra))
-        body = self._framed("".join([*top, self._framed("".join(columns)), *bottom]))
+        body = self._framed(self._laid_out([*top, banner], columns, bottom))
         title = self._pick([headline, f"{headline} | {site}", site, ""])
         return _tag("title", title) + (_tag("form", body) if self._chance(0.03) else body)
 
-    def _article(self, headline: str) -> str:
+    def _laid_out(self, top: list[str], columns: list[str], bottom: list[str]) -> str:
+        if self._semantic or self._chance(0.7):
+            return "".join([*top, self._framed("".join(columns)), *bottom])
+        if self._chance(0.5):
+            return "".join([*top, _grid([columns]), *bottom])
+        top = [self._maybe(0.5, lambda: self._words(1, 5)), *top]
+        return _grid([*zip(filter(None, top)), columns, *zip(filter(None, bottom))])
+
+    def _banner_and_article(self, headline: str) -> tuple[str, str]:
+        """Some sites put the headline in a banner above all columns; else the banner is empty."""
         level = self._pick(["h1"] * 7 + ["h2", None])
         head = _tag(level, self._content(headline)) if level else ""
         head += self._maybe(0.25, self._byline)
         if level and self._chance(0.25):
             head = self._part("header", head)
+        if level == "h1" and self._chance(0.12):
+            return _tag("div", head, self._opaque_class()), self._article("")
+        return "", self._divided_article(head) if self._chance(0.08) else self._article(head)
+
+    def _divided_article(self, head: str) -> str:
+        """Boxes of one name, with other things between them and no element of their own around."""
+        names = self._class_for("article") or "box"
+        boxes = [_tag("div", start + self._section(), names) for start in (head, "")]
+        return self._pick([self._advert, self._advert, self._link_list, self._form])().join(boxes)
+
+    def _article(self, head: str) -> str:
         sections = [self._section() for _ in range(self._pick([1, 1, 1, 1, 2, 3]))]
         if len(sections) > 1 or self._chance(0.3):
             tag, names = self._pick(["div", "section"]), self._class_for("article")
@@ -114,10 +136,17 @@ class _Site:
         if self._paragraph_tag == "br":
             return f"<br>{text}<br>"
         names = self._opaque_class() if self._chance(0.05) else self._paragraph_class
-        return _tag(self._paragraph_tag, text, names)
+        paragraph = _tag(self._paragraph_tag, text, names)
+        for box in self._paragraph_boxes:
+            paragraph = _tag("div", paragraph, box)
+        return paragraph
 
     def _subheading(self) -> str:
-        return _tag(self._pick(["h2", "h3", "h4"]), self._short_content()) + self._paragraph()
+        heading = _tag(self._pick(["h2", "h3", "h4"]), self._short_content())
+        if self._chance(0.7):
+            return heading + self._paragraph()
+        tag, names = self._pick(["section", "div"]), self._pick(["", "section"])
+        return _tag(tag, heading + self._some(self._paragraph), names)
 
     def _list(self) -> str:
         outer, *inner = self._pick([("ul", "li"), ("ul", "li"), ("ol", "li"), ("dl", "dt", "dd")])
@@ -143,7 +172,7 @@ class _Site:
         return self._part("header", name + slogan + self._maybe(0.4, self._menu))
 
     def _menu(self) -> str:
-        return self._part("menu", self._links(2))
+        return self._part_or_bare("menu", self._links(2))
 
     def _link_list(self) -> str:
         return self._part("links", self._caption("links") + self._links(9))
@@ -181,7 +210,8 @@ class _Site:
     def _footer(self) -> str:
         text = f"{self._phrase('footer')} {self._pick([self._sentence, self._prose])()}"
         links = self._maybe(0.5, lambda: self._links(2))
-        return self._part("footer", links + self._pick([text, _tag("p", text)]))
+        forms = [text, _tag("p", text)] * 2 + [_tag("address", text), _tag("ul", _tag("li", text))]
+        return self._part_or_bare("footer", links + self._pick(forms))
 
     def _comments(self) -> str:
         tag, names = self._pick(["div", "div", "li", "article"]), self._class_for("comments")
@@ -204,6 +234,9 @@ class _Site:
     def _framed(self, inner: str) -> str:
         return self._part("frame", inner) if self._chance(0.4) else inner
 
+    def _part_or_bare(self, part: str, inner: str) -> str:
+        return f"<hr>{inner}<hr>" if self._chance(0.12) else self._part(part, inner)
+
     def _part(self, part: str, inner: str) -> str:
         tag = self._pick(_ELEMENTS.get(part, ["div"])) if self._chance(self._semantic) else "div"
         if self._named == 1 and "<" not in inner:
@@ -259,5 +292,10 @@ def _tag(tag: str, inner: str, names: str = "") -> str:
     return f'<{tag} class="{names}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
 
 
+def _grid(rows: Sequence[Sequence[str]]) -> str:
+    cells = ("".join(_tag("td", cell) for cell in row) for row in rows)
+    return _tag("table", "".join(_tag("tr", row) for row in cells))
+
+
 def _link(text: str) -> str:
     return f'<a href="/">{text}</a>' if text else ""

@@ -36,11 +36,17 @@ _PARTS = {
 _MENU, _HEADER = _PARTS["menu"], _PARTS["header"]
 _TAGS = {tag: number for number, tag in enumerate([TEXT, "body", *BLOCK_TAGS])}
 _ASIDE_TAGS = "aside button dialog footer form menu nav".split()
-_PROSE_TAGS = "blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()
+_HEADINGS = "h1 h2 h3 h4 h5 h6".split()
+_PROSE_TAGS = _HEADINGS + "blockquote dd dl dt li ol p pre ul".split()
+_SLUG_WORD = re.compile(r"[^\W_]+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that still name a part when they are run together with others, as in usercomments.
+_JOINED_WORD = re.compile(
+    r"advert|breadcrumb|comment(?!ar)|cookie|footer|newsletter|sponsor|\bad(?=box|unit|wrap|space)"
+)
 # Classes such as has-sidebar or margin-bottom describe an element without naming it.
 _DESCRIPTION = re.compile(
-    r"(?<!\S)(?:align|border|category|has|is|margin|no|padding|rounded|tag|with)[-_]\S*"
+    r"(?<!\S)#?(?:align|border|category|has|is|margin|no|padding|rounded|tag|with)[-_]\S*"
 )
 # Wording that is typical of short blocks outside the article.
 _STOCK_PHRASE = re.compile(
@@ -49,7 +55,7 @@ _STOCK_PHRASE = re.compile(
 )
 _SHORT_BLOCK = 160
 _SENTENCE_ENDS = tuple(".!?…。\"”’»)")
-_SLOT_VALUES, _SLOTS, _NAME_CELLS = 512, 21, 1 << 14
+_SLOT_VALUES, _SLOTS, _NAME_CELLS = 512, 25, 1 << 14
 
 N_FEATURES = _SLOT_VALUES * _SLOTS + _NAME_CELLS
 
@@ -81,7 +87,7 @@ class Nodes:
 
     def forest(self) -> Forest:
         """The trees with one feature number per node and slot."""
-        part, named_article, name_hash = np.array([_read_names(x) for x in self._names]).T
+        part, named_article, name_hash = np.array(list(map(_read_names, self._part_names()))).T
         is_text = self._has_tag(TEXT)
         kind = np.select([is_text, self._has_tag(*_PROSE_TAGS)], [0, 1], 2)
         length, blocks = self._total(self._length), self._total(is_text)
@@ -92,8 +98,11 @@ class Nodes:
         is_site_menu = (self._has_tag("nav") | (part == _MENU)) & (to_landmark == _BEFORE)
         headline = self._headline(aside, is_site_menu & ~self._under(is_landmark))
         to_headline, to_story = self._place(headline), self._place(self._story(headline, prose))
-        to_densest = self._place(self._densest(prose, kind))
+        densest = self._densest(prose, kind)
+        to_densest, continues = self._place(densest), self._in_box_like(densest, name_hash)
         ended, stock = np.array([_read_text(text) for text in self.texts]).T
+        # An element's first block of text is the next one in page order.
+        opens_stock = np.append(stock[is_text], False)[bounds_of(is_text)[:-1]] & (blocks > 0)
         twins, twin_length = self._twins(name_hash, length)
         linked = _share(length - self._total(self._plain), length)
         slots = [
@@ -118,6 +127,10 @@ class Nodes:
             to_landmark * 3 + kind,
             (to_story * len(_PLACES) + to_densest) * len(_PLACES) + to_landmark,
             (to_densest[self._parent] * len(_PLACES) + to_story[self._parent]) * 3 + kind,
+            ((continues * 2 + aside) * len(_PLACES) + to_densest) * 3 + kind,
+            (to_headline * len(_PLACES) + to_densest) * 2 + aside,
+            ((opens_stock * 2 + (blocks > 1)) * len(_PLACES) + to_densest) * 3 + kind,
+            (continues & ~aside & ~opens_stock & (linked < 3)) * len(_PLACES) + to_story,
             name_hash % _NAME_CELLS,
         ]
         features = np.column_stack(slots) + _SLOT_VALUES * np.arange(_SLOTS + 1)
@@ -130,6 +143,17 @@ class Nodes:
         above = self._place(self._best(has_all * (self._depth + 1))) == _AROUND
         return np.select([held == 0, above], [BOILERPLATE, WRAPPER], CONTENT)
 
+    def _part_names(self) -> list[str]:
+        """Each node's names, less an id like ``side-effects`` that only spells out its heading."""
+        names = list(self._names)
+        for heading in np.flatnonzero(self._has_tag(*_HEADINGS)[:-1]).tolist():
+            words = _slug_words(self.texts[heading + 1])
+            if len(words) > 1 and not _STOCK_PHRASE.search(" ".join(words)):
+                for node in (heading - 1, heading):
+                    own = names[node].split()
+                    names[node] = " ".join(x for x in own if x[0] != "#" or _slug_words(x) != words)
+        return names
+
     def _sets_aside(self, part: np.ndarray) -> np.ndarray:
         """Elements marked as a side part. One around the headline and most of the text is not.
 
@@ -171,6 +195,12 @@ class Nodes:
             holder = np.where(kind[holder] == 1, self._parent[holder], holder)
         return self._best(np.bincount(holder, prose, len(prose)))
 
+    def _in_box_like(self, chosen: np.ndarray, name_hash: np.ndarray) -> np.ndarray:
+        """Whether a node is in a named element with the tag and names of its page's chosen one."""
+        other = chosen[self._page]
+        is_alike = (name_hash == name_hash[other]) & (self._tag == self._tag[other])
+        return self._under(is_alike & (name_hash > 0) & (other >= 0))
+
     def _twins(self, name_hash: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many siblings have a node's tag and names, itself included, and their text length."""
         signature = (self._parent << 32) + (name_hash >> 8 << 8) + self._tag
@@ -205,10 +235,15 @@ class Nodes:
 def _read_names(names: str) -> tuple[int, bool, int]:
     """The side part that an element's names suggest, whether they suggest the article, a hash."""
     words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
+    words += _JOINED_WORD.findall(" ".join(words))
     part = min((_PARTS[word] for word in words if word in _PARTS), default=0)
     return part, any(word in ARTICLE_NAMES for word in words), zlib.crc32(names.encode())
 
 
+def _slug_words(text: str) -> list[str]:
+    return _SLUG_WORD.findall(text.lower())
+
+
 def _read_text(text: str) -> tuple[bool, bool]:
     """Whether a block ends like a sentence, and whether it is a stock phrase."""
     is_stock = 0 < len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower()))

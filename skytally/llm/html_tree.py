@@ -41,13 +41,14 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+_TARGETS = ("id", "name")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
 class Page:
-    """Nodes in page order, the root first. ``names`` are an element's classes, id and role."""
+    """Nodes in page order, the root first. ``names`` are an element's classes, #id and role."""
 
     title: str = ""
     parents: list[int] = field(default_factory=lambda: [-1])
@@ -130,13 +131,14 @@ class _Builder:
                 if self.page.tags[self._open[-1].node] == ended:
                     self._close(ended)
         _, node, outer_names, is_link, is_hidden = self._open[-1]
-        names, hides = _read_attributes(tag, attributes) if attributes else ("", False)
+        names, links, hides = _read_attributes(tag, attributes)
         if is_block:
-            node = self.page.add(node, tag, names)
+            # An inline element around a block has no node, so the block takes its names too.
+            node = self.page.add(node, tag, f"{names} {outer_names}".strip())
         self._places[tag].append(len(self._open))
         is_hidden = is_hidden or hides or tag in _UNSHOWN
         inline_names = "" if is_block else names or outer_names
-        self._open.append(_Open(tag, node, inline_names, is_link or tag == "a", is_hidden))
+        self._open.append(_Open(tag, node, inline_names, is_link or links, is_hidden))
 
     def end_tag(self, tag: str) -> None:
         places = self._places.get(tag)
@@ -164,14 +166,19 @@ class _Builder:
             self._places[self._open.pop().tag].pop()
 
 
-def _read_attributes(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's names, and whether it is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's names, whether it is a link and no mere target, and whether it is hidden."""
+    if not attributes:
+        return "", tag == "a", False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if tag in _SUBHEADINGS:
         # This id is a link target that spells the heading's own words.
         values.pop("id", None)
+    elif "id" in values:
+        values["id"] = f"#{values['id']}"
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return " ".join([values[name] for name in _NAMING_ATTRIBUTES if name in values]), hidden
+    names = " ".join([values[name] for name in _NAMING_ATTRIBUTES if name in values])
+    return names, tag == "a" and ("href" in values or values.keys().isdisjoint(_TARGETS)), hidden
 
 
 def _decoded(text: str) -> str:

@@ -74,11 +74,15 @@ def fit_tree_field(
     rate: float = 0.25,
     decay: float = 0.02,
 ) -> TreeField:
-    """Maximize the likelihood of the forests' known states, by AdaGrad with weight decay."""
+    """Maximize the likelihood of the forests' known states, by AdaGrad with weight decay.
+
+    The result is the mean of the last epoch's steps, so that the last batch has no undue say.
+    """
     field = TreeField(np.zeros((n_features, *_ALLOWED.shape)))
     squares = np.ones_like(field.weights)
     uses = [np.unique(forest.features.T.ravel(), return_inverse=True) for forest, _ in batches]
-    for _ in range(epochs):
+    mean = np.zeros_like(field.weights)
+    for epoch in range(1, epochs + 1):
         for (forest, states), (used, places) in zip(batches, uses):
             errors = field.edge_marginals(forest)
             above = np.where(forest.depths > 0, states[forest.parents], WRAPPER)
@@ -88,7 +92,9 @@ def fit_tree_field(
             gradient = sums.reshape(-1, *_ALLOWED.shape) + decay * field.weights[used]
             squares[used] += gradient**2
             field.weights[used] -= rate * gradient / np.sqrt(squares[used])
-    return field
+            if epoch == epochs:
+                mean += field.weights / len(batches)
+    return TreeField(mean)
 
 
 def _log_sum(scores: np.ndarray) -> np.ndarray:

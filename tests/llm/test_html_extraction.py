@@ -54,13 +54,25 @@ LAYOUTS = {
         <p class=padding-top>{STORY[0]}<p class=margin-bottom>{STORY[1]}<p>{STORY[2]}</article>""",
     "link targets": f"""<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{STORY[0]}
         <h2 id=legal-questions>{STORY[1]}</h2><p>{STORY[2]}</article>""",
+    "open link target": f"<nav>{LINKS}</nav><div><a name=top><h1>{TITLE}</h1>{BODY}</div>",
+    "headline above the columns": f"""<nav>{LINKS}</nav><div class=hero><h1>{TITLE}</h1></div>
+        <div class=row><div class=entry-content>{BODY}</div>
+        <div class=sidebar>{LINKS}<p>{REMARK}</p></div></div>""",
+    "divided": f"""<nav>{LINKS}</nav><div class=story><h1>{TITLE}</h1><p>{STORY[0]}<p>{STORY[1]}
+        </div><div class=ad>Boots at half price.</div><div class=story><p>{STORY[2]}</div>""",
+    "table with a name row": f"""<table><tr><td colspan=2>Valley Gazette<tr><td>{LINKS}<td>
+        <h1>{TITLE}</h1>{"<br><br>".join(STORY)}<tr><td colspan=2>&copy; 1999 Gazette</table>""",
+    "names run together": f"""<div id=maincontent><h1>{TITLE}</h1>{BODY}<div class=adbox>
+        <p>Boots at half price.</p></div><div class=usercomments><p>{REMARK}</p></div></div>""",
+    "advert in an inline element": f"""<article><h1>{TITLE}</h1><ins class=advert><div>
+        <p>Boots at half price, this week only.</p></div></ins>{BODY}</article>""",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
 }
 
 
 @pytest.fixture(scope="module")
 def model():
-    return fit_on_pages([compose_page(seed) for seed in range(1200)])
+    return fit_on_pages([compose_page(seed) for seed in range(2000)])
 
 
 def blocks(html):
@@ -72,6 +84,17 @@ def test_unseen_layouts(model, layout):
     assert main_texts([LAYOUTS[layout]], model) == ["\n".join([TITLE, *STORY])]
 
 
+@pytest.mark.parametrize(
+    ("heading", "is_content"),
+    [("Side effects", True), ("Binary search", True), ("Reader comments", False)],
+)
+def test_an_id_that_spells_a_heading_names_no_side_part(model, heading, is_content):
+    slug = heading.lower().replace(" ", "-")
+    section = f"<section id={slug}><h2>{heading}</h2><p>{REMARK}</p></section>"
+    (text,) = main_texts([f"<nav>{LINKS}</nav><main><h1>{TITLE}</h1>{BODY}{section}</main>"], model)
+    assert text.split("\n") == [TITLE, *STORY, *[heading, REMARK.strip()] * is_content]
+
+
 def test_held_out_accuracy(model):
     htmls, expected = zip(*map(compose_page, range(5000, 5300)))
     found = main_texts(htmls, model)
