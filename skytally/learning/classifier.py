@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skytally.functions.numbers import is_finite
 from skytally.learning.preparation import CLASS_INDEX, SCALED_FEATURES, Preparation, class_name
 from skytally.operators.catalogue import Catalogue
-from skytally.operators.layout import cached, spread
+from skytally.operators.layout import cached
 from skytally.operators.requests import request_keys_for
 
 TREE = "dt"
@@ -158,8 +158,12 @@ def vote_share(preparation: Preparation, name: str) -> Column:
 
 @contextmanager
 def in_cache(catalogue: Catalogue) -> Iterator[Catalogue]:
-    """Read a catalogue once, and hold it while models make their many passes over it."""
-    with cached(spread(catalogue.rows)) as rows:
+    """Read a catalogue once, and hold it while models make their many passes over it.
+
+    Its splits stay as they are. At each level of a fit, every task ships a histogram for every open
+    node however few rows it has, so cutting a catalogue finer would only multiply that work.
+    """
+    with cached(catalogue.rows) as rows:
         yield catalogue.with_rows(rows)
 
 
