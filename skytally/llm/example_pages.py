@@ -63,7 +63,7 @@ class _Site:
         self._paragraph_class = self._pick(["", "", self._opaque_class()])
         self._paragraph_boxes = [self._opaque_class() for _ in range(self._pick([0] * 12 + [1, 2]))]
         self._wordiness = self._pick([3, 8, 25, 25, 60, 60, 60, 120, 400])
-        self._topical = self._pick([0.03] * 19 + [0.9])
+        self._topical = self._pick([0.03] * 18 + [0.4, 0.9])
         self._vocabulary = [string.ascii_lowercase[: chooser.randint(2, 9)] for _ in range(20)]
         self.article_blocks = []
 

@@ -18,6 +18,8 @@ from skytally.llm.tree_field import TreeField, fit_tree_field
 
 _PAGES_PER_STEP = 32
 _HTML_BYTES_AT_ONCE = 1 << 20
+# A page has no article if none of its nodes is content with at least this probability.
+_LEAST_BELIEF = 0.1
 
 
 def fit_content_model(labelled: DataFrame, max_pages: int = 5000) -> TreeField:
@@ -34,7 +36,10 @@ def fit_content_model(labelled: DataFrame, max_pages: int = 5000) -> TreeField:
 
 
 def extract_main_text(pages: DataFrame, model: TreeField, threshold: float = 0.5) -> DataFrame:
-    """Add ``text``: the blocks of ``html`` that are content with a probability above ``threshold``.
+    """Add ``text``: the blocks of ``html`` that the model takes for content.
+
+    A block's probability must exceed ``threshold`` times that of the page's likeliest node, so that
+    doubt about a page as a whole does not cost it the article. A page without one gives empty text.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by one line feed. ``<br>`` ends a block. Scripts, styles and hidden
@@ -71,7 +76,9 @@ def fit_on_pages(labelled: Sequence[tuple[str, str]]) -> TreeField:
 def main_texts(htmls: Sequence[str], model: TreeField, threshold: float = 0.5) -> list[str]:
     """The main text of each page. Messages pass through all their trees together, by level."""
     nodes = Nodes([parse_page(html) for html in htmls])
-    chosen = (model.content_marginals(nodes.forest()) > threshold).tolist()
+    marginals = model.content_marginals(nodes.forest())
+    likeliest = np.repeat(np.maximum.reduceat(marginals, nodes.bounds[:-1]), np.diff(nodes.bounds))
+    chosen = ((likeliest >= _LEAST_BELIEF) & (marginals > threshold * likeliest)).tolist()
     return [
         "\n".join(filter(None, compress(nodes.texts[start:end], chosen[start:end])))
         for start, end in pairwise(nodes.bounds.tolist())

@@ -101,6 +101,8 @@ class Nodes:
         densest = self._densest(prose, kind)
         to_densest, continues = self._place(densest), self._in_box_like(densest, name_hash)
         ended, stock = np.array([_read_text(text) for text in self.texts]).T
+        # In a headline, such wording is the article's subject.
+        stock &= to_headline != _INSIDE
         # An element's first block of text is the next one in page order.
         opens_stock = np.append(stock[is_text], False)[bounds_of(is_text)[:-1]] & (blocks > 0)
         twins, twin_length = self._twins(name_hash, length)

@@ -95,6 +95,13 @@ def test_an_id_that_spells_a_heading_names_no_side_part(model, heading, is_conte
     assert text.split("\n") == [TITLE, *STORY, *[heading, REMARK.strip()] * is_content]
 
 
+def test_a_doubtful_article_stays_and_a_page_without_one_is_empty(model):
+    page = f"<nav>{LINKS}</nav><div class=ad>Boots.</div>{{}}<footer>&copy; Gazette</footer>"
+    lines = ["All rights reserved.", "All rights reserved.", (REMARK * 6).strip()]
+    article = "<article><h1>{}</h1><p>{}<p>{}</article>".format(*lines)
+    assert main_texts([page.format(article), page.format("")], model) == ["\n".join(lines), ""]
+
+
 def test_held_out_accuracy(model):
     htmls, expected = zip(*map(compose_page, range(5000, 5300)))
     found = main_texts(htmls, model)
