@@ -57,7 +57,9 @@ class ModelSpec:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-        return estimator.fit(prepared)
+        # A fresh forest's training summary holds the session, which cannot be sent to tasks once
+        # any job in it has used an Observation. A copy has the same trees and no summary.
+        return estimator.fit(prepared).copy()
 
 
 @dataclass(frozen=True)
