@@ -16,6 +16,7 @@ N_REQUESTS = 60
 # Each query, its number of rows, and what holds in all of them.
 CASES = [
     (training.model_selection_run, 2 * N_OBJECTS, "prediction = type AND test_auc > 0.999"),
+    (training.model_reports_after_restart, 2, "auc > 0.999 AND reused = (model_id = 'dt')"),
 ]
 
 
