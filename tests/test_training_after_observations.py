@@ -20,6 +20,7 @@ CASES = [
     (training.train_save_and_score, N_REQUESTS, "(prediction = 'star') = (request_id % 3 = 0)"),
     (training.classify_with_reloaded_models, 2 * N_OBJECTS, "prediction = type AND same_as_fitted"),
     (training.retrained_forest_vs_deployed, 2, "auc > 0.999"),
+    (training.forest_train_and_evaluate, N_OBJECTS, "prediction = type AND test_auc > 0.999"),
 ]
 
 
