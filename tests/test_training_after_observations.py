@@ -21,6 +21,7 @@ CASES = [
     (training.classify_with_reloaded_models, 2 * N_OBJECTS, "prediction = type AND same_as_fitted"),
     (training.retrained_forest_vs_deployed, 2, "auc > 0.999"),
     (training.forest_train_and_evaluate, N_OBJECTS, "prediction = type AND test_auc > 0.999"),
+    (training.grid_search_scores, 8, "validation_auc > 0.999"),
 ]
 
 
