@@ -22,6 +22,7 @@ CASES = [
     (training.retrained_forest_vs_deployed, 2, "auc > 0.999"),
     (training.forest_train_and_evaluate, N_OBJECTS, "prediction = type AND test_auc > 0.999"),
     (training.grid_search_scores, 8, "validation_auc > 0.999"),
+    (training.cross_validated_predictions, N_OBJECTS, "(star_share > 0.5) = (type = 'star')"),
 ]
 
 
