@@ -23,6 +23,7 @@ CASES = [
     (training.forest_train_and_evaluate, N_OBJECTS, "prediction = type AND test_auc > 0.999"),
     (training.grid_search_scores, 8, "validation_auc > 0.999"),
     (training.cross_validated_predictions, N_OBJECTS, "(star_share > 0.5) = (type = 'star')"),
+    (training.learning_curve, 4, "train_auc > 0.999 AND test_auc > 0.999"),
 ]
 
 
