@@ -24,6 +24,7 @@ CASES = [
     (training.grid_search_scores, 8, "validation_auc > 0.999"),
     (training.cross_validated_predictions, N_OBJECTS, "(star_share > 0.5) = (type = 'star')"),
     (training.learning_curve, 4, "train_auc > 0.999 AND test_auc > 0.999"),
+    (training.backward_feature_elimination, sum(range(3, 11)), "validation_auc > 0.999"),
 ]
 
 
