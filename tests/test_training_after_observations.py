@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from skytally.plans import training
+from skytally.plans import streams, training
 from skytally.sources.tables import FEATURE_KEYS, table_path
 from tests.support import rows_of, table
 
@@ -25,6 +25,11 @@ CASES = [
     (training.cross_validated_predictions, N_OBJECTS, "(star_share > 0.5) = (type = 'star')"),
     (training.learning_curve, 4, "train_auc > 0.999 AND test_auc > 0.999"),
     (training.backward_feature_elimination, sum(range(3, 11)), "validation_auc > 0.999"),
+    (
+        streams.score_stream_with_retraining,
+        N_REQUESTS,
+        "(prediction = 'star') = (request_id % 3 = 0)",
+    ),
 ]
 
 
