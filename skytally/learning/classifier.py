@@ -33,6 +33,14 @@ MODEL_TYPES = {TREE: DecisionTreeClassificationModel, FOREST: RandomForestClassi
 # its own binned copy of the training rows.
 PARALLEL_FITS_SETTING = "spark.skytally.parallelFits"
 DEFAULT_PARALLEL_FITS = 5
+# A fit holds a few hundred bytes per row, so this many rows fill most of a core's usual storage.
+HELD_ROWS_PER_CORE = 1_500_000
+
+# Past this depth, remembering each row's node in each tree is faster than walking from the roots
+# again at every level. It takes more storage and gives the same trees.
+_MAX_WALKED_DEPTH = 5
+# MLlib grows at most 30 levels, so only a fit with several passes per level writes checkpoints.
+_REMEMBER_NODES = {"cacheNodeIds": True, "checkpointInterval": 32}
 
 TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 Item = TypeVar("Item")
@@ -50,12 +58,14 @@ class ModelSpec:
 
     def fit(self, prepared: DataFrame) -> TreeModel:
         """Fit on rows that went through :meth:`Preparation.apply`."""
+        is_deep_forest = self.family == FOREST and self.max_depth > _MAX_WALKED_DEPTH
         estimator = ESTIMATORS[self.family](
             labelCol=CLASS_INDEX,
             featuresCol=SCALED_FEATURES,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
             seed=self.seed,
+            **(_REMEMBER_NODES if is_deep_forest else {}),
         )
         # A fresh forest's training summary holds the session, which cannot be sent to tasks once
         # any job in it has used an Observation. A copy has the same trees and no summary.
@@ -176,10 +186,16 @@ def training_rows(catalogue: Catalogue) -> AbstractContextManager[Catalogue]:
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], rows_each: int = 0
 ) -> list[Result]:
-    """Submit the Spark jobs of several fits side by side, under the caller's job group."""
-    threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
+    """Submit the Spark jobs of several fits side by side, under the caller's job group.
+
+    Unless the session sets their number, fits of many rows (``rows_each``) run fewer at a time.
+    They would push each other's rows out to disk, and have to read them back at every level.
+    """
+    room = HELD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(rows_each, 1)
+    default = max(1, min(room, DEFAULT_PARALLEL_FITS))
+    threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(default)))
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

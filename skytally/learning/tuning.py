@@ -101,7 +101,7 @@ def validate(
     def judge(spec: ModelSpec) -> tuple[ModelSpec, float]:
         return spec, model_auc(spec.fit(fitting), held_out, search.rank_by)
 
-    areas = dict(in_parallel(prepared.sparkSession, judge, slowest_first))
+    areas = dict(in_parallel(prepared.sparkSession, judge, slowest_first, fitting.count()))
     return {spec: areas[spec] for spec in specs}
 
 

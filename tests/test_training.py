@@ -7,14 +7,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from skytally.jobs.scoring import open_model
 from skytally.jobs.selection import select_models
 from skytally.jobs.training import train_tree
-from skytally.learning import export, tuning
+from skytally.learning import classifier, export, tuning
 from skytally.learning.classifier import PARALLEL_FITS_SETTING, ModelSpec, in_parallel
 from skytally.learning.tuning import Search
 from skytally.operators.catalogue import Catalogue
@@ -147,6 +147,29 @@ def test_all_fits_of_a_selection_stay_within_the_setting(spark, catalogue, outpu
     assert (len(at_once), max(at_once)) == (6, 2)
 
 
+def test_a_deep_forest_remembers_nodes_and_grows_the_same_trees(catalogue, selection):
+    prepared = selection.preparation.apply(catalogue.usable().rows)
+    fitted = ModelSpec("rf", max_depth=10).fit(prepared)
+    plain = RandomForestClassifier(
+        labelCol="class_index", featuresCol="scaled_features", maxDepth=10, seed=123
+    ).fit(prepared)
+    assert fitted.getCacheNodeIds()
+    assert max(tree.depth for tree in fitted.trees) > 5
+    assert fitted.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+def test_tuning_runs_fits_that_fill_the_storage_one_at_a_time(catalogue, monkeypatch):
+    def fit_and_record(spec, prepared):
+        threads.append(threading.get_ident())
+        return fit(spec, prepared)
+
+    fit, threads = ModelSpec.fit, []
+    monkeypatch.setattr(ModelSpec, "fit", fit_and_record)
+    monkeypatch.setattr(classifier, "HELD_ROWS_PER_CORE", 50)
+    assert tuning.grid_scores(catalogue, SMALL_SEARCH).count() == 4
+    assert (len(threads), len(set(threads))) == (4, 1)
+
+
 def test_models_of_other_classes_are_refused_for_deployment(spark, output):
     columns = "id AS object_id", "id / 2 AS x", "if(id < 50, 'a', 'b') AS type"
     other = Catalogue.of(spark.range(100).selectExpr(*columns), classes=("a", "b"))
